@@ -1,0 +1,32 @@
+"""Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
+        folder = tempfile.mkdtemp(prefix="tallyworks-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/tallyworks/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute `frame` once into a reliable checkpoint, which outlives the loss of executors."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
