@@ -140,14 +140,16 @@ def _fit_logistic(examples: DataFrame, label: str, width: int) -> np.ndarray:
     """One logistic model per fold by Newton's method, with one pass over `examples` per step."""
     rows = F.concat("features", F.array(F.col(label).cast("double"), F.col("fold").cast("double")))
     settled = 1e-4 * examples.count()
-    weights = np.zeros((FOLDS, width))
+    weights, moving = np.zeros((FOLDS, width)), np.full(FOLDS, True)
     for _ in range(_MOST_NEWTON_STEPS):
         terms = sum_statistic(examples, rows, width + 2, partial(_newton_terms, weights))
         curvature = terms[..., :-1] + _LOGISTIC_PENALTY * np.eye(width)
         slope = terms[..., -1] - _LOGISTIC_PENALTY * weights
         step = np.linalg.solve(curvature, slope[..., None])[..., 0]
-        weights = weights + step
-        if (step * slope).sum(axis=1).max() <= settled:
+        # A model stops on its own evidence, so not even its number of steps tells of its own fold.
+        weights = weights + step * moving[:, None]
+        moving &= (step * slope).sum(axis=1) > settled
+        if not moving.any():
             break
     return weights
 

@@ -108,24 +108,28 @@ def _unquote(field: Column) -> Column:
 def split_fields(record: Column, separator: Column) -> Column:
     """A record's fields, without their quotes."""
 
-    def fields(mark: str) -> Column:
-        # Nearly all records have no quotes, or only quotes that can simply be left out.
-        plain = rf'(?:"[^"{mark}]*+"|[^"{mark}]*+)'
-        is_plain = ~record.contains('"') | record.rlike(rf"\A{plain}(?:{mark}{plain})*+\z")
-        field = rf'{mark}((?:"{_QUOTED_TEXT}"?)?+[^{mark}]*+)'
-        quoted = F.regexp_extract_all(F.concat(F.lit(mark), record), F.lit(field), 1)
-        return F.when(is_plain, F.split(F.replace(record, F.lit('"')), mark)).otherwise(
-            F.transform(quoted, _unquote)
-        )
+    def has_idle_quotes(mark: str) -> Column:
+        field = rf'(?:"[^"{mark}]*+"|[^"{mark}]*+)'
+        return record.rlike(rf"\A{field}(?:{mark}{field})*+\z")
 
-    return _per_separator(separator, fields)
+    def field_pattern(mark: str) -> Column:
+        return F.lit(rf'{mark}((?:"{_QUOTED_TEXT}"?)?+[^{mark}]*+)')
 
+    # Nearly all records have no quotes, or only quotes that can be left out, and are simply split.
+    plain = F.when(~record.contains('"'), record).when(
+        _per_separator(separator, has_idle_quotes), F.replace(record, F.lit('"'))
+    )
+    pattern = _per_separator(separator, field_pattern)
+    quoted = F.regexp_extract_all(F.concat(separator, record), pattern, 1)
+    return F.coalesce(F.split(plain, separator), F.transform(quoted, _unquote))
 
-def typed_value(field: Column, data_type: str) -> Column:
+
+def typed_value(column: str, data_type: str) -> Column:
     """A field as text or as a whole number; null if it is missing or no number of that type.
 
     Numbers may have a sign, outer spaces and a fraction of zero. Text is not trimmed.
     """
+    field = F.col(column)
     if data_type == "string":
         return F.when(~field.isin(*NULL_TOKENS), field)
     return F.when(field.rlike(_WHOLE_NUMBER), F.substring_index(field, ".", 1).try_cast(data_type))

@@ -23,7 +23,7 @@ def latest_first(moment: str) -> Column:
 
 def seconds_between(start: str, end: str) -> Column:
     """`end` minus `start` in seconds, with microseconds as the fraction."""
-    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / 1e6
+    return (F.col(end) - F.col(start)).cast("decimal(19, 6)").cast("double")
 
 
 def hour_start(moment: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.arithmetic import rounded_percent
 from tallyworks.marts.staging import read_staged
 from tallyworks.operators.ranking import ascending, rank_within
-from tallyworks.storage.warehouse import FACT, Warehouse
+from tallyworks.storage.warehouse import FACT, SLICE, Warehouse
 
 FACT_CONTEST = ("codigo_municipio", "turno", "uf", "nome_cargo")
 _TIE_BREAKERS = (
@@ -40,6 +40,8 @@ def build_fact(staged: DataFrame) -> DataFrame:
         [votes.desc(), *ascending(*_TIE_BREAKERS)],
         "ranking_municipio",
         {"contest_votes": votes},
+        # Each task then writes to one or two slices of the table, not a small file to every one.
+        cluster_by=(*SLICE, "codigo_municipio", "nome_cargo"),
     )
     share = rounded_percent(votes, "contest_votes")
     return stamp(ranked).withColumn("percentual_votos_municipio", share).select(FACT.columns)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arithmetic import rounded_percent, rounded_ratio
+from tallyworks.functions.arithmetic import rounded_percent, rounded_ratio, sum_where
 from tallyworks.functions.ballots import ALL_OFFICES, GOVERNOR, NOMINAL, PRESIDENT
 from tallyworks.marts.fact import stamp
 from tallyworks.marts.staging import presidential, read_staged, sum_votes
@@ -105,14 +105,29 @@ def municipal_mart(fact: DataFrame) -> DataFrame:
 
     `total_secoes` counts section numbers, so a number that recurs in another zone counts once.
     """
-    votes = F.sum("quantidade_votos")
-    totals = fact.groupBy(*MUNICIPAL_ROW).agg(
-        votes.alias("total_votos_municipio"),
-        F.count_distinct("zona").alias("total_zonas"),
-        F.count_distinct("secao").alias("total_secoes"),
-        rounded_ratio(votes, F.count("*"), places=1).alias("media_votos_por_secao"),
-        F.min("quantidade_votos").alias("min_votos_secao"),
-        F.max("quantidade_votos").alias("max_votos_secao"),
+    # Zone and section numbers are small and dense, so 64 of them fit one word of bits. The words
+    # combine before the shuffle, where `count_distinct` would send on nearly every fact row.
+    votes, number = F.col("quantidade_votos"), F.col("number")
+    words = (
+        fact.select("*", F.posexplode(F.array("zona", "secao")).alias("kind", "number"))
+        .groupBy(*MUNICIPAL_ROW, "kind", F.shiftright(number, 6))
+        .agg(
+            F.bit_count(F.bit_or(F.expr("shiftleft(1L, number & 63)"))).alias("numbers"),
+            F.sum(votes).alias("votes"),
+            F.count("*").alias("rows"),
+            F.min(votes).alias("fewest"),
+            F.max(votes).alias("most"),
+            F.max("updated_at").alias("updated_at"),
+        )
+    )
+    of_zones = F.col("kind") == 0
+    totals = words.groupBy(*MUNICIPAL_ROW).agg(
+        sum_where(of_zones, "votes").alias("total_votos_municipio"),
+        sum_where(of_zones, "numbers").alias("total_zonas"),
+        sum_where(~of_zones, "numbers").alias("total_secoes"),
+        rounded_ratio(F.sum("votes"), F.sum("rows"), places=1).alias("media_votos_por_secao"),
+        F.min("fewest").alias("min_votos_secao"),
+        F.max("most").alias("max_votos_secao"),
         F.max("updated_at").alias("updated_at"),
     )
     return _with_municipal_standings(totals).select(MUNICIPAL.columns)

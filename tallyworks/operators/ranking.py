@@ -32,8 +32,8 @@ def top_rows(
 
     Spark trims every group to `count` rows before the shuffle, so group sizes do not matter.
     """
-    numbered = frame.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(rank) <= count)
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    return frame.withColumn(rank, F.row_number().over(ordered)).where(F.col(rank) <= count)
 
 
 def number_rows(
@@ -55,20 +55,27 @@ def rank_within(
     order: Sequence[Column],
     rank: str,
     totals: Mapping[str, Column] | None = None,
+    cluster_by: Sequence[str] = (),
 ) -> DataFrame:
     """Number each group's rows 1..n by `order` in the column `rank`. A null key is a value.
 
-    `totals` maps the names of further columns to values to sum over the row's group. Group sizes
+    `totals` maps the names of further columns to values to sum over the row's group. `cluster_by`
+    lists the keys in an order by which the shuffle keeps neighbouring groups together. Group sizes
     are measured first, so `frame` should be cheap to read again: a table or a checkpoint.
     """
     totals = totals or {}
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        placed = rows.repartitionByRange(*cluster_by) if cluster_by else rows
+        return _rank_by_window(placed, keys, order, rank, totals)
+
     large = _large_groups(frame, keys)
     if large is None:
-        return _rank_by_window(frame, keys, order, rank, totals)
+        return by_window(frame)
     marked = join_null_safe(frame, F.broadcast(large), keys, "left")
-    in_small_group = F.col("_group").isNull()
-    whole = _rank_by_window(marked.where(in_small_group).drop("_group"), keys, order, rank, totals)
-    return whole.unionByName(_rank_by_range(marked.where(~in_small_group), order, rank, totals))
+    in_large_group = F.col("_group").isNotNull()
+    split = _rank_by_range(marked.where(in_large_group), order, rank, totals)
+    return by_window(marked.where(~in_large_group).drop("_group")).unionByName(split)
 
 
 def group_medians(

@@ -11,6 +11,25 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A weekly run plans more stages than the default cache of generated classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+LOCAL_DEFAULTS = {
+    "spark.driver.memory": "8g",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.shuffle.partitions": "8",
+    # Let even small files be read by several cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    # One user on one disk needs no separate class loaders, listing jobs or guarded renames.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -20,15 +39,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tallyworks").config(map=options).getOrCreate()
 
 
-def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | str = "*", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session on this machine alone, sized for development and tests."""
-    local = {
-        "spark.master": f"local[{cores}]",
-        "spark.driver.memory": "8g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    return build_session({**local, **(settings or {})})
+    return build_session({"spark.master": f"local[{cores}]", **LOCAL_DEFAULTS, **(settings or {})})
 
 
 def shuffle_width(spark: SparkSession) -> int:

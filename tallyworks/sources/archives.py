@@ -26,7 +26,7 @@ from tallyworks.sources.csv_files import CSV_SUFFIX, LANDING_FOLDER
 from tallyworks.sources.file_store import FileStore, list_files, location_of
 from tallyworks.sources.tables import read_input
 from tallyworks.sources.task_io import BUFFER_BYTES, SharedFolder, map_files
-from tallyworks.storage.folders import full_uri
+from tallyworks.storage.folders import exists, full_uri
 from tallyworks.storage.workspace import materialize, new_folder
 
 logger = logging.getLogger(__name__)
@@ -65,10 +65,13 @@ class Landing:
 
 def archives_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The `.zip` files below `folder`, numbered by name; a file's time counts as its download."""
-    files = list_files(spark, folder, "*.zip").select(
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"there is no folder of archives at {folder}")
+    uri = full_uri(spark, folder)
+    files = list_files(spark, SharedFolder(uri), ".zip").select(
         F.col("location").alias("archive_name"),
         F.col("modified_at").alias("fetched_at"),
-        F.lit(full_uri(spark, folder)).alias("folder"),
+        F.lit(uri).alias("folder"),
         "size_bytes",
     )
     return number_rows(files, ascending("archive_name"), "archive_id")

@@ -34,6 +34,8 @@ HEADER_ALIASES = {
 # A file's encoding and separator are decided by this many bytes at its start.
 SAMPLE_BYTES = 200_000
 
+# A file of up to this size is one block; a longer one is cut after so many records.
+UNCUT_BYTES = 256 * 2**10
 BLOCK_RECORDS = 2_000
 
 # Why a record is not loaded. The first that fits is its reason.
@@ -79,7 +81,10 @@ def whole_file_blocks(files: DataFrame) -> DataFrame:
 
 def spread_blocks(files: DataFrame) -> DataFrame:
     """Cut files into blocks and spread those evenly, so that no task parses a large file alone."""
-    pieces = csv_text.split_blocks(F.col("text"), F.col("separator"), BLOCK_RECORDS)
+    text = F.col("text")
+    pieces = F.when(F.octet_length(text) <= UNCUT_BYTES, F.array(text)).otherwise(
+        csv_text.split_blocks(text, F.col("separator"), BLOCK_RECORDS)
+    )
     return (
         whole_file_blocks(files)
         .select("file_path", "separator", "header", F.posexplode(pieces).alias("block", "text"))
@@ -113,16 +118,11 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
         .withColumn("record_number", F.col("first_record") + F.col("offset"))
         .where(F.col("record_number") > 0)
     )
-    # Filters are not pushed past a generator; past a projection, each would split the record anew.
-    fields = csv_text.split_fields(F.col("record_text"), separator)
-    split = records.withColumn("fields", F.explode(F.array(fields)))
-
     types = schemas.column_types(schemas.RAW_VOTES)
-    typed = split.withColumns(
-        {
-            column: csv_text.typed_value(F.get("fields", F.col(at) - 1), types[column])
-            for column, at in position.items()
-        }
+    typed = (
+        records.withColumn("fields", csv_text.split_fields(F.col("record_text"), separator))
+        .withColumns({column: F.get("fields", F.col(at) - 1) for column, at in position.items()})
+        .withColumns({column: csv_text.typed_value(column, types[column]) for column in position})
     )
 
     def lacks(column: str) -> Column:
@@ -134,9 +134,9 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
         .when(lacks("qt_votos"), "bad_votes")
         .when(F.col("qt_votos") <= 0, "not_positive")
     )
-    return typed.select(
-        "file_path", "record_number", "record_text", *HEADER_ALIASES, reason.alias("reason")
-    )
+    # A filter on a generator's output stays where it is. Pushed down, it would repeat the parsing.
+    verdict = F.explode(F.array(reason)).alias("reason")
+    return typed.select("file_path", "record_number", "record_text", *HEADER_ALIASES, verdict)
 
 
 def parse_files(files: DataFrame) -> DataFrame:

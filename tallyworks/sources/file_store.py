@@ -2,21 +2,22 @@
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.session import shuffle_width
 from tallyworks.sources.csv_files import CSV_SUFFIX, LANDING_FOLDER
 from tallyworks.sources.task_io import SharedFolder, map_files
-from tallyworks.storage.folders import empty_table, exists, full_path, full_uri
+from tallyworks.storage.folders import full_uri
 
-# File names come from archives, so they are not trusted. These characters would lead out of the
-# store, hide a file from Spark, be refused by a file system, or make a folder of a file's name.
-_UNSAFE = re.compile(r"[%:\\\x00-\x1f]|(?<![^/])[._/]|(?<=\.csv)/")
+# File names come from archives, so they are not trusted. These characters would be refused by a
+# file system, lead out of the store, or make a folder of another file's name.
+_UNSAFE = re.compile(r"[%:\\\x00-\x1f]|(?<![^/])(?:/|\.(?=\.?/))|(?<=\.csv)/")
 
-_LISTING_SCHEMA = "location string, size_bytes bigint, modified_at timestamp_ntz"
+_LISTING_SCHEMA = "location string, is_file boolean, size_bytes bigint, modified_at timestamp_ntz"
 
 
 def location_of(file_path: str) -> str:
@@ -28,23 +29,26 @@ def _percent_decoded(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def list_files(spark: SparkSession, root: str, pattern: str, subfolder: str = "") -> DataFrame:
-    """The files named like `pattern` at any depth, with their `location` below `root`.
+def list_files(
+    spark: SparkSession, folder: SharedFolder, suffix: str, subfolder: str = ""
+) -> DataFrame:
+    """The files at any depth whose names end in `suffix`, with their `location` in `folder`.
 
-    Only the listing is read, not the files.
+    Subfolders are walked by tasks, side by side. Spark's own listing would pass over empty files,
+    and a file that is republished empty must still withdraw its rows.
     """
-    folder = f"{root}/{subfolder}"
-    if not exists(spark, folder):
-        return empty_table(spark, _LISTING_SCHEMA)
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True)
-    files = reader.load(folder, pathGlobFilter=pattern)
-    prefix = f"{full_path(spark, root).rstrip('/')}/"
-    modified = F.col("modificationTime").cast("timestamp_ntz")
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("location"),
-        F.col("length").alias("size_bytes"),
-        F.convert_timezone(None, F.lit("UTC"), modified).alias("modified_at"),
+
+    def expand(entry: dict) -> Iterable[dict]:
+        if entry["is_file"]:
+            return [entry]
+        return folder.entries(entry["location"], recursive=entry["location"] != subfolder)
+
+    start = spark.range(1, numPartitions=1).select(
+        F.lit(subfolder).alias("location"), F.lit(False).alias("is_file")
     )
+    top = map_files(start, expand, _LISTING_SCHEMA).repartition(shuffle_width(spark), "location")
+    found = map_files(top, expand, _LISTING_SCHEMA)
+    return found.where(F.col("is_file") & F.col("location").endswith(suffix)).drop("is_file")
 
 
 class FileStore:
@@ -67,7 +71,7 @@ class FileStore:
 
     def landed_files(self) -> DataFrame:
         """The `file_path`, `location`, `size_bytes` and `modified_at` of the landed CSV files."""
-        files = list_files(self.spark, self.root, f"*{CSV_SUFFIX}", LANDING_FOLDER)
+        files = list_files(self.spark, self.folder, CSV_SUFFIX, LANDING_FOLDER)
         return files.withColumn("file_path", _percent_decoded(F.col("location")))
 
     def read_ranges(self, ranges: DataFrame) -> DataFrame:
@@ -80,7 +84,9 @@ class FileStore:
             ranges, "sha256", "string", lambda data: hashlib.sha256(data).hexdigest()
         )
 
-    def _map_ranges(self, ranges: DataFrame, name: str, data_type: str, convert) -> DataFrame:
+    def _map_ranges(
+        self, ranges: DataFrame, name: str, data_type: str, convert: Callable[[bytes], object]
+    ) -> DataFrame:
         folder = self.folder
 
         def read(piece: dict) -> Iterator[dict]:

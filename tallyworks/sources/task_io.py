@@ -69,6 +69,18 @@ class SharedFolder:
         file_system, root = self._connection
         return file_system, posixpath.join(root, location)
 
+    def entries(self, location: str, recursive: bool) -> Iterator[dict]:
+        """The files and folders inside the folder at `location`; none if it is absent."""
+        file_system, path = self._locate(location)
+        selector = pyarrow.fs.FileSelector(path, allow_not_found=True, recursive=recursive)
+        for entry in file_system.get_file_info(selector):
+            yield {
+                "location": posixpath.join(location, entry.path.removeprefix(path).lstrip("/")),
+                "is_file": entry.is_file,
+                "size_bytes": entry.size,
+                "modified_at": entry.mtime,
+            }
+
     @contextmanager
     def open(self, location: str) -> Iterator[io.BufferedReader]:
         """Open a file for reading at any position."""

@@ -23,14 +23,8 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
-def full_path(spark: SparkSession, path: str) -> str:
-    """`path` as Spark's file listings spell it: absolute, and with its file system in front."""
-    file_system, located = _locate(spark, path)
-    return file_system.makeQualified(located).toString()
-
-
 def full_uri(spark: SparkSession, path: str) -> str:
-    """The same as a percent-encoded URI."""
+    """`path` as an absolute, percent-encoded URI, by default on the session's file system."""
     file_system, located = _locate(spark, path)
     return file_system.makeQualified(located).toUri().toASCIIString()
 

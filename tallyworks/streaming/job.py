@@ -13,6 +13,7 @@ from tallyworks.sources.tables import INPUT_SCHEMAS, input_path, read_input
 from tallyworks.storage.workspace import new_folder
 from tallyworks.streaming.change_log import ChangeLog
 
+_FILES_PER_REPLAYED_BATCH = 4
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -32,13 +33,13 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) ->
 
     A stream advances by whole files, so a table with too few is first copied into more.
     """
-    stored = read_input(spark, data_dir, table)
-    folder, files = input_path(data_dir, table), len(stored.inputFiles())
-    if files < max(batches, 2):
+    folder, stored = input_path(data_dir, table), read_input(spark, data_dir, table)
+    if len(stored.inputFiles()) < max(batches, 2):
         folder = new_folder(spark, "replay")
-        files = batches * math.ceil(spark.sparkContext.defaultParallelism / batches)
-        stored.repartition(files).write.parquet(folder)
-    return watch_folder(spark, folder, table, math.ceil(files / batches))
+        rows_per_file = math.ceil(stored.count() / (batches * _FILES_PER_REPLAYED_BATCH))
+        stored.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        stored = spark.read.schema(stored.schema).parquet(folder)
+    return watch_folder(spark, folder, table, math.ceil(len(stored.inputFiles()) / batches))
 
 
 class StreamJob(ABC):

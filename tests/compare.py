@@ -25,9 +25,9 @@ def run_statement(name: str, data_dir: str, **views: str) -> tuple[list[str], li
         return [column[0] for column in result.description], result.fetchall()
 
 
-def statement_records(name: str, data_dir: str) -> list[dict]:
+def statement_records(name: str, data_dir: str, **views: str) -> list[dict]:
     """The rows of a SQL statement, by column name."""
-    columns, rows = run_statement(name, data_dir)
+    columns, rows = run_statement(name, data_dir, **views)
     return [dict(zip(columns, row, strict=True)) for row in rows]
 
 
