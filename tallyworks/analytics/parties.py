@@ -15,6 +15,7 @@ from tallyworks.functions.ballots import (
     party_number,
 )
 from tallyworks.marts.staging import SECTION, in_sections, read_staged, sum_votes, valid_votes
+from tallyworks.operators.ranking import top_rows
 from tallyworks.storage.workspace import materialize
 
 # A party's number has two digits. Its candidates for deputy have longer numbers that start with it.
@@ -43,11 +44,10 @@ def party_votes_by_office(staged: DataFrame) -> DataFrame:
     return _party_votes(staged, *ALL_OFFICES).groupBy(*place, "partido").agg(*per_office)
 
 
-def allocate_seats(staged: DataFrame, seats: int = 20) -> DataFrame:
-    """Share out each state's `seats` for federal deputies by highest averages (D'Hondt)."""
+def _highest_averages(parties: DataFrame, seats: int) -> DataFrame:
+    """Add to each party's `total_votos` the `seats` that they win in its state (D'Hondt)."""
     if seats < 1:
         raise ValueError("a state needs at least one seat")
-    parties = sum_votes(_party_votes(staged, FEDERAL_DEPUTY), "uf", "partido", name="total_votos")
     votes, divisor = F.col("total_votos"), F.col("divisor")
     # Unequal quotients differ by at least 1 / seats², so whole numbers of that unit order them.
     quotient = [whole_quotient(votes, divisor), whole_quotient(votes % divisor * seats**2, divisor)]
@@ -60,6 +60,35 @@ def allocate_seats(staged: DataFrame, seats: int = 20) -> DataFrame:
     )
 
 
+def allocate_seats(staged: DataFrame, seats: int = 20) -> DataFrame:
+    """Share out each state's `seats` for federal deputies among the parties, by highest averages.
+
+    Equal quotients go to the party with more votes, and then to the lower number.
+    """
+    parties = sum_votes(_party_votes(staged, FEDERAL_DEPUTY), "uf", "partido", name="total_votos")
+    return _highest_averages(parties, seats)
+
+
+def fill_seats(staged: DataFrame, seats: int = 20) -> DataFrame:
+    """The candidates who take their party's seats: those with the most votes of their own.
+
+    Votes for the party alone win it seats but elect nobody. A party with fewer candidates than
+    seats leaves the rest empty.
+    """
+    party, votes = ["uf", "partido"], _party_votes(staged, FEDERAL_DEPUTY)
+    ballot = materialize(sum_votes(votes, *party, "numero_candidato", name="total_votos"))
+    parties = ballot.groupBy(party).agg(F.sum("total_votos").alias("total_votos"))
+    won = _highest_averages(parties, seats).select(*party, F.col("seats").alias("party_seats"))
+    candidates = ballot.where(F.col("numero_candidato") >= _LOWEST_DEPUTY_CANDIDATE)
+    most_votes = [F.desc("total_votos"), F.asc("numero_candidato")]
+    return (
+        top_rows(candidates, party, most_votes, seats, "list_position")
+        .join(won, party)
+        .where(F.col("list_position") <= F.col("party_seats"))
+        .select(*party, "list_position", "numero_candidato", "total_votos", "party_seats")
+    )
+
+
 def local_concentration(staged: DataFrame) -> DataFrame:
     """How unevenly each candidate for deputy draws votes from the state's municipalities.
 
@@ -172,6 +201,11 @@ def deputy_seat_allocation(spark: SparkSession, data_dir: str, seats: int = 20)
     return allocate_seats(read_staged(spark, data_dir, [FEDERAL_DEPUTY]), seats)
 
 
+def elected_deputies(spark: SparkSession, data_dir: str, seats: int = 20) -> DataFrame:
+    """Name the candidates for federal deputy who take each party's seats in each state."""
+    return fill_seats(read_staged(spark, data_dir, [FEDERAL_DEPUTY]), seats)
+
+
 def vote_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether each candidate for deputy relies on few municipalities or on many."""
     return local_concentration(read_staged(spark, data_dir, DEPUTY_OFFICES))

@@ -86,7 +86,7 @@ class Pattern:
         variances, axes = np.linalg.eigh(products / np.maximum(counts, 1) - means * means.T)
         return cls(np.diag(means), (axes * np.maximum(variances, _LEAST_SPREAD**2)) @ axes.T)
 
-    def judge(self, figures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def assess(self, figures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's score, and the index of the figure that adds most to it.
 
         The score is the Mahalanobis distance over the figures that a row has, on the scale of a
@@ -109,7 +109,7 @@ class Pattern:
 
 def _pair_sums(earlier: Pattern | None, figures: np.ndarray) -> np.ndarray:
     if earlier is not None:
-        figures = figures[earlier.judge(figures)[0] <= _TRIM_SCORE]
+        figures = figures[earlier.assess(figures)[0] <= _TRIM_SCORE]
     present, values = (~np.isnan(figures)).astype(float), np.nan_to_num(figures)
     return np.array([present.T @ present, values.T @ present, values.T @ values])
 
@@ -131,11 +131,11 @@ def rank_sections(staged: DataFrame) -> DataFrame:
         sums = sum_statistic(sections, F.col("figures"), width, partial(_pair_sums, pattern))
         pattern = Pattern.from_sums(sums)
 
-    def judge(vectors: pa.Array) -> pa.Array:
-        scores, causes = pattern.judge(as_matrix(vectors, width))
+    def assess(vectors: pa.Array) -> pa.Array:
+        scores, causes = pattern.assess(as_matrix(vectors, width))
         return pa.StructArray.from_arrays([scores, names[causes]], ["anomaly_score", "main_figure"])
 
-    verdict = F.arrow_udf(judge, "anomaly_score double, main_figure string")("figures")
+    verdict = F.arrow_udf(assess, "anomaly_score double, main_figure string")("figures")
     scored = sections.withColumn("verdict", verdict).select(*SECTION, "figures_known", "verdict.*")
     return number_rows(scored, [F.desc("anomaly_score"), *ascending(*SECTION)], "audit_rank")
 

@@ -16,6 +16,7 @@ from tallyworks.functions.ballots import FIRST_ROUND
 from tallyworks.marts.staging import presidential, read_staged
 from tallyworks.operators.moments import sum_statistic
 from tallyworks.operators.neighbours import nearest_neighbours
+from tallyworks.session import side_by_side
 from tallyworks.storage.folders import empty_table
 from tallyworks.storage.workspace import materialize
 
@@ -61,12 +62,15 @@ def _fit_clusters(points: DataFrame, count: int, seed: int, starts: int) -> KMea
     distinct = points.groupBy("profile").agg(F.count("*").alias("copies"))
     laid_out = distinct.repartition(tasks, "profile").sortWithinPartitions("profile")
     training = materialize(laid_out.select(array_to_vector("profile").alias("features"), "copies"))
-    trainer = KMeans(k=count, weightCol="copies", initSteps=count, tol=1e-5, maxIter=300)
-    models = [trainer.setSeed(seed * starts + start).fit(training) for start in range(starts)]
+    settings = {"k": count, "weightCol": "copies", "initSteps": count, "tol": 1e-5, "maxIter": 300}
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(**settings, seed=seed * starts + start).fit(training)
 
     def quality(model: KMeansModel) -> tuple[int, float]:
         return np.count_nonzero(model.summary.clusterSizes), -np.float32(model.summary.trainingCost)
 
+    models = side_by_side(points.sparkSession, fit, range(starts))
     return max(models, key=quality).setPredictionCol("cluster")
 
 
@@ -88,7 +92,7 @@ def cluster_profiles(
 
 
 def _principal_axes(covariance: np.ndarray, count: int) -> np.ndarray:
-    """Unit axes by falling variance, each with its largest entry positive; zero without variance."""
+    """Unit axes by falling variance, each with its largest entry positive; 0 without variance."""
     variances, directions = np.linalg.eigh(covariance)
     axes = np.zeros((count, len(covariance)))
     for axis, variance, direction in zip(axes, variances[::-1], directions.T[::-1], strict=False):

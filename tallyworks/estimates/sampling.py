@@ -46,10 +46,11 @@ def estimate_runoff(staged: DataFrame, sample_folder: str, seed: int = 0) -> Dat
     weighted = sum_votes(votes, *_STATE_SECTION, "numero_candidato").join(
         sample, _STATE_SECTION, "left"
     )
+    own_votes = sum_or_zero(weight * F.col("votos"))
     return weighted.groupBy("numero_candidato").agg(
         F.lit(sections.count()).cast("long").alias("sections_total"),
         F.lit(sampled).cast("long").alias("sections_sampled"),
-        percent(sum_or_zero(weight * F.col("votos")), F.lit(all_votes)).alias("percentual_estimado"),
+        percent(own_votes, F.lit(all_votes)).alias("percentual_estimado"),
     )
 
 

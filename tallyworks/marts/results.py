@@ -140,10 +140,11 @@ def municipal_standings(staged: DataFrame) -> DataFrame:
     )
 
 
-def municipal_winners(staged: DataFrame) -> DataFrame:
-    """Only the winning row of each municipal contest that has one, with its votes."""
-    totals = sum_votes(staged, *MUNICIPAL_ROW, name="total_votos_municipio")
-    leaders = top_rows(totals, MUNICIPAL_CONTEST, _municipal_order(), 1, "ranking_no_municipio")
+def municipal_winners(staged: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Only the winning row of each municipal contest, decided apart for each value of `per`."""
+    totals = sum_votes(staged, *per, *MUNICIPAL_ROW, name="total_votos_municipio")
+    contest = (*per, *MUNICIPAL_CONTEST)
+    leaders = top_rows(totals, contest, _municipal_order(), 1, "ranking_no_municipio")
     return leaders.where(_wins_municipality())
 
 

@@ -1,4 +1,8 @@
-"""Tallies: the votes for one ballot number in one section, which loads may report many times."""
+"""Tallies: the votes for one ballot number in one section, which loads may report many times.
+
+Versions are compared by an aggregate, not a window, so a tally that was sent millions of times
+shrinks to one row per task before the shuffle.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +10,6 @@ from pyspark.sql import functions as F
 from tallyworks import schemas
 from tallyworks.functions.ballots import state_code
 from tallyworks.functions.times import latest_first
-from tallyworks.operators.joins import join_null_safe
 
 # The raw columns that identify a tally. Sorts compare the first one fastest, so it is a varied one.
 TALLY_KEY = (
@@ -20,8 +23,6 @@ TALLY_KEY = (
     "sg_uf",
 )
 _NAMES = ("nm_municipio", "ds_cargo_pergunta", "nm_votavel")
-_VALUES = ("created_at", "qt_votos", *_NAMES)
-_RAW_COLUMNS = schemas.column_names(schemas.RAW_VOTES)
 
 
 def with_clean_key(raw: DataFrame) -> DataFrame:
@@ -29,37 +30,55 @@ def with_clean_key(raw: DataFrame) -> DataFrame:
     return raw.withColumn("sg_uf", state_code("sg_uf"))
 
 
-def _best_first() -> Column:
-    """A sort key for versions: latest, then most votes, then lowest names. Nulls lose each step."""
-    steps = [latest_first("created_at"), -F.col("qt_votos").cast("long"), *map(F.col, _NAMES)]
-    return F.struct(*(part for step in steps for part in (step.isNull(), step)))
+def _version() -> Column:
+    """A row's values, sorting best first: latest, most votes, lowest names. Nulls always lose."""
+    fields = []
+    for column, key in [
+        ("created_at", latest_first("created_at")),
+        ("qt_votos", -F.col("qt_votos").cast("long")),
+    ]:
+        fields += [F.isnull(column), key, column]
+    for column in _NAMES:
+        fields += [F.isnull(column), column]
+    return F.struct(fields)
+
+
+def raw_columns(version: Column) -> list[Column]:
+    """The columns of a raw row, from a tally's key columns and one of its versions."""
+    return [
+        F.col(name) if name in TALLY_KEY else version[name].alias(name)
+        for name in schemas.column_names(schemas.RAW_VOTES)
+    ]
 
 
 def latest_versions(raw: DataFrame) -> DataFrame:
     """One row per tally: its latest version, and in `versions` the number of rows it had."""
-    tallies = with_clean_key(raw).groupBy(*TALLY_KEY).agg(
-        F.min_by(F.struct(*_VALUES), _best_first()).alias("latest"), F.count("*").alias("versions")
+    tallies = (
+        with_clean_key(raw)
+        .groupBy(*TALLY_KEY)
+        .agg(F.min(_version()).alias("latest"), F.count("*").alias("versions"))
     )
-    return tallies.select("*", "latest.*").select(*_RAW_COLUMNS, "versions")
+    return tallies.select(*raw_columns(F.col("latest")), "versions")
 
 
-def merge_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of raw rows into one row per tally, with the `action` taken on each.
+def compare_versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Per tally of either table: its version `before` and `after` a merge, and the `action`.
 
     A tally is updated only by a strictly later version, so stale and repeated rows change nothing.
     A missing time is earlier than any other.
     """
 
-    def packed(tallies: DataFrame, name: str) -> DataFrame:
-        return tallies.select(*TALLY_KEY, F.struct(*_VALUES).alias(name))
+    def versions(raw: DataFrame, name: str) -> DataFrame:
+        return with_clean_key(raw).select(*TALLY_KEY, _version().alias(name))
 
-    old, new = F.col("old"), F.col("new")
+    tallies = (
+        versions(stored, "before")
+        .unionByName(versions(batch, "offered"), allowMissingColumns=True)
+        .groupBy(*TALLY_KEY)
+        .agg(F.min("before").alias("before"), F.min("offered").alias("offered"))
+    )
+    old, new = F.col("before"), F.col("offered")
     is_later = F.coalesce(new["created_at"] > old["created_at"], new["created_at"].isNotNull())
     action = F.when(old.isNull(), "inserted").when(is_later, "updated").otherwise("kept")
-    paired = join_null_safe(
-        packed(current, "old"), packed(latest_versions(batch), "new"), TALLY_KEY, "full"
-    )
-    merged = paired.withColumns(
-        {"action": action, "survivor": F.when(old.isNull() | is_later, new).otherwise(old)}
-    )
-    return merged.select("*", "survivor.*").select(*_RAW_COLUMNS, "action")
+    after = F.when(old.isNull() | is_later, new).otherwise(old)
+    return tallies.select(*TALLY_KEY, old, after.alias("after"), action.alias("action"))

@@ -1,8 +1,8 @@
 """Connected components of a graph, by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
-number of passes grows with the logarithm of a chain's length, and the links never multiply. A node's
-neighbours meet only in a partial aggregate and a join, so a hub does not end up in one task.
+number of passes grows with the logarithm of a chain's length, and the links never multiply. A
+node's neighbours meet only in a partial aggregate and a join, so a hub never ends up in one task.
 """
 
 from pyspark.sql import DataFrame

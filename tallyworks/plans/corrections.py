@@ -7,13 +7,14 @@ from tallyworks import schemas
 from tallyworks.functions.ballots import MAJORITY_OFFICES
 from tallyworks.marts.results import MUNICIPAL_CONTEST, municipal_winners
 from tallyworks.marts.staging import stage_votes
-from tallyworks.marts.tallies import latest_versions, merge_versions
-from tallyworks.operators.joins import small_side
+from tallyworks.marts.tallies import TALLY_KEY, compare_versions, latest_versions, raw_columns
+from tallyworks.operators.joins import BROADCAST_ROWS, join_null_safe, small_side
 from tallyworks.sources.tables import read_input
 from tallyworks.storage.folders import VersionedTable, write_table
-from tallyworks.storage.workspace import new_folder
+from tallyworks.storage.workspace import materialize, new_folder
 
 _RAW_CONTEST = ["nr_turno", "cd_municipio", "cd_cargo"]
+_RAW_ZONE = ["cd_municipio", "nu_zona"]
 
 
 class CurrentVotes:
@@ -31,30 +32,50 @@ class CurrentVotes:
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Insert the batch's new tallies, apply its later versions, and return the table."""
-        self._copies.write(merge_versions(self.read(), batch), self._copies.next_version())
+        self._copies.write(merge_tallies(self.read(), batch), self._copies.next_version())
         return self.read()
 
 
-def _winners(tallies: DataFrame, moment: str) -> DataFrame:
-    return municipal_winners(stage_votes(tallies)).select(
-        *MUNICIPAL_CONTEST,
-        F.col("numero_candidato").alias(f"numero_{moment}"),
-        F.col("total_votos_municipio").alias(f"votos_{moment}"),
+def merge_tallies(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge a batch of raw rows into one row per tally, with the `action` taken on each.
+
+    If the batch names few enough zones to broadcast them, the other zones are not shuffled at all.
+    """
+
+    def merged(tallies: DataFrame) -> DataFrame:
+        return compare_versions(tallies, batch).select(*raw_columns(F.col("after")), "action")
+
+    zones = materialize(batch.select(_RAW_ZONE).distinct())
+    if zones.count() > BROADCAST_ROWS:
+        return merged(current)
+    named, others = (
+        join_null_safe(current, F.broadcast(zones), _RAW_ZONE, how)
+        for how in ("left_semi", "left_anti")
     )
+    return merged(named).unionByName(others.withColumn("action", F.lit("kept")))
 
 
 def changed_winners(raw: DataFrame, batch: DataFrame) -> DataFrame:
     """The municipal contests whose winning number differs once `batch` is merged into `raw`.
 
     Each tally counts once, in its latest version. Only contests that the batch names can change,
-    so only their rows are shuffled.
+    so only their rows are shuffled, and one pass decides them both before and after.
     """
     batch = batch.where(F.col("cd_cargo").isin(*MAJORITY_OFFICES)).dropna(subset=_RAW_CONTEST)
     contests = small_side(batch.select(_RAW_CONTEST).distinct())
-    before = latest_versions(raw.join(contests, _RAW_CONTEST, "left_semi"))
-    after = merge_versions(before, batch)
-    compared = _winners(before, "antes").join(
-        _winners(after, "depois"), list(MUNICIPAL_CONTEST), "full"
+    moments = {"before": "antes", "after": "depois"}
+    versions = (
+        compare_versions(raw.join(contests, _RAW_CONTEST, "left_semi"), batch)
+        .unpivot(list(TALLY_KEY), list(moments), "moment", "version")
+        .select(*raw_columns(F.col("version")), "moment")
+    )
+    winners = municipal_winners(stage_votes(versions, keep=["moment"]), per=["moment"])
+    compared = winners.groupBy(*MUNICIPAL_CONTEST).agg(
+        *(
+            F.max(F.when(F.col("moment") == moment, F.col(source))).alias(f"{name}_{suffix}")
+            for moment, suffix in moments.items()
+            for name, source in [("numero", "numero_candidato"), ("votos", "total_votos_municipio")]
+        )
     )
     return compared.where(~F.col("numero_antes").eqNullSafe(F.col("numero_depois")))
 

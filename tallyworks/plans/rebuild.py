@@ -1,10 +1,8 @@
 """Rebuilding the derived tables from the raw one."""
 
 from collections.abc import Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,21 +10,22 @@ from tallyworks.functions.ballots import MAJORITY_OFFICES
 from tallyworks.marts.fact import build_fact
 from tallyworks.marts.results import municipal_mart, national_mart, state_mart
 from tallyworks.marts.staging import stage_votes
+from tallyworks.session import side_by_side
 from tallyworks.sources.tables import read_input
-from tallyworks.storage.warehouse import FACT, MUNICIPAL, NATIONAL, STAGING, STATE, Table, Warehouse
+from tallyworks.storage.warehouse import (
+    DERIVED_TABLES,
+    FACT,
+    MUNICIPAL,
+    NATIONAL,
+    STAGING,
+    STATE,
+    Table,
+    Warehouse,
+)
 
 LAYERS = ("staging", "marts")
 MARTS = {NATIONAL: national_mart, STATE: state_mart, MUNICIPAL: municipal_mart}
 
-# Each table's vote column and ranking column.
-_MEASURES = {
-    STAGING: ("quantidade_votos", None),
-    FACT: ("quantidade_votos", "ranking_municipio"),
-    NATIONAL: ("total_votos", "ranking_nacional"),
-    STATE: ("total_votos_estado", "ranking_no_estado"),
-    MUNICIPAL: ("total_votos_municipio", "ranking_no_municipio"),
-}
-
 
 def rebuild_staging(
     warehouse: Warehouse, raw: DataFrame, offices: Sequence[int] = MAJORITY_OFFICES
@@ -35,22 +34,15 @@ def rebuild_staging(
     return warehouse.replace(STAGING, stage_votes(raw, offices))
 
 
-def rebuild_marts(warehouse: Warehouse) -> DataFrame:
-    """Write the fact table from the stored staging table, then the marts; return the fact table.
-
-    The three marts are built side by side from the written fact table, whose build time they take.
-    """
-    fact = warehouse.replace(FACT, build_fact(warehouse.read(STAGING)))
+def write_marts(warehouse: Warehouse, fact: DataFrame, marts: Collection[Table]) -> None:
+    """Build some marts side by side from the stored fact table, whose build time they take."""
+    side_by_side(warehouse.spark, lambda mart: warehouse.replace(mart, MARTS[mart](fact)), marts)
 
-    def build(table: Table) -> None:
-        warehouse.replace(table, MARTS[table](fact))
 
-    with ThreadPoolExecutor(len(MARTS)) as pool:
-        builds = [
-            pool.submit(inheritable_thread_target(warehouse.spark)(build), table) for table in MARTS
-        ]
-    for finished in builds:
-        finished.result()
+def rebuild_marts(warehouse: Warehouse) -> DataFrame:
+    """Write the fact table from the stored staging table, then the marts; return the former."""
+    fact = warehouse.replace(FACT, build_fact(warehouse.read(STAGING)))
+    write_marts(warehouse, fact, MARTS)
     return fact
 
 
@@ -73,15 +65,14 @@ def summarize(warehouse: Warehouse) -> DataFrame:
     """Rows, votes and the highest rank of every stored table, per round."""
 
     def summary(table: Table) -> DataFrame:
-        votes, ranking = _MEASURES[table]
         rows = warehouse.read(table).withColumn("table_name", F.lit(table.name))
         return rows.groupBy("table_name", "turno").agg(
             F.count("*").alias("row_count"),
-            F.sum(votes).alias("total_votos"),
-            F.max(ranking or F.lit(None).cast("long")).alias("max_ranking"),
+            F.sum(table.votes).alias("total_votos"),
+            F.max(table.ranking or F.lit(None).cast("long")).alias("max_ranking"),
         )
 
-    return reduce(DataFrame.unionByName, map(summary, filter(warehouse.has, _MEASURES)))
+    return reduce(DataFrame.unionByName, map(summary, filter(warehouse.has, DERIVED_TABLES)))
 
 
 def warehouse_rebuild(

@@ -15,8 +15,9 @@ from tallyworks.marts.results import MUNICIPAL_CONTEST, MUNICIPAL_ROW, municipal
 from tallyworks.marts.staging import stage_votes
 from tallyworks.operators.joins import join_null_safe, small_side
 from tallyworks.plans.loading import open_with_raw_votes
+from tallyworks.plans.rebuild import write_marts
 from tallyworks.sources.tables import read_input
-from tallyworks.storage.warehouse import FACT, MUNICIPAL, SLICE, Warehouse
+from tallyworks.storage.warehouse import FACT, MUNICIPAL, NATIONAL, SLICE, STATE, Warehouse
 from tallyworks.storage.workspace import materialize
 
 
@@ -57,23 +58,40 @@ def refresh_municipal_mart(
 ) -> DataFrame:
     """Append a batch of raw votes, and recompute the municipal contests that it touches.
 
-    Returns the whole mart, with `action` telling inserted, updated and unchanged rows apart.
+    Returns the whole mart, with `action` telling inserted, updated and unchanged rows apart. If an
+    earlier refresh stopped while it wrote the mart, all contests are built again.
     """
     warehouse.raw.append(batch, name)
+    staged = stamp(stage_votes(warehouse.raw.read(), offices))
+    if not warehouse.has(MUNICIPAL):
+        rebuilt = warehouse.replace(MUNICIPAL, municipal_mart(staged))
+        return rebuilt.withColumn("action", F.lit("inserted"))
     contests = _touched(batch, MUNICIPAL_CONTEST, offices)
 
     def part(rows: DataFrame, how: str) -> DataFrame:
         return join_null_safe(rows, contests, MUNICIPAL_CONTEST, how)
 
     stored = warehouse.read(MUNICIPAL)
-    rebuilt = municipal_mart(stamp(part(stage_votes(warehouse.raw.read(), offices), "left_semi")))
+    rebuilt = _with_actions(municipal_mart(part(staged, "left_semi")), part(stored, "left_semi"))
     untouched = part(stored, "left_anti").withColumn("action", F.lit("unchanged"))
     # The merged rows must be safe in the shared folder before the table they come from is replaced.
-    merged = materialize(untouched.unionByName(_with_actions(rebuilt, part(stored, "left_semi"))))
+    merged = materialize(untouched.unionByName(rebuilt))
     warehouse.replace(MUNICIPAL, merged)
     return merged
 
 
+def apply_batch(
+    warehouse: Warehouse, batch: DataFrame, name: str, offices: Sequence[int] = MAJORITY_OFFICES
+) -> None:
+    """Append a batch of raw votes, and bring the fact table and all three marts up to date.
+
+    The staging table only serves full rebuilds, and catches up with the next one.
+    """
+    refresh_fact(warehouse, batch, name, offices)
+    refresh_municipal_mart(warehouse, batch, name, offices)
+    write_marts(warehouse, warehouse.read(FACT), [NATIONAL, STATE])
+
+
 def fact_slice_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table, then refresh it with the incoming batch."""
     warehouse = open_with_raw_votes(spark, data_dir)

@@ -2,7 +2,8 @@
 WITH mentions (entity, codigo_cargo, uf, code, name) AS (
     SELECT 'municipality', NULL, NULL, codigo_municipio, nome_municipio FROM staging_build
     UNION ALL
-    SELECT 'candidate', codigo_cargo, if(codigo_cargo = 1, NULL, uf), numero_candidato, nome_candidato
+    SELECT
+        'candidate', codigo_cargo, if(codigo_cargo = 1, NULL, uf), numero_candidato, nome_candidato
     FROM staging_build
 ), spellings AS (
     SELECT *, count(*) AS row_count

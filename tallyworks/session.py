@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit the jobs. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -46,7 +48,25 @@ def local_session(
     return build_session({"spark.master": f"local[{cores}]", **LOCAL_DEFAULTS, **(settings or {})})
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks over which to spread work that is heavy for its size in bytes."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """The number of tasks over which to spread work whose size in bytes says little about it.
+
+    On a cluster that may still grow, the configured width counts. On one machine, more tasks than
+    cores only add overhead.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def side_by_side(spark: SparkSession, job: Callable, arguments: Collection) -> list:
+    """Call `job` on all `arguments` at once, so that their Spark jobs share the cluster."""
+    with ThreadPoolExecutor(len(arguments)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(job), each) for each in arguments]
+    return [run.result() for run in runs]

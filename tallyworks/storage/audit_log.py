@@ -49,7 +49,8 @@ class AuditLog:
 
     def last_id(self) -> int:
         """The highest id so far, or 0 for an empty log."""
-        return self.read().agg(F.max("id")).first()[0] or 0
+        last = self.read().select("id").orderBy(F.desc("id")).first()
+        return last["id"] if last else 0
 
     def import_history(self, entries: DataFrame) -> None:
         """Start the log with entries that were kept elsewhere, under their own ids."""

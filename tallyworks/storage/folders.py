@@ -3,13 +3,12 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 VERSION = "version"
 _VERSION_FOLDER = re.compile(rf"{VERSION}=(\d+)")
-_COMMIT_MARKER = "_SUCCESS"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -23,6 +22,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to `folder` by `replacing_writer` has run to its end."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def replacing_writer(frame: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a table, and marks it as finished once all of it is there."""
+    marked = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return marked.mode("overwrite")
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """`path` as an absolute, percent-encoded URI, by default on the session's file system."""
     file_system, located = _locate(spark, path)
@@ -78,7 +88,7 @@ class VersionedTable:
 
     def has(self, version: int) -> bool:
         """Whether the write of `version` has finished."""
-        return exists(self.spark, f"{self.path(version)}/{_COMMIT_MARKER}")
+        return is_finished(self.spark, self.path(version))
 
     def _started_versions(self) -> list[int]:
         matches = map(_VERSION_FOLDER.fullmatch, child_names(self.spark, self.folder))
@@ -86,7 +96,7 @@ class VersionedTable:
 
     def versions(self, after: int = -1) -> list[int]:
         """The finished versions above `after`, oldest first."""
-        return [number for number in self._started_versions() if number > after and self.has(number)]
+        return [each for each in self._started_versions() if each > after and self.has(each)]
 
     def next_version(self) -> int:
         """A number that no write has used, finished or not."""
@@ -94,11 +104,8 @@ class VersionedTable:
 
     def write(self, frame: DataFrame, version: int) -> None:
         """Store `frame` as `version`. Repeating a finished write changes nothing."""
-        if self.has(version):
-            return
-        writer = conform(frame, self.schema).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self.path(version))
+        if not self.has(version):
+            replacing_writer(conform(frame, self.schema)).parquet(self.path(version))
 
     def read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given versions, each with its number in the column `version`."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyworks import schemas
 from tallyworks.operators.ranking import ascending
 from tallyworks.storage.audit_log import AuditLog
-from tallyworks.storage.folders import exists
+from tallyworks.storage.folders import is_finished, replacing_writer
 from tallyworks.storage.raw_table import RawTable
 from tallyworks.storage.workspace import new_folder
 
@@ -19,10 +19,15 @@ SLICE = ("turno", "uf")
 
 @dataclass(frozen=True)
 class Table:
-    """A derived table: its folder, its columns, and the order in which reports list its rows."""
+    """A derived table: its folder and columns, and the order in which reports list its rows.
+
+    `votes` and `ranking` name the columns that hold those, where it has them.
+    """
 
     name: str
     schema: str
+    votes: str | None = None
+    ranking: str | None = None
     report_order: tuple[str, ...] = ()
     sliced: bool = False
 
@@ -32,16 +37,30 @@ class Table:
         return schemas.column_names(self.schema)
 
 
-STAGING = Table("staging", schemas.STAGING)
-FACT = Table("fact", schemas.FACT, sliced=True)
-NATIONAL = Table("national", schemas.NATIONAL_MART, ("turno", "ranking_nacional"))
-STATE = Table("state", schemas.STATE_MART, ("turno", "uf", "nome_cargo", "ranking_no_estado"))
+STAGING = Table("staging", schemas.STAGING, "quantidade_votos")
+FACT = Table("fact", schemas.FACT, "quantidade_votos", "ranking_municipio", sliced=True)
+NATIONAL = Table(
+    "national",
+    schemas.NATIONAL_MART,
+    "total_votos",
+    "ranking_nacional",
+    ("turno", "ranking_nacional"),
+)
+STATE = Table(
+    "state",
+    schemas.STATE_MART,
+    "total_votos_estado",
+    "ranking_no_estado",
+    ("turno", "uf", "nome_cargo", "ranking_no_estado"),
+)
 MUNICIPAL = Table(
     "municipal",
     schemas.MUNICIPAL_MART,
+    "total_votos_municipio",
+    "ranking_no_municipio",
     ("turno", "uf", "nome_municipio", "nome_cargo", "ranking_no_municipio", "codigo_municipio"),
 )
-CHECKS = Table("checks", schemas.CHECK_RESULTS, ("table_name", "column_name", "check_name"))
+CHECKS = Table("checks", schemas.CHECK_RESULTS, report_order=("table_name", "column_name"))
 DERIVED_TABLES = (STAGING, FACT, NATIONAL, STATE, MUNICIPAL)
 
 
@@ -64,17 +83,19 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def has(self, table: Table) -> bool:
-        """Whether `table` has been built."""
-        return exists(self.spark, self.path(table.name))
+        """Whether `table` is there and its last build has finished."""
+        return is_finished(self.spark, self.path(table.name))
 
     def read(self, table: Table) -> DataFrame:
-        """The stored rows of `table`."""
+        """The stored rows of `table`. One whose build stopped midway is never read as empty."""
+        self._require(table)
         stored = self.spark.read.schema(table.schema).parquet(self.path(table.name))
         return stored.select(table.columns)
 
     def report(self, table: Table) -> DataFrame:
-        """The stored rows of `table` in its report order."""
-        return self.read(table).orderBy(ascending(*table.report_order))
+        """The stored rows of `table` in its report order, if it has one."""
+        rows = self.read(table)
+        return rows.orderBy(ascending(*table.report_order)) if table.report_order else rows
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write `rows` as `table` in place of any earlier one, and return the stored table."""
@@ -86,17 +107,21 @@ class Warehouse:
         """Replace the slices that occur in `rows`, and return the whole stored table."""
         if not table.sliced:
             raise ValueError(f"the {table.name} table is not stored in slices")
+        self._require(table)
         writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table.name))
         return self.read(table)
 
+    def _require(self, table: Table) -> None:
+        if not self.has(table):
+            raise FileNotFoundError(f"{self.root} has no finished {table.name} table; rebuild it")
+
     @staticmethod
     def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(table.columns)
         if not table.sliced:
-            return rows.write.mode("overwrite")
+            return replacing_writer(rows)
         # Not every text survives as a folder name (empty text comes back as null), so the state
         # stays in the files, and a malformed one gets a folder named by its digest.
         folder = F.when(F.col("uf").rlike(r"\A[A-Z]{2}\z"), F.col("uf")).otherwise(F.md5("uf"))
-        sliced = rows.withColumn("state", folder)
-        return sliced.write.mode("overwrite").partitionBy("turno", "state")
+        return replacing_writer(rows.withColumn("state", folder)).partitionBy("turno", "state")

@@ -1,5 +1,8 @@
 """Streams that move rows downstream: loading files, staging votes and dropping resent counts."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,16 @@ from tallyworks.sources.csv_files import kept_rows, parse_files
 from tallyworks.streaming.job import AppendingJob, replay
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop repeats before the shuffle, which streaming deduplication does not do by itself.
+
+    Otherwise every copy of a row that is resent without end would travel to the same task.
+    """
+    for batch in batches:
+        rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from rows.aggregate([]).to_batches()
+
+
 class FileLoadStream(AppendingJob):
     """Appends the good records of arriving CSV files to a raw table."""
 
@@ -36,7 +49,8 @@ class DistinctCountStream(AppendingJob):
 
     def rows(self, stream: DataFrame) -> DataFrame:
         counts = with_clean_key(stream.where(F.col("qt_votos") > 0))
-        return counts.select(schemas.column_names(self.schema)).dropDuplicates()
+        counts = counts.select(schemas.column_names(self.schema))
+        return counts.mapInArrow(_without_nearby_copies, self.schema).dropDuplicates()
 
 
 def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:

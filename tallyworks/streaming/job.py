@@ -2,20 +2,42 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyworks.session import shuffle_width
 from tallyworks.sources.tables import INPUT_SCHEMAS, input_path, read_input
 from tallyworks.storage.workspace import new_folder
 from tallyworks.streaming.change_log import ChangeLog
 
 _FILES_PER_REPLAYED_BATCH = 4
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ON_DISK_STATE = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def watch_folder(
@@ -72,7 +94,7 @@ class StreamJob(ABC):
         """Start the job: for good with an `interval` like "1 minute", else until input runs out."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with self._state_store():
+        with _session_settings(self.spark, self._settings()):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -80,17 +102,12 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    @contextmanager
-    def _state_store(self) -> Iterator[None]:
-        """A query takes the session's settings as it starts. A configured store is respected."""
-        if not self.has_large_state or self.spark.conf.get(_STATE_STORE, None):
-            yield
-            return
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            yield
-        finally:
-            self.spark.conf.unset(_STATE_STORE)
+    def _settings(self) -> dict[str, str]:
+        """Settings that the query takes as it starts. A configured state store is respected."""
+        settings = {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
+        if self.has_large_state and not self.spark.conf.get(f"{_STATE_STORE}.providerClass", None):
+            settings |= _ON_DISK_STATE
+        return settings
 
 
 class AppendingJob(StreamJob):

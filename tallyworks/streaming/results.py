@@ -169,8 +169,8 @@ class MatchedSwingStream(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         turno, votes = F.col("turno"), F.col("quantidade_votos")
-        rows = in_sections(valid_votes(presidential(stage_votes(stream)))).where(turno.isin(*ROUNDS))
-        by_round = rows.select(
+        rows = in_sections(valid_votes(presidential(stage_votes(stream))))
+        by_round = rows.where(turno.isin(*ROUNDS)).select(
             *_SECTION_CANDIDATE,
             F.when(turno == FIRST_ROUND, votes).otherwise(0).alias("votos_1"),
             F.when(turno == RUNOFF, votes).otherwise(0).alias("votos_2"),

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT
         time_bucket(INTERVAL 15 MINUTE, created_at) AS window_start,
         upper(trim(sg_uf, ' ')) AS uf,
@@ -14,5 +14,5 @@ SELECT
     count(*) FILTER (bad) AS bad_rows,
     sum(if(bad, 0, qt_votos))::BIGINT AS total_votos,
     100 * bad_rows > row_count AS alert
-FROM judged
+FROM marked
 GROUP BY window_start, uf

@@ -8,16 +8,19 @@ from tallyworks.session import local_session
 from tallyworks.storage.warehouse import Warehouse
 from tests import made_up
 
+# The inputs are tiny, so the optimizing compiler would cost more time than it saves.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, which must not affect any result."""
     session = local_session(
+        cores=8,
         settings={
             "spark.sql.session.timeZone": "America/New_York",
-            # The inputs are tiny, so the optimizing compiler would cost more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        }
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

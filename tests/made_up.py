@@ -88,7 +88,8 @@ def odd_votes(seed: int, count: int) -> list[dict]:
     }
     rows = []
     for _ in range(count):
-        place, office = chance.choice([1, 1, 1, 2, 3, 4, 5, 6]), chance.choice([1, 1, 1, 3, 5, 6, 7])
+        place = chance.choice([1, 1, 1, 2, 3, 4, 5, 6])
+        office = chance.choice([1, 1, 1, 3, 5, 6, 7])
         numbers = [10, 10, 20, 20, 30, 95, 96] + [1001, 1002, 2001, 30123] * (office > 5)
         row = vote(
             chance.choice(numbers),
@@ -127,12 +128,13 @@ def odd_batch() -> list[dict]:
 
 def odd_log() -> list[dict]:
     chance = random.Random(4)
+    tasks = ["download", "load", "load", "staging", "marts", "checks", "x"]
     rows = []
     for number in range(900):
         start = NIGHT + timedelta(seconds=chance.randint(0, 3))
         row = {
             "dag_id": chance.choice(["north", "north", "south", "South"]),
-            "task_id": chance.choice(["download", "load", "load", "staging", "marts", "checks", "x"]),
+            "task_id": chance.choice(tasks),
             "execution_date": NIGHT + timedelta(days=3 * chance.randint(0, 9)),
             "status": chance.choice(["success", " SUCCESS ", "failed", "Failed", "running"]),
             "records_processed": chance.choice([0, 50, 100, 100, 100, 200, MAX_INT]),
@@ -159,7 +161,8 @@ def result_file(*votes: int | str, place: int = 1) -> bytes:
 
 
 def stored_file(path: str, content: bytes, minutes: int = 0) -> dict:
-    return {"file_path": path, "modified_at": NIGHT + timedelta(minutes=minutes), "content": content}
+    modified_at = NIGHT + timedelta(minutes=minutes)
+    return {"file_path": path, "modified_at": modified_at, "content": content}
 
 
 def scrambled_csv(seed: int, pieces: int = 400) -> bytes:
@@ -174,17 +177,19 @@ def odd_files() -> list[dict]:
     mark = b"\xef\xbb\xbf"
     numbers = ["7.0", " 7 ", "007", "+7", '"8"', "7.5", "1e3", "\t7", "٧", "-0", "-1", "2147483648"]
     padding = result_file(1).ljust(199_999, b"\n")
+    with_commas = result_file(3, 4).decode().replace(";", ",")
     contents = {
         "plain": result_file(5, 6, 6),
         "deep/er folder/copy": result_file(5, 6, 6),
-        "latin": result_file(3, 4).decode().replace(";", ",").replace("\n", "\r\n").encode("latin1"),
+        "latin": with_commas.replace("\n", "\r\n").encode("latin1"),
         "marked": mark + b'"SG_UF";"QT_VOTOS"\r\n\r\n"aa ";"1"\r\n"NA";"2"\r\n"";"3"',
         "marked latin": mark + "SG_UF;NM_MUNICIPIO\nAA;SÃO\n".encode("latin1"),
         "numbers": result_file(*numbers, "#NULO#", "NaN", "NA", "NULL", "", "abc", "9" * 40),
         "quotes": b'SG_UF;NM_VOTAVEL;QT_VOTOS\nAA;"a;""b""\r\n\nc";1\nAA;5" tall;2\nAA;"x"y;3\n'
         b'AA;"two\nlines";0\nAA;";";4\n""\n \nAA;"never closed;5\nAA;z;6\n',
         "ragged": b"\n\nSG_UF;QT_VOTOS;NR_SECAO\nAA;1\nAA;2;3;\nAA\nSG_UF;QT_VOTOS;NR_SECAO\n;;\n",
-        "aliases": b"QTDE_VOTOS;QT_VOTOS;QT_VOTOS;CD_MUN_SGE; SG_UF;NA\n1;2;3;9999999999;AA;x\n4;;6\n",
+        "aliases": b"QTDE_VOTOS;QT_VOTOS;QT_VOTOS;CD_MUN_SGE; SG_UF;NA\n"
+        b"1;2;3;9999999999;AA;x\n4;;6\n",
         "no votes": b"SG_UF;NM_MUNICIPIO;QT_APURADO\nAA; VILA ;0\nAA;;1\n",
         "lower case": b"sg_uf;qt_votos\nAA;1;too;many\n",
         "empty": b"",
@@ -225,7 +230,8 @@ def odd_archives() -> list[dict]:
         ("sound.csv", result_file(1)), ("bad.csv", result_file(123)), compression=zipfile.ZIP_STORED
     )
     notes = zipped(("ok.csv", result_file(2)), ("n.txt", b"a note"), compression=zipfile.ZIP_STORED)
-    hostile = ["../../up.csv", "/root.csv", "_hidden/.a.csv", "a:b%41+ç.csv", "x.csv/y.csv", "x.csv"]
+    hostile = ["../../up.csv", "/root.csv", "_hidden/.a.csv", "a:b%41+ç.csv"]
+    hostile += ["x.csv/y.csv", "x.csv"]
     twice = zipped(("sub/", b""), ("sub/b.csv", result_file(4, place=3)), ("B.CSV", b"x"))
     return [
         download(9, zipped(("a.csv", result_file(1)), ("plain.csv", result_file(5, 6, 6)))),

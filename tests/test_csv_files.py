@@ -45,7 +45,9 @@ def test_streamed_load(spark, data):
     groups = defaultdict(list)
     for row in brute_force.load(brute_force.landed_files(data)):
         groups[row["file_path"], row["cd_cargo"]].append(row["qt_votos"])
-    expected = [(*key, len(votes), sum(filter(None, votes)) or None) for key, votes in groups.items()]
+    expected = [
+        (*key, len(votes), sum(filter(None, votes)) or None) for key, votes in groups.items()
+    ]
     assert_rows(stream_file_load(spark, data), expected)
 
 

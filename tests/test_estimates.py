@@ -100,7 +100,8 @@ def test_sections_reporting(spark, data):
 
 def test_section_quantiles(spark, data):
     rows, section = staged_rows(data), ["turno", "uf", *SECTION]
-    votes = rows[rows.codigo_cargo == 1].groupby([*section, "numero_candidato"]).quantidade_votos.sum()
+    rows = rows[rows.codigo_cargo == 1]
+    votes = rows.groupby([*section, "numero_candidato"]).quantidade_votos.sum()
     share = votes / votes.groupby(section).transform("sum")
     groups = share.groupby(["turno", "uf", "numero_candidato"])
     results = table(sketches.approx_section_quantiles(spark, data), groups.keys)
@@ -232,7 +233,8 @@ def test_flip_chances_separate_and_are_calibrated(spark, medium_data):
 
 
 @pytest.mark.parametrize(
-    ("model", "output"), [(runoff.predict_shares, "predicted"), (runoff.predict_flips, "probability")]
+    ("model", "output"),
+    [(runoff.predict_shares, "predicted"), (runoff.predict_flips, "probability")],
 )
 def test_a_municipality_s_own_runoff_never_reaches_its_predictions(spark, odd_data, model, output):
     rows = read_staged(spark, odd_data)
@@ -259,7 +261,7 @@ def test_early_and_final_shares_are_exact(spark, data):
     expected = []
     for percent in (10, 25, 50):
         counted = ordered.head(math.ceil(len(ordered) * percent / 100))
-        early, final = (float(part[favourite].sum() / part.sum().sum()) for part in (counted, second))
+        early, final = (float(x[favourite].sum() / x.sum().sum()) for x in (counted, second))
         expected.append((percent, len(counted), early, final))
     assert_rows(runoff.early_count_projection(spark, data).drop("projected_share"), expected)
 

@@ -74,7 +74,7 @@ def test_applying_archives_reports_every_file(spark, data):
     before = brute_force.landed_files(data)
     expected = []
     for path, content in (before | brute_force.landed_members(data)).items():
-        old, new = (brute_force.load({path: version}) for version in (before.get(path, b""), content))
+        old, new = (brute_force.load({path: held}) for held in (before.get(path, b""), content))
         action = {None: "added", content: "unchanged"}.get(before.get(path), "replaced")
         votes = [sum(row["qt_votos"] or 0 for row in rows) for rows in (old, new)]
         expected.append((path, action, len(old), len(new), *votes))

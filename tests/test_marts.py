@@ -71,8 +71,8 @@ def test_layers_are_rebuilt_apart_and_serve_analysts_sql(spark, warehouse):
     assert len({row["updated_at"] for table in tables for row in records(table)}) == 1
     assert [row["numero_candidato"] for row in records(warehouse.report(STATE))] == [10, 95, 20]
     register_views(warehouse)
-    candidates = "SELECT percentual_nacional FROM mart_resultado_geral_br WHERE tipo_voto = 'Nominal'"
-    assert_rows(spark.sql(candidates), [(60.0,), (10.0,)])
+    shares = "SELECT percentual_nacional FROM mart_resultado_geral_br"
+    assert_rows(spark.sql(f"{shares} WHERE tipo_voto = 'Nominal'"), [(60.0,), (10.0,)])
     wins = "SELECT uf FROM mart_resultado_por_municipio WHERE vencedor_municipio = true"
     assert_rows(spark.sql(f"{wins} AND nome_candidato LIKE '%ME 1%'"), [("AA",)])
     assert spark.sql("SELECT duration_seconds FROM v_pipeline_status").isEmpty()

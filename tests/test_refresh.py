@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.marts.fact import build_fact, stamp
 from tallyworks.marts.results import MUNICIPAL_CONTEST, MUNICIPAL_ROW, municipal_mart
-from tallyworks.marts.staging import read_staged
-from tallyworks.plans import refresh
-from tallyworks.plans.corrections import CurrentVotes
+from tallyworks.marts.staging import read_staged, stage_votes
+from tallyworks.plans import corrections, refresh
 from tallyworks.sources.tables import input_path, read_input
 from tallyworks.storage.warehouse import FACT, MUNICIPAL
 from tests import made_up
@@ -18,7 +17,12 @@ from tests.made_up import NIGHT, vote
 
 
 def both_tables(data: str) -> str:
-    return f"FROM read_parquet({[input_path(data, name) for name in ('raw_votes', 'incoming_votes')]})"
+    paths = [input_path(data, name) for name in ("raw_votes", "incoming_votes")]
+    return f"FROM read_parquet({paths})"
+
+
+def failing_column():
+    return F.raise_error("executor lost").cast("int")
 
 
 def key_of(row: dict, columns) -> tuple:
@@ -27,7 +31,8 @@ def key_of(row: dict, columns) -> tuple:
 
 def touched(data: str, columns) -> set[tuple]:
     batch = f"FROM '{input_path(data, 'incoming_votes')}'"
-    return {key_of(row, columns) for row in statement_records("staging_build", data, raw_votes=batch)}
+    staged = statement_records("staging_build", data, raw_votes=batch)
+    return {key_of(row, columns) for row in staged}
 
 
 def assert_rebuilt_exactly(rows: list[dict], keys: set[tuple], columns) -> None:
@@ -75,15 +80,35 @@ def test_repeating_refreshes_adds_nothing_and_spares_other_slices(spark, odd_dat
     assert spared and spared == sorted(Path(warehouse.path("fact")).glob("*/state=BB/*"))
 
 
+def test_a_refresh_recovers_from_a_stop_while_the_mart_was_written(spark, warehouse):
+    warehouse.raw.append(made_up.frame(spark, "raw_votes", [vote(10, 1)]), "history")
+    mart = municipal_mart(stamp(stage_votes(warehouse.raw.read())))
+    warehouse.replace(MUNICIPAL, mart)
+    with pytest.raises(Exception, match="executor lost"):
+        warehouse.replace(MUNICIPAL, mart.withColumn("turno", failing_column()))
+    with pytest.raises(FileNotFoundError, match="no finished municipal table"):
+        warehouse.read(MUNICIPAL)
+
+    batch = made_up.frame(spark, "raw_votes", [vote(10, 1, cd_municipio=2)])
+    refresh.refresh_municipal_mart(warehouse, batch, "week 30")
+
+    assert_rows(warehouse.read(MUNICIPAL).select("codigo_municipio"), [(1,), (2,)])
+
+
+def test_a_batch_too_wide_to_broadcast_merges_the_same(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(corrections, "BROADCAST_ROWS", 0)
+    assert_matches_statement(corrections.vote_upsert(spark, odd_data), "vote_upsert", odd_data)
+
+
 def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path):
-    table = CurrentVotes(spark, str(tmp_path))
+    table = corrections.CurrentVotes(spark, str(tmp_path))
     table.merge(made_up.frame(spark, "raw_votes", [vote(10, 5), vote(20, 5)]))
-    later = NIGHT.replace(year=2026)
-    batch = made_up.frame(spark, "raw_votes", [vote(10, 0, created_at=later), vote(20, 9), vote(30, 1)])
+    correction = vote(10, 0, created_at=NIGHT.replace(year=2026))
+    batch = made_up.frame(spark, "raw_votes", [correction, vote(20, 9), vote(30, 1)])
     shown = ["nr_votavel", "qt_votos", "action"]
 
     with pytest.raises(Exception, match="executor lost"):
-        table.merge(batch.withColumn("qt_votos", F.raise_error("executor lost").cast("int")))
+        table.merge(batch.withColumn("qt_votos", failing_column()))
     # What a killed write leaves behind: files without the marker of a finished one.
     (tmp_path / "version=7").mkdir()
     (tmp_path / "version=7" / "part-0.parquet").write_bytes(b"PAR1")

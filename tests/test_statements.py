@@ -6,7 +6,7 @@ from tallyworks.analytics import geography, parties, races
 from tallyworks.marts import fact, reports, results, staging
 from tallyworks.monitoring import batches, runs
 from tallyworks.plans import corrections, loading, rebuild
-from tallyworks.quality import checks, names, rows, sections
+from tallyworks.quality import checks, consistency, names, rows, sections
 from tallyworks.statements import statement_names
 from tallyworks.streaming import ingest, monitors
 from tallyworks.streaming import results as live
@@ -15,7 +15,7 @@ from tests.compare import assert_matches_statement
 MODULES = (
     *(staging, fact, results, reports),
     *(loading, rebuild, corrections),
-    *(checks, rows, names, sections),
+    *(checks, consistency, rows, names, sections),
     *(runs, batches),
     *(races, geography, parties),
     *(ingest, monitors, live),
