@@ -8,7 +8,7 @@ from tallyworks.functions.ballots import BLANK, NOMINAL, VOID
 from tallyworks.marts.results import STATE_CONTEST, with_standings
 from tallyworks.marts.staging import presidential, read_staged, sum_votes, valid_votes
 from tallyworks.operators.components import connected_components
-from tallyworks.operators.joins import join_null_safe
+from tallyworks.operators.joins import join_back
 from tallyworks.operators.ranking import ascending, rank_within, top_rows
 from tallyworks.storage.workspace import materialize
 
@@ -49,7 +49,7 @@ def invalid_vote_rates(staged: DataFrame) -> DataFrame:
     invalid = F.col("votos_brancos") + F.col("votos_nulos")
     cast = invalid + F.col("votos_nominais")
     states = places.groupBy(*contest).agg((F.sum(invalid) / F.sum(cast)).alias("taxa_estado"))
-    return join_null_safe(places.withColumn("taxa", invalid / cast), states, contest)
+    return join_back(places.withColumn("taxa", invalid / cast), states, contest)
 
 
 def strongest_municipalities(staged: DataFrame, count: int = 5, min_votes: int = 200) -> DataFrame:
@@ -122,7 +122,7 @@ def linked_areas(staged: DataFrame) -> DataFrame:
     memberships = materialize(staged.dropna(subset=code).select(code, *zone).distinct())
     # Linking a zone's municipalities to its lowest one connects them as well as all pairs would.
     zones = memberships.dropna(subset="zona").groupBy(zone).agg(F.min(code).alias("anchor"))
-    components = connected_components(memberships.join(zones, zone), code, "anchor")
+    components = connected_components(join_back(memberships, zones, zone), code, "anchor")
     anchored = zones.groupBy(F.col("anchor").alias(code)).agg(F.count("*").alias("zones"))
     municipalities = materialize(
         memberships.select(code)
@@ -134,7 +134,7 @@ def linked_areas(staged: DataFrame) -> DataFrame:
     areas = municipalities.groupBy("area_id").agg(
         F.count("*").alias("area_municipios"), sum_or_zero("zones").alias("area_zonas")
     )
-    return municipalities.join(areas, "area_id").select(code, *areas.columns)
+    return join_back(municipalities, areas, ["area_id"]).select(code, *areas.columns)
 
 
 def results_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,12 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Rewrite the raw table without the rows of replaced files."""
+    print(f"{Warehouse(spark, options.warehouse).raw.compact()} rows kept")
+    return 0
+
+
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> int:
     """Rebuild staging, the marts or both."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -127,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     weekly.add_argument("--retry-delay", type=float, default=300, help="seconds before a retry")
     command("load", _load)
+    command("compact", _compact)
     rebuilding = command("rebuild", _rebuild)
     rebuilding.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
     rebuilding.add_argument("--raw", help="a Parquet raw table to read instead of the stored one")

@@ -62,7 +62,7 @@ def _fit_clusters(points: DataFrame, count: int, seed: int, starts: int) -> KMea
     distinct = points.groupBy("profile").agg(F.count("*").alias("copies"))
     laid_out = distinct.repartition(tasks, "profile").sortWithinPartitions("profile")
     training = materialize(laid_out.select(array_to_vector("profile").alias("features"), "copies"))
-    settings = {"k": count, "weightCol": "copies", "initSteps": count, "tol": 1e-5, "maxIter": 300}
+    settings = {"k": count, "weightCol": "copies", "initSteps": count, "tol": 1e-4, "maxIter": 300}
 
     def fit(start: int) -> KMeansModel:
         return KMeans(**settings, seed=seed * starts + start).fit(training)

@@ -20,6 +20,7 @@ from tallyworks.functions import vectors
 from tallyworks.functions.arithmetic import sum_where
 from tallyworks.functions.ballots import FIRST_ROUND, ROUNDS, RUNOFF
 from tallyworks.marts.staging import SECTION, in_sections, presidential, read_staged, valid_votes
+from tallyworks.operators.joins import join_back
 from tallyworks.operators.moments import ridge_solution, sum_statistic
 from tallyworks.operators.ranking import ascending, number_rows
 from tallyworks.storage.folders import empty_table
@@ -28,8 +29,10 @@ from tallyworks.storage.workspace import materialize
 FOLDS = 10
 # Light penalties that keep the weights of rare candidates finite. They fade as the data grows.
 _RIDGE_PENALTY = 0.05
-_LOGISTIC_PENALTY = 0.005
+_LOGISTIC_PENALTY = 0.02
 _MOST_NEWTON_STEPS = 25
+# The chance of a flip falls steeply up to a lead of about this share, and slowly beyond it.
+_CLOSE_LEAD = 0.15
 
 _PROJECTION_SCHEMA = """
     counted_percent int, sections_counted bigint,
@@ -89,11 +92,13 @@ class PairedSections:
         )
         shares = vectors.divided("ballot_1", F.col("votes_1"))
         around = vectors.divided("municipal_ballot", F.col("municipal_votes"))
+        falling = F.sort_array(shares, asc=False)
         paired = sections.dropna(subset=["share_1", "share_2"])
-        table = paired.join(municipalities, "codigo_municipio").withColumns(
+        table = join_back(paired, municipalities, ["codigo_municipio"]).withColumns(
             {
                 "features": F.concat(F.lit([1.0]), shares, vectors.difference(around, shares)),
                 "fold": F.pmod(F.xxhash64("codigo_municipio"), FOLDS).cast("int"),
+                "lead_1": F.get(falling, 0) - F.zeroifnull(F.get(falling, 1)),
                 "lider_1": _leader(before, "ballot_1"),
                 "lider_2": _leader(after, "ballot_2"),
             }
@@ -165,17 +170,19 @@ def predict_flips(sections: PairedSections) -> DataFrame:
         .otherwise(0.0)
     )
     signed = F.transform("features", lambda feature: feature * side)
+    lead = F.least("lead_1", F.lit(_CLOSE_LEAD))
+    unsigned = [F.abs(side), 1 - F.abs(side), lead, F.log("votes_1")]
     examples = materialize(
         sections.table.select(
             *SECTION,
             "lider_1",
             "lider_2",
             (leader != F.col("lider_2")).alias("flipped"),
-            F.concat(signed, F.array(F.abs(side), 1 - F.abs(side))).alias("features"),
+            F.concat(signed, F.array(unsigned)).alias("features"),
             "fold",
         )
     )
-    weights = _fit_logistic(examples, "flipped", sections.width + 2)
+    weights = _fit_logistic(examples, "flipped", sections.width + len(unsigned))
     probability = 1 / (1 + F.exp(-_predictor(weights)))
     return examples.withColumn("probability", probability).drop("features", "fold")
 

@@ -8,6 +8,7 @@ node's neighbours meet only in a partial aggregate and a join, so a hub never en
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.joins import join_back
 from tallyworks.storage.workspace import materialize
 
 
@@ -32,14 +33,14 @@ def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link on to that end's own lowest neighbour."""
-    onward = links.join(_lowest_neighbours(links, "low"), "low", "left")
+    onward = join_back(links, _lowest_neighbours(links, "low"), ["low"], "left")
     return onward.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and all its lower neighbours to the lowest of those."""
     member = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    grouped = links.join(_lowest_neighbours(links, "high"), "high")
+    grouped = join_back(links, _lowest_neighbours(links, "high"), ["high"])
     return grouped.select(member.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

@@ -26,6 +26,18 @@ def join_null_safe(
     return joined.drop(*renamed.values())
 
 
+def join_back(
+    rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Give each row the figures of its group, however many of the rows one group holds.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A plain
+    join would reuse the partitioning of the aggregate in `per_group`, and leave a hot key in one
+    task. Null-safe keys are hashed differently, so that side gets a shuffle of its own.
+    """
+    return join_null_safe(rows, per_group, keys, how)
+
+
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     """Have a narrow table of `count` rows broadcast if they are few, and shuffled otherwise."""
     return keys.hint("broadcast" if count <= BROADCAST_ROWS else "merge")

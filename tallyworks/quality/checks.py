@@ -100,16 +100,14 @@ class CheckReport:
 
 
 def _count_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    results = [
-        F.struct(
-            F.lit(check.table).alias("table_name"),
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.name).alias("check_name"),
-            F.count_if(check.fails()).alias("failing_rows"),
-        )
-        for check in checks
-    ]
-    return rows.agg(F.array(results).alias("results")).select(F.inline("results"))
+    counts = rows.agg(F.array([F.count_if(check.fails()) for check in checks]).alias("counts"))
+    results = ", ".join(
+        f"'{check.table}', '{check.column}', '{check.name}', counts[{index}]"
+        for index, check in enumerate(checks)
+    )
+    return counts.selectExpr(
+        f"stack({len(checks)}, {results}) AS (table_name, column_name, check_name, failing_rows)"
+    )
 
 
 def run_checks(
@@ -142,7 +140,7 @@ def check_raw_votes(raw: DataFrame) -> CheckReport:
         {
             "raw": raw,
             "staging": staged,
-            "fact": build_fact(staged),
+            "fact": build_fact(staged, by_slice=False),
             "national": national_mart(stamp(staged)),
             "state": state_mart(stamp(staged)),
             "municipal": municipal_standings(staged),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.arithmetic import sum_or_zero, sum_where
 from tallyworks.functions.times import latest_first
 from tallyworks.marts.tallies import TALLY_KEY, with_clean_key
+from tallyworks.operators.joins import join_back
 from tallyworks.sources.csv_files import (
     HEADER_ALIASES,
     REJECTION_REASONS,
@@ -90,7 +91,8 @@ def file_overlaps(files: DataFrame) -> DataFrame:
         .where(F.col("holders") > 1)
     )
     superseded = F.col("owner") != F.col("file_path")
-    return holdings.join(contested, "tally", "left").groupBy("file_path").agg(
+    owned = join_back(holdings, contested, ["tally"], "left")
+    return owned.groupBy("file_path").agg(
         F.count("*").alias("tally_keys"),
         F.count("owner").alias("shared_keys"),
         F.count_if(superseded).alias("superseded_keys"),

@@ -7,7 +7,7 @@ from tallyworks.functions.ballots import constituency
 from tallyworks.functions.text import folded
 from tallyworks.marts.staging import read_staged
 from tallyworks.operators.fuzzy import near_matches
-from tallyworks.operators.joins import join_null_safe
+from tallyworks.operators.joins import join_back
 from tallyworks.operators.ranking import top_rows
 from tallyworks.storage.workspace import materialize
 
@@ -43,7 +43,7 @@ def conflicting_names(staged: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("spellings"), preferred.alias("preferred_name"))
         .where(F.col("spellings") > 1)
     )
-    return join_null_safe(spellings, conflicts.drop("spellings"), _ENTITY)
+    return join_back(spellings, conflicts.drop("spellings"), _ENTITY)
 
 
 def repaired_codes(staged: DataFrame) -> DataFrame:

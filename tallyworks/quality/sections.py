@@ -21,6 +21,7 @@ from tallyworks.marts.staging import (
     read_staged,
     valid_votes,
 )
+from tallyworks.operators.joins import join_back
 from tallyworks.operators.ranking import group_medians
 from tallyworks.storage.workspace import materialize
 
@@ -83,10 +84,11 @@ def outlying_sections(
     place = ["codigo_municipio"]
     offset = F.col("share") - F.col("median_share")
     medians = group_medians(sections, place, "share", "median_share", min_sections)
-    centred = materialize(sections.join(medians, place).withColumn("deviation", F.abs(offset)))
-    spreads = group_medians(centred, place, "deviation", "mad")
+    centred = materialize(join_back(sections, medians, place))
+    deviations = centred.withColumn("deviation", F.abs(offset))
+    spreads = group_medians(deviations, place, "deviation", "mad")
     score = F.try_divide(_MAD_PER_SIGMA * offset, "mad")
-    scored = centred.join(spreads, place).withColumn("score", score)
+    scored = join_back(centred, spreads, place).withColumn("score", score)
     return scored.where(F.abs("score") > limit).select(*SECTION, "share", "median_share", "score")
 
 

@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit the jobs. Any other session works too."""
 
-from collections.abc import Callable, Collection, Mapping
+import threading
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,7 +25,8 @@ LOCAL_DEFAULTS = {
     "spark.driver.memory": "8g",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
-    # Let even small files be read by several cores.
+    # Let even small files and shuffles be read by several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "256k",
     # One user on one disk needs no separate class loaders, listing jobs or guarded renames.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -34,6 +37,8 @@ LOCAL_DEFAULTS = {
     ),
 }
 
+_CHANGING_SETTINGS = threading.RLock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the cluster's sizes come from `spark-submit`."""
@@ -48,6 +53,20 @@ def local_session(
     return build_session({"spark.master": f"local[{cores}]", **LOCAL_DEFAULTS, **(settings or {})})
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings, one thread at a time, and put them back afterwards."""
+    with _CHANGING_SETTINGS, ExitStack() as undo:
+        for name, value in settings.items():
+            earlier = spark.conf.get(name, None)
+            spark.conf.set(name, value)
+            if earlier is None:
+                undo.callback(spark.conf.unset, name)
+            else:
+                undo.callback(spark.conf.set, name, earlier)
+        yield
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -20,6 +20,7 @@ from typing import BinaryIO
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyworks.operators.joins import join_back
 from tallyworks.operators.ranking import ascending, number_rows, top_rows
 from tallyworks.session import shuffle_width
 from tallyworks.sources.csv_files import CSV_SUFFIX, LANDING_FOLDER
@@ -86,9 +87,6 @@ def _shares(archives: DataFrame) -> DataFrame:
 
 
 def _spread(shares: DataFrame) -> DataFrame:
-    """Rows that only name their archive are tiny, and Spark would give them all to one task."""
-    if "content" in shares.columns:
-        return shares
     return shares.repartition(shuffle_width(shares.sparkSession), "archive_id", "share")
 
 
@@ -129,7 +127,10 @@ def _inspect_share(row: dict) -> Iterator[dict]:
 
 def _inspect(archives: DataFrame) -> DataFrame:
     """Unpack and verify every CSV member, keeping only names and sizes: one row per share."""
-    return map_files(_spread(_shares(archives)), _inspect_share, _INSPECTION_SCHEMA)
+    shares = _shares(archives)
+    # Rows that only name their archive are tiny, and Spark would give them all to one task.
+    work = shares if "content" in shares.columns else _spread(shares)
+    return map_files(work, _inspect_share, _INSPECTION_SCHEMA)
 
 
 def _land_member(folder: SharedFolder, archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> dict:
@@ -173,7 +174,7 @@ def land_archives(archives: DataFrame, store: FileStore) -> Landing:
         .groupBy("archive_id", "share")
         .agg(F.collect_list("entry").alias("entries"))
     )
-    work = _spread(_shares(archives).join(chosen, ["archive_id", "share"]))
+    work = _spread(_shares(archives)).join(chosen, ["archive_id", "share"])
     files = materialize(map_files(work, partial(_land_share, store.folder), _LANDED_SCHEMA))
 
     unreadable = inspected.where(~F.col("readable") & (F.col("share") == 0))
@@ -204,7 +205,7 @@ def describe_archives(archives: DataFrame) -> DataFrame:
     )
     first = F.min_by("archive_id", F.struct("fetched_at", "archive_id"))
     originals = described.groupBy("sha256").agg(first.alias("first_archive_id"))
-    return described.join(originals, "sha256").drop("sha256", "fetched_at")
+    return join_back(described, originals, ["sha256"]).drop("sha256", "fetched_at")
 
 
 def archive_landing(

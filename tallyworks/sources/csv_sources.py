@@ -73,16 +73,15 @@ class StoreSource:
     """Files in a file store. Only their names are shuffled: the task that parses one opens it."""
 
     store: FileStore
-    range_bytes: int = 16 * 2**20
+    range_bytes: int = 8 * 2**20
 
     def candidates(self, loaded: DataFrame) -> DataFrame:
         # A file whose size and time are those in the ledger is not even opened.
         listing = self.store.landed_files()
         touched = listing.join(loaded, ["file_path", "size_bytes", "modified_at"], "left_anti")
-        ranges = byte_ranges(touched, self.range_bytes)
-        spread = ranges.repartition(shuffle_width(self.store.spark), "file_path", "start")
+        ranges = byte_ranges(touched, self.range_bytes).repartition(shuffle_width(self.store.spark))
         fingerprint = F.bit_xor(_range_fingerprint(F.col("start"), F.col("sha256")))
-        digests = self.store.digest_ranges(spread)
+        digests = self.store.digest_ranges(ranges)
         return digests.groupBy(listing.columns).agg(fingerprint.alias("fingerprint"))
 
     def blocks(self, chosen: FileList) -> DataFrame:
@@ -90,7 +89,7 @@ class StoreSource:
         tasks = max(cores, math.ceil(chosen.total_bytes / _TASK_BYTES))
         files = chosen.files.select("file_path", "location", "size_bytes")
         is_small = F.col("size_bytes") <= self.range_bytes
-        small = byte_ranges(files.where(is_small), self.range_bytes).repartition(tasks, "file_path")
+        small = byte_ranges(files.where(is_small), self.range_bytes).repartition(tasks)
         blocks = whole_file_blocks(self.store.read_ranges(small))
         if chosen.largest_bytes <= self.range_bytes:
             return blocks

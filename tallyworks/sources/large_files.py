@@ -100,12 +100,12 @@ def large_file_blocks(
     """
     samples = files.withColumns({"start": F.lit(0), "end": F.lit(SAMPLE_BYTES + 1)})
     formats = with_format(store.read_ranges(samples)).select(*_FILE_COLUMNS)
-    to_scan = byte_ranges(formats, range_bytes).repartition(tasks, "file_path", "start")
+    to_scan = byte_ranges(formats, range_bytes).repartition(tasks)
     scans = map_files(to_scan, partial(_scan, store.folder), _SCAN_SCHEMA)
     ranges = materialize(_record_ranges(scans))
 
     def texts(pieces: DataFrame) -> DataFrame:
-        read = store.read_ranges(pieces.repartition(tasks, "file_path", "start"))
+        read = store.read_ranges(pieces.repartition(tasks))
         return read.withColumn("text", decode_text(F.col("content"), F.col("encoding")))
 
     headers = texts(ranges.where("has_header")).select("file_path", header_names().alias("header"))

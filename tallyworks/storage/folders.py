@@ -4,8 +4,8 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from tallyworks.schemas import column_types
 
 VERSION = "version"
 _VERSION_FOLDER = re.compile(rf"{VERSION}=(\d+)")
@@ -49,19 +49,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer drops from joins and unions."""
-    fields = StructType.fromDDL(schema).fields
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
-    return spark.range(1).select(*nulls).limit(0)
+    return conform(spark.range(1).drop("id"), schema).limit(0)
 
 
 def conform(frame: DataFrame, schema: str) -> DataFrame:
     """Match `frame` to `schema` by column name: absent columns are null, others are left out."""
     present = set(frame.columns)
-    columns = []
-    for field in StructType.fromDDL(schema).fields:
-        value = F.col(field.name) if field.name in present else F.lit(None)
-        columns.append(value.cast(field.dataType).alias(field.name))
-    return frame.select(columns)
+    return frame.selectExpr(
+        [
+            f"CAST({name if name in present else 'NULL'} AS {data_type}) AS {name}"
+            for name, data_type in column_types(schema).items()
+        ]
+    )
 
 
 def write_table(frame: DataFrame, folder: str) -> DataFrame:

@@ -38,15 +38,16 @@ class RawTable:
         loads = self._ledger.versions()
         if len(loads) <= 1:
             return self._rows.read(loads).drop(VERSION)
-        entries = self._ledger.read(loads).where(F.col("replaces").isNotNull())
-        replaced = entries.select("file_path", F.col("replaces").alias(VERSION))
-        replaced_per_load = dict(replaced.groupBy(VERSION).count().collect())
-        intact = self._rows.read([load for load in loads if load not in replaced_per_load])
-        survivors = self._rows.read(list(replaced_per_load)).join(
-            broadcast_if_few(replaced, sum(replaced_per_load.values())),
-            ["file_path", VERSION],
-            "left_anti",
-        )
+        entries = self._ledger.read(loads)
+        replaced = entries.select("file_path", F.col("replaces").alias(VERSION)).dropna()
+        listed = dict(entries.groupBy(VERSION).count().collect())
+        lost = dict(replaced.groupBy(VERSION).count().collect())
+        # Only loads that lost some of their sources need a join; those that lost all are not read.
+        thinned = {load: count for load, count in lost.items() if count < listed[load]}
+        gone = replaced.where(F.col(VERSION).isin(list(thinned)))
+        gone = broadcast_if_few(gone, sum(thinned.values()))
+        survivors = self._rows.read(list(thinned)).join(gone, ["file_path", VERSION], "left_anti")
+        intact = self._rows.read([load for load in loads if load not in lost])
         return intact.unionByName(survivors).drop(VERSION)
 
     def load(self, sources: DataFrame, rows: DataFrame) -> int:
@@ -63,6 +64,13 @@ class RawTable:
         self._ledger.write(entries.fillna(0, ["rows_kept"]), load)
         return self._rows.read([load]).count()
 
+    def compact(self) -> int:
+        """Copy the current rows, unchanged, into one load, and return their number.
+
+        The row folders of all earlier loads are then no longer read, and may be expired.
+        """
+        return self.load(self.sources().drop("replaces", "rows_kept", VERSION), self.read())
+
     def append(self, batch: DataFrame, name: str) -> int:
         """Add all rows of `batch`, repeats too, and return their number.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyworks import schemas
 from tallyworks.operators.ranking import ascending
 from tallyworks.storage.audit_log import AuditLog
-from tallyworks.storage.folders import is_finished, replacing_writer
+from tallyworks.storage.folders import conform, is_finished, replacing_writer
 from tallyworks.storage.raw_table import RawTable
 from tallyworks.storage.workspace import new_folder
 
@@ -90,7 +90,7 @@ class Warehouse:
         """The stored rows of `table`. One whose build stopped midway is never read as empty."""
         self._require(table)
         stored = self.spark.read.schema(table.schema).parquet(self.path(table.name))
-        return stored.select(table.columns)
+        return conform(stored, table.schema)
 
     def report(self, table: Table) -> DataFrame:
         """The stored rows of `table` in its report order, if it has one."""
@@ -118,7 +118,7 @@ class Warehouse:
 
     @staticmethod
     def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(table.columns)
+        rows = rows.selectExpr(table.columns)
         if not table.sliced:
             return replacing_writer(rows)
         # Not every text survives as a folder name (empty text comes back as null), so the state

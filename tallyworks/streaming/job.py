@@ -2,14 +2,13 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyworks.session import shuffle_width
+from tallyworks.session import session_settings, shuffle_width
 from tallyworks.sources.tables import INPUT_SCHEMAS, input_path, read_input
 from tallyworks.storage.workspace import new_folder
 from tallyworks.streaming.change_log import ChangeLog
@@ -25,21 +24,6 @@ _ON_DISK_STATE = {
 }
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def watch_folder(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -94,7 +78,7 @@ class StreamJob(ABC):
         """Start the job: for good with an `interval` like "1 minute", else until input runs out."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _session_settings(self.spark, self._settings()):
+        with session_settings(self.spark, self._settings()):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -1,27 +1,19 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyworks.session import local_session
+from tallyworks.session import local_session, session_settings
 from tallyworks.storage.warehouse import Warehouse
 from tests import made_up
 
-# The inputs are tiny, so the optimizing compiler would cost more time than it saves.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, which must not affect any result."""
-    session = local_session(
-        cores=8,
-        settings={
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.extraJavaOptions": QUICK_START_JVM,
-        },
-    )
+    session = local_session(4, {"spark.sql.session.timeZone": "America/New_York"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -55,6 +47,13 @@ def data(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def configure(spark) -> Iterator[Callable[[dict], None]]:
+    """Changes settings of the session until the test ends."""
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "the warehouse"))

@@ -41,6 +41,19 @@ def test_a_rerun_replaces_only_the_files_that_changed(spark, warehouse):
     assert_rows(raw.read().select("qt_votos"), [(1,), (2,), (2,), (3,)])
 
 
+def test_compaction_keeps_every_row_and_frees_the_earlier_loads(spark, warehouse):
+    raw, files = warehouse.raw, source(spark, same=result_file(1), edited=result_file(5))
+    load_files(raw, source(spark, same=result_file(1), edited=result_file(2, 2)))
+    load_files(raw, files)
+    before = raw.read()
+
+    assert raw.compact() == 2
+
+    assert_rows(raw.read(), [row.values() for row in records(before)])
+    assert not set(raw.read().inputFiles()) & set(before.inputFiles())
+    assert load_files(raw, files) == 0
+
+
 def test_a_load_that_stops_before_its_ledger_entry_leaves_no_rows(spark, warehouse, monkeypatch):
     files = source(spark, a=result_file(1, 1), b=result_file(2))
     batches = load_in_batches(warehouse.raw, files, min_batches=2)

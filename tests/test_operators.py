@@ -37,15 +37,11 @@ def as_frame(spark, groups: dict):
     return spark.createDataFrame(rows, "key string, value int")
 
 
-def test_ranks_and_totals_are_exact_and_no_task_gets_the_hot_group(spark, skewed_groups):
+def test_ranks_are_exact_and_no_task_gets_the_hot_group(spark, configure, skewed_groups):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    frame = as_frame(spark, skewed_groups).repartition(8)
     totals = {"sum": F.col("value"), "size": F.lit(1)}
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    try:
-        frame = as_frame(spark, skewed_groups)
-        ranked = ranking.rank_within(frame, ["key"], [F.desc("value")], "rank", totals)
-    finally:
-        spark.conf.unset(setting)
+    ranked = ranking.rank_within(frame, ["key"], [F.desc("value")], "rank", totals)
     expected = [
         (key, value, rank, sum(values), len(values))
         for key, values in skewed_groups.items()
@@ -75,6 +71,25 @@ def test_null_keys_match_in_a_full_join(spark):
     assert_rows(joined, [(None, "a", "x"), (1, "b", None), (2, None, "y")])
 
 
+def test_joining_group_figures_back_splits_a_hot_key(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id"))
+    rows = spark.range(40_000, numPartitions=8).withColumn("key", key)
+
+    joined = joins.join_back(rows, rows.groupBy("key").count(), ["key"])
+
+    placed = records(joined.withColumn("task", F.spark_partition_id()))
+    assert Counter(row["count"] for row in placed) == {1: 20_000, 20_000: 20_000}
+    assert len({row["task"] for row in placed if row["key"] == -1}) > 2
+
+
 @pytest.mark.parametrize(("rows", "strategy"), [(5, "BroadcastHashJoin"), (6, "SortMergeJoin")])
 def test_a_side_is_broadcast_only_up_to_the_limit(spark, monkeypatch, capsys, rows, strategy):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)

@@ -1,6 +1,10 @@
 """Every job that has a SQL statement returns exactly that statement's rows."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from tallyworks.analytics import geography, parties, races
 from tallyworks.marts import fact, reports, results, staging
@@ -32,10 +36,31 @@ def test_every_statement_but_the_shared_base_has_a_job():
     assert set(statement_names()) - set(JOBS) == {"staged_rows"}
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_statement(spark, data, name):
+def compare(spark: SparkSession, name: str, data: str) -> None:
     result = JOBS[name](spark, data)
     clock_columns = [column for column in result.columns if column == "updated_at"]
     if name == "audit_log_append":
         clock_columns = ["execution_date", "start_time", "end_time"]
     assert_matches_statement(result, name, data, clock_columns)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, several at a time: one small job leaves most cores idle."""
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["folder"])
+        for test in request.session.items
+        if test.originalname == "test_job_matches_its_statement"
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, folder): pool.submit(compare, spark, name, request.getfixturevalue(folder))
+        for name, folder in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["small_data", "odd_data"])
+@pytest.mark.parametrize("name", JOBS)
+def test_job_matches_its_statement(comparisons, name, folder):
+    comparisons[name, folder].result()

@@ -3,6 +3,7 @@
 import pytest
 
 from tallyworks.plans.loading import file_store, load_in_batches
+from tallyworks.plans.recovery import weekly_run_restart
 from tallyworks.plans.weekly import WeeklyRun, weekly_run
 from tallyworks.sources.csv_sources import StoreSource
 from tallyworks.sources.tables import read_input
@@ -65,6 +66,12 @@ def test_a_run_stopped_in_the_load_resumes_there(spark, odd_data, warehouse, tmp
     assert logged(warehouse) == [("download", "success"), ("load", "failed"), *resumed]
 
 
+def test_the_recovery_drill_ends_like_an_unbroken_run(spark, small_data, tmp_path):
+    expected = loaded_by_hand(small_data, tmp_path)
+    state_mart = weekly_run_restart(spark, small_data)
+    assert_matches_statement(state_mart, "state_results", expected, ["updated_at"])
+
+
 def test_a_task_is_tried_twice_and_nothing_starts_after_one_that_failed(spark, warehouse):
     outcomes = iter([OSError("first"), 3, OSError("second"), OSError("third")])
 
