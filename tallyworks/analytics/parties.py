@@ -89,6 +89,30 @@ def fill_seats(staged: DataFrame, seats: int = 20) -> DataFrame:
     )
 
 
+def proportionality(allocation: DataFrame) -> DataFrame:
+    """Per state of a seat allocation: how fragmented votes and seats are, and how far they differ.
+
+    The effective numbers of parties are those of Laakso and Taagepera. `disproportionality` is
+    Gallagher's index, in percentage points.
+    """
+    state = Window.partitionBy("uf")
+    votes, seats = F.col("vote_share"), F.col("seat_share")
+    shares = allocation.withColumns(
+        {
+            "vote_share": F.col("total_votos") / F.sum("total_votos").over(state),
+            "seat_share": F.col("seats") / F.sum("seats").over(state),
+        }
+    )
+    return shares.groupBy("uf").agg(
+        F.count("*").alias("parties"),
+        F.count_if(seats > 0).alias("parties_with_seats"),
+        (1 / F.sum(votes**2)).alias("effective_parties_by_votes"),
+        (1 / F.sum(seats**2)).alias("effective_parties_by_seats"),
+        (100 * F.sqrt(F.sum((votes - seats) ** 2) / 2)).alias("disproportionality"),
+        sum_where(seats == 0, "total_votos").alias("unrepresented_votes"),
+    )
+
+
 def local_concentration(staged: DataFrame) -> DataFrame:
     """How unevenly each candidate for deputy draws votes from the state's municipalities.
 
@@ -187,7 +211,9 @@ def share_correlations(staged: DataFrame) -> DataFrame:
         return F.when(varies, F.sqrt(F.abs(share["squares"] - share["sum"] ** 2 / n)))
 
     covariation = F.coalesce("xy", F.lit(0.0)) - x["sum"] * y["sum"] / n
-    correlation = F.try_divide(covariation, spread(x) * spread(y))
+    # Rounding may leave the spreads a hair below the covariation, which must not carry it past 1.
+    spreads = spread(x) * spread(y)
+    correlation = F.when(spreads > 0, covariation / F.greatest(spreads, F.abs(covariation)))
     return tickets.select(*ticket, n, correlation.alias("correlation"))
 
 
@@ -206,6 +232,11 @@ def elected_deputies(spark: SparkSession, data_dir: str, seats: int = 20) -> Dat
     return fill_seats(read_staged(spark, data_dir, [FEDERAL_DEPUTY]), seats)
 
 
+def seat_proportionality(spark: SparkSession, data_dir: str, seats: int = 20) -> DataFrame:
+    """Measure how closely each state's seats for federal deputy follow its votes."""
+    return proportionality(deputy_seat_allocation(spark, data_dir, seats))
+
+
 def vote_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether each candidate for deputy relies on few municipalities or on many."""
     return local_concentration(read_staged(spark, data_dir, DEPUTY_OFFICES))

@@ -9,7 +9,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks import schemas
 from tallyworks.functions.ballots import MAJORITY_OFFICES
 from tallyworks.functions.times import utc_now
 from tallyworks.marts.views import register_views
@@ -73,9 +72,7 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> int:
     """Rebuild staging, the marts or both."""
     warehouse = Warehouse(spark, options.warehouse)
-    reader = spark.read.schema(schemas.RAW_VOTES)
-    raw = reader.parquet(options.raw) if options.raw else warehouse.raw.read()
-    rebuild(warehouse, raw, options.layers, options.offices)
+    rebuild(warehouse, warehouse.raw.read(), options.layers, options.offices)
     summarize(warehouse).orderBy("table_name", "turno").show(100)
     return 0
 
@@ -136,7 +133,6 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact)
     rebuilding = command("rebuild", _rebuild)
     rebuilding.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
-    rebuilding.add_argument("--raw", help="a Parquet raw table to read instead of the stored one")
     append = command("append", _append)
     append.add_argument("--batch", required=True, help="a Parquet file or folder")
     append.add_argument("--name", required=True, help="a batch of this name is taken only once")

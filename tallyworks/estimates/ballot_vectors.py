@@ -1,32 +1,31 @@
 """A place's votes as a vector with one entry per ballot number."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import sum_where
+from tallyworks.functions.ballots import FIRST_ROUND, ROUNDS, RUNOFF
 from tallyworks.marts.staging import sum_votes
 
 # Presidential numbers have two digits. Far more than that means the column is corrupt.
 MOST_BALLOT_NUMBERS = 1_000
 
 
-def ballot_totals(votes: DataFrame) -> dict[int, int]:
-    """The ballot numbers in some staged rows, in ascending order, each with its votes."""
-    totals = sum_votes(votes, "numero_candidato").orderBy("numero_candidato")
-    ballot = dict(totals.take(MOST_BALLOT_NUMBERS + 1))
-    if len(ballot) > MOST_BALLOT_NUMBERS:
+def read_ballots(votes: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
+    """Each round's ballot numbers in some staged rows, in ascending order, with their votes."""
+    totals = sum_votes(votes.where(F.col("turno").isin(*ROUNDS)), "turno", "numero_candidato")
+    options = totals.orderBy("numero_candidato").take(MOST_BALLOT_NUMBERS + 1)
+    if len(options) > MOST_BALLOT_NUMBERS:
         raise ValueError(f"one race has over {MOST_BALLOT_NUMBERS} ballot numbers; check the load")
-    return ballot
+    ballots = {FIRST_ROUND: {}, RUNOFF: {}}
+    for turno, number, total in options:
+        ballots[turno][number] = total
+    return ballots[FIRST_ROUND], ballots[RUNOFF]
 
 
-def ballot_numbers(votes: DataFrame) -> list[int]:
-    """The ballot numbers in some staged rows, in ascending order."""
-    return list(ballot_totals(votes))
-
-
-def vote_vector(numbers: Sequence[int], turno: int) -> Column:
+def vote_vector(numbers: Iterable[int], turno: int) -> Column:
     """An aggregate over staged rows: the votes for each of `numbers` in one round."""
     in_round, number = F.col("turno") == turno, F.col("numero_candidato")
     sums = [sum_where(in_round & (number == value), "quantidade_votos") for value in numbers]

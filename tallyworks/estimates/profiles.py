@@ -10,7 +10,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.estimates.ballot_vectors import ballot_numbers, vote_vector
+from tallyworks.estimates.ballot_vectors import read_ballots, vote_vector
 from tallyworks.functions import vectors
 from tallyworks.functions.ballots import FIRST_ROUND
 from tallyworks.marts.staging import presidential, read_staged
@@ -37,7 +37,7 @@ class Profiles:
         """The first-round presidential profiles, with blank and void as options of their own."""
         votes = presidential(staged).where(F.col("turno") == FIRST_ROUND)
         votes = votes.dropna(subset=["codigo_municipio", "numero_candidato"])
-        numbers = ballot_numbers(votes)
+        numbers, _ = read_ballots(votes)
         totals = votes.groupBy("codigo_municipio").agg(
             F.sum("quantidade_votos").alias("total_votos"),
             vote_vector(numbers, FIRST_ROUND).alias("profile"),

@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.estimates.ballot_vectors import ballot_numbers, ballot_totals, vote_vector
+from tallyworks.estimates.ballot_vectors import read_ballots, vote_vector
 from tallyworks.functions import vectors
 from tallyworks.functions.arithmetic import sum_where
-from tallyworks.functions.ballots import FIRST_ROUND, ROUNDS, RUNOFF
+from tallyworks.functions.ballots import ROUNDS, RUNOFF
 from tallyworks.marts.staging import SECTION, in_sections, presidential, read_staged, valid_votes
 from tallyworks.operators.joins import join_back
 from tallyworks.operators.moments import ridge_solution, sum_statistic
@@ -46,6 +46,44 @@ def _leader(numbers: Sequence[int], votes: str) -> Column:
     return F.get(F.lit(list(numbers)).cast("array<int>"), place - 1)
 
 
+def _section_totals(
+    votes: DataFrame, before: Sequence[int], after: Sequence[int], favourite: int | None
+) -> DataFrame:
+    """Per section: its first-round ballot, and each round's votes, leader and favourite's share."""
+    turno, is_favourite = F.col("turno"), F.col("numero_candidato") == F.lit(favourite)
+    figures = [F.min(F.when(turno == RUNOFF, F.col("created_at"))).alias("counted_at")]
+    for number, ballot in zip(ROUNDS, (before, after), strict=True):
+        cast = sum_where(turno == number, "quantidade_votos")
+        own = sum_where((turno == number) & is_favourite, "quantidade_votos")
+        figures += [
+            vote_vector(ballot, number).alias(f"ballot_{number}"),
+            cast.alias(f"votes_{number}"),
+            F.try_divide(own, cast).alias(f"share_{number}"),
+        ]
+    leaders = {"lider_1": _leader(before, "ballot_1"), "lider_2": _leader(after, "ballot_2")}
+    return votes.groupBy(*SECTION).agg(*figures).withColumns(leaders).drop("ballot_2")
+
+
+def _with_features(sections: DataFrame, candidates: int) -> DataFrame:
+    """The sections that have both rounds, with what round 1 says of them and their municipality."""
+    municipal_ballot = F.array(*(F.sum(F.col("ballot_1")[i]) for i in range(candidates)))
+    municipalities = sections.groupBy("codigo_municipio").agg(
+        municipal_ballot.cast("array<double>").alias("municipal_ballot"),
+        F.sum("votes_1").alias("municipal_votes"),
+    )
+    shares = vectors.divided("ballot_1", F.col("votes_1"))
+    around = vectors.divided("municipal_ballot", F.col("municipal_votes"))
+    falling = F.sort_array(shares, asc=False)
+    derived = {
+        "features": F.concat(F.lit([1.0]), shares, vectors.difference(around, shares)),
+        "lead_1": F.get(falling, 0) - F.zeroifnull(F.get(falling, 1)),
+        "fold": F.pmod(F.xxhash64("codigo_municipio"), FOLDS).cast("int"),
+    }
+    paired = sections.dropna(subset=["share_1", "share_2"])
+    placed = join_back(paired, municipalities, ["codigo_municipio"])
+    return placed.withColumns(derived).drop("ballot_1", "municipal_ballot", "municipal_votes")
+
+
 @dataclass(frozen=True)
 class PairedSections:
     """The sections with valid presidential votes in both rounds.
@@ -63,48 +101,12 @@ class PairedSections:
     @classmethod
     def of(cls, staged: DataFrame) -> Self:
         """Sum the staged rows per section and derive the features."""
-        turno = F.col("turno")
-        votes = in_sections(valid_votes(presidential(staged))).where(turno.isin(*ROUNDS))
-        totals = ballot_totals(votes.where(turno == FIRST_ROUND))
-        before, after = list(totals), ballot_numbers(votes.where(turno == RUNOFF))
-        favourite, challenger, *_ = *sorted(before, key=totals.get, reverse=True), None, None
-
-        def votes_in(number: int) -> Column:
-            return sum_where(turno == number, "quantidade_votos")
-
-        def favourite_share(number: int) -> Column:
-            own = (turno == number) & (F.col("numero_candidato") == F.lit(favourite))
-            return F.try_divide(sum_where(own, "quantidade_votos"), votes_in(number))
-
-        sections = materialize(
-            votes.groupBy(*SECTION).agg(
-                vote_vector(before, FIRST_ROUND).alias("ballot_1"),
-                vote_vector(after, RUNOFF).alias("ballot_2"),
-                *(votes_in(number).alias(f"votes_{number}") for number in ROUNDS),
-                *(favourite_share(number).alias(f"share_{number}") for number in ROUNDS),
-                F.min(F.when(turno == RUNOFF, F.col("created_at"))).alias("counted_at"),
-            )
-        )
-        municipal_ballot = F.array(*(F.sum(F.col("ballot_1")[i]) for i in range(len(before))))
-        municipalities = sections.groupBy("codigo_municipio").agg(
-            municipal_ballot.cast("array<double>").alias("municipal_ballot"),
-            F.sum("votes_1").alias("municipal_votes"),
-        )
-        shares = vectors.divided("ballot_1", F.col("votes_1"))
-        around = vectors.divided("municipal_ballot", F.col("municipal_votes"))
-        falling = F.sort_array(shares, asc=False)
-        paired = sections.dropna(subset=["share_1", "share_2"])
-        table = join_back(paired, municipalities, ["codigo_municipio"]).withColumns(
-            {
-                "features": F.concat(F.lit([1.0]), shares, vectors.difference(around, shares)),
-                "fold": F.pmod(F.xxhash64("codigo_municipio"), FOLDS).cast("int"),
-                "lead_1": F.get(falling, 0) - F.zeroifnull(F.get(falling, 1)),
-                "lider_1": _leader(before, "ballot_1"),
-                "lider_2": _leader(after, "ballot_2"),
-            }
-        )
-        lean = table.drop("ballot_1", "ballot_2", "municipal_ballot", "municipal_votes")
-        return cls(lean, 1 + 2 * len(before), favourite, challenger)
+        votes = in_sections(valid_votes(presidential(staged))).where(F.col("turno").isin(*ROUNDS))
+        before, after = read_ballots(votes)
+        favourite, challenger, *_ = *sorted(before, key=before.get, reverse=True), None, None
+        sections = materialize(_section_totals(votes, list(before), list(after), favourite))
+        table = _with_features(sections, len(before))
+        return cls(table, 1 + 2 * len(before), favourite, challenger)
 
 
 def _predictor(weights: np.ndarray) -> Column:
@@ -144,16 +146,17 @@ def _newton_terms(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
 def _fit_logistic(examples: DataFrame, label: str, width: int) -> np.ndarray:
     """One logistic model per fold by Newton's method, with one pass over `examples` per step."""
     rows = F.concat("features", F.array(F.col(label).cast("double"), F.col("fold").cast("double")))
-    settled = 1e-4 * examples.count()
-    weights, moving = np.zeros((FOLDS, width)), np.full(FOLDS, True)
+    weights, gained, moving = np.zeros((FOLDS, width)), np.zeros(FOLDS), np.full(FOLDS, True)
     for _ in range(_MOST_NEWTON_STEPS):
         terms = sum_statistic(examples, rows, width + 2, partial(_newton_terms, weights))
         curvature = terms[..., :-1] + _LOGISTIC_PENALTY * np.eye(width)
         slope = terms[..., -1] - _LOGISTIC_PENALTY * weights
         step = np.linalg.solve(curvature, slope[..., None])[..., 0]
-        # A model stops on its own evidence, so not even its number of steps tells of its own fold.
         weights = weights + step * moving[:, None]
-        moving &= (step * slope).sum(axis=1) > settled
+        # A model stops on its own evidence, so not even its number of steps tells of its own fold.
+        gain = (step * slope).sum(axis=1)
+        gained += gain
+        moving &= gain > 1e-4 * gained
         if not moving.any():
             break
     return weights

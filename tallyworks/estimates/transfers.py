@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.estimates.ballot_vectors import ballot_numbers, vote_vector
+from tallyworks.estimates.ballot_vectors import read_ballots, vote_vector
 from tallyworks.functions.ballots import FIRST_ROUND, ROUNDS, RUNOFF
 from tallyworks.marts.staging import SECTION, in_sections, presidential, read_staged
 from tallyworks.operators.moments import sum_statistic
@@ -55,7 +55,7 @@ def estimate_transfers(staged: DataFrame) -> DataFrame:
     """
     turno = F.col("turno")
     votes = in_sections(presidential(staged)).dropna(subset="numero_candidato")
-    before, after = (ballot_numbers(votes.where(turno == number)) for number in ROUNDS)
+    before, after = read_ballots(votes)
     both_rounds = F.concat(vote_vector(before, FIRST_ROUND), vote_vector(after, RUNOFF))
     sections = (
         votes.where(turno.isin(*ROUNDS))
@@ -63,7 +63,7 @@ def estimate_transfers(staged: DataFrame) -> DataFrame:
         .agg(both_rounds.alias("votes"), (F.min(turno) < F.max(turno)).alias("is_paired"))
         .where("is_paired")
     )
-    split, numbers = len(before), np.array(before + after, dtype=np.int32)
+    split, numbers = len(before), np.array([*before, *after], dtype=np.int32)
 
     def products_and_votes(counts: np.ndarray) -> np.ndarray:
         rounds = counts[:, :split], counts[:, split:]

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks import schemas
-from tallyworks.functions.ballots import MAJORITY_OFFICES
-from tallyworks.marts.results import MUNICIPAL_CONTEST, municipal_winners
-from tallyworks.marts.staging import stage_votes
+from tallyworks.functions.ballots import MAJORITY_OFFICES, PRESIDENT
+from tallyworks.marts.results import MUNICIPAL_CONTEST, municipal_winners, with_standings
+from tallyworks.marts.staging import stage_votes, sum_votes
 from tallyworks.marts.tallies import TALLY_KEY, compare_versions, latest_versions, raw_columns
 from tallyworks.operators.joins import BROADCAST_ROWS, join_null_safe, small_side
 from tallyworks.sources.tables import read_input
@@ -80,6 +80,17 @@ def changed_winners(raw: DataFrame, batch: DataFrame) -> DataFrame:
     return compared.where(~F.col("numero_antes").eqNullSafe(F.col("numero_depois")))
 
 
+def restated_results(raw: DataFrame, batch: DataFrame) -> DataFrame:
+    """Each presidential number's standing once `batch` is merged, with every tally counted once."""
+    tallies = compare_versions(raw, batch).where(F.col("cd_cargo") == PRESIDENT)
+    current = tallies.select(raw_columns(F.col("after")))
+    option = ("turno", "numero_candidato", "tipo_voto")
+    totals = sum_votes(stage_votes(current), *option, name="total_votos")
+    return with_standings(
+        totals, ["turno"], "total_votos", "percentual", "ranking", ["numero_candidato"]
+    )
+
+
 def latest_votes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Undo repeated loads: write and return the latest version of each tally."""
     latest = latest_versions(read_input(spark, data_dir, "raw_votes"))
@@ -97,3 +108,9 @@ def winner_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the municipal contests whose winner the incoming corrections change."""
     raw = read_input(spark, data_dir, "raw_votes")
     return changed_winners(raw, read_input(spark, data_dir, "incoming_votes"))
+
+
+def corrected_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the national result after the incoming corrections, free of repeats and spellings."""
+    raw = read_input(spark, data_dir, "raw_votes")
+    return restated_results(raw, read_input(spark, data_dir, "incoming_votes"))

@@ -15,7 +15,7 @@ from tallyworks.marts.results import MUNICIPAL_CONTEST, MUNICIPAL_ROW, municipal
 from tallyworks.marts.staging import stage_votes
 from tallyworks.operators.joins import join_null_safe, small_side
 from tallyworks.plans.loading import open_with_raw_votes
-from tallyworks.plans.rebuild import write_marts
+from tallyworks.plans.rebuild import rebuild, write_marts
 from tallyworks.sources.tables import read_input
 from tallyworks.storage.warehouse import FACT, MUNICIPAL, NATIONAL, SLICE, STATE, Warehouse
 from tallyworks.storage.workspace import materialize
@@ -85,8 +85,13 @@ def apply_batch(
 ) -> None:
     """Append a batch of raw votes, and bring the fact table and all three marts up to date.
 
-    The staging table only serves full rebuilds, and catches up with the next one.
+    The staging table only serves full rebuilds, and catches up with the next one. A warehouse that
+    has no fact table yet is built in full.
     """
+    if not warehouse.has(FACT):
+        warehouse.raw.append(batch, name)
+        rebuild(warehouse, warehouse.raw.read(), offices=offices)
+        return
     refresh_fact(warehouse, batch, name, offices)
     refresh_municipal_mart(warehouse, batch, name, offices)
     write_marts(warehouse, warehouse.read(FACT), [NATIONAL, STATE])

@@ -103,6 +103,15 @@ def repeated_votes(staged: DataFrame) -> DataFrame:
     )
 
 
+def stray_states(staged: DataFrame) -> DataFrame:
+    """The votes filed under another state than most rows of their municipality name."""
+    filed = staged.dropna(subset="codigo_municipio").groupBy("codigo_municipio", "uf")
+    counts = filed.agg(F.count("*").alias("row_count"), F.sum("quantidade_votos").alias("votos"))
+    most_rows = Window.partitionBy("codigo_municipio").orderBy(F.desc("row_count"), "uf")
+    placed = counts.withColumn("home_uf", F.first("uf").over(most_rows))
+    return placed.where(F.col("uf") != F.col("home_uf"))
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the raw table."""
     return profile_columns(read_input(spark, data_dir, "raw_votes"))
@@ -125,3 +134,8 @@ def staging_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_count_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far repeated loads inflate each candidate's state total."""
     return repeated_votes(read_staged(spark, data_dir))
+
+
+def misplaced_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find votes that name the wrong state, and so count in the wrong state's results."""
+    return stray_states(read_staged(spark, data_dir))

@@ -66,6 +66,28 @@ def unreported_sections(staged: DataFrame) -> DataFrame:
     return expected.where(F.col("votos").isNull()).drop("votos")
 
 
+def copied_results(staged: DataFrame, min_options: int = 10) -> DataFrame:
+    """Sections whose every count in a round equals another section's, as after a mislabelled file.
+
+    Short ballots coincide by chance, so a result needs `min_options` counts. Results are compared
+    by 128 bits of hashes, and each twin names the lowest section of its set instead of all others.
+    """
+    count = ("codigo_cargo", "numero_candidato", "quantidade_votos")
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), *count)).alias(f"hash_{seed}") for seed in (1, 2)]
+    results = materialize(
+        staged.select("turno", *SECTION, *count)
+        .dropna()
+        .distinct()
+        .groupBy("turno", *SECTION)
+        .agg(F.count("*").alias("options"), *digests)
+        .where(F.col("options") >= min_options)
+    )
+    same = ["turno", "hash_1", "hash_2"]
+    first = (F.min(F.struct(*SECTION))[name].alias(f"first_{name}") for name in SECTION)
+    twins = results.groupBy(same).agg(F.count("*").alias("sections_alike"), *first)
+    return join_back(results, twins.where(F.col("sections_alike") > 1), same).drop(*same[1:])
+
+
 def outlying_sections(
     staged: DataFrame, min_votes: int = 50, min_sections: int = 5, limit: float = 3.5
 ) -> DataFrame:
@@ -124,6 +146,11 @@ def missing_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     return unreported_sections(read_staged(spark, data_dir))
 
 
+def identical_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find polling sections that report exactly the same result as another."""
+    return copied_results(read_staged(spark, data_dir))
+
+
 def section_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag polling sections whose runoff result lies far from the rest of their municipality."""
     return outlying_sections(read_staged(spark, data_dir))

@@ -7,7 +7,7 @@ from tallyworks.analytics.parties import allocate_seats, share_correlations
 from tallyworks.monitoring.batches import log_batch
 from tallyworks.quality.names import municipality_code_repair
 from tallyworks.quality.rows import profile_columns, quarantine_rows
-from tallyworks.quality.sections import outlying_sections
+from tallyworks.quality.sections import copied_results, outlying_sections
 from tests import brute_force, made_up
 from tests.compare import assert_rows, records, statement_records
 from tests.made_up import staged, vote
@@ -64,6 +64,21 @@ def test_a_lopsided_section_is_an_outlier_unless_the_others_never_vary(spark):
     assert_rows(outlying_sections(staged(spark, rows)), expected)
 
 
+def test_copied_results_point_to_their_first_section(spark):
+    results = {
+        1: {10: 5, 20: 7},
+        2: {10: 5, 20: 7},
+        3: {10: 7, 20: 5},
+        4: {10: 5, 20: 7, 30: 1},
+        5: {10: 5},
+        6: {10: 5},
+    }
+    rows = [vote(*tally, nu_secao=at) for at, result in results.items() for tally in result.items()]
+    resent = vote(10, 5, nu_secao=2)
+    twins = copied_results(staged(spark, [*rows, resent]), min_options=2)
+    assert_rows(twins.select("secao", "sections_alike", "first_secao"), [(1, 2, 1), (2, 2, 1)])
+
+
 def test_equal_quotients_go_to_the_larger_party_and_then_the_lower_number(spark):
     totals = {"AA": {10: 100, 2001: 150, 20: 50}, "BB": {30: 5, 20: 5, 10: 5, 96: 99}}
     rows = [vote(*tally, cd_cargo=6, sg_uf=uf) for uf in totals for tally in totals[uf].items()]

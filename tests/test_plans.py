@@ -52,6 +52,11 @@ def test_records_are_parsed_once_and_in_the_jvm(spark, small_data, capsys):
     assert plan.count("split(") == 2
 
 
+def test_top_lists_are_trimmed_before_the_shuffle(spark, small_data, capsys):
+    plan = plan_of(geography.candidate_strongholds(spark, small_data), capsys)
+    assert "row_number(), 5, Partial" in plan
+
+
 @pytest.mark.parametrize(
     "job",
     [
