@@ -20,6 +20,7 @@ from tallyworks.session import side_by_side
 from tallyworks.storage.folders import empty_table
 from tallyworks.storage.workspace import materialize
 
+_FEWEST_TASKS = 4
 _PROFILES_PER_TASK = 100_000
 # A variance this small is rounding noise in sums of shares.
 _NO_VARIANCE = 1e-14
@@ -58,7 +59,7 @@ def most_similar(profiles: Profiles, count: int = 5, seed: int = 0) -> DataFrame
 def _fit_clusters(points: DataFrame, count: int, seed: int, starts: int) -> KMeansModel:
     """The best of several k-means runs: the most clusters in use, then the smallest error."""
     # Seeding draws rows by their place in a partition, so that place must follow from the data.
-    tasks = 1 + points.count() // _PROFILES_PER_TASK
+    tasks = max(_FEWEST_TASKS, points.count() // _PROFILES_PER_TASK)
     distinct = points.groupBy("profile").agg(F.count("*").alias("copies"))
     laid_out = distinct.repartition(tasks, "profile").sortWithinPartitions("profile")
     training = materialize(laid_out.select(array_to_vector("profile").alias("features"), "copies"))

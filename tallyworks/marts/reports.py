@@ -1,7 +1,5 @@
 """The everyday questions asked of the marts, and the published municipal listing."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from tallyworks.marts.results import (
 from tallyworks.marts.staging import read_staged
 from tallyworks.marts.views import register_view
 from tallyworks.operators.ranking import ascending, number_rows
+from tallyworks.session import shuffle_width
 from tallyworks.storage.folders import write_table
 from tallyworks.storage.warehouse import MUNICIPAL, STATE
 from tallyworks.storage.workspace import new_folder
@@ -78,18 +77,17 @@ def win_counts(municipal: DataFrame) -> DataFrame:
     )
 
 
-def publish_listing(
-    municipal: DataFrame, folder: str, lines_per_file: int = 5_000_000
-) -> DataFrame:
+def publish_listing(municipal: DataFrame, folder: str) -> DataFrame:
     """Write the municipal mart to a new folder as numbered lines, and return them.
 
     Reading the files in name order gives the lines in the mart's report order.
     """
     order = ascending(*MUNICIPAL.report_order)
     lines = number_rows(municipal.select(*LISTING_COLUMNS), order, "line_number")
-    files = min(max(math.ceil(lines.count() / lines_per_file), 1), _MOST_ORDERED_FILES)
-    in_order = lines.repartitionByRange(files, "line_number").sortWithinPartitions("line_number")
-    return write_table(in_order.select("line_number", *LISTING_COLUMNS), folder)
+    if shuffle_width(lines.sparkSession) > _MOST_ORDERED_FILES:
+        fewer = lines.repartitionByRange(_MOST_ORDERED_FILES, "line_number")
+        lines = fewer.sortWithinPartitions("line_number")
+    return write_table(lines.select("line_number", *LISTING_COLUMNS), folder)
 
 
 def national_top10(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.arithmetic import whole_quotient
 
 MAX_EDITS = 2
-_SEGMENTS = 6
+_SEGMENTS = 10
 _CUTS = [list(pair) for pair in combinations(range(_SEGMENTS), 2)]
 # By how much edits can have changed the lengths of the two segments that are cut out.
 _GROWTHS = [

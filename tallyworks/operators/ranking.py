@@ -36,17 +36,12 @@ def top_rows(
     return frame.withColumn(rank, F.row_number().over(ordered)).where(F.col(rank) <= count)
 
 
-def number_rows(
-    frame: DataFrame,
-    order: Sequence[Column],
-    rank: str,
-    totals: Mapping[str, Column] | None = None,
-) -> DataFrame:
+def number_rows(frame: DataFrame, order: Sequence[Column], rank: str) -> DataFrame:
     """Number all rows 1..n by `order` in the column `rank`, without gathering them in one task.
 
-    `totals` maps the names of further columns to values to sum over all rows.
+    The rows come back in that order, within their partitions and from one partition to the next.
     """
-    return _rank_by_range(frame.withColumn("_group", F.lit(0)), order, rank, totals or {})
+    return _rank_by_range(frame.withColumn("_group", F.lit(0)), order, rank, {})
 
 
 def rank_within(

@@ -65,6 +65,7 @@ class WeeklyRun:
     def run(self) -> None:
         """Run the unfinished tasks in order. The first that fails for good ends the run."""
         for task in self.unfinished_tasks():
+            logger.info("starting %s of the run planned at %s", task, self.planned_at.isoformat())
             self._run_with_retries(task)
 
     def unfinished_tasks(self) -> Sequence[str]:

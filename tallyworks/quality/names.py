@@ -59,11 +59,14 @@ def repaired_codes(staged: DataFrame) -> DataFrame:
         .withColumn("folded", folded("nome_municipio"))
     )
     named = places.where(F.col("folded") != "")
-    known = named.where(code.isNotNull())
-    codes = known.select("uf", F.col("folded").alias("match"), code)
+    known, lost = named.where(code.isNotNull()), named.where(code.isNull())
+    # Most names are known exactly, and only the others need the search.
+    exact = known.join(lost, name, "left_semi").select(*name, F.lit(0).alias("distance"), code)
+    misspelt = near_matches(lost.join(known, name, "left_anti"), known, ["uf"], "folded")
     by_distance = (
-        near_matches(named.where(code.isNull()), known, ["uf"], "folded")
-        .join(codes, ["uf", "match"])
+        misspelt.join(known.select("uf", F.col("folded").alias("match"), code), ["uf", "match"])
+        .drop("match")
+        .unionByName(exact)
         .groupBy(*name, "distance")
         .agg(F.count_distinct(code).alias("matches"), F.min(code).alias("nearest"))
     )

@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the following step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches are kept per candidate; with the default of 128 groups each task would sort its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A weekly run plans more stages than the default cache of generated classes holds.

@@ -11,6 +11,8 @@ from tallyworks.operators.joins import broadcast_if_few, join_null_safe
 from tallyworks.storage.folders import VERSION, VersionedTable
 
 SNAPSHOT_INTERVAL = 50
+# Up to this many values of the first key are handed to the Parquet reader as a filter.
+_MOST_FILTER_VALUES = 200
 
 
 def commit_batch(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
@@ -27,7 +29,7 @@ class ChangeLog:
 
     By default a key's row is the one from the latest batch, which makes a write an upsert. `merge`
     replaces that by other aggregates. Every so many batches the merged table is stored, so that
-    readers never go far back.
+    readers never go far back. Files are sorted by the first key, so a look-up skips most of them.
     """
 
     def __init__(
@@ -46,9 +48,9 @@ class ChangeLog:
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Store one batch's changed rows, at most one per key."""
-        commit_batch(self._changes, changes, batch_id)
+        commit_batch(self._changes, changes.sortWithinPartitions(self._keys[0]), batch_id)
         if (batch_id + 1) % SNAPSHOT_INTERVAL == 0:
-            self._snapshots.write(self.read(), batch_id)
+            self._snapshots.write(self.read().sortWithinPartitions(self._keys[0]), batch_id)
 
     def read(self) -> DataFrame:
         """One merged row per key."""
@@ -61,10 +63,13 @@ class ChangeLog:
 
     def history(self, batch_id: int, keys: Sequence[str]) -> DataFrame:
         """All unmerged rows that share `keys` with a batch's; `is_new` marks the batch's own."""
-        new = self._changes.read([batch_id])
+        new, old = self._changes.read([batch_id]), self._rows(before=batch_id)
+        values = [row[0] for row in new.select(keys[0]).distinct().take(_MOST_FILTER_VALUES + 1)]
+        if len(values) <= _MOST_FILTER_VALUES and None not in values:
+            old = old.where(F.col(keys[0]).isin(values))
         changed = broadcast_if_few(new.select(*keys), new.count())
-        old = join_null_safe(self._rows(before=batch_id), changed, keys, "left_semi")
-        return old.unionByName(new).withColumn("is_new", F.col(VERSION) == batch_id)
+        rows = join_null_safe(old, changed, keys, "left_semi").unionByName(new)
+        return rows.withColumn("is_new", F.col(VERSION) == batch_id)
 
     def _rows(self, before: float = math.inf) -> DataFrame:
         base = [version for version in self._snapshots.versions() if version < before][-1:]

@@ -15,7 +15,7 @@ from tallyworks.functions.ballots import (
     names_candidate,
     office_name,
 )
-from tallyworks.marts.results import CANDIDATE, MUNICIPAL_CONTEST, with_national_standings
+from tallyworks.marts.results import CANDIDATE, with_national_standings
 from tallyworks.marts.staging import (
     SECTION,
     in_sections,
@@ -32,7 +32,8 @@ from tallyworks.streaming.job import StreamJob, replay
 
 # A tally's current version is the highest by these columns. `counted` is what it adds to results.
 _VERSION_ORDER = ("created_at", "qt_votos", "counted")
-_SECTION_CANDIDATE = ("uf", *SECTION, "numero_candidato")
+_CONTEST = ("codigo_municipio", "turno", "nome_cargo")
+_SECTION_CANDIDATE = (*SECTION, "uf", "numero_candidato")
 _ROUND_VOTES = ("votos_1", "votos_2")
 
 
@@ -84,7 +85,7 @@ class MunicipalLeaderStream(StreamJob):
             spark,
             f"{folder}/totals",
             f"{contest}, numero_candidato int, votos bigint",
-            [*MUNICIPAL_CONTEST, "numero_candidato"],
+            [*_CONTEST, "numero_candidato"],
             [F.sum("votos").alias("votos")],
         )
         self._leaders = ChangeLog(
@@ -94,7 +95,7 @@ class MunicipalLeaderStream(StreamJob):
             {contest}, numero_candidato int, votos_lider bigint, total_votos bigint,
             vencedor boolean
             """,
-            MUNICIPAL_CONTEST,
+            _CONTEST,
         )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -113,8 +114,8 @@ class MunicipalLeaderStream(StreamJob):
     def _apply(self, versions: DataFrame, batch_id: int) -> None:
         self._tallies.write(self._tallies.merged(versions), batch_id)
         self._totals.write(self._differences(self._tallies.history(batch_id, TALLY_KEY)), batch_id)
-        totals = self._totals.merged(self._totals.history(batch_id, MUNICIPAL_CONTEST))
-        leaders = totals.groupBy(*MUNICIPAL_CONTEST).agg(
+        totals = self._totals.merged(self._totals.history(batch_id, _CONTEST))
+        leaders = totals.groupBy(*_CONTEST).agg(
             leader("numero_candidato", "votos").alias("numero_candidato"),
             F.max("votos").alias("votos_lider"),
             F.sum("votos").alias("total_votos"),

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from tallyworks.analytics.parties import allocate_seats, share_correlations
 from tallyworks.monitoring.batches import log_batch
-from tallyworks.quality.names import municipality_code_repair
+from tallyworks.quality.names import municipality_code_repair, repaired_codes
 from tallyworks.quality.rows import profile_columns, quarantine_rows
 from tallyworks.quality.sections import copied_results, outlying_sections
 from tests import brute_force, made_up
@@ -38,6 +38,21 @@ def test_code_repair(spark, data):
     assert_rows(municipality_code_repair(spark, data), expected)
 
 
+def test_a_code_is_proposed_only_if_the_nearest_names_share_it(spark):
+    known = {1: "SÃO BENTO", 2: "SAO BENTA", 3: "RIO CLARO", 4: "RIO CLARO", 5: "PORTO ALTO DO SUL"}
+    lost = {
+        "Sa\u0303o Bento": (0, 1, 1),
+        "SAO BENT": (1, 2, None),
+        "RIO CLARO": (0, 2, None),
+        "PRTO ALTO DO SULL": (2, 1, 5),
+        "PRTO ALT DO SULL": (None, 0, None),
+    }
+    rows = [vote(10, 1, cd_municipio=code, nm_municipio=name) for code, name in known.items()]
+    rows += [vote(10, 1, cd_municipio=None, nm_municipio=name) for name in lost]
+    repaired = repaired_codes(staged(spark, rows)).drop("uf", "row_count", "total_votos")
+    assert_rows(repaired, [(name, *found) for name, found in lost.items()])
+
+
 def test_an_empty_table_still_has_a_profile_of_every_column(spark):
     profile = records(profile_columns(made_up.frame(spark, "raw_votes", [])))
     assert len(profile) == 13

@@ -88,13 +88,18 @@ def test_reports_come_in_order(spark, odd_data, job):
     assert records(job(spark, odd_data)) == statement_records(job.__name__, odd_data)
 
 
-def test_the_listing_is_in_order_across_its_files(spark, odd_data, tmp_path):
+@pytest.mark.parametrize("most_files", [100_000, 3])
+def test_the_listing_is_in_order_across_its_files(
+    spark, configure, odd_data, tmp_path, monkeypatch, most_files
+):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr("tallyworks.marts.reports._MOST_ORDERED_FILES", most_files)
     mart = municipal_standings(read_staged(spark, odd_data))
-    publish_listing(mart, str(tmp_path / "listing"), lines_per_file=100)
+    publish_listing(mart, str(tmp_path / "listing"))
     files = sorted((tmp_path / "listing").glob("*.parquet"))
     lines = [row for file in files for row in pq.read_table(file).to_pylist()]
     expected = statement_records("municipal_results_export", odd_data)
-    assert len(files) > 3
+    assert len(files) == min(8, most_files)
     assert lines == sorted(expected, key=lambda row: row["line_number"])
 
 
