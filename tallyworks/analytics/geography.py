@@ -10,7 +10,7 @@ from tallyworks.marts.staging import presidential, read_staged, sum_votes, valid
 from tallyworks.operators.components import connected_components
 from tallyworks.operators.joins import join_back
 from tallyworks.operators.ranking import ascending, rank_within, top_rows
-from tallyworks.storage.workspace import materialize
+from tallyworks.workspace import materialize
 
 # The levels of the drill-down; each uses one more of the place columns than the one before.
 _LEVELS = ("nation", "state", "municipality", "zone")

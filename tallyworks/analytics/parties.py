@@ -16,7 +16,7 @@ from tallyworks.functions.ballots import (
 )
 from tallyworks.marts.staging import SECTION, in_sections, read_staged, sum_votes, valid_votes
 from tallyworks.operators.ranking import top_rows
-from tallyworks.storage.workspace import materialize
+from tallyworks.workspace import materialize
 
 # A party's number has two digits. Its candidates for deputy have longer numbers that start with it.
 _LOWEST_PARTY = 10

@@ -19,7 +19,7 @@ from tallyworks.functions.times import hour_start
 from tallyworks.marts.results import MUNICIPAL_CONTEST
 from tallyworks.marts.staging import presidential, read_staged, sum_votes, valid_votes
 from tallyworks.operators.ranking import ascending, rank_within
-from tallyworks.storage.workspace import materialize
+from tallyworks.workspace import materialize
 
 
 def _first_two(votes: DataFrame, race: Sequence[str]) -> DataFrame:

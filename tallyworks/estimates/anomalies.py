@@ -36,7 +36,7 @@ from tallyworks.marts.staging import (
 )
 from tallyworks.operators.moments import sum_statistic
 from tallyworks.operators.ranking import ascending, number_rows
-from tallyworks.storage.workspace import materialize
+from tallyworks.workspace import materialize
 
 # Ballot totals usually agree exactly. Without a least spread, one vote would be infinitely odd.
 _LEAST_SPREAD = 0.01

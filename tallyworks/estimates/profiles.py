@@ -18,7 +18,7 @@ from tallyworks.operators.moments import sum_statistic
 from tallyworks.operators.neighbours import nearest_neighbours
 from tallyworks.session import side_by_side
 from tallyworks.storage.folders import empty_table
-from tallyworks.storage.workspace import materialize
+from tallyworks.workspace import materialize
 
 _FEWEST_TASKS = 4
 _PROFILES_PER_TASK = 100_000

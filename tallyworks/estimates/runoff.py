@@ -5,130 +5,46 @@ of the other folds, which never saw its municipality's runoff. Each pass over th
 statistics of all folds at once, so ten models cost no more passes than one.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
-from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.estimates.ballot_vectors import read_ballots, vote_vector
+from tallyworks.estimates.paired_sections import (
+    RIDGE_PENALTY,
+    PairedSections,
+    features_and_change,
+    predicted_share,
+)
 from tallyworks.functions import vectors
-from tallyworks.functions.arithmetic import sum_where
-from tallyworks.functions.ballots import ROUNDS, RUNOFF
-from tallyworks.marts.staging import SECTION, in_sections, presidential, read_staged, valid_votes
-from tallyworks.operators.joins import join_back
-from tallyworks.operators.moments import ridge_solution, sum_statistic
-from tallyworks.operators.ranking import ascending, number_rows
-from tallyworks.storage.folders import empty_table
-from tallyworks.storage.workspace import materialize
+from tallyworks.marts.staging import SECTION, read_staged
+from tallyworks.operators.moments import product_sums, ridge_solution, sum_statistic
+from tallyworks.workspace import materialize
 
 FOLDS = 10
-# Light penalties that keep the weights of rare candidates finite. They fade as the data grows.
-_RIDGE_PENALTY = 0.05
 _LOGISTIC_PENALTY = 0.02
 _MOST_NEWTON_STEPS = 25
 # The chance of a flip falls steeply up to a lead of about this share, and slowly beyond it.
 _CLOSE_LEAD = 0.15
 
-_PROJECTION_SCHEMA = """
-    counted_percent int, sections_counted bigint,
-    early_share double, final_share double, projected_share double
-"""
-
-
-def _leader(numbers: Sequence[int], votes: str) -> Column:
-    """The number with the most votes in a vector; numbers ascend, so ties go to the lower."""
-    place = F.array_position(votes, F.array_max(votes)).cast("int")
-    return F.get(F.lit(list(numbers)).cast("array<int>"), place - 1)
-
-
-def _section_totals(
-    votes: DataFrame, before: Sequence[int], after: Sequence[int], favourite: int | None
-) -> DataFrame:
-    """Per section: its first-round ballot, and each round's votes, leader and favourite's share."""
-    turno, is_favourite = F.col("turno"), F.col("numero_candidato") == F.lit(favourite)
-    figures = [F.min(F.when(turno == RUNOFF, F.col("created_at"))).alias("counted_at")]
-    for number, ballot in zip(ROUNDS, (before, after), strict=True):
-        cast = sum_where(turno == number, "quantidade_votos")
-        own = sum_where((turno == number) & is_favourite, "quantidade_votos")
-        figures += [
-            vote_vector(ballot, number).alias(f"ballot_{number}"),
-            cast.alias(f"votes_{number}"),
-            F.try_divide(own, cast).alias(f"share_{number}"),
-        ]
-    leaders = {"lider_1": _leader(before, "ballot_1"), "lider_2": _leader(after, "ballot_2")}
-    return votes.groupBy(*SECTION).agg(*figures).withColumns(leaders).drop("ballot_2")
-
-
-def _with_features(sections: DataFrame, candidates: int) -> DataFrame:
-    """The sections that have both rounds, with what round 1 says of them and their municipality."""
-    municipal_ballot = F.array(*(F.sum(F.col("ballot_1")[i]) for i in range(candidates)))
-    municipalities = sections.groupBy("codigo_municipio").agg(
-        municipal_ballot.cast("array<double>").alias("municipal_ballot"),
-        F.sum("votes_1").alias("municipal_votes"),
-    )
-    shares = vectors.divided("ballot_1", F.col("votes_1"))
-    around = vectors.divided("municipal_ballot", F.col("municipal_votes"))
-    falling = F.sort_array(shares, asc=False)
-    derived = {
-        "features": F.concat(F.lit([1.0]), shares, vectors.difference(around, shares)),
-        "lead_1": F.get(falling, 0) - F.zeroifnull(F.get(falling, 1)),
-        "fold": F.pmod(F.xxhash64("codigo_municipio"), FOLDS).cast("int"),
-    }
-    paired = sections.dropna(subset=["share_1", "share_2"])
-    placed = join_back(paired, municipalities, ["codigo_municipio"])
-    return placed.withColumns(derived).drop("ballot_1", "municipal_ballot", "municipal_votes")
-
-
-@dataclass(frozen=True)
-class PairedSections:
-    """The sections with valid presidential votes in both rounds.
-
-    `features` has `width` entries, all from round 1: a constant, the section's shares, and how its
-    municipality's shares differ from them, which evens out the noise of a small section. `share_1`
-    and `share_2` are those of the `favourite`; the `challenger` came second in round 1.
-    """
-
-    table: DataFrame
-    width: int
-    favourite: int | None
-    challenger: int | None
 
-    @classmethod
-    def of(cls, staged: DataFrame) -> Self:
-        """Sum the staged rows per section and derive the features."""
-        votes = in_sections(valid_votes(presidential(staged))).where(F.col("turno").isin(*ROUNDS))
-        before, after = read_ballots(votes)
-        favourite, challenger, *_ = *sorted(before, key=before.get, reverse=True), None, None
-        sections = materialize(_section_totals(votes, list(before), list(after), favourite))
-        table = _with_features(sections, len(before))
-        return cls(table, 1 + 2 * len(before), favourite, challenger)
+def _fold() -> Column:
+    return F.pmod(F.xxhash64("codigo_municipio"), FOLDS).cast("int")
 
 
-def _predictor(weights: np.ndarray) -> Column:
-    """A section's features times the weights of the model that left its fold out."""
-    return vectors.dot("features", vectors.array_literal(weights)[F.col("fold")])
-
-
-def _products_per_fold(rows: np.ndarray) -> np.ndarray:
-    """Sums of products of all columns but the last, apart for each fold that the last names."""
-    parts = (rows[rows[:, -1] == fold, :-1] for fold in range(FOLDS))
-    return np.array([part.T @ part for part in parts])
+def _held_out(weights: np.ndarray) -> Column:
+    """The weights of the model that left a section's fold out."""
+    return vectors.array_literal(weights)[_fold()]
 
 
 def predict_shares(sections: PairedSections) -> DataFrame:
     """Predict the favourite's runoff share in each section, by ridge regression of its change."""
-    change = F.col("share_2") - F.col("share_1")
-    rows = F.concat("features", F.array(change, F.col("fold").cast("double")))
-    products = sum_statistic(sections.table, rows, sections.width + 2, _products_per_fold)
-    others = (np.delete(products, fold, axis=0).sum(axis=0) for fold in range(FOLDS))
-    weights = np.array([ridge_solution(training, _RIDGE_PENALTY) for training in others])
-    predicted = F.least(F.greatest(F.col("share_1") + _predictor(weights), F.lit(0.0)), F.lit(1.0))
-    return sections.table.select(*SECTION, "share_1", "share_2", predicted.alias("predicted"))
+    sums = product_sums(sections.table, features_and_change(), sections.width + 1, _fold(), FOLDS)
+    others = (np.delete(sums, fold, axis=0).sum(axis=0) for fold in range(FOLDS))
+    weights = np.array([ridge_solution(training, RIDGE_PENALTY) for training in others])
+    predicted = predicted_share(_held_out(weights)).alias("predicted")
+    return sections.table.select(*SECTION, "share_1", "share_2", predicted)
 
 
 def _newton_terms(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -145,7 +61,7 @@ def _newton_terms(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def _fit_logistic(examples: DataFrame, label: str, width: int) -> np.ndarray:
     """One logistic model per fold by Newton's method, with one pass over `examples` per step."""
-    rows = F.concat("features", F.array(F.col(label).cast("double"), F.col("fold").cast("double")))
+    rows = F.concat("features", F.array(F.col(label).cast("double"), _fold().cast("double")))
     weights, gained, moving = np.zeros((FOLDS, width)), np.zeros(FOLDS), np.full(FOLDS, True)
     for _ in range(_MOST_NEWTON_STEPS):
         terms = sum_statistic(examples, rows, width + 2, partial(_newton_terms, weights))
@@ -182,64 +98,11 @@ def predict_flips(sections: PairedSections) -> DataFrame:
             "lider_2",
             (leader != F.col("lider_2")).alias("flipped"),
             F.concat(signed, F.array(unsigned)).alias("features"),
-            "fold",
         )
     )
     weights = _fit_logistic(examples, "flipped", sections.width + len(unsigned))
-    probability = 1 / (1 + F.exp(-_predictor(weights)))
-    return examples.withColumn("probability", probability).drop("features", "fold")
-
-
-def _wave_sums(waves: int, rows: np.ndarray) -> np.ndarray:
-    """Per wave of the count and per round: sums of products, weighted by that round's votes."""
-    sums = []
-    for wave in range(waves):
-        part = rows[rows[:, -1] == wave]
-        values = part[:, :-3]
-        sums.append([(values.T * votes) @ values for votes in part[:, -3:-1].T])
-    return np.array(sums)
-
-
-def _project(counted: np.ndarray, pending: np.ndarray, sections: int) -> dict[str, float]:
-    """Project the final share from the weighted sums of counted and of pending sections.
-
-    The sums cover the features, which start with a constant, then the change and `share_1`. So a
-    first row holds plain weighted totals. Only `final_share` looks at a pending section's runoff.
-    """
-    (opening, runoff), (pending_opening, pending_runoff) = counted[:, 0], pending[:, 0]
-    weights = ridge_solution(counted[1, :-1, :-1], _RIDGE_PENALTY * runoff[0] / sections)
-    turnout = runoff[0] / opening[0]
-    expected = (pending_opening[:-2] @ weights + pending_opening[-1]).clip(0, pending_opening[0])
-    won, won_later = round(runoff[-2:].sum()), round(pending_runoff[-2:].sum())
-    return {
-        "early_share": won / runoff[0],
-        "final_share": (won + won_later) / (runoff[0] + pending_runoff[0]),
-        "projected_share": (won + turnout * expected) / (runoff[0] + turnout * pending_opening[0]),
-    }
-
-
-def project_count(sections: PairedSections, percents: Sequence[int] = (10, 25, 50)) -> DataFrame:
-    """Replay the runoff count, and project its result once each of `percents` has been counted.
-
-    Early sections are not typical. So the change between the rounds is learned from them and
-    applied to the first round of those still out.
-    """
-    spark = sections.table.sparkSession
-    ordered = number_rows(sections.table, ascending("counted_at", *SECTION), "position")
-    total = ordered.count()
-    if total == 0:
-        return empty_table(spark, _PROJECTION_SCHEMA)
-    cuts = {percent: -(-total * percent // 100) for percent in sorted(percents)}
-    wave = sum((F.col("position") > cut).cast("int") for cut in cuts.values())
-    change = F.col("share_2") - F.col("share_1")
-    rows = F.concat("features", F.array(change, "share_1", "votes_1", "votes_2", wave))
-    sums = sum_statistic(ordered, rows, sections.width + 5, partial(_wave_sums, len(cuts) + 1))
-    projections = [
-        {"counted_percent": percent, "sections_counted": cut}
-        | _project(sums[:waves].sum(axis=0), sums[waves:].sum(axis=0), cut)
-        for waves, (percent, cut) in enumerate(cuts.items(), start=1)
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(projections), _PROJECTION_SCHEMA)
+    probability = 1 / (1 + F.exp(-vectors.dot("features", _held_out(weights))))
+    return examples.withColumn("probability", probability).drop("features")
 
 
 def runoff_share_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,8 +113,3 @@ def runoff_share_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def section_flip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict which sections change their leading presidential candidate in the runoff."""
     return predict_flips(PairedSections.of(read_staged(spark, data_dir)))
-
-
-def early_count_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project the runoff's result from the first 10, 25 and 50 percent of the sections."""
-    return project_count(PairedSections.of(read_staged(spark, data_dir)))

@@ -15,7 +15,7 @@ from tallyworks.marts.staging import (
 )
 from tallyworks.operators.ranking import rank_within
 from tallyworks.storage.folders import write_table
-from tallyworks.storage.workspace import materialize, new_folder
+from tallyworks.workspace import materialize, new_folder
 
 _STATE_SECTION = ["uf", *SECTION]
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.ballots import constituency
 from tallyworks.marts.staging import SECTION, in_sections, presidential, read_staged, sum_votes
 from tallyworks.storage.folders import write_table
-from tallyworks.storage.workspace import new_folder
+from tallyworks.workspace import new_folder
 
 # 2^14 registers give a standard error of 0.8%, so a miss of 5% is six standard errors away.
 _SKETCH_PRECISION = 14

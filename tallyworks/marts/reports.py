@@ -18,7 +18,7 @@ from tallyworks.operators.ranking import ascending, number_rows
 from tallyworks.session import shuffle_width
 from tallyworks.storage.folders import write_table
 from tallyworks.storage.warehouse import MUNICIPAL, STATE
-from tallyworks.storage.workspace import new_folder
+from tallyworks.workspace import new_folder
 
 LISTING_COLUMNS = (
     "turno",

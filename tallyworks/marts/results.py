@@ -15,7 +15,7 @@ from tallyworks.marts.fact import stamp
 from tallyworks.marts.staging import presidential, read_staged, sum_votes
 from tallyworks.operators.ranking import ascending, rank_within, top_rows
 from tallyworks.storage.warehouse import MUNICIPAL, NATIONAL, STATE, Warehouse
-from tallyworks.storage.workspace import materialize
+from tallyworks.workspace import materialize
 
 CANDIDATE = ("numero_candidato", "nome_candidato", "tipo_voto")
 STATE_CONTEST = ("turno", "uf", "nome_cargo")

@@ -8,7 +8,7 @@ from tallyworks.functions.times import utc_now, wall_clock
 from tallyworks.sources.tables import read_input
 from tallyworks.storage.audit_log import FAILED, SUCCESS, AuditLog
 from tallyworks.storage.warehouse import Warehouse
-from tallyworks.storage.workspace import materialize
+from tallyworks.workspace import materialize
 
 BATCH_WORKFLOW_PREFIX = "lote_"
 UNKNOWN_STATE = "??"

@@ -7,7 +7,7 @@ from tallyworks.functions.times import seconds_between, week_start
 from tallyworks.operators.ranking import ascending, group_medians, rank_within
 from tallyworks.sources.tables import read_input
 from tallyworks.storage.audit_log import FAILED, SUCCESS, TASKS
-from tallyworks.storage.workspace import materialize
+from tallyworks.workspace import materialize
 
 RUN = ("dag_id", "execution_date")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import join_back
-from tallyworks.storage.workspace import materialize
+from tallyworks.workspace import materialize
 
 
 def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:

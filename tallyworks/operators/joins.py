@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.storage.workspace import materialize
+from tallyworks.workspace import materialize
 
 # This many rows of a few key columns take some tens of megabytes.
 BROADCAST_ROWS = 250_000

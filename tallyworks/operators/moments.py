@@ -32,6 +32,18 @@ def sum_statistic(
     return result.reshape(zero.shape)
 
 
+def product_sums(
+    frame: DataFrame, vector: Column, width: int, group: Column, groups: int
+) -> np.ndarray:
+    """For each `group` from 0 to `groups` - 1: the sums of products of its vectors' entries."""
+
+    def per_group(rows: np.ndarray) -> np.ndarray:
+        parts = (rows[rows[:, -1] == number, :-1] for number in range(groups))
+        return np.array([part.T @ part for part in parts])
+
+    return sum_statistic(frame, F.array_append(vector, group.cast("double")), width + 1, per_group)
+
+
 def ridge_solution(products: np.ndarray, penalty: float) -> np.ndarray:
     """Ridge weights from the sums of products of some features, followed by their target."""
     features = len(products) - 1

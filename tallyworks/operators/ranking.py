@@ -9,12 +9,12 @@ pieces before it.
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import join_null_safe
 from tallyworks.session import shuffle_width
-from tallyworks.storage.workspace import materialize
+from tallyworks.workspace import materialize
 
 # Groups of up to this many rows are never worth splitting.
 SMALL_GROUP_ROWS = 50_000
@@ -94,20 +94,23 @@ def _large_groups(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     spark = frame.sparkSession
     at_most = 2 * shuffle_width(spark)
-    overall = Observation()
-    sizes = frame.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    rows = F.col("_rows")
+    # Two rows come back without a key: the one for all small groups, and the total, which is first.
     largest = (
-        sizes.observe(overall, F.sum("_rows").alias("rows"))
-        .where(F.col("_rows") > SMALL_GROUP_ROWS)
-        .orderBy(F.desc("_rows"))
-        .limit(at_most)
-        .toArrow()
+        frame.groupBy(*keys)
+        .agg(F.count("*").alias("_rows"))
+        .select(F.when(rows > SMALL_GROUP_ROWS, F.struct(*keys)).alias("_key"), rows)
+        .rollup("_key")
+        .agg(F.sum(rows).alias("_rows"))
+        .orderBy(rows.desc())
+        .take(at_most + 2)
     )
-    count = sum(rows * at_most > overall.get["rows"] for rows in largest["_rows"].to_pylist())
-    if count == 0:
+    large = [key for key, size in largest if key and size * at_most > largest[0]["_rows"]]
+    if not large:
         return None
-    large = largest.slice(0, count).select(keys).append_column("_group", pa.array(range(count)))
-    return spark.createDataFrame(large, frame.select(*keys).schema.add("_group", "long"))
+    numbered = [{**key.asDict(), "_group": group} for group, key in enumerate(large)]
+    schema = frame.select(*keys).schema.add("_group", "long")
+    return spark.createDataFrame(pa.Table.from_pylist(numbered), schema)
 
 
 def _rank_by_window(

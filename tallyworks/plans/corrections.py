@@ -11,7 +11,7 @@ from tallyworks.marts.tallies import TALLY_KEY, compare_versions, latest_version
 from tallyworks.operators.joins import BROADCAST_ROWS, join_null_safe, small_side
 from tallyworks.sources.tables import read_input
 from tallyworks.storage.folders import VersionedTable, write_table
-from tallyworks.storage.workspace import materialize, new_folder
+from tallyworks.workspace import materialize, new_folder
 
 _RAW_CONTEST = ["nr_turno", "cd_municipio", "cd_cargo"]
 _RAW_ZONE = ["cd_municipio", "nu_zona"]

@@ -17,7 +17,7 @@ from tallyworks.sources.file_store import FileStore
 from tallyworks.sources.tables import read_input
 from tallyworks.storage.raw_table import RawTable
 from tallyworks.storage.warehouse import Warehouse
-from tallyworks.storage.workspace import materialize
+from tallyworks.workspace import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -18,7 +18,7 @@ from tallyworks.plans.loading import open_with_raw_votes
 from tallyworks.plans.rebuild import rebuild, write_marts
 from tallyworks.sources.tables import read_input
 from tallyworks.storage.warehouse import FACT, MUNICIPAL, NATIONAL, SLICE, STATE, Warehouse
-from tallyworks.storage.workspace import materialize
+from tallyworks.workspace import materialize
 
 
 def _touched(batch: DataFrame, keys: Sequence[str], offices: Sequence[int]) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyworks.marts.results import municipal_standings, national_mart, state_m
 from tallyworks.marts.staging import stage_votes
 from tallyworks.sources.tables import read_input
 from tallyworks.storage.warehouse import CHECKS, DERIVED_TABLES, Warehouse
-from tallyworks.storage.workspace import materialize
+from tallyworks.workspace import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -19,7 +19,7 @@ from tallyworks.sources.csv_files import (
 )
 from tallyworks.sources.tables import read_input
 from tallyworks.storage.folders import write_table
-from tallyworks.storage.workspace import materialize, new_folder
+from tallyworks.workspace import materialize, new_folder
 
 
 def file_formats(files: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tallyworks.marts.staging import read_staged
 from tallyworks.operators.fuzzy import near_matches
 from tallyworks.operators.joins import join_back
 from tallyworks.operators.ranking import top_rows
-from tallyworks.storage.workspace import materialize
+from tallyworks.workspace import materialize
 
 _ENTITY = ("entity", "codigo_cargo", "uf", "code")
 

@@ -11,7 +11,7 @@ from tallyworks.functions.ballots import MAJORITY_OFFICES, ROUNDS, state_code
 from tallyworks.marts.staging import SECTION, read_staged
 from tallyworks.sources.tables import read_input
 from tallyworks.storage.folders import write_table
-from tallyworks.storage.workspace import new_folder
+from tallyworks.workspace import new_folder
 
 
 def profile_columns(table: DataFrame) -> DataFrame:

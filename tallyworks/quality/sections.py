@@ -23,7 +23,7 @@ from tallyworks.marts.staging import (
 )
 from tallyworks.operators.joins import join_back
 from tallyworks.operators.ranking import group_medians
-from tallyworks.storage.workspace import materialize
+from tallyworks.workspace import materialize
 
 # In a normal distribution, the median absolute deviation is this many standard deviations.
 _MAD_PER_SIGMA = 0.6745

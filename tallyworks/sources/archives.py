@@ -28,7 +28,7 @@ from tallyworks.sources.file_store import FileStore, list_files, location_of
 from tallyworks.sources.tables import read_input
 from tallyworks.sources.task_io import BUFFER_BYTES, SharedFolder, map_files
 from tallyworks.storage.folders import exists, full_uri
-from tallyworks.storage.workspace import materialize, new_folder
+from tallyworks.workspace import materialize, new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -117,12 +117,19 @@ def _contents(file: BinaryIO, share: int, shares: int) -> dict:
     return found
 
 
+def _digest(file: BinaryIO, share: int, shares: int) -> str:
+    """The digest of a share of an archive's own bytes."""
+    size = file.seek(0, io.SEEK_END)
+    start, end = size * share // shares, size * (share + 1) // shares
+    file.seek(start)
+    return hashlib.sha256(file.read(end - start)).hexdigest()
+
+
 def _inspect_share(row: dict) -> Iterator[dict]:
     identity = {name: row[name] for name in ("archive_id", "archive_name", "fetched_at", "share")}
+    share = row["share"], row["shares"]
     with _open(row) as file:
-        if row["share"] == 0:
-            identity["sha256"] = hashlib.file_digest(file, "sha256").hexdigest()
-        yield identity | _contents(file, row["share"], row["shares"])
+        yield {**identity, "sha256": _digest(file, *share), **_contents(file, *share)}
 
 
 def _inspect(archives: DataFrame) -> DataFrame:
@@ -192,11 +199,12 @@ def _report_unreadable(unreadable: DataFrame, table: str) -> None:
 def describe_archives(archives: DataFrame) -> DataFrame:
     """Per archive: whether it is readable, what it holds, and the first download of its bytes."""
     readable = F.bool_and("readable")
+    digests = F.sort_array(F.collect_list(F.struct("share", "sha256")))
     described = materialize(
         _inspect(archives)
         .groupBy("archive_id", "fetched_at")
         .agg(
-            F.max("sha256").alias("sha256"),
+            F.sha2(F.to_json(digests), 256).alias("sha256"),
             readable.alias("readable"),
             F.when(readable, F.sum(F.size("csv_members"))).alias("csv_members"),
             F.when(readable, F.sum("csv_bytes")).alias("csv_bytes"),

@@ -16,17 +16,29 @@ from tallyworks.storage.folders import full_uri
 # File names come from archives, so they are not trusted. These characters would be refused by a
 # file system, lead out of the store, or make a folder of another file's name.
 _UNSAFE = re.compile(r"[%:\\\x00-\x1f]|(?<![^/])(?:/|\.(?=\.?/))|(?<=\.csv)/")
+# A name that is too long for a file system is continued in subfolders.
+_LONGEST_NAME_BYTES = 255
+_CONTINUED = "%/"
 
 _LISTING_SCHEMA = "location string, is_file boolean, size_bytes bigint, modified_at timestamp_ntz"
 
 
+def _within_name_limit(name: str) -> str:
+    if len(name.encode()) <= _LONGEST_NAME_BYTES:
+        return name
+    return re.sub(r".{60}(?=.{4})", rf"\g<0>{_CONTINUED}", name)
+
+
 def location_of(file_path: str) -> str:
     """Where in the store a file lies: at its path, with unsafe characters percent-encoded."""
-    return _UNSAFE.sub(lambda match: f"%{ord(match[0]):02X}", file_path)
+    encoded = _UNSAFE.sub(lambda match: f"%{ord(match[0]):02X}", file_path)
+    return "/".join(map(_within_name_limit, encoded.split("/")))
 
 
-def _percent_decoded(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+def _file_path_of(location: str) -> Column:
+    """The reverse of `location_of`. A name that it cannot have produced stays as it is."""
+    joined = F.replace(location, F.lit(_CONTINUED))
+    return F.coalesce(F.try_url_decode(F.replace(joined, F.lit("+"), F.lit("%2B"))), location)
 
 
 def list_files(
@@ -72,7 +84,7 @@ class FileStore:
     def landed_files(self) -> DataFrame:
         """The `file_path`, `location`, `size_bytes` and `modified_at` of the landed CSV files."""
         files = list_files(self.spark, self.folder, CSV_SUFFIX, LANDING_FOLDER)
-        return files.withColumn("file_path", _percent_decoded(F.col("location")))
+        return files.withColumn("file_path", _file_path_of("location"))
 
     def read_ranges(self, ranges: DataFrame) -> DataFrame:
         """Add the `content` between `start` and `end` of the file at each row's `location`."""

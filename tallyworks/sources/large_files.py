@@ -22,7 +22,7 @@ from tallyworks.functions.csv_text import (
 from tallyworks.sources.csv_files import SAMPLE_BYTES, header_names, with_format
 from tallyworks.sources.file_store import FileStore
 from tallyworks.sources.task_io import SharedFolder, map_files
-from tallyworks.storage.workspace import materialize
+from tallyworks.workspace import materialize
 
 _FILE_COLUMNS = ("file_path", "location", "size_bytes", "encoding", "separator")
 _SCAN_SCHEMA = """

@@ -11,7 +11,7 @@ from tallyworks.operators.ranking import ascending
 from tallyworks.storage.audit_log import AuditLog
 from tallyworks.storage.folders import conform, is_finished, replacing_writer
 from tallyworks.storage.raw_table import RawTable
-from tallyworks.storage.workspace import new_folder
+from tallyworks.workspace import new_folder
 
 # A slice is the part of a table that a refresh can replace on its own.
 SLICE = ("turno", "uf")

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyworks.session import session_settings, shuffle_width
 from tallyworks.sources.tables import INPUT_SCHEMAS, input_path, read_input
-from tallyworks.storage.workspace import new_folder
 from tallyworks.streaming.change_log import ChangeLog
+from tallyworks.workspace import new_folder
 
 _FILES_PER_REPLAYED_BATCH = 4
 _STATE_STORE = "spark.sql.streaming.stateStore"

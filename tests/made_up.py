@@ -231,7 +231,7 @@ def odd_archives() -> list[dict]:
     )
     notes = zipped(("ok.csv", result_file(2)), ("n.txt", b"a note"), compression=zipfile.ZIP_STORED)
     hostile = ["../../up.csv", "/root.csv", "_hidden/.a.csv", "a:b%41+ç.csv"]
-    hostile += ["x.csv/y.csv", "x.csv"]
+    hostile += ["x.csv/y.csv", "x.csv", "é%" * 120 + ".csv"]
     twice = zipped(("sub/", b""), ("sub/b.csv", result_file(4, place=3)), ("B.CSV", b"x"))
     return [
         download(9, zipped(("a.csv", result_file(1)), ("plain.csv", result_file(5, 6, 6)))),

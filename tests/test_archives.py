@@ -10,6 +10,7 @@ import pytest
 
 from tallyworks.sources import archives
 from tallyworks.sources.file_store import FileStore, location_of
+from tallyworks.sources.task_io import SharedFolder
 from tests import brute_force, made_up
 from tests.compare import assert_rows
 
@@ -63,6 +64,18 @@ def test_landing_overwrites_stored_files_and_reports_unreadable_archives(spark,
     assert_rows(spark.read.parquet(f"{tmp_path}/unreadable_archives").select("archive_id"), [(2,)])
 
 
+def test_a_write_that_is_cut_short_leaves_the_earlier_file(tmp_path):
+    def cut_short():
+        yield b"half"
+        raise OSError("executor lost")
+
+    folder = SharedFolder(tmp_path.as_uri())
+    folder.write("landing/a.csv", [b"whole"])
+    with pytest.raises(OSError, match="executor lost"):
+        folder.write("landing/a.csv", cut_short())
+    assert [path.read_bytes() for path in tmp_path.rglob("*.csv")] == [b"whole"]
+
+
 def test_archives_in_a_folder_are_shared_between_tasks(spark, odd_data, tmp_path, monkeypatch):
     monkeypatch.setattr(archives, "SHARE_BYTES", 150)
     inbox = tmp_path / "in box"

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.estimates import anomalies, profiles, runoff, sampling, sketches, transfers
+from tallyworks.estimates.paired_sections import PairedSections
+from tallyworks.estimates.projection import early_count_projection, project_count
 from tallyworks.marts.staging import read_staged
 from tests.compare import assert_rows, records, statement_records
 from tests.made_up import staged, vote
@@ -241,7 +243,7 @@ def test_a_municipality_s_own_runoff_never_reaches_its_predictions(spark, odd_da
     target = "codigo_municipio = 1 AND turno = 2 AND numero_candidato = 20"
     votes = F.when(F.expr(target), 5000).otherwise(F.col("quantidade_votos"))
     before, after = (
-        table(model(runoff.PairedSections.of(version)), SECTION)[output]
+        table(model(PairedSections.of(version)), SECTION)[output]
         for version in (rows, rows.withColumn("quantidade_votos", votes))
     )
     assert list(before.index) == list(both_rounds(odd_data)[0].index)
@@ -263,11 +265,11 @@ def test_early_and_final_shares_are_exact(spark, data):
         counted = ordered.head(math.ceil(len(ordered) * percent / 100))
         early, final = (float(x[favourite].sum() / x.sum().sum()) for x in (counted, second))
         expected.append((percent, len(counted), early, final))
-    assert_rows(runoff.early_count_projection(spark, data).drop("projected_share"), expected)
+    assert_rows(early_count_projection(spark, data).drop("projected_share"), expected)
 
 
 def test_projections_are_close_and_blind_to_uncounted_sections(spark, medium_data):
-    result = table(runoff.early_count_projection(spark, medium_data), "counted_percent")
+    result = table(early_count_projection(spark, medium_data), "counted_percent")
     assert ((result.early_share - result.final_share).abs() > 0.03).all()
     assert ((result.projected_share - result.final_share).abs() < 0.01).all()
 
@@ -275,7 +277,7 @@ def test_projections_are_close_and_blind_to_uncounted_sections(spark, medium_dat
     in_last = F.array(*SECTION) == F.lit([int(part) for part in last])
     votes = F.when(in_last & (F.col("turno") == 2), 10**6).otherwise(F.col("quantidade_votos"))
     changed = read_staged(spark, medium_data).withColumn("quantidade_votos", votes)
-    after = table(runoff.project_count(runoff.PairedSections.of(changed)), "counted_percent")
+    after = table(project_count(PairedSections.of(changed)), "counted_percent")
     assert np.allclose(after.projected_share, result.projected_share, rtol=0, atol=1e-9)
     assert not np.allclose(after.final_share, result.final_share)
 

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import DataFrame
 
+from tallyworks import workspace
 from tallyworks.analytics import geography, parties, races
 from tallyworks.estimates import sketches
 from tallyworks.marts import reports
@@ -13,7 +14,6 @@ from tallyworks.marts.fact import build_fact, fact_build
 from tallyworks.marts.staging import read_staged
 from tallyworks.monitoring import runs
 from tallyworks.quality import files, names, rows, sections
-from tallyworks.storage import workspace
 
 
 def plan_of(frame: DataFrame, capsys) -> str:
