@@ -29,7 +29,7 @@ class ChangeLog:
 
     By default a key's row is the one from the latest batch, which makes a write an upsert. `merge`
     replaces that by other aggregates. Every so many batches the merged table is stored, so that
-    readers never go far back. Files are sorted by the first key, so a look-up skips most of them.
+    readers never go far back. Files are sorted by the first key, so a look-up can skip pages.
     """
 
     def __init__(

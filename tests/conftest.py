@@ -12,8 +12,9 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving, which must not affect any result."""
-    session = local_session(4, {"spark.sql.session.timeZone": "America/New_York"})
+    """A session that retries tasks, in a zone whose daylight saving must affect no result."""
+    settings = {"spark.master": "local[4, 2]", "spark.sql.session.timeZone": "America/New_York"}
+    session = local_session(settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

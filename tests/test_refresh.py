@@ -10,7 +10,7 @@ from tallyworks.marts.results import MUNICIPAL_CONTEST, MUNICIPAL_ROW, municipal
 from tallyworks.marts.staging import read_staged, stage_votes
 from tallyworks.plans import corrections, refresh
 from tallyworks.sources.tables import input_path, read_input
-from tallyworks.storage.warehouse import FACT, MUNICIPAL
+from tallyworks.storage.warehouse import DERIVED_TABLES, FACT, MUNICIPAL
 from tests import made_up
 from tests.compare import assert_matches_statement, assert_rows, records, statement_records
 from tests.made_up import NIGHT, vote
@@ -95,6 +95,11 @@ def test_a_refresh_recovers_from_a_stop_while_the_mart_was_written(spark, wareho
     assert_rows(warehouse.read(MUNICIPAL).select("codigo_municipio"), [(1,), (2,)])
 
 
+def test_the_first_batch_builds_an_empty_warehouse(spark, warehouse):
+    refresh.apply_batch(warehouse, made_up.frame(spark, "raw_votes", [vote(10, 3)]), "history")
+    assert all(warehouse.read(table).first()[table.votes] == 3 for table in DERIVED_TABLES)
+
+
 def test_a_batch_too_wide_to_broadcast_merges_the_same(spark, odd_data, monkeypatch):
     monkeypatch.setattr(corrections, "BROADCAST_ROWS", 0)
     assert_matches_statement(corrections.vote_upsert(spark, odd_data), "vote_upsert", odd_data)

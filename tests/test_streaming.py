@@ -82,6 +82,33 @@ def test_corrections_change_the_leader_and_can_withdraw_a_contest(spark, tmp_pat
     assert feed.deliver([vote(96, 4, created_at=later, nm_municipio=None)]).isEmpty()
 
 
+def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path):
+    votes = made_up.frame(spark, "raw_votes", [vote(10, count) for count in range(1, 61)])
+    votes.repartition(6).write.parquet(f"{tmp_path}/raw_votes.parquet")
+    job = ingest.StagingStream.scratch(spark)
+    query = job.start(replay(spark, str(tmp_path), "raw_votes"))
+    query.awaitTermination()
+    assert str(tmp_path) in query.lastProgress["sources"][0]["description"]
+    assert_rows(job.result().select("quantidade_votos"), [(count,) for count in range(1, 61)])
+
+
+def test_a_running_scoreboard_follows_each_delivery(spark, tmp_path):
+    job = results.ScoreboardStream.scratch(spark)
+    query = job.start(watch_folder(spark, str(tmp_path), "raw_votes"), interval="200 milliseconds")
+    try:
+        assert job.result().isEmpty()
+        for number, votes in [(10, 5), (20, 6)]:
+            draft = tmp_path / "_draft"
+            pq.write_table(made_up.arrow_table("raw_votes", [vote(number, votes)]), draft)
+            draft.rename(tmp_path / f"{number}.parquet")
+            # The first call may return on a listing that began just before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert job.result().orderBy("ranking_nacional").first()["numero_candidato"] == number
+    finally:
+        query.stop()
+
+
 def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark, small_data):
     settings = dict(spark.conf.getAll)
     query = ingest.DistinctCountStream.scratch(spark).start(replay(spark, small_data, "raw_votes"))
