@@ -40,34 +40,45 @@ from tallyworks.workspace import materialize
 
 # Ballot totals usually agree exactly. Without a least spread, one vote would be infinitely odd.
 _LEAST_SPREAD = 0.01
+# In a section with fewer ballots than this, chance explains part of any deviation.
+_ENOUGH_BALLOTS = 200
 # Sections that score above this are left out of the next fit.
 _TRIM_SCORE = 3.0
 _REFITS = 3
 
 
-def _figures(favourite: int | None) -> dict[str, Column]:
-    """Aggregates over a section's rows. A figure is null if a race that it needs is missing."""
-    number = F.col("numero_candidato")
+def _races() -> dict[str, Column]:
+    """The races that every section should report, each as a condition on its rows."""
+    races = {
+        "president": (PRESIDENT, FIRST_ROUND),
+        "governor": (GOVERNOR, FIRST_ROUND),
+        "senator": (SENATOR, FIRST_ROUND),
+        "runoff": (PRESIDENT, RUNOFF),
+    }
+    return {
+        name: (F.col("codigo_cargo") == office) & (F.col("turno") == turno)
+        for name, (office, turno) in races.items()
+    }
 
-    def race(office: int, turno: int) -> Column:
-        return (F.col("codigo_cargo") == office) & (F.col("turno") == turno)
 
-    def ratio(part: Column, whole: Column) -> Column:
-        return F.try_divide(*(sum_where(rows, "quantidade_votos") for rows in (part, whole)))
+def _votes(rows: Column) -> Column:
+    return sum_where(rows, "quantidade_votos")
 
-    races = {
-        "president": race(PRESIDENT, FIRST_ROUND),
-        "governor": race(GOVERNOR, FIRST_ROUND),
-        "senator": race(SENATOR, FIRST_ROUND),
-        "runoff": race(PRESIDENT, RUNOFF),
-    }
-    figures = {}
+
+def _figures(favourite: int | None) -> dict[str, Column]:
+    """Aggregates over a section's rows. A figure is null if a race that it needs is missing."""
+    is_invalid = ~names_candidate("numero_candidato")
+    is_favourite = F.col("numero_candidato") == F.lit(favourite)
+    races, figures = _races(), {}
     for name, rows in races.items():
-        if name != "president":
-            figures[f"{name}_ballots"] = F.log(ratio(rows, races["president"]))
-        figures[f"{name}_invalid_rate"] = ratio(rows & ~names_candidate("numero_candidato"), rows)
+        cast = _votes(rows)
+        figures[f"{name}_invalid_rate"] = F.try_divide(_votes(rows & is_invalid), cast)
         if name in ("president", "runoff"):
-            figures[f"{name}_favourite_share"] = ratio(rows & (number == F.lit(favourite)), rows)
+            figures[f"{name}_favourite_share"] = F.try_divide(_votes(rows & is_favourite), cast)
+        if name != "president":
+            # Large gaps are flattened, or files that were loaded twice would drown all else.
+            gap = F.log(F.try_divide(cast, _votes(races["president"])))
+            figures[f"{name}_ballots"] = F.asinh(gap / _LEAST_SPREAD) * _LEAST_SPREAD
     return figures
 
 
@@ -86,11 +97,14 @@ class Pattern:
         variances, axes = np.linalg.eigh(products / np.maximum(counts, 1) - means * means.T)
         return cls(np.diag(means), (axes * np.maximum(variances, _LEAST_SPREAD**2)) @ axes.T)
 
-    def assess(self, figures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def assess(
+        self, figures: np.ndarray, trust: np.ndarray | float = 1.0
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each row's score, and the index of the figure that adds most to it.
 
         The score is the Mahalanobis distance over the figures that a row has, on the scale of a
         standard normal (Wilson and Hilferty), so that rows with fewer figures compare fairly.
+        A `trust` below 1 widens a row's expected variance.
         """
         present = ~np.isnan(figures)
         blame = np.full(figures.shape, -np.inf)
@@ -103,7 +117,7 @@ class Pattern:
             blame[np.ix_(rows, known)] = offsets * (offsets @ precision)
         freedom = present.sum(axis=1)
         variance = 2 / (9 * freedom)
-        mean_blame = blame.sum(axis=1, where=present) / freedom
+        mean_blame = trust * blame.sum(axis=1, where=present) / freedom
         return (np.cbrt(mean_blame) - 1 + variance) / np.sqrt(variance), blame.argmax(axis=1)
 
 
@@ -122,7 +136,10 @@ def rank_sections(staged: DataFrame) -> DataFrame:
     names, width = np.array(list(figures)), len(figures)
     sections = materialize(
         votes.groupBy(*SECTION)
-        .agg(F.array(*figures.values()).alias("figures"))
+        .agg(
+            F.greatest(*map(_votes, _races().values())).alias("ballots"),
+            F.array(*figures.values()).alias("figures"),
+        )
         .withColumn("figures_known", F.size(F.array_compact("figures")))
         .where(F.col("figures_known") > 0)
     )
@@ -131,12 +148,14 @@ def rank_sections(staged: DataFrame) -> DataFrame:
         sums = sum_statistic(sections, F.col("figures"), width, partial(_pair_sums, pattern))
         pattern = Pattern.from_sums(sums)
 
-    def assess(vectors: pa.Array) -> pa.Array:
-        scores, causes = pattern.assess(as_matrix(vectors, width))
+    def assess(vectors: pa.Array, ballots: pa.Array) -> pa.Array:
+        trust = np.minimum(ballots.to_numpy() / _ENOUGH_BALLOTS, 1)
+        scores, causes = pattern.assess(as_matrix(vectors, width), trust)
         return pa.StructArray.from_arrays([scores, names[causes]], ["anomaly_score", "main_figure"])
 
-    verdict = F.arrow_udf(assess, "anomaly_score double, main_figure string")("figures")
-    scored = sections.withColumn("verdict", verdict).select(*SECTION, "figures_known", "verdict.*")
+    verdict = F.arrow_udf(assess, "anomaly_score double, main_figure string")("figures", "ballots")
+    shown = (*SECTION, "ballots", "figures_known", "verdict.*")
+    scored = sections.withColumn("verdict", verdict).select(*shown)
     return number_rows(scored, [F.desc("anomaly_score"), *ascending(*SECTION)], "audit_rank")
 
 
