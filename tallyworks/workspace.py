@@ -32,3 +32,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a reliable checkpoint, which outlives the loss of executors."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute `frame` once into a Parquet table of its own in the shared folder.
+
+    Unlike a checkpoint, the table is compressed, and its readers skip the columns they don't need.
+    """
+    spark = frame.sparkSession
+    path = new_folder(spark, purpose)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
