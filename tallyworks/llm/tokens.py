@@ -1,10 +1,14 @@
 """Turning texts into token ids inside tasks, with a vocabulary file of the `tokenizers` library."""
 
 import os
+import string
+from collections.abc import Iterable
 from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -16,9 +20,11 @@ ID_TYPE = np.dtype("<u4")
 # A worker remembers the ids of this many words, which takes about 150 MB.
 CACHED_WORDS = 1_000_000
 _WORDS_PER_CALL = 512
-_CLOSING_MARKS = ".,;:!?"
 # A tokenizer that encodes this differently word by word than whole gets whole texts.
-_PROBE = "  Two words,\tthen\x0bmore.\r\nIt's 12.5%... (Déjà vu)!! \x0c ΟΔΟΣ, 東京? end \n".encode()
+_PROBE = " ".join(
+    ["  Two\twords\x0b\x0c\r\nIt's 12.5%... (Déjà vu)!! ΟΔΟΣ, 東京?"]
+    + [f"word{mark}" for mark in string.punctuation]
+).encode()
 
 
 class Encoder:
@@ -55,13 +61,20 @@ class Encoder:
         if len(self._known) > CACHED_WORDS:
             # Common words are met early, so the older half is the one worth keeping.
             self._known = dict(islice(self._known.items(), CACHED_WORDS // 2))
-        split = [text.split() for text in texts]
-        self._learn(set().union(*split).difference(self._known))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Encode new words: runs of letters in bulk, and apart from their closing marks."""
-        known, marks = self._known, _CLOSING_MARKS.encode()
+        # Arrow finds the distinct words and lays out their ids, so Python sees each word once.
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        coded = split.values.view(pa.binary()).dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._known.get, words), object, len(words))
+        new = np.equal(ids, None)
+        self._learn(words[new])
+        ids[new] = np.fromiter(map(self._known.get, words[new]), object)
+        per_word = pa.array(ids, pa.binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, per_word), b"").to_pylist()
+
+    def _learn(self, words: Iterable[bytes]) -> None:
+        """Encode new words: runs of letters in bulk, and apart from the punctuation after them."""
+        known, marks = self._known, string.punctuation.encode()
         stems, marked = set(), []
         for word in words:
             stem = word.rstrip(marks)
