@@ -1,6 +1,7 @@
 """Turning texts into token ids inside tasks, with a vocabulary file of the `tokenizers` library."""
 
 import os
+import re
 import string
 from collections.abc import Iterable
 from itertools import islice, pairwise
@@ -20,6 +21,8 @@ ID_TYPE = np.dtype("<u4")
 # A worker remembers the ids of this many words, which takes about 150 MB.
 CACHED_WORDS = 1_000_000
 _WORDS_PER_CALL = 512
+# Latin, Greek and Cyrillic letters that stay one letter in lower case, which "İ" does not.
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-ώЀ-џ]+")
 # A tokenizer that encodes this differently word by word than whole gets whole texts.
 _PROBE = " ".join(
     ["  Two\twords\x0b\x0c\r\nIt's 12.5%... (Déjà vu)!! ΟΔΟΣ, 東京?"]
@@ -78,7 +81,7 @@ class Encoder:
         stems, marked = set(), []
         for word in words:
             stem = word.rstrip(marks)
-            if not stem.decode(errors="replace").isalpha():
+            if not stem.isalpha() and not _PLAIN_WORD.fullmatch(stem.decode(errors="replace")):
                 known[word] = self._encode(word)
                 continue
             stems.add(stem)
