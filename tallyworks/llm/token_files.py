@@ -21,6 +21,7 @@ from tallyworks.llm.corpus import document_texts, read_documents
 from tallyworks.llm.tokens import END_ID, ID_TYPE, shared_encoder, task_encoder
 from tallyworks.workspace import new_folder
 
+ROWS_PER_INDEX_ENTRY = 1_000
 SHARD_ROWS = "doc_id long, shard int, offset long, n_tokens long, token_ids array<int>"
 MANIFEST = (
     "shard int, first_doc_id long, last_doc_id long, documents long, tokens long, first_token long"
@@ -33,7 +34,7 @@ def write_token_files(
     tokenizer_file: str | None = None,
     end_id: int = END_ID,
     stripe_bytes: int = 2**24,
-    rows_per_index_entry: int = 1_000,
+    stripe_rows: int = 100_000,
 ) -> None:
     """Encode every document, append `end_id`, and write the ids to the new folder `path`.
 
@@ -63,8 +64,8 @@ def write_token_files(
     layout = {
         "compression": "zstd",
         "orc.stripe.size": stripe_bytes,
-        "orc.stripe.row.count": 10 * rows_per_index_entry,
-        "orc.row.index.stride": rows_per_index_entry,
+        "orc.stripe.row.count": stripe_rows,
+        "orc.row.index.stride": ROWS_PER_INDEX_ENTRY,
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
