@@ -7,41 +7,44 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.estimates.ballot_vectors import read_ballots, vote_vector
 from tallyworks.functions import vectors
 from tallyworks.functions.arithmetic import sum_where
-from tallyworks.functions.ballots import ROUNDS, RUNOFF
-from tallyworks.marts.staging import SECTION, in_sections, presidential, valid_votes
+from tallyworks.functions.ballots import FIRST_ROUND, ROUNDS, RUNOFF
+from tallyworks.marts.staging import SECTION, in_sections, presidential, sum_votes, valid_votes
 from tallyworks.operators.joins import join_back
 from tallyworks.workspace import materialize
 
 # A light penalty that keeps the weights of rare candidates finite. It fades as the data grows.
 RIDGE_PENALTY = 0.05
+# So many candidates have features of their own. All others, however many, share one.
+MAIN_CANDIDATES = 20
 
 
-def _leader(numbers: Sequence[int], votes: str) -> Column:
-    """The number with the most votes in a vector; numbers ascend, so ties go to the lower."""
-    place = F.array_position(votes, F.array_max(votes)).cast("int")
-    return F.get(F.lit(list(numbers)).cast("array<int>"), place - 1)
-
-
-def _section_totals(
-    votes: DataFrame, before: Sequence[int], after: Sequence[int], favourite: int | None
-) -> DataFrame:
+def _section_totals(votes: DataFrame, main: Sequence[int], favourite: int | None) -> DataFrame:
     """Per section: its first-round ballot, and each round's votes, leader and favourite's share."""
-    turno, is_favourite = F.col("turno"), F.col("numero_candidato") == F.lit(favourite)
-    figures = [F.min(F.when(turno == RUNOFF, F.col("created_at"))).alias("counted_at")]
-    for number, ballot in zip(ROUNDS, (before, after), strict=True):
-        cast = sum_where(turno == number, "quantidade_votos")
-        own = sum_where((turno == number) & is_favourite, "quantidade_votos")
+    turno, number = F.col("turno"), F.col("numero_candidato")
+    options = [*(number == each for each in main), ~number.isin(*main)]
+    ballot = F.array(*(sum_where((turno == FIRST_ROUND) & option, "votos") for option in options))
+    figures = [
+        F.min(F.when(turno == RUNOFF, F.col("created_at"))).alias("counted_at"),
+        ballot.cast("array<double>").alias("ballot_1"),
+    ]
+    for each in ROUNDS:
+        cast = sum_where(turno == each, "votos")
+        own = sum_where((turno == each) & (number == F.lit(favourite)), "votos")
+        standing = F.when(turno == each, F.struct(-F.col("votos"), number))
         figures += [
-            vote_vector(ballot, number).alias(f"ballot_{number}"),
-            cast.alias(f"votes_{number}"),
-            own.alias(f"favourite_votes_{number}"),
-            F.try_divide(own, cast).alias(f"share_{number}"),
+            F.min_by(number, standing).alias(f"lider_{each}"),
+            cast.alias(f"votes_{each}"),
+            own.alias(f"favourite_votes_{each}"),
+            F.try_divide(own, cast).alias(f"share_{each}"),
         ]
-    leaders = {"lider_1": _leader(before, "ballot_1"), "lider_2": _leader(after, "ballot_2")}
-    return votes.groupBy(*SECTION).agg(*figures).withColumns(leaders).drop("ballot_2")
+    return (
+        votes.groupBy(*SECTION, turno, number)
+        .agg(F.sum("quantidade_votos").alias("votos"), F.min("created_at").alias("created_at"))
+        .groupBy(*SECTION)
+        .agg(*figures)
+    )
 
 
 def _with_features(sections: DataFrame, candidates: int) -> DataFrame:
@@ -81,11 +84,13 @@ class PairedSections:
     def of(cls, staged: DataFrame) -> Self:
         """Sum the staged rows per section and derive the features."""
         votes = in_sections(valid_votes(presidential(staged))).where(F.col("turno").isin(*ROUNDS))
-        before, after = read_ballots(votes)
-        favourite, challenger, *_ = *sorted(before, key=before.get, reverse=True), None, None
-        sections = materialize(_section_totals(votes, list(before), list(after), favourite))
-        table = _with_features(sections, len(before))
-        return cls(table, 1 + 2 * len(before), favourite, challenger)
+        first_round = sum_votes(votes.where(F.col("turno") == FIRST_ROUND), "numero_candidato")
+        leading = first_round.orderBy(F.desc("votos"), "numero_candidato").take(MAIN_CANDIDATES)
+        main = [number for number, _ in leading]
+        favourite, challenger, *_ = *main, None, None
+        sections = materialize(_section_totals(votes, main, favourite))
+        options = len(main) + 1
+        return cls(_with_features(sections, options), 1 + 2 * options, favourite, challenger)
 
 
 def features_and_change() -> Column:

@@ -1,21 +1,23 @@
 """Municipalities compared by their first-round presidential vote: neighbours, types and axes."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.estimates.ballot_vectors import read_ballots, vote_vector
 from tallyworks.functions import vectors
 from tallyworks.functions.ballots import FIRST_ROUND
-from tallyworks.marts.staging import presidential, read_staged
-from tallyworks.operators.moments import sum_statistic
+from tallyworks.marts.staging import presidential, read_staged, sum_votes
+from tallyworks.operators.joins import broadcast_if_few
+from tallyworks.operators.moments import NotConverged, sum_batches
 from tallyworks.operators.neighbours import nearest_neighbours
+from tallyworks.operators.ranking import ascending, number_rows
 from tallyworks.session import side_by_side
 from tallyworks.storage.folders import empty_table
 from tallyworks.workspace import materialize
@@ -24,11 +26,16 @@ _FEWEST_TASKS = 4
 _PROFILES_PER_TASK = 100_000
 # A variance this small is rounding noise in sums of shares.
 _NO_VARIANCE = 1e-14
+_BASIS_VECTORS = 64
+_MOST_PASSES = 5_000
 
 
 @dataclass(frozen=True)
 class Profiles:
-    """Each municipality's `total_votos` and `profile`: its shares of `width` ballot numbers."""
+    """Each municipality's `total_votos` and `profile`: its shares of `width` ballot numbers.
+
+    Profiles are sparse vectors in the order of the numbers, so stray numbers cost only their rows.
+    """
 
     table: DataFrame
     width: int
@@ -38,13 +45,22 @@ class Profiles:
         """The first-round presidential profiles, with blank and void as options of their own."""
         votes = presidential(staged).where(F.col("turno") == FIRST_ROUND)
         votes = votes.dropna(subset=["codigo_municipio", "numero_candidato"])
-        numbers, _ = read_ballots(votes)
-        totals = votes.groupBy("codigo_municipio").agg(
-            F.sum("quantidade_votos").alias("total_votos"),
-            vote_vector(numbers, FIRST_ROUND).alias("profile"),
+        sums = materialize(sum_votes(votes, "codigo_municipio", "numero_candidato"))
+        numbers = sums.select("numero_candidato").distinct()
+        places = number_rows(numbers, ascending("numero_candidato"), "place")
+        width = places.count()
+        totals = (
+            sums.join(broadcast_if_few(places, width), "numero_candidato")
+            .withColumn("place", F.col("place") - 1)
+            .groupBy("codigo_municipio")
+            .agg(
+                F.sum("votos").alias("total_votos"),
+                vectors.collect_sparse("place", "votos").alias("profile"),
+            )
         )
-        shares = totals.withColumn("profile", vectors.divided("profile", F.col("total_votos")))
-        return cls(materialize(shares), len(numbers))
+        shares = vectors.divided("profile.values", F.col("total_votos"))
+        profile = vectors.sparse(F.col("profile.indices"), shares)
+        return cls(materialize(totals.withColumn("profile", profile)), width)
 
 
 def most_similar(profiles: Profiles, count: int = 5, seed: int = 0) -> DataFrame:
@@ -56,17 +72,22 @@ def most_similar(profiles: Profiles, count: int = 5, seed: int = 0) -> DataFrame
     return nearest.withColumnsRenamed({"id": "codigo_municipio", "neighbour": "vizinho"})
 
 
-def _fit_clusters(points: DataFrame, count: int, seed: int, starts: int) -> KMeansModel:
+def _fit_clusters(
+    points: DataFrame, features: Column, count: int, seed: int, starts: int
+) -> KMeansModel:
     """The best of several k-means runs: the most clusters in use, then the smallest error."""
     # Seeding draws rows by their place in a partition, so that place must follow from the data.
     tasks = max(_FEWEST_TASKS, points.count() // _PROFILES_PER_TASK)
     distinct = points.groupBy("profile").agg(F.count("*").alias("copies"))
     laid_out = distinct.repartition(tasks, "profile").sortWithinPartitions("profile")
-    training = materialize(laid_out.select(array_to_vector("profile").alias("features"), "copies"))
-    settings = {"k": count, "weightCol": "copies", "initSteps": count, "tol": 1e-4, "maxIter": 300}
+    training = materialize(laid_out.select(features.alias("features"), "copies"))
+    settings = {"k": count, "weightCol": "copies", "initSteps": count, "tol": 1e-4}
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(**settings, seed=seed * starts + start).fit(training)
+        model = KMeans(**settings, maxIter=_MOST_PASSES, seed=seed * starts + start).fit(training)
+        if model.summary.numIter >= _MOST_PASSES:
+            raise NotConverged("k-means", _MOST_PASSES)
+        return model
 
     def quality(model: KMeansModel) -> tuple[int, float]:
         return np.count_nonzero(model.summary.clusterSizes), -np.float32(model.summary.trainingCost)
@@ -82,21 +103,54 @@ def cluster_profiles(
     if profiles.width == 0:
         schema = "codigo_municipio bigint, total_votos bigint, cluster int, distance double"
         return empty_table(profiles.table.sparkSession, schema)
-    model = _fit_clusters(profiles.table, count, seed, starts)
-    members = model.transform(profiles.table.withColumn("features", array_to_vector("profile")))
-    mean = vector_to_array(Summarizer.mean(F.col("features")))
-    means = F.broadcast(members.groupBy("cluster").agg(mean.alias("mean")))
-    distance = vectors.distance("profile", "mean").alias("distance")
-    return members.join(means, "cluster").select(
-        "codigo_municipio", "total_votos", "cluster", distance
-    )
-
-
-def _principal_axes(covariance: np.ndarray, count: int) -> np.ndarray:
-    """Unit axes by falling variance, each with its largest entry positive; 0 without variance."""
-    variances, directions = np.linalg.eigh(covariance)
-    axes = np.zeros((count, len(covariance)))
-    for axis, variance, direction in zip(axes, variances[::-1], directions.T[::-1], strict=False):
+    features = vectors.as_ml_vector("profile", profiles.width)
+    model = _fit_clusters(profiles.table, features, count, seed, starts)
+    members = model.transform(profiles.table.withColumn("features", features))
+    means = np.zeros((count, profiles.width))
+    for cluster, mean in members.groupBy("cluster").agg(Summarizer.mean(F.col("features"))).collect():
+        means[cluster] = mean.toArray()
+    # Where a profile has no entry, it differs from the mean by the mean's own.
+    met = vectors.at_indices(vectors.array_literal(means)[F.col("cluster")], "profile")
+    squares = vectors.array_literal((means * means).cumsum(axis=1)[:, -1])[F.col("cluster")]
+    offset = vectors.difference("profile.values", met)
+    elsewhere = F.greatest(squares - vectors.dot(met, met), F.lit(0.0))
+    distance = F.sqrt(vectors.dot(offset, offset) + elsewhere).alias("distance")
+    return members.select("codigo_municipio", "total_votos", "cluster", distance)
+
+
+def _sums_along(basis: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """The profiles' sums of products times `basis`, and in a last column their plain sums."""
+    rows = vectors.SparseRows.of(batch["profile"])
+    weights = np.column_stack([rows.times(basis), np.ones(rows.count)])
+    return rows.transposed(len(basis)).times(weights)
+
+
+def _principal_axes(profiles: Profiles, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean, and unit axes by falling variance, each with its largest entry positive.
+
+    Subspace iteration never forms the covariance matrix. A ballot that fits its basis takes one
+    pass. An axis without variance is 0.
+    """
+    shape = profiles.width, min(profiles.width, _BASIS_VECTORS)
+    basis = np.linalg.qr(np.random.default_rng(0).normal(size=shape)).Q
+    table, rows = profiles.table.select("profile"), profiles.table.count()
+    for _ in range(_MOST_PASSES):
+        moments = sum_batches(table, partial(_sums_along, basis), (shape[0], shape[1] + 1)) / rows
+        mean = moments[:, -1]
+        images = moments[:, :-1] - np.outer(mean, mean @ basis)
+        variances, weights = np.linalg.eigh(basis.T @ images)
+        variances, weights = variances[::-1][:count], weights[:, ::-1][:, :count]
+        directions = basis @ weights
+        residual = np.abs(images @ weights - directions * variances).max()
+        if residual <= 1e-11 * variances[0] + _NO_VARIANCE:
+            return mean, _signed_axes(variances, directions.T, count)
+        basis = np.linalg.qr(images).Q
+    raise NotConverged("the principal components", _MOST_PASSES)
+
+
+def _signed_axes(variances: np.ndarray, directions: np.ndarray, count: int) -> np.ndarray:
+    axes = np.zeros((count, directions.shape[1]))
+    for axis, variance, direction in zip(axes, variances, directions, strict=False):
         if variance > _NO_VARIANCE:
             sizes = np.abs(direction)
             largest = np.flatnonzero(sizes >= sizes.max() - 1e-9)[0]
@@ -106,16 +160,15 @@ def _principal_axes(covariance: np.ndarray, count: int) -> np.ndarray:
 
 def place_on_axes(profiles: Profiles, count: int = 2) -> DataFrame:
     """Each municipality's coordinates on the first `count` principal components of the profiles."""
-    with_one = F.array_append("profile", 1.0)
-    products = sum_statistic(profiles.table, with_one, profiles.width + 1, lambda x: x.T @ x)
-    moments = products / max(products[-1, -1], 1)
-    mean = moments[-1, :-1]
-    axes = _principal_axes(moments[:-1, :-1] - np.outer(mean, mean), count)
-    centred = vectors.difference("profile", vectors.array_literal(mean))
-    coordinates = (
-        vectors.dot(centred, vectors.array_literal(axis)).alias(f"axis_{number}")
-        for number, axis in enumerate(axes, start=1)
-    )
+    mean, axes = np.zeros(0), np.zeros((count, 0))
+    if profiles.width:
+        mean, axes = _principal_axes(profiles, count)
+
+    def along(axis: np.ndarray) -> Column:
+        weights = vectors.at_indices(vectors.array_literal(axis), "profile")
+        return vectors.dot("profile.values", weights) - float(mean @ axis)
+
+    coordinates = (along(axis).alias(f"axis_{number}") for number, axis in enumerate(axes, 1))
     return profiles.table.select("codigo_municipio", "total_votos", *coordinates)
 
 

@@ -19,12 +19,12 @@ from tallyworks.estimates.paired_sections import (
 )
 from tallyworks.functions import vectors
 from tallyworks.marts.staging import SECTION, read_staged
-from tallyworks.operators.moments import product_sums, ridge_solution, sum_statistic
+from tallyworks.operators.moments import NotConverged, product_sums, ridge_solution, sum_statistic
 from tallyworks.workspace import materialize
 
 FOLDS = 10
 _LOGISTIC_PENALTY = 0.02
-_MOST_NEWTON_STEPS = 25
+_MOST_NEWTON_STEPS = 200
 # The chance of a flip falls steeply up to a lead of about this share, and slowly beyond it.
 _CLOSE_LEAD = 0.15
 
@@ -74,8 +74,8 @@ def _fit_logistic(examples: DataFrame, label: str, width: int) -> np.ndarray:
         gained += gain
         moving &= gain > 1e-4 * gained
         if not moving.any():
-            break
-    return weights
+            return weights
+    raise NotConverged("the logistic regression", _MOST_NEWTON_STEPS)
 
 
 def predict_flips(sections: PairedSections) -> DataFrame:

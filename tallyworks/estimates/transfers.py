@@ -1,18 +1,29 @@
-"""Where first-round voters went in the runoff, inferred from how the sections' shares moved."""
+"""Where first-round voters went in the runoff, inferred from how the sections' shares moved.
+
+One pass reduces all sections to the sums of products of their shares, for the pairs of ballot
+numbers that ever meet in a section. The fit needs nothing else.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.estimates.ballot_vectors import read_ballots, vote_vector
 from tallyworks.functions.ballots import FIRST_ROUND, ROUNDS, RUNOFF
-from tallyworks.marts.staging import SECTION, in_sections, presidential, read_staged
-from tallyworks.operators.moments import sum_statistic
+from tallyworks.functions.vectors import SparseRows, collect_sparse
+from tallyworks.marts.staging import SECTION, in_sections, presidential, read_staged, sum_votes
+from tallyworks.operators.moments import NotConverged
 from tallyworks.storage.folders import empty_table
 
 _SCHEMA = "origem int, destino int, votos_origem bigint, fraction double"
 _MOST_STEPS = 200_000
+# So many of the largest origins are fitted jointly, and the others one at a time.
+_JOINT_ORIGINS = 64
+_SECTIONS_AT_ONCE = 1_024
+# The kinds of sum about an origin: its votes, and its share times another's in either round.
+_VOTES, _WITH_ORIGIN, _WITH_TARGET = range(3)
 
 
 def _nearest_fractions(rows: np.ndarray) -> np.ndarray:
@@ -22,64 +33,102 @@ def _nearest_fractions(rows: np.ndarray) -> np.ndarray:
     return np.maximum(rows - excess.max(axis=1, keepdims=True), 0)
 
 
-def _best_fractions(products: np.ndarray, origins: int) -> np.ndarray:
-    """Constrained least squares from the sums of products of both rounds' shares.
+def _gap(fractions: np.ndarray, slope: np.ndarray) -> float:
+    """The duality gap: no other fractions lower the squared error by more."""
+    return 2 * np.sum(fractions * (slope - slope.min(axis=1, keepdims=True)))
 
-    Accelerated projected gradient steps, scaled per origin so that minor candidates converge too.
-    They stop when the duality gap proves the error to be within 0.001% of the least possible.
-    """
-    xx, xy = products[:origins, :origins], products[:origins, origins:]
-    yy = np.trace(products[origins:, origins:])
+
+def _fit_jointly(xx: np.ndarray, xy: np.ndarray, start: np.ndarray, gap: float) -> np.ndarray:
+    """Accelerated projected gradient steps, scaled per origin so that minor ones converge too."""
     scale = np.diag(xx)[:, None]
     step = 1 / (scale * np.linalg.eigvalsh(xx / np.sqrt(scale * scale.T))[-1])
-    fractions = ahead = np.full(xy.shape, 1 / xy.shape[1])
-    streak = 0
+    fractions, ahead, streak = start, start, 0
     for _ in range(_MOST_STEPS):
-        slope = xx @ fractions - xy
-        error = np.sum(fractions * (slope - xy)) + yy
-        gap = 2 * np.sum(fractions * (slope - slope.min(axis=1, keepdims=True)))
-        if gap <= 1e-5 * error + 1e-10:
-            break
+        if _gap(fractions, xx @ fractions - xy) <= gap:
+            return fractions
         moved = _nearest_fractions(ahead - step * (xx @ ahead - xy))
         overshot = np.sum(scale * (ahead - moved) * (moved - fractions)) > 0
         streak = 0 if overshot else streak + 1
         fractions, ahead = moved, moved + streak / (streak + 3) * (moved - fractions)
-    return fractions
+    raise NotConverged("the fractions of the largest origins", _MOST_STEPS)
 
 
-def estimate_transfers(staged: DataFrame) -> DataFrame:
-    """The fraction of each first-round option's votes that went to each runoff option.
+def _best_fractions(xx: SparseRows, xy: np.ndarray, yy: float) -> np.ndarray:
+    """Least squares over fractions, until the gap proves the error within 0.01% of the least."""
+    neighbours = xx.by_row()
+    own = np.array([values[columns == row][0] for row, (columns, values) in enumerate(neighbours)])
+    large, small = np.split(np.argsort(-own, kind="stable"), [_JOINT_ORIGINS])
+    among_large = np.array([np.bincount(*neighbours[row], len(own))[large] for row in large])
+    fractions = np.full(xy.shape, 1 / xy.shape[1])
+
+    def slope_of(row: int) -> np.ndarray:
+        columns, values = neighbours[row]
+        return values @ fractions[columns] - xy[row]
+
+    for _ in range(_MOST_STEPS):
+        slope = np.array([slope_of(row) for row in range(len(own))])
+        allowed = 1e-4 * max(np.sum(fractions * (slope - xy)) + yy, 0) + 1e-10 + 1e-14 * yy
+        if _gap(fractions, slope) <= allowed:
+            return fractions
+        rest = among_large @ fractions[large] - slope[large]
+        fractions[large] = _fit_jointly(among_large, rest, fractions[large], allowed / 4)
+        for row in small:
+            fractions[row] = _nearest_fractions(fractions[row, None] - slope_of(row) / own[row])
+    raise NotConverged("the transfer fractions", _MOST_STEPS)
 
-    One pass reduces all sections to the sums of products of their shares. The fit needs only that
-    matrix, whose size is set by the two ballots.
-    """
+
+def _product_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums by `kind`, `origin` and `other` number; those of votes also carry the runoff squares."""
+    for batch in batches:
+        for at in range(0, len(batch), _SECTIONS_AT_ONCE):
+            rounds = batch.slice(at, _SECTIONS_AT_ONCE).columns
+            (origins, votes), (targets, runoff) = (SparseRows.of(each).dense() for each in rounds)
+            x, y = (counts / counts.sum(axis=1, keepdims=True) for counts in (votes, runoff))
+            sums = {
+                _VOTES: (votes.sum(axis=0)[:, None], np.zeros(1, np.int32)),
+                _WITH_ORIGIN: (x.T @ x, origins),
+                _WITH_TARGET: (x.T @ y, targets),
+            }
+            for kind, (matrix, others) in sums.items():
+                row, column = np.nonzero(matrix)
+                squares = np.full(len(row), np.sum(y * y) / len(row) * (kind == _VOTES))
+                cells = np.full(len(row), kind), origins[row], others[column], matrix[row, column]
+                yield pa.record_batch([*cells, squares], ["kind", "origin", "other", "value", "yy"])
+
+
+def estimate_transfers(staged: DataFrame) -> DataFrame:
+    """The fraction of each first-round option's votes that went to each runoff option."""
     turno = F.col("turno")
     votes = in_sections(presidential(staged)).dropna(subset="numero_candidato")
-    before, after = read_ballots(votes)
-    both_rounds = F.concat(vote_vector(before, FIRST_ROUND), vote_vector(after, RUNOFF))
     sections = (
-        votes.where(turno.isin(*ROUNDS))
+        sum_votes(votes.where(turno.isin(*ROUNDS)), *SECTION, "turno", "numero_candidato")
         .groupBy(*SECTION)
-        .agg(both_rounds.alias("votes"), (F.min(turno) < F.max(turno)).alias("is_paired"))
+        .agg(
+            collect_sparse("numero_candidato", "votos", turno == FIRST_ROUND).alias("first"),
+            collect_sparse("numero_candidato", "votos", turno == RUNOFF).alias("runoff"),
+            (F.min(turno) < F.max(turno)).alias("is_paired"),
+        )
         .where("is_paired")
+        .select("first", "runoff")
     )
-    split, numbers = len(before), np.array([*before, *after], dtype=np.int32)
-
-    def products_and_votes(counts: np.ndarray) -> np.ndarray:
-        rounds = counts[:, :split], counts[:, split:]
-        shares = np.hstack([part / part.sum(axis=1, keepdims=True) for part in rounds])
-        return np.vstack([shares.T @ shares, counts.sum(axis=0)])
-
-    sums = sum_statistic(sections, F.col("votes"), len(numbers), products_and_votes)
-    seen = np.flatnonzero(sums[-1])
-    if len(seen) == 0:
+    schema = "kind bigint, origin int, other int, value double, yy double"
+    summed = sections.mapInArrow(_product_sums, schema).groupBy("kind", "origin", "other")
+    kind, origin, other, value, yy = (each.to_numpy() for each in summed.sum("value", "yy").toArrow())
+    if len(kind) == 0:
         return empty_table(staged.sparkSession, _SCHEMA)
-    origins, targets = seen[seen < split], seen[seen >= split]
+
+    of_votes, of_xx, of_xy = (kind == each for each in (_VOTES, _WITH_ORIGIN, _WITH_TARGET))
+    origins, row = np.unique(origin, return_inverse=True)
+    targets, column = np.unique(other[of_xy], return_inverse=True)
+    xx = SparseRows(row[of_xx], np.searchsorted(origins, other[of_xx]), value[of_xx], len(origins))
+    xy = np.zeros((len(origins), len(targets)))
+    xy[row[of_xy], column] = value[of_xy]
+    totals = np.bincount(row[of_votes], value[of_votes]).astype(np.int64)
     matrix = {
-        "origem": np.repeat(numbers[origins], len(targets)),
-        "destino": np.tile(numbers[targets], len(origins)),
-        "votos_origem": np.repeat(sums[-1, origins].astype(np.int64), len(targets)),
-        "fraction": _best_fractions(sums[np.ix_(seen, seen)], len(origins)).ravel(),
+        "origem": np.repeat(origins, len(targets)),
+        "destino": np.tile(targets, len(origins)),
+        "votos_origem": np.repeat(totals, len(targets)),
+        "fraction": _best_fractions(xx, xy, yy.sum()).ravel(),
     }
     return staged.sparkSession.createDataFrame(pa.table(matrix), _SCHEMA)
 

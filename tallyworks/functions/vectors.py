@@ -1,12 +1,18 @@
-"""Expressions on short vectors held as arrays of doubles, and their NumPy form inside tasks."""
+"""Expressions on vectors, and their NumPy form inside tasks.
+
+A short vector is an array of doubles. A sparse one is a struct of ascending `indices` and `values`.
+"""
 
 import json
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 
 def array_literal(values: np.ndarray) -> Column:
@@ -35,12 +41,78 @@ def dot(first: Column | str, second: Column | str) -> Column:
     return total(F.zip_with(first, second, lambda a, b: a * b))
 
 
-def distance(first: Column | str, second: Column | str) -> Column:
-    """The Euclidean distance between two vectors."""
-    return F.sqrt(total(F.zip_with(first, second, lambda a, b: (a - b) * (a - b))))
-
-
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """An Arrow column of vectors as a matrix with one row each. Null entries become NaN."""
     entries = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
     return entries.reshape(len(vectors), width)
+
+
+def sparse(indices: Column, values: Column) -> Column:
+    """A sparse vector."""
+    return F.struct(
+        indices.cast("array<int>").alias("indices"), values.cast("array<double>").alias("values")
+    )
+
+
+def collect_sparse(index: str, value: str, where: Column | None = None) -> Column:
+    """An aggregate: the sparse vector of rows that have one entry each."""
+    entry = F.struct(index, value)
+    entries = F.sort_array(F.collect_list(entry if where is None else F.when(where, entry)))
+    return sparse(entries[index], entries[value])
+
+
+def at_indices(dense: Column, vector: str) -> Column:
+    """The entries of `dense` in the places that a sparse vector fills."""
+    return F.transform(f"{vector}.indices", lambda index: dense[index])
+
+
+def as_ml_vector(vector: str, width: int) -> Column:
+    """A sparse vector in MLlib's type. Only the JSON reader can build one inside the JVM."""
+    fields = F.col(vector).withField("type", F.lit(0)).withField("size", F.lit(width))
+    return F.from_json(F.to_json(F.array(fields)), ArrayType(VectorUDT()))[0]
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix of `count` rows, as the `row`, `column` and `value` of its entries."""
+
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+    count: int
+
+    @classmethod
+    def of(cls, vectors: pa.Array | pa.ChunkedArray) -> "SparseRows":
+        """The rows in an Arrow column of sparse vectors."""
+        indices, values = (pc.struct_field(vectors, name) for name in ("indices", "values"))
+        row = np.repeat(np.arange(len(vectors)), pc.list_value_length(indices).to_numpy())
+        return cls(row, *(pc.list_flatten(part).to_numpy() for part in (indices, values)), len(vectors))
+
+    def dense(self) -> tuple[np.ndarray, np.ndarray]:
+        """The columns that have any entry, and the matrix of those alone."""
+        columns, place = np.unique(self.column, return_inverse=True)
+        matrix = np.zeros((self.count, len(columns)))
+        matrix[self.row, place] = self.value
+        return columns, matrix
+
+    def shared_and_alone(self) -> tuple[np.ndarray, np.ndarray]:
+        """The matrix of the columns that several rows fill, and each row's squares in the others."""
+        _, place, users = np.unique(self.column, return_inverse=True, return_counts=True)
+        several = users[place] > 1
+        shared = SparseRows(self.row[several], self.column[several], self.value[several], self.count)
+        return shared.dense()[1], np.bincount(self.row, self.value**2 * ~several, self.count)
+
+    def by_row(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each row's columns and values."""
+        order = np.argsort(self.row, kind="stable")
+        rows = np.split(order, np.cumsum(np.bincount(self.row, minlength=self.count))[:-1])
+        return [(self.column[entries], self.value[entries]) for entries in rows]
+
+    def times(self, matrix: np.ndarray) -> np.ndarray:
+        """The product with a dense matrix."""
+        sums = (np.bincount(self.row, self.value * by[self.column], self.count) for by in matrix.T)
+        return np.column_stack(list(sums))
+
+    def transposed(self, width: int) -> "SparseRows":
+        """The matrix with rows and columns swapped, given its number of columns."""
+        return SparseRows(self.column, self.row, self.value, width)

@@ -10,26 +10,40 @@ from pyspark.sql import functions as F
 from tallyworks.functions.vectors import as_matrix
 
 
-def sum_statistic(
-    frame: DataFrame, vector: Column, width: int, statistic: Callable[[np.ndarray], np.ndarray]
+class NotConverged(ArithmeticError):
+    """An iterative fit ran out of steps. Its unfinished result is never returned."""
+
+    def __init__(self, what: str, steps: int):
+        super().__init__(f"{what} did not converge in {steps} steps")
+
+
+def sum_batches(
+    frame: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Add up `statistic` over all rows' `vector`, which has `width` entries.
+    """Add up `statistic`, which must be additive over rows, over all of `frame`.
 
-    `statistic` maps a matrix of rows to an array of fixed shape, and must be additive over rows.
-    Each task sums its batches and Spark sums the tasks, so one array of that shape is collected.
+    Each task sums its batches and Spark sums the tasks, so one array of `shape` is collected.
     """
-    zero = statistic(np.zeros((0, width)))
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summed = sum((statistic(as_matrix(batch[0], width)) for batch in batches), zero)
-        yield pa.record_batch({"cell": np.arange(summed.size), "value": summed.ravel()})
+        summed = sum(map(statistic, batches), np.zeros(shape)).ravel()
+        cells = np.flatnonzero(summed)
+        yield pa.record_batch({"cell": cells, "value": summed[cells]})
 
-    vectors = frame.select(vector.cast("array<double>").alias("vector"))
-    partials = vectors.mapInArrow(partial_sums, "cell bigint, value double")
+    partials = frame.mapInArrow(partial_sums, "cell bigint, value double")
     cells = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    result = np.zeros(zero.size)
-    result[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    return result.reshape(zero.shape)
+    result = np.zeros(shape)
+    result.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
+    return result
+
+
+def sum_statistic(
+    frame: DataFrame, vector: Column, width: int, statistic: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """Like `sum_batches`, for a statistic of the matrix of each row's `vector` of `width` entries."""
+    vectors = frame.select(vector.cast("array<double>").alias("vector"))
+    shape = statistic(np.zeros((0, width))).shape
+    return sum_batches(vectors, lambda batch: statistic(as_matrix(batch[0], width)), shape)
 
 
 def product_sums(

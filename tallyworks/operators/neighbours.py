@@ -7,19 +7,28 @@ curves, so searching the blocks finds nearly all true neighbours (after Zhang, L
 count, dense regions and repeated points cannot overfill one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyworks.functions.arithmetic import whole_quotient
-from tallyworks.functions.vectors import as_matrix
+from tallyworks.functions.vectors import SparseRows, as_matrix, sparse
+from tallyworks.operators.moments import NotConverged, sum_batches
 from tallyworks.operators.ranking import ascending, number_rows, top_rows
 from tallyworks.session import shuffle_width
+from tallyworks.workspace import stored
 
 _BITS = 16
+# Wider vectors are projected to this many coordinates for the curves; distances stay exact.
+_CURVE_DIMENSIONS = 32
+_PROJECTED_COLUMNS = 4_096
+_PROBES = 500
+_MOST_DOUBLINGS = 8
 
 
 def nearest_neighbours(
@@ -29,53 +38,109 @@ def nearest_neighbours(
     seed: int = 0,
     block_rows: int = 1024,
     curves: int = 8,
+    min_recall: float = 0.95,
 ) -> DataFrame:
     """For each `id` in `points`: `count` rows of `position`, `neighbour` and true `distance`.
 
-    Every `vector` has `width` entries and a length of at most 1. `points` is read twice.
+    Every `vector` is an array or a sparse vector of `width` entries, with a length of at most 1.
+    The search starts with `curves` curves, and doubles them until an exact search for 500 of the
+    points confirms `min_recall`. `points` is read several times.
     """
     if count >= block_rows:
         raise ValueError("a block must hold more points than the neighbours asked for")
+    vector = F.col("vector")
+    if isinstance(points.schema["vector"].dataType, ArrayType):
+        vector = sparse(F.sequence(F.lit(0), F.lit(width - 1)), vector)
+    points = points.select(F.col("id").cast("long"), vector.alias("vector"))
     rows = points.count()
-    blocks = max(rows // block_rows, 1)
-    # With a single block the search is exact, and more curves would only repeat it.
-    keyed = _with_curve_keys(points, width, curves if blocks > 1 else 1, seed)
+    search = partial(_search_curves, points, rows, width, count, block_rows)
+    random = np.random.default_rng(seed)
+    if rows < 2 * block_rows:
+        # With a single block the search is exact, and more curves would only repeat it.
+        return _nearest(search(1, random), count)
+
+    candidates = search(curves, random)
+    for doubling in range(_MOST_DOUBLINGS):
+        nearest = stored(_nearest(candidates, count), "neighbours")
+        if _recall(points, nearest, count, block_rows) >= min_recall:
+            return nearest
+        candidates = nearest.drop("position").union(search(curves << doubling, random))
+    raise NotConverged("the neighbour search", _MOST_DOUBLINGS)
+
+
+def _nearest(candidates: DataFrame, count: int) -> DataFrame:
+    pairs = candidates.repartition("id").groupBy("id", "neighbour")
+    distinct = pairs.agg(F.min("distance").alias("distance"))
+    nearest = top_rows(distinct, ["id"], ascending("distance", "neighbour"), count, "position")
+    return nearest.select("id", "position", "neighbour", "distance")
+
+
+def _search_curves(
+    points: DataFrame,
+    rows: int,
+    width: int,
+    count: int,
+    block_rows: int,
+    curves: int,
+    random: np.random.Generator,
+) -> DataFrame:
+    """Each point's nearest within its block, on each of some new curves."""
+    keyed = _with_curve_keys(points, width, curves, random)
     placed = number_rows(keyed, ascending("curve", "key", "id"), "place")
     along_curve = F.col("place") - 1 - F.col("curve") * rows
-    block = F.least(whole_quotient(along_curve, F.lit(block_rows)), F.lit(blocks - 1))
+    last_block = max(rows // block_rows, 1) - 1
+    block = F.least(whole_quotient(along_curve, F.lit(block_rows)), F.lit(last_block))
 
     def search(members: pa.Table) -> pa.Table:
-        return _search_block(members.sort_by("id"), width, count)
+        return _search_block(members.sort_by("id"), count)
 
-    candidates = (
+    return (
         placed.select("curve", block.alias("block"), "id", "vector")
         .repartition(shuffle_width(points.sparkSession), "curve", "block")
         .groupBy("curve", "block")
         .applyInArrow(search, "id bigint, neighbour bigint, distance double")
-        .repartition("id")
-        .groupBy("id", "neighbour")
-        .agg(F.min("distance").alias("distance"))
     )
-    nearest = top_rows(candidates, ["id"], ascending("distance", "neighbour"), count, "position")
-    return nearest.select("id", "position", "neighbour", "distance")
 
 
-def _with_curve_keys(points: DataFrame, width: int, curves: int, seed: int) -> DataFrame:
+def _recall(points: DataFrame, nearest: DataFrame, count: int, block_rows: int) -> float:
+    """Of a sample's neighbours, the share that fewer than `count` points are closer than."""
+    sample = F.broadcast(points.orderBy(F.xxhash64("id")).limit(_PROBES))
+    lists = nearest.join(sample, "id").groupBy("id", "vector")
+    probes = lists.agg(F.collect_list("distance").alias("found")).toArrow()
+    limits = as_matrix(probes["found"], count) ** 2 - 1e-12
+    probes = probes.drop_columns("found")
+
+    def closer_points(batch: pa.RecordBatch) -> np.ndarray:
+        closer = np.zeros(limits.shape)
+        for block in pa.table(batch).cast(probes.schema).to_batches(block_rows):
+            squares, _ = _squared_distances(pa.concat_tables([probes, pa.table(block)]))
+            across = squares[: len(probes), None, len(probes) :]
+            closer += (across < limits[:, :, None]).sum(axis=2)
+        return closer
+
+    return (sum_batches(points, closer_points, limits.shape) < count).mean()
+
+
+def _with_curve_keys(
+    points: DataFrame, width: int, curves: int, random: np.random.Generator
+) -> DataFrame:
     """One row per point and `curve`, with a `key` whose bytes sort along that curve."""
-    random = np.random.default_rng(seed)
-    rotations = [np.linalg.qr(random.normal(size=(width, width))).Q for _ in range(curves)]
-    shifts = random.uniform(1, 3, size=(curves, width))
+    columns, dimensions = np.clip(width, 1, [_PROJECTED_COLUMNS, _CURVE_DIMENSIONS])
+    rotations = np.linalg.qr(random.normal(size=(curves, columns, dimensions))).Q
+    rotations *= np.sqrt(columns / dimensions)
+    shifts = random.uniform(1, 3, size=(curves, dimensions))
 
     def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = as_matrix(batch["vector"], width)
+            vectors = SparseRows.of(batch["vector"])
+            folded = SparseRows(vectors.row, vectors.column % columns, vectors.value, len(batch))
             for curve in range(curves):
-                keys = _z_order((vectors @ rotations[curve] + shifts[curve]) / 4)
+                keys = _z_order((folded.times(rotations[curve]) + shifts[curve]) / 4)
                 numbered = batch.append_column("curve", pa.repeat(curve, len(batch)))
                 yield numbered.append_column("key", keys)
 
-    schema = "id bigint, vector array<double>, curve bigint, key binary"
-    return points.select(F.col("id").cast("long"), "vector").mapInArrow(add_keys, schema)
+    vector = "struct<indices: array<int>, values: array<double>>"
+    return points.mapInArrow(add_keys, f"id bigint, vector {vector}, curve bigint, key binary")
 
 
 def _z_order(coordinates: np.ndarray) -> pa.Array:
@@ -88,14 +153,25 @@ def _z_order(coordinates: np.ndarray) -> pa.Array:
     return pa.array([key.tobytes() for key in keys], pa.binary())
 
 
-def _search_block(members: pa.Table, width: int, count: int) -> pa.Table:
-    ids, vectors = members["id"].to_numpy(), as_matrix(members["vector"], width)
-    count = min(count, len(ids) - 1)
-    centred = vectors - vectors.mean(axis=0)
-    # Each row is the squared distance less the point's own squared length, which keeps its order.
-    remoteness = (centred * centred).sum(axis=1) - 2 * centred @ centred.T
-    np.fill_diagonal(remoteness, np.inf)
-    others = np.argpartition(remoteness, count, axis=1)[:, :count].ravel()
+def _squared_distances(members: pa.Table) -> tuple[np.ndarray, Callable]:
+    """Rough squared distances between different ids, and a function that gives some exactly."""
+    ids = members["id"].to_numpy()
+    shared, alone = SparseRows.of(members["vector"]).shared_and_alone()
+    centred = shared - shared.mean(axis=0)
+    lengths = (centred * centred).sum(axis=1) + alone
+    squares = lengths[:, None] + lengths - 2 * centred @ centred.T
+    squares[ids[:, None] == ids] = np.inf
+
+    def exact(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        apart = shared[first] - shared[second]
+        return np.sqrt((apart * apart).sum(axis=1) + alone[first] + alone[second])
+
+    return squares, exact
+
+
+def _search_block(members: pa.Table, count: int) -> pa.Table:
+    ids, count = members["id"].to_numpy(), min(count, len(members) - 1)
+    squares, exact = _squared_distances(members)
+    others = np.argpartition(squares, count, axis=1)[:, :count].ravel()
     own = np.repeat(np.arange(len(ids)), count)
-    distances = np.linalg.norm(vectors[own] - vectors[others], axis=1)
-    return pa.table({"id": ids[own], "neighbour": ids[others], "distance": distances})
+    return pa.table({"id": ids[own], "neighbour": ids[others], "distance": exact(own, others)})

@@ -1,6 +1,7 @@
 """Estimates and models against exact figures, brute force and held-out accuracy."""
 
 import math
+import random
 from functools import cache
 
 import numpy as np
@@ -12,13 +13,26 @@ from tallyworks.estimates import anomalies, profiles, runoff, sampling, sketches
 from tallyworks.estimates.paired_sections import PairedSections
 from tallyworks.estimates.projection import early_count_projection, project_count
 from tallyworks.marts.staging import read_staged
+from tallyworks.operators.moments import NotConverged
+from tests import brute_force
 from tests.compare import assert_rows, records, statement_records
-from tests.made_up import staged, vote
+from tests.made_up import staged, vote, write_tables
 
 SECTION = ["codigo_municipio", "zona", "secao"]
 
 
-@pytest.fixture(params=["medium_data", "odd_data"])
+@pytest.fixture(scope="module")
+def stray_data(tmp_path_factory, small_data) -> str:
+    """The sample election, with one-vote rows for 1,500 ballot numbers that are made up."""
+    rows = brute_force.read_table(small_data, "raw_votes")
+    chance = random.Random(0)
+    for turno, strays in [(1, 1500), (2, 60)]:
+        real = [row for row in rows if (row["cd_cargo"], row["nr_turno"]) == (1, turno)]
+        rows += [chance.choice(real) | {"nr_votavel": 100 + n, "qt_votos": 1} for n in range(strays)]
+    return write_tables(tmp_path_factory.mktemp("strays"), raw_votes=rows)
+
+
+@pytest.fixture(params=["medium_data", "odd_data", "stray_data"])
 def data(request) -> str:
     return request.getfixturevalue(request.param)
 
@@ -252,6 +266,32 @@ def test_a_municipality_s_own_runoff_never_reaches_its_predictions(spark, odd_da
     assert not np.allclose(before.drop(1), after.drop(1))
 
 
+def test_stray_numbers_share_a_feature_and_can_still_lead_a_section(spark, stray_data):
+    first, second, favourite = both_rounds(stray_data)
+    sections = PairedSections.of(read_staged(spark, stray_data))
+    flips, predicted = (
+        table(model(sections), SECTION) for model in (runoff.predict_flips, runoff.predict_shares)
+    )
+    assert list(flips.lider_1) == list(first.idxmax(axis=1))
+    assert list(flips.lider_2) == list(second.idxmax(axis=1))
+    assert np.allclose(predicted.share_1, shares(first)[favourite])
+    assert flips.probability.between(0, 1).all() and predicted.predicted.between(0, 1).all()
+
+
+@pytest.mark.parametrize(
+    ("module", "limit", "job"),
+    [
+        (transfers, "_MOST_STEPS", transfers.vote_transfer_matrix),
+        (runoff, "_MOST_NEWTON_STEPS", runoff.section_flip_model),
+        (profiles, "_MOST_PASSES", profiles.municipality_clusters),
+    ],
+)
+def test_an_unfinished_fit_is_an_error(spark, odd_data, monkeypatch, module, limit, job):
+    monkeypatch.setattr(module, limit, 1)
+    with pytest.raises(NotConverged):
+        job(spark, odd_data)
+
+
 def counting_order(data: str, sections: pd.Index) -> pd.Index:
     times = presidential(data, 2, SECTION, valid_only=True).groupby(SECTION).created_at.min()
     return times[sections].sort_values(kind="stable").index

@@ -162,3 +162,15 @@ def test_neighbours_are_found_across_many_blocks(spark):
         hits.append(np.mean(distances[others] <= np.partition(distances, 5)[5]))
     assert np.mean(hits[:2000]) == 1
     assert np.mean(hits[2000:]) > 0.95
+
+
+def test_curves_are_added_until_the_recall_is_confirmed(spark):
+    vectors = np.random.default_rng(11).dirichlet([1] * 13, size=3000)
+    points = spark.createDataFrame(pa.table({"id": np.arange(3000), "vector": vectors.tolist()}))
+    fifth = [np.partition(np.linalg.norm(vectors - vector, axis=1), 5)[5] for vector in vectors]
+
+    def recall(**settings) -> float:
+        found = nearest_neighbours(points, 13, 5, block_rows=256, curves=2, **settings)
+        return np.mean([row["distance"] <= fifth[row["id"]] + 1e-12 for row in records(found)])
+
+    assert recall(min_recall=0) < 0.9 < recall()
