@@ -72,8 +72,8 @@ def allocate_seats(staged: DataFrame, seats: int = 20) -> DataFrame:
 def fill_seats(staged: DataFrame, seats: int = 20) -> DataFrame:
     """The candidates who take their party's seats: those with the most votes of their own.
 
-    Votes for the party alone win it seats but elect nobody. A party with fewer candidates than
-    seats leaves the rest empty.
+    Votes for the party alone win it seats but elect nobody. Every seat has a row: where a party has
+    fewer candidates than seats, the vacant ones have no number.
     """
     party, votes = ["uf", "partido"], _party_votes(staged, FEDERAL_DEPUTY)
     ballot = materialize(sum_votes(votes, *party, "numero_candidato", name="total_votos"))
@@ -81,10 +81,11 @@ def fill_seats(staged: DataFrame, seats: int = 20) -> DataFrame:
     won = _highest_averages(parties, seats).select(*party, F.col("seats").alias("party_seats"))
     candidates = ballot.where(F.col("numero_candidato") >= _LOWEST_DEPUTY_CANDIDATE)
     most_votes = [F.desc("total_votos"), F.asc("numero_candidato")]
+    listed = top_rows(candidates, party, most_votes, seats, "list_position")
     return (
-        top_rows(candidates, party, most_votes, seats, "list_position")
-        .join(won, party)
-        .where(F.col("list_position") <= F.col("party_seats"))
+        won.where(F.col("party_seats") > 0)
+        .withColumn("list_position", F.explode(F.sequence(F.lit(1), "party_seats")))
+        .join(listed, [*party, "list_position"], "left")
         .select(*party, "list_position", "numero_candidato", "total_votos", "party_seats")
     )
 

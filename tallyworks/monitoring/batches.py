@@ -40,12 +40,20 @@ def log_batch(log: AuditLog, batch: DataFrame) -> DataFrame:
     return log.append(entries)
 
 
+def with_int_counts(entries: DataFrame) -> DataFrame:
+    """Log entries with `records_processed` as an int. A larger count fails instead of vanishing."""
+    count = F.col("records_processed")
+    message = F.format_string("log entry %d counts %d records, too many for an int", "id", count)
+    checked = F.when(count >= 2**31, F.raise_error(message)).otherwise(count.try_cast("int"))
+    return entries.withColumn("records_processed", checked)
+
+
 def audit_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the incoming batch in a stored copy of the audit log, one entry per state.
 
-    The new entries are returned in the input log's types; a count beyond an int reads as null.
+    The log stores its counts as bigints. The new entries are returned in the input log's types, and
+    reading one whose count does not fit an int raises an error that names it.
     """
     log = Warehouse.scratch(spark).log
     log.import_history(read_input(spark, data_dir, "run_log"))
-    entries = log_batch(log, read_input(spark, data_dir, "incoming_votes"))
-    return entries.withColumn("records_processed", F.col("records_processed").try_cast("int"))
+    return with_int_counts(log_batch(log, read_input(spark, data_dir, "incoming_votes")))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import sum_where
 from tallyworks.functions.ballots import (
+    ALL_OFFICES,
     FIRST_ROUND,
     MAJORITY_OFFICES,
     NOMINAL,
@@ -66,21 +67,21 @@ def unreported_sections(staged: DataFrame) -> DataFrame:
     return expected.where(F.col("votos").isNull()).drop("votos")
 
 
-def copied_results(staged: DataFrame, min_options: int = 10) -> DataFrame:
+def copied_results(staged: DataFrame) -> DataFrame:
     """Sections whose every count in a round equals another section's, as after a mislabelled file.
 
-    Short ballots coincide by chance, so a result needs `min_options` counts. Results are compared
-    by 128 bits of hashes, and each twin names the lowest section of its set instead of all others.
+    Every match is listed. Short ballots and small sections coincide by chance, so each row has the
+    `options` and votes to weigh it by. Results are compared by 128 bits of hashes, and each twin
+    names the lowest section of its set instead of all others.
     """
     count = ("codigo_cargo", "numero_candidato", "quantidade_votos")
     digests = [F.bit_xor(F.xxhash64(F.lit(seed), *count)).alias(f"hash_{seed}") for seed in (1, 2)]
     results = materialize(
         staged.select("turno", *SECTION, *count)
-        .dropna()
+        .dropna(subset=["turno", *SECTION])
         .distinct()
         .groupBy("turno", *SECTION)
-        .agg(F.count("*").alias("options"), *digests)
-        .where(F.col("options") >= min_options)
+        .agg(F.count("*").alias("options"), F.sum(count[-1]).alias("total_votos"), *digests)
     )
     same = ["turno", "hash_1", "hash_2"]
     first = (F.min(F.struct(*SECTION))[name].alias(f"first_{name}") for name in SECTION)
@@ -147,8 +148,8 @@ def missing_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identical_sections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find polling sections that report exactly the same result as another."""
-    return copied_results(read_staged(spark, data_dir))
+    """Find polling sections that report exactly the same result as another, in all offices."""
+    return copied_results(read_staged(spark, data_dir, ALL_OFFICES))
 
 
 def section_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ import unicodedata
 from collections import defaultdict
 
 from tallyworks.analytics.parties import allocate_seats, share_correlations
-from tallyworks.monitoring.batches import log_batch
+from tallyworks.monitoring.batches import log_batch, with_int_counts
 from tallyworks.quality.names import municipality_code_repair, repaired_codes
 from tallyworks.quality.rows import profile_columns, quarantine_rows
-from tallyworks.quality.sections import copied_results, outlying_sections
+from tallyworks.quality.sections import copied_results, identical_sections, outlying_sections
+from tallyworks.storage.audit_log import Attempt
 from tests import brute_force, made_up
 from tests.compare import assert_rows, records, statement_records
 from tests.made_up import staged, vote
@@ -90,8 +91,24 @@ def test_copied_results_point_to_their_first_section(spark):
     }
     rows = [vote(*tally, nu_secao=at) for at, result in results.items() for tally in result.items()]
     resent = vote(10, 5, nu_secao=2)
-    twins = copied_results(staged(spark, [*rows, resent]), min_options=2)
-    assert_rows(twins.select("secao", "sections_alike", "first_secao"), [(1, 2, 1), (2, 2, 1)])
+    twins = copied_results(staged(spark, [*rows, resent]))
+    shown = twins.select("secao", "options", "total_votos", "sections_alike", "first_secao")
+    assert_rows(shown, [(1, 2, 12, 2, 1), (2, 2, 12, 2, 1), (5, 1, 5, 2, 5), (6, 1, 5, 2, 5)])
+
+
+def test_copied_runoffs_are_found_and_deputies_tell_sections_apart(spark, tmp_path):
+    rows = [vote(10, 50, nr_turno=turno, nu_secao=at) for turno in (1, 2) for at in (1, 2)]
+    rows += [vote(1001, at, cd_cargo=7, nu_secao=at) for at in (1, 2)]
+    twins = identical_sections(spark, made_up.write_tables(tmp_path, raw_votes=rows))
+    assert_rows(twins.select("turno", "secao"), [(2, 1), (2, 2)])
+
+
+def test_a_count_beyond_an_int_is_stored_and_never_silently_lost(warehouse):
+    moment = made_up.NIGHT
+    warehouse.log.record(Attempt("big", moment, "load", moment, moment, "success", 2**31))
+    assert_rows(warehouse.log.read().select("records_processed"), [(2**31,)])
+    with pytest.raises(Exception, match="entry 1 counts 2147483648 records"):
+        with_int_counts(warehouse.log.read()).collect()
 
 
 def test_equal_quotients_go_to_the_larger_party_and_then_the_lower_number(spark):
