@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.ballots import MAJORITY_OFFICES
 from tallyworks.functions.times import utc_now
+from tallyworks.marts.catalog import keep_published, publish
 from tallyworks.marts.views import register_views
-from tallyworks.plans.loading import file_store, load_files
+from tallyworks.plans.loading import explain_files, file_store, load_files
 from tallyworks.plans.rebuild import LAYERS, rebuild, summarize
 from tallyworks.plans.refresh import apply_batch
+from tallyworks.plans.upkeep import compact_raw_table
 from tallyworks.plans.weekly import WeeklyRun
 from tallyworks.quality.checks import check_warehouse
 from tallyworks.quality.consistency import reconcile_warehouse
@@ -60,13 +62,18 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the new and changed CSV files in the warehouse's store/landing folder."""
     warehouse = Warehouse(spark, options.warehouse)
     print(f"{load_files(warehouse.raw, StoreSource(file_store(warehouse)))} rows loaded")
+    keep_published(warehouse)
     return 0
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Rewrite the raw table without the rows of replaced files."""
-    print(f"{Warehouse(spark, options.warehouse).raw.compact()} rows kept")
-    return 0
+    """Rewrite the raw table into few files per round and state."""
+    return _deliver(compact_raw_table(Warehouse(spark, options.warehouse)), options)
+
+
+def _ledger(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Explain every loaded file: its archive, its format, and the records kept and dropped."""
+    return _deliver(explain_files(Warehouse(spark, options.warehouse).raw), options)
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -85,15 +92,17 @@ def _append(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Run the quality checks, and reconcile the marts with the fact table."""
+    """Run the quality checks, and reconcile all tables with the fact table."""
     warehouse = Warehouse(spark, options.warehouse)
     declared = _verdict(check_warehouse(warehouse).results, "passed")
-    return _verdict(reconcile_warehouse(warehouse), "agrees") or declared
+    return _verdict(reconcile_warehouse(warehouse, options.offices), "agrees") or declared
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Run a SQL query on the warehouse's tables."""
-    register_views(Warehouse(spark, options.warehouse))
+    """Run a SQL query on the warehouse's tables, by their bare or their schema names."""
+    warehouse = Warehouse(spark, options.warehouse)
+    publish(warehouse)
+    register_views(warehouse)
     return _deliver(spark.sql(options.query), options)
 
 
@@ -113,9 +122,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         if run is not _job:
             added.add_argument("--warehouse", required=True, help="the warehouse's root folder")
-        if run in (_weekly, _rebuild, _append):
+        if run in (_weekly, _rebuild, _append, _check):
             added.add_argument("--offices", type=int, nargs="+", default=MAJORITY_OFFICES)
-        if run in (_sql, _job):
+        if run in (_sql, _job, _compact, _ledger):
             added.add_argument("--out", help="write the result to this new folder")
             added.add_argument("--rows", type=int, default=50, help="rows to show otherwise")
         return added
@@ -130,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     weekly.add_argument("--retry-delay", type=float, default=300, help="seconds before a retry")
     command("load", _load)
+    command("ledger", _ledger)
     command("compact", _compact)
     rebuilding = command("rebuild", _rebuild)
     rebuilding.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)

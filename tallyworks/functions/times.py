@@ -21,6 +21,11 @@ def latest_first(moment: str) -> Column:
     return wall_clock(datetime(1970, 1, 1)) - F.col(moment)
 
 
+def epoch_microseconds(moment: str) -> Column:
+    """A timestamp as microseconds since 1970."""
+    return (latest_first(moment).cast("decimal(19, 6)") * -1_000_000).cast("long")
+
+
 def seconds_between(start: str, end: str) -> Column:
     """`end` minus `start` in seconds, with microseconds as the fraction."""
     return (F.col(end) - F.col(start)).cast("decimal(19, 6)").cast("double")

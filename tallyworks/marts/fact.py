@@ -31,8 +31,8 @@ def build_fact(staged: DataFrame, by_slice: bool = True) -> DataFrame:
     """Give each staged row its share of its contest's votes and its rank among the contest's rows.
 
     Rows are not summed, so a candidate has one rank per polling section. Blank and void votes are
-    ranked and counted like any other. `by_slice` spends a sampling pass on laying the rows out for
-    storage: each task then writes to one or two slices, instead of a small file to every one.
+    ranked and counted like any other. `by_slice` lays the rows out for storage: each task then
+    writes to a few slices, instead of a small file to every one.
     """
     votes = F.col("quantidade_votos")
     ranked = rank_within(
@@ -41,7 +41,7 @@ def build_fact(staged: DataFrame, by_slice: bool = True) -> DataFrame:
         [votes.desc(), *ascending(*_TIE_BREAKERS)],
         "ranking_municipio",
         {"contest_votes": votes},
-        cluster_by=(*SLICE, "codigo_municipio", "nome_cargo") if by_slice else (),
+        cluster_by=SLICE if by_slice else (),
     )
     share = rounded_percent(votes, "contest_votes")
     return stamp(ranked).withColumn("percentual_votos_municipio", share).select(FACT.columns)

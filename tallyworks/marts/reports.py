@@ -10,14 +10,14 @@ from tallyworks.marts.results import (
     STATE_CONTEST,
     municipal_standings,
     national_mart,
-    state_mart,
+    state_results,
 )
 from tallyworks.marts.staging import read_staged
 from tallyworks.marts.views import register_view
 from tallyworks.operators.ranking import ascending, number_rows
 from tallyworks.session import shuffle_width
 from tallyworks.storage.folders import write_table
-from tallyworks.storage.warehouse import MUNICIPAL, STATE
+from tallyworks.storage.warehouse import MUNICIPAL, STATE, Warehouse
 from tallyworks.workspace import new_folder
 
 LISTING_COLUMNS = (
@@ -95,10 +95,13 @@ def national_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     return leading_candidates(national_mart(stamp(read_staged(spark, data_dir))))
 
 
-def runoff_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the state mart for SQL, and report the presidential runoff state by state."""
-    mart = state_mart(stamp(read_staged(spark, data_dir)))
-    return presidential_by_state(register_view(STATE.name, mart))
+def runoff_state_report(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store the state mart, register it for SQL, and report the presidential runoff by state."""
+    mart = state_results(spark, data_dir, warehouse)
+    register_view(STATE.name, mart)
+    return presidential_by_state(mart)
 
 
 def winner_search(spark: SparkSession, data_dir: str, text: str = "TOLUMBR") -> DataFrame:

@@ -14,7 +14,7 @@ from tallyworks.functions.ballots import ALL_OFFICES, GOVERNOR, NOMINAL, PRESIDE
 from tallyworks.marts.fact import stamp
 from tallyworks.marts.staging import presidential, read_staged, sum_votes
 from tallyworks.operators.ranking import ascending, rank_within, top_rows
-from tallyworks.storage.warehouse import MUNICIPAL, NATIONAL, STATE, Warehouse
+from tallyworks.storage.warehouse import MUNICIPAL, NATIONAL, SLICE, STATE, Warehouse
 from tallyworks.workspace import materialize
 
 CANDIDATE = ("numero_candidato", "nome_candidato", "tipo_voto")
@@ -61,6 +61,13 @@ def _wins_municipality() -> Column:
     return (F.col("ranking_no_municipio") == 1) & (F.col("tipo_voto") == NOMINAL)
 
 
+def municipal_sums(staged: DataFrame) -> DataFrame:
+    """Staged rows summed per municipal candidate: all that totals, shares and ranks depend on."""
+    return staged.groupBy(*MUNICIPAL_ROW, "codigo_cargo").agg(
+        F.sum("quantidade_votos").alias("quantidade_votos"), F.count("*").alias("fact_rows")
+    )
+
+
 def national_mart(fact: DataFrame) -> DataFrame:
     """Presidential results per round, with the municipalities and states each candidate reached."""
     # Summing per place first keeps the two distinct counts from tripling the fact rows.
@@ -78,19 +85,20 @@ def national_mart(fact: DataFrame) -> DataFrame:
     return with_national_standings(totals).select(NATIONAL.columns)
 
 
-def state_mart(fact: DataFrame) -> DataFrame:
+def state_mart(fact: DataFrame, fact_rows: str | None = None) -> DataFrame:
     """Results for president and governor per round and state.
 
-    Despite its name, `media_votos_por_municipio` is the mean per fact row.
+    Despite its name, `media_votos_por_municipio` is the mean per fact row. If the rows are already
+    summed, `fact_rows` names the column that says how many each stands for.
     """
-    votes = F.sum("quantidade_votos")
+    votes, rows = F.sum("quantidade_votos"), F.sum(fact_rows) if fact_rows else F.count("*")
     totals = (
         fact.where(F.col("codigo_cargo").isin(PRESIDENT, GOVERNOR))
         .groupBy(*STATE_CONTEST, *CANDIDATE)
         .agg(
             votes.alias("total_votos_estado"),
             F.count_distinct("codigo_municipio").alias("municipios_com_votos"),
-            rounded_ratio(votes, F.count("*"), places=0).alias("media_votos_por_municipio"),
+            rounded_ratio(votes, rows, places=0).alias("media_votos_por_municipio"),
             F.max("updated_at").alias("updated_at"),
         )
     )
@@ -130,7 +138,8 @@ def municipal_mart(fact: DataFrame) -> DataFrame:
         F.max("most").alias("max_votos_secao"),
         F.max("updated_at").alias("updated_at"),
     )
-    return _with_municipal_standings(totals).select(MUNICIPAL.columns)
+    # A contest may span states, so the ranked rows are gathered by slice for storage.
+    return _with_municipal_standings(totals).select(MUNICIPAL.columns).hint("rebalance", *SLICE)
 
 
 def municipal_standings(staged: DataFrame) -> DataFrame:

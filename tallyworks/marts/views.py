@@ -18,10 +18,9 @@ SQL_NAMES = {
 }
 
 
-def register_view(table: str, rows: DataFrame) -> DataFrame:
-    """Make `rows` available under the SQL name of `table`, and return that view."""
+def register_view(table: str, rows: DataFrame) -> None:
+    """Make `rows` available under the SQL name of `table`, to everyone who shares the session."""
     rows.createOrReplaceTempView(SQL_NAMES[table])
-    return rows.sparkSession.table(SQL_NAMES[table])
 
 
 def register_views(warehouse: Warehouse) -> None:

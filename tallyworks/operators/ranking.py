@@ -6,6 +6,7 @@ their sort order instead: every task numbers its own piece, and adds the number
 pieces before it.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import join_null_safe
 from tallyworks.session import shuffle_width
-from tallyworks.workspace import materialize
+from tallyworks.workspace import materialize, stored
 
 # Groups of up to this many rows are never worth splitting.
 SMALL_GROUP_ROWS = 50_000
@@ -41,7 +42,8 @@ def number_rows(frame: DataFrame, order: Sequence[Column], rank: str) -> DataFra
 
     The rows come back in that order, within their partitions and from one partition to the next.
     """
-    return _rank_by_range(frame.withColumn("_group", F.lit(0)), order, rank, {})
+    one_group = frame.withColumns({"_group": F.lit(0), "_origin": F.spark_partition_id()})
+    return _rank_by_range(one_group, order, rank, {})
 
 
 def rank_within(
@@ -55,22 +57,27 @@ def rank_within(
     """Number each group's rows 1..n by `order` in the column `rank`. A null key is a value.
 
     `totals` maps the names of further columns to values to sum over the row's group. `cluster_by`
-    lists the keys in an order by which the shuffle keeps neighbouring groups together. Group sizes
-    are measured first, so `frame` should be cheap to read again: a table or a checkpoint.
+    names keys whose groups should share as few tasks as their size allows. `frame` is read twice,
+    first to measure the groups, so it should be a table or a checkpoint.
     """
     totals = totals or {}
+    large, tasks = _measure(frame, keys, cluster_by)
 
     def by_window(rows: DataFrame) -> DataFrame:
-        placed = rows.repartitionByRange(*cluster_by) if cluster_by else rows
-        return _rank_by_window(placed, keys, order, rank, totals)
+        if not cluster_by:
+            return _rank_by_window(rows, keys, order, rank, totals)
+        spread = rows.withColumn("_task", F.pmod(F.xxhash64(*keys), tasks))
+        placed = spread.repartition(*cluster_by, "_task")
+        return _rank_by_window(placed, [*keys, "_task"], order, rank, totals).drop("_task")
 
-    large = _large_groups(frame, keys)
     if large is None:
         return by_window(frame)
+    # The rows are separated once, so that each way of ranking reads only its own.
     marked = join_null_safe(frame, F.broadcast(large), keys, "left")
-    in_large_group = F.col("_group").isNotNull()
-    split = _rank_by_range(marked.where(in_large_group), order, rank, totals)
-    return by_window(marked.where(~in_large_group).drop("_group")).unionByName(split)
+    apart = stored(marked.withColumn("is_split", F.isnotnull("_group")), "groups", ["is_split"])
+    placed = apart.where("is_split").withColumn("_origin", F.monotonically_increasing_id())
+    split = _rank_by_range(placed.drop("is_split"), order, rank, totals)
+    return by_window(apart.where("NOT is_split").drop("is_split", "_group")).unionByName(split)
 
 
 def group_medians(
@@ -87,30 +94,39 @@ def group_medians(
     return middle.groupBy(*keys).agg(F.avg(value).alias(median))
 
 
-def _large_groups(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys, with ids in `_group`, of groups above half a task's even share of the rows.
+def _measure(
+    frame: DataFrame, keys: Sequence[str], cluster_by: Sequence[str]
+) -> tuple[DataFrame | None, Column]:
+    """The keys of large groups, with ids in `_group`, and the tasks that a row's cluster needs.
 
-    By that definition there are fewer than two per task, whatever the size of the data.
+    Large means above half a task's even share of the rows. By that definition there are fewer than
+    two such groups, and two such clusters, per task, whatever the size of the data.
     """
     spark = frame.sparkSession
     at_most = 2 * shuffle_width(spark)
-    rows = F.col("_rows")
-    # Two rows come back without a key: the one for all small groups, and the total, which is first.
+    rows, level = F.col("_rows"), F.col("_level")
+    cluster = F.xxhash64(*cluster_by) if cluster_by else F.lit(0)
+    # Every group counts towards the total, which comes first, its cluster and, unless small, itself.
+    levels = F.sequence(F.lit(0), F.when(rows > SMALL_GROUP_ROWS, 2).otherwise(1))
     largest = (
         frame.groupBy(*keys)
         .agg(F.count("*").alias("_rows"))
-        .select(F.when(rows > SMALL_GROUP_ROWS, F.struct(*keys)).alias("_key"), rows)
-        .rollup("_key")
+        .withColumn("_level", F.explode(levels))
+        .groupBy(F.when(level == 1, cluster), F.when(level == 2, F.struct(*keys)))
         .agg(F.sum(rows).alias("_rows"))
         .orderBy(rows.desc())
-        .take(at_most + 2)
+        .take(2 * at_most + 1)
     )
-    large = [key for key, size in largest if key and size * at_most > largest[0]["_rows"]]
+    halves = [(*names, size * at_most / largest[0]["_rows"]) for *names, size in largest]
+    wide = [(name, math.ceil(size)) for name, _, size in halves if name is not None and size > 1]
+    lookup = F.create_map(*(F.lit(value).cast("long") for pair in wide for value in pair))
+    tasks = F.coalesce(F.try_element_at(lookup, cluster), F.lit(1)) if wide else F.lit(1)
+    large = [key for _, key, size in halves if key and size > 1]
     if not large:
-        return None
+        return None, tasks
     numbered = [{**key.asDict(), "_group": group} for group, key in enumerate(large)]
     schema = frame.select(*keys).schema.add("_group", "long")
-    return spark.createDataFrame(pa.Table.from_pylist(numbered), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(numbered), schema), tasks
 
 
 def _rank_by_window(
@@ -130,11 +146,10 @@ def _rank_by_range(
     frame: DataFrame, order: Sequence[Column], rank: str, totals: Mapping[str, Column]
 ) -> DataFrame:
     """Rank within the few groups named in `_group`, each spread over as many tasks as it needs."""
-    # The partition that a row came from is the last range key, so that even copies of one row are
+    # `_origin`, where a row came from, is the last range key, so that even copies of one row are
     # spread. Range bounds are sampled anew on every evaluation; the checkpoint pins them.
     placed = materialize(
-        frame.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange("_group", *order, "_origin")
+        frame.repartitionByRange("_group", *order, "_origin")
         .sortWithinPartitions("_group", *order)
         .withColumns({"_piece": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
         .drop("_origin")
@@ -154,5 +169,7 @@ def _rank_by_range(
         *(F.sum(name).over(group).alias(name) for name in totals),
     )
     return placed.join(F.broadcast(offsets), ["_group", "_piece"]).select(
-        *frame.drop("_group").columns, (F.col("_row") + F.col("_offset")).alias(rank), *totals
+        *frame.drop("_group", "_origin").columns,
+        (F.col("_row") + F.col("_offset")).alias(rank),
+        *totals,
     )

@@ -1,5 +1,7 @@
 """The table of current tallies, in which repeated loads count once and corrections take effect."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,32 +9,53 @@ from tallyworks import schemas
 from tallyworks.functions.ballots import MAJORITY_OFFICES, PRESIDENT
 from tallyworks.marts.results import MUNICIPAL_CONTEST, municipal_winners, with_standings
 from tallyworks.marts.staging import stage_votes, sum_votes
-from tallyworks.marts.tallies import TALLY_KEY, compare_versions, latest_versions, raw_columns
+from tallyworks.marts.tallies import (
+    TALLY_KEY,
+    compare_versions,
+    latest_versions,
+    raw_columns,
+    with_clean_key,
+)
 from tallyworks.operators.joins import BROADCAST_ROWS, join_null_safe, small_side
 from tallyworks.sources.tables import read_input
-from tallyworks.storage.folders import VersionedTable, write_table
+from tallyworks.storage.folders import VERSION, conform, empty_table, write_table
+from tallyworks.storage.slices import PublishedTable, slices_of
 from tallyworks.workspace import materialize, new_folder
 
 _RAW_CONTEST = ["nr_turno", "cd_municipio", "cd_cargo"]
 _RAW_ZONE = ["cd_municipio", "nu_zona"]
+_RAW_SLICE = ("nr_turno", "sg_uf")
+_CURRENT_VOTES = f"{schemas.RAW_VOTES}, action string"
 
 
 class CurrentVotes:
     """One stored row per tally, with the `action` that the last merge took on it.
 
-    Each merge writes a new copy, so one that stops midway leaves the old table whole.
+    A merge reads and rewrites only the rounds and states that its batch names, and publishes them
+    together, so one that stops midway leaves the old table whole.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._copies = VersionedTable(spark, folder, f"{schemas.RAW_VOTES}, action string")
-
-    def read(self) -> DataFrame:
-        """The table after the last finished merge; empty before the first."""
-        return self._copies.latest()
+        self.spark = spark
+        self._table = PublishedTable(spark, folder, _CURRENT_VOTES, _RAW_SLICE)
+
+    def read(self, slices: Collection[str] | None = None) -> DataFrame:
+        """The table, or some of its slices, after the last finished merge; empty before the first."""
+        if not self._table.exists():
+            return empty_table(self.spark, _CURRENT_VOTES)
+        just_merged = F.col(VERSION) == self._table.latest_version()
+        action = F.when(just_merged, F.col("action")).otherwise("kept")
+        rows = self._table.files(slices).read(self.spark)
+        return conform(rows.withColumn("action", action), _CURRENT_VOTES)
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Insert the batch's new tallies, apply its later versions, and return the table."""
-        self._copies.write(merge_tallies(self.read(), batch), self._copies.next_version())
+        if self._table.exists():
+            current = self.read(slices_of(with_clean_key(batch), *_RAW_SLICE))
+            publish = self._table.replace_slices
+        else:
+            current, publish = self.read(), self._table.replace
+        publish(merge_tallies(current, batch).hint("rebalance", *_RAW_SLICE))
         return self.read()
 
 

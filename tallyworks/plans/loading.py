@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 from tallyworks.functions.arithmetic import sum_or_zero
 from tallyworks.operators.joins import join_null_safe
 from tallyworks.operators.ranking import number_rows
+from tallyworks.schemas import REJECTION_REASONS
 from tallyworks.sources.archives import land_archives
-from tallyworks.sources.csv_files import kept_rows, landed_csv_files, parse_blocks
-from tallyworks.sources.csv_sources import CsvSource, FileList, StoreSource, TableSource
+from tallyworks.sources.csv_files import (
+    HEADER_ALIASES,
+    landed_csv_files,
+    parse_blocks,
+    source_position,
+    with_load_time,
+)
+from tallyworks.sources.csv_sources import CsvSource, FileList, ManifestSource, TableSource
 from tallyworks.sources.file_store import FileStore
 from tallyworks.sources.tables import read_input
 from tallyworks.storage.raw_table import RawTable
@@ -57,7 +64,7 @@ def load_in_batches(raw: RawTable, source: CsvSource, min_batches: int = 1) -> I
         return
     batches = max(min_batches, math.ceil(pending.total_bytes / COMMIT_BYTES))
     for batch in _in_batches(pending, min(batches, pending.count)):
-        kept = raw.load(batch.files, kept_rows(parse_blocks(source.blocks(batch))))
+        kept = raw.load(batch.files, with_load_time(parse_blocks(source.blocks(batch))))
         logger.info("kept %d rows of %d files; the ledger has each file's count", kept, batch.count)
         yield kept
 
@@ -67,6 +74,19 @@ def load_files(raw: RawTable, source: CsvSource) -> int:
     return sum(load_in_batches(raw, source))
 
 
+def explain_files(raw: RawTable) -> DataFrame:
+    """From the ledger: each loaded file's origin and format, and what became of its records."""
+    unfed = (F.when(source_position(column).isNull(), column) for column in HEADER_ALIASES)
+    kept = F.col("rows_kept")
+    return raw.sources().dropna(subset="fingerprint").select(
+        *("file_path", "archive_id", "encoding", "separator", "header"),
+        F.array_compact(F.array(*unfed)).alias("missing_columns"),
+        sum(map(F.col, REJECTION_REASONS), kept).alias("records"),
+        *REJECTION_REASONS,
+        kept.alias("kept"),
+    )
+
+
 def _file_summary(raw: RawTable, moment: str) -> DataFrame:
     counts = raw.read().groupBy("file_path").agg(
         F.count("*").alias(f"rows_{moment}"), sum_or_zero("qt_votos").alias(f"votes_{moment}")
@@ -80,7 +100,7 @@ def apply_archives(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
     store = file_store(warehouse)
     before = _file_summary(warehouse.raw, "before")
     land_archives(archives, store)
-    load_files(warehouse.raw, StoreSource(store))
+    load_files(warehouse.raw, ManifestSource(store))
     action = (
         F.when(F.col("load_before").isNull(), "added")
         .when(F.col("load_before") != F.col("load_after"), "replaced")
@@ -121,12 +141,21 @@ def raw_vote_load(
     return warehouse.raw.read()
 
 
+def load_ledger(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Land and load the downloaded archives, and explain every file from the stored ledger."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    store = file_store(warehouse)
+    land_archives(read_input(spark, data_dir, "vote_archives"), store)
+    load_files(warehouse.raw, ManifestSource(store))
+    return explain_files(warehouse.raw)
+
+
 def reload_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored files, then apply the newer archives without doubling republished votes."""
     warehouse = Warehouse.scratch(spark)
     store = file_store(warehouse)
     store.put(landed_csv_files(read_input(spark, data_dir, "vote_files")))
-    load_files(warehouse.raw, StoreSource(store))
+    load_files(warehouse.raw, ManifestSource(store))
     return apply_archives(warehouse, read_input(spark, data_dir, "vote_archives"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.ballots import MAJORITY_OFFICES
+from tallyworks.marts.catalog import keep_published
 from tallyworks.marts.fact import build_fact
 from tallyworks.marts.results import municipal_mart, national_mart, state_mart
 from tallyworks.marts.staging import stage_votes
@@ -59,6 +60,7 @@ def rebuild(
         rebuild_staging(warehouse, raw, offices)
     if "marts" in layers:
         rebuild_marts(warehouse)
+    keep_published(warehouse)
 
 
 def summarize(warehouse: Warehouse) -> DataFrame:

@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.loading import file_store, load_in_batches
 from tallyworks.plans.weekly import WeeklyRun
-from tallyworks.sources.csv_sources import StoreSource
+from tallyworks.sources.csv_sources import ManifestSource
 from tallyworks.sources.tables import read_input
 from tallyworks.storage.warehouse import STATE, Warehouse
 
 
 class PlannedStop(BaseException):
-    """Ends a run as a signal to its process would: the attempt is logged, but not retried."""
+    """Ends a run as killing its process would: the attempt stays open in the log."""
 
 
 class _RunThatStopsInTheLoad(WeeklyRun):
     def load(self) -> int:
-        source = StoreSource(file_store(self.warehouse))
+        source = ManifestSource(file_store(self.warehouse))
         next(load_in_batches(self.warehouse.raw, source, min_batches=2), None)
         raise PlannedStop("stopped for a drill, with half of the files loaded")
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.ballots import MAJORITY_OFFICES
+from tallyworks.marts.catalog import keep_published
 from tallyworks.marts.fact import build_fact, stamp
 from tallyworks.marts.results import MUNICIPAL_CONTEST, MUNICIPAL_ROW, municipal_mart
 from tallyworks.marts.staging import stage_votes
@@ -17,8 +18,9 @@ from tallyworks.operators.joins import join_null_safe, small_side
 from tallyworks.plans.loading import open_with_raw_votes
 from tallyworks.plans.rebuild import rebuild, write_marts
 from tallyworks.sources.tables import read_input
-from tallyworks.storage.warehouse import FACT, MUNICIPAL, NATIONAL, SLICE, STATE, Warehouse
-from tallyworks.workspace import materialize
+from tallyworks.storage.slices import slices_of
+from tallyworks.storage.warehouse import FACT, MUNICIPAL, NATIONAL, SLICE, STAGING, STATE, Warehouse
+from tallyworks.workspace import stored
 
 
 def _touched(batch: DataFrame, keys: Sequence[str], offices: Sequence[int]) -> DataFrame:
@@ -30,11 +32,17 @@ def refresh_fact(
 ) -> DataFrame:
     """Append a batch of raw votes, and rebuild the fact table's rounds and states that it touches.
 
+    Only those slices of the raw table are read. A stored staging table is refreshed on the way.
     Returns the whole fact table, with `refreshed` marking the rows of the rebuilt slices.
     """
     warehouse.raw.append(batch, name)
     slices = _touched(batch, SLICE, offices)
-    staged = join_null_safe(stage_votes(warehouse.raw.read(), offices), slices, SLICE, "left_semi")
+    folders = slices_of(slices)
+    nearby = stage_votes(warehouse.raw.read(folders), offices)
+    staged = join_null_safe(nearby, slices, SLICE, "left_semi")
+    if warehouse.has(STAGING):
+        warehouse.replace_slices(STAGING, staged)
+        staged = warehouse.read(STAGING, folders)
     fact = warehouse.replace_slices(FACT, build_fact(staged))
     marked = join_null_safe(fact, slices.withColumn("refreshed", F.lit(True)), SLICE, "left")
     return marked.fillna(False, ["refreshed"])
@@ -58,43 +66,41 @@ def refresh_municipal_mart(
 ) -> DataFrame:
     """Append a batch of raw votes, and recompute the municipal contests that it touches.
 
-    Returns the whole mart, with `action` telling inserted, updated and unchanged rows apart. If an
-    earlier refresh stopped while it wrote the mart, all contests are built again.
+    Only the slices that hold rows of those contests are read and replaced. Returns the whole mart,
+    with `action` telling inserted, updated and unchanged rows apart.
     """
     warehouse.raw.append(batch, name)
-    staged = stamp(stage_votes(warehouse.raw.read(), offices))
-    if not warehouse.has(MUNICIPAL):
-        rebuilt = warehouse.replace(MUNICIPAL, municipal_mart(staged))
-        return rebuilt.withColumn("action", F.lit("inserted"))
     contests = _touched(batch, MUNICIPAL_CONTEST, offices)
 
     def part(rows: DataFrame, how: str) -> DataFrame:
         return join_null_safe(rows, contests, MUNICIPAL_CONTEST, how)
 
-    stored = warehouse.read(MUNICIPAL)
-    rebuilt = _with_actions(municipal_mart(part(staged, "left_semi")), part(stored, "left_semi"))
-    untouched = part(stored, "left_anti").withColumn("action", F.lit("unchanged"))
-    # The merged rows must be safe in the shared folder before the table they come from is replaced.
-    merged = materialize(untouched.unionByName(rebuilt))
-    warehouse.replace(MUNICIPAL, merged)
-    return merged
+    # Some of a contest's rows may name the wrong state. The mart's keys tell where they lie.
+    mart = warehouse.read(MUNICIPAL)
+    folders = slices_of(part(mart, "left_semi")) | slices_of(stage_votes(batch, offices))
+    earlier = warehouse.read(MUNICIPAL, folders)
+    staged = stamp(part(stage_votes(warehouse.raw.read(folders), offices), "left_semi"))
+    rebuilt = stored(_with_actions(municipal_mart(staged), part(earlier, "left_semi")), "contests")
+    merged = part(earlier, "left_anti").unionByName(rebuilt.drop("action"))
+    warehouse.replace_slices(MUNICIPAL, merged.hint("rebalance", *SLICE))
+    return part(mart, "left_anti").withColumn("action", F.lit("unchanged")).unionByName(rebuilt)
 
 
 def apply_batch(
     warehouse: Warehouse, batch: DataFrame, name: str, offices: Sequence[int] = MAJORITY_OFFICES
 ) -> None:
-    """Append a batch of raw votes, and bring the fact table and all three marts up to date.
+    """Append a batch of raw votes, and bring staging, the fact table and the marts up to date.
 
-    The staging table only serves full rebuilds, and catches up with the next one. A warehouse that
-    has no fact table yet is built in full.
+    A warehouse that lacks any of the sliced tables is built in full.
     """
-    if not warehouse.has(FACT):
+    if not all(map(warehouse.has, (STAGING, FACT, MUNICIPAL))):
         warehouse.raw.append(batch, name)
         rebuild(warehouse, warehouse.raw.read(), offices=offices)
         return
     refresh_fact(warehouse, batch, name, offices)
     refresh_municipal_mart(warehouse, batch, name, offices)
     write_marts(warehouse, warehouse.read(FACT), [NATIONAL, STATE])
+    keep_published(warehouse)
 
 
 def fact_slice_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

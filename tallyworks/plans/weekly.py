@@ -8,23 +8,26 @@ from datetime import datetime
 from functools import partial
 from itertools import dropwhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.ballots import MAJORITY_OFFICES
 from tallyworks.functions.times import utc_now, wall_clock
+from tallyworks.marts.catalog import keep_published
 from tallyworks.monitoring.runs import clean_status
 from tallyworks.plans.loading import file_store, load_files
 from tallyworks.plans.rebuild import rebuild_marts, rebuild_staging
 from tallyworks.quality.checks import check_warehouse
 from tallyworks.sources.archives import land_archives
-from tallyworks.sources.csv_sources import StoreSource
+from tallyworks.sources.csv_sources import ManifestSource
 from tallyworks.sources.tables import read_input
-from tallyworks.storage.audit_log import FAILED, SUCCESS, TASKS, Attempt
+from tallyworks.storage.audit_log import FAILED, RUNNING, SUCCESS, TASKS, Attempt
 from tallyworks.storage.warehouse import NATIONAL, Warehouse
 
 logger = logging.getLogger(__name__)
 
+ABANDONED = "the run stopped during this attempt"
+
 
 @dataclass
 class WeeklyRun:
@@ -48,7 +51,7 @@ class WeeklyRun:
 
     def load(self) -> int:
         """Load new and changed files into the raw table; counts the rows kept."""
-        return load_files(self.warehouse.raw, StoreSource(file_store(self.warehouse)))
+        return load_files(self.warehouse.raw, ManifestSource(file_store(self.warehouse)))
 
     def staging(self) -> int:
         """Rebuild the staging table; counts its rows."""
@@ -64,20 +67,35 @@ class WeeklyRun:
 
     def run(self) -> None:
         """Run the unfinished tasks in order. The first that fails for good ends the run."""
-        for task in self.unfinished_tasks():
-            logger.info("starting %s of the run planned at %s", task, self.planned_at.isoformat())
-            self._run_with_retries(task)
-
-    def unfinished_tasks(self) -> Sequence[str]:
-        """The first task without a success in this run, and all after it."""
-        successes = self.warehouse.log.read().where(
+        latest = self._latest_entries()
+        self._close_open_attempts(latest)
+        done = {entry["task_id"] for entry in latest if entry["succeeded"]}
+        try:
+            for task in dropwhile(lambda task: task in done, TASKS):
+                logger.info("starting %s of the run planned at %s", task, self.planned_at)
+                self._run_with_retries(task)
+        finally:
+            keep_published(self.warehouse)
+
+    def _latest_entries(self) -> list[Row]:
+        """For each task of this run: its last entry, and whether any attempt `succeeded`."""
+        entries = self.warehouse.log.read().where(
             (F.col("dag_id") == self.workflow)
             & (F.col("execution_date") == wall_clock(self.planned_at))
             & F.col("task_id").isin(*TASKS)
-            & (clean_status() == SUCCESS)
         )
-        done = successes.agg(F.collect_set("task_id")).first()[0]
-        return list(dropwhile(lambda task: task in done, TASKS))
+        return entries.groupBy("task_id").agg(
+            F.max_by(clean_status(), "id").alias("status"),
+            F.max_by("start_time", "id").alias("start_time"),
+            F.bool_or(clean_status() == SUCCESS).alias("succeeded"),
+        ).collect()
+
+    def _close_open_attempts(self, latest: list[Row]) -> None:
+        """Log as failed any attempt whose process died before it could log its own end."""
+        for task, status, started, _ in latest:
+            if status == RUNNING:
+                attempt = partial(Attempt, self.workflow, self.planned_at, task, started, utc_now())
+                self.warehouse.log.record(attempt(FAILED, error_message=ABANDONED))
 
     def _run_with_retries(self, task: str) -> None:
         for _ in range(self.retries):
@@ -91,9 +109,10 @@ class WeeklyRun:
 
     def _attempt(self, task: str) -> None:
         attempt = partial(Attempt, self.workflow, self.planned_at, task, utc_now())
+        self.warehouse.log.record(attempt(None, RUNNING))
         try:
             records = getattr(self, task)()
-        except BaseException as error:
+        except Exception as error:
             message = f"{type(error).__name__}: {error}"
             self.warehouse.log.record(attempt(utc_now(), FAILED, error_message=message))
             raise

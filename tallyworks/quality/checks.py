@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.marts.fact import build_fact, stamp
-from tallyworks.marts.results import municipal_standings, national_mart, state_mart
+from tallyworks.marts.results import municipal_standings, municipal_sums, national_mart, state_mart
 from tallyworks.marts.staging import stage_votes
 from tallyworks.sources.tables import read_input
 from tallyworks.storage.warehouse import CHECKS, DERIVED_TABLES, Warehouse
-from tallyworks.workspace import materialize
+from tallyworks.workspace import materialize, stored
 
 logger = logging.getLogger(__name__)
 
@@ -134,16 +134,20 @@ def check_warehouse(warehouse: Warehouse) -> CheckReport:
 
 
 def check_raw_votes(raw: DataFrame) -> CheckReport:
-    """Run the declared checks on the tables that `raw` would give, without storing those."""
-    staged = stage_votes(raw)
+    """Run the declared checks on the tables that `raw` would give, without publishing those.
+
+    `raw` is read once to stage it, and one of its columns once more. All marts share one aggregate.
+    """
+    staged = stored(stage_votes(raw).drop("cargo"), "staged")
+    sums = stamp(stored(municipal_sums(staged), "municipal-sums"))
     return run_checks(
         {
             "raw": raw,
             "staging": staged,
             "fact": build_fact(staged, by_slice=False),
-            "national": national_mart(stamp(staged)),
-            "state": state_mart(stamp(staged)),
-            "municipal": municipal_standings(staged),
+            "national": national_mart(sums),
+            "state": state_mart(sums, "fact_rows"),
+            "municipal": municipal_standings(sums),
         }
     )
 

@@ -1,44 +1,48 @@
-"""Whether the stored marts still agree with the fact table, after a refresh or a partial build."""
+"""Whether the stored tables still agree with the fact table, after a load or a partial build."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import sum_or_zero
-from tallyworks.functions.ballots import GOVERNOR, OFFICE_NAMES, PRESIDENT
+from tallyworks.functions.ballots import GOVERNOR, MAJORITY_OFFICES, OFFICE_NAMES, PRESIDENT
+from tallyworks.marts.staging import stage_votes
 from tallyworks.plans.rebuild import MARTS, rebuild
 from tallyworks.sources.tables import read_input
-from tallyworks.storage.warehouse import FACT, MUNICIPAL, NATIONAL, STATE, Table, Warehouse
+from tallyworks.storage.warehouse import FACT, MUNICIPAL, NATIONAL, STAGING, STATE, Table, Warehouse
 
 _RACE = ("table_name", "turno", "nome_cargo", "uf")
+# The raw table takes part with the rows that staging would keep.
+_STAGED_RAW = replace(STAGING, name="raw")
 
 
 def _expected_votes(fact: DataFrame) -> DataFrame:
-    """The fact table's votes per state race, once for every mart that should hold them."""
-    office, table = F.col("codigo_cargo"), F.col("table_name")
+    """The fact table's votes per state race, once for every table that should hold them."""
+    office, name = F.col("codigo_cargo"), F.col("table_name")
     holders = F.array(
         F.when(office == PRESIDENT, NATIONAL.name),
         F.when(office.isin(PRESIDENT, GOVERNOR), STATE.name),
-        F.lit(MUNICIPAL.name),
+        *(F.lit(table.name) for table in (MUNICIPAL, STAGING, _STAGED_RAW)),
     )
     return (
         fact.groupBy("turno", "nome_cargo", "uf", office)
         .agg(F.sum("quantidade_votos").alias("fact_votes"))
         .withColumn("table_name", F.explode(F.array_compact(holders)))
-        .withColumn("uf", F.when(table != NATIONAL.name, F.col("uf")))
+        .withColumn("uf", F.when(name != NATIONAL.name, F.col("uf")))
         .select(*_RACE, "fact_votes")
     )
 
 
-def reconcile(fact: DataFrame, marts: Mapping[Table, DataFrame]) -> DataFrame:
-    """Per mart, round, office and state: its votes, the fact table's, and whether they agree.
+def reconcile(fact: DataFrame, tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """Per table, round, office and state: its votes, the fact table's, and whether they agree.
 
     The national mart has no states, so its `uf` is null.
     """
     nationwide = {"nome_cargo": F.lit(OFFICE_NAMES[PRESIDENT]), "uf": F.lit(None)}
     votes = _expected_votes(fact)
-    for table, rows in marts.items():
+    for table, rows in tables.items():
         placed = rows.withColumns(nationwide) if table == NATIONAL else rows
         named = placed.withColumn("table_name", F.lit(table.name))
         held = named.select(*_RACE, F.col(table.votes).alias("mart_votes"))
@@ -48,13 +52,26 @@ def reconcile(fact: DataFrame, marts: Mapping[Table, DataFrame]) -> DataFrame:
     return compared.withColumn("agrees", F.col("fact_votes") == F.col("mart_votes"))
 
 
-def reconcile_warehouse(warehouse: Warehouse) -> DataFrame:
-    """Reconcile a warehouse's three stored marts with its stored fact table."""
-    return reconcile(warehouse.read(FACT), {mart: warehouse.read(mart) for mart in MARTS})
+def reconcile_warehouse(
+    warehouse: Warehouse, offices: Sequence[int] = MAJORITY_OFFICES
+) -> DataFrame:
+    """Reconcile a warehouse's raw table, staging table and marts with its fact table."""
+    upstream = {_STAGED_RAW: stage_votes(warehouse.raw.read(), offices)}
+    others = {table: warehouse.read(table) for table in (STAGING, *MARTS)}
+    return reconcile(warehouse.read(FACT), upstream | others)
 
 
-def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse, and prove race by race that its marts neither lose nor double a vote."""
-    warehouse = Warehouse.scratch(spark)
-    rebuild(warehouse, read_input(spark, data_dir, "raw_votes"))
+def mart_reconciliation(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Show race by race whether any table of `warehouse` is stale, or loses or doubles a vote.
+
+    Its tables are taken as they are. Only a warehouse without a fact table is first built from the
+    data folder.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    if not warehouse.has(FACT):
+        if warehouse.raw.sources().isEmpty():
+            warehouse.raw.append(read_input(spark, data_dir, "raw_votes"), "raw_votes")
+        rebuild(warehouse, warehouse.raw.read())
     return reconcile_warehouse(warehouse)

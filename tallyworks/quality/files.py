@@ -7,10 +7,9 @@ from tallyworks.functions.arithmetic import sum_or_zero, sum_where
 from tallyworks.functions.times import latest_first
 from tallyworks.marts.tallies import TALLY_KEY, with_clean_key
 from tallyworks.operators.joins import join_back
+from tallyworks.schemas import REJECTION_REASONS
 from tallyworks.sources.csv_files import (
     HEADER_ALIASES,
-    REJECTION_REASONS,
-    kept_rows,
     landed_csv_files,
     parse_files,
     source_position,
@@ -35,11 +34,21 @@ def file_formats(files: DataFrame) -> DataFrame:
 
 
 def header_layouts(files: DataFrame) -> DataFrame:
-    """Every header layout, name by name: used for a raw column, shadowed by another, or unknown."""
+    """Every header layout, name by name: used for a raw column, shadowed by another, or unknown.
+
+    A name that holds "|" can make different headers join to one layout. That layout counts the files
+    of them all, and lists the header with the most names, the highest of equals.
+    """
     headers = whole_file_blocks(landed_csv_files(files))
-    layouts = headers.groupBy("header").agg(F.count("*").alias("files"))
+    fullest = F.max(F.struct(F.size("header"), "header"))["header"]
+    layouts = (
+        headers.groupBy("header")
+        .agg(F.count("*").alias("files"))
+        .groupBy(F.array_join("header", "|").alias("layout"))
+        .agg(F.sum("files").alias("files"), fullest.alias("header"))
+    )
     names = layouts.select(
-        F.array_join("header", "|").alias("layout"),
+        "layout",
         F.array(*map(source_position, HEADER_ALIASES)).alias("used"),
         "files",
         F.posexplode_outer("header").alias("index", "header"),
@@ -79,7 +88,7 @@ def file_overlaps(files: DataFrame) -> DataFrame:
     own is redundant.
     """
     holdings = materialize(
-        with_clean_key(kept_rows(parse_files(files)))
+        with_clean_key(parse_files(files).where(F.isnull("reason")))
         .groupBy("file_path", F.struct(*TALLY_KEY).alias("tally"))
         .agg(sum_or_zero("qt_votos").alias("votes"))
         .join(files.select("file_path", "modified_at"), "file_path")

@@ -24,6 +24,11 @@ def _mention(entity: str, office: Column, state: Column, code: str, name: str) -
     )
 
 
+def most_common_name(name: str, rows: str) -> Column:
+    """An aggregate over spellings: the one with the most rows, ties to the lowest by code point."""
+    return F.min_by(name, F.struct(-F.col(rows), name))
+
+
 def conflicting_names(staged: DataFrame) -> DataFrame:
     """All spellings of each municipality or candidate that has several, and its most common one."""
     office, state = F.col("codigo_cargo"), constituency("codigo_cargo", "uf")
@@ -37,7 +42,7 @@ def conflicting_names(staged: DataFrame) -> DataFrame:
         .groupBy(*_ENTITY, "name")
         .agg(F.count("*").alias("row_count"))
     )
-    preferred = F.min_by("name", F.struct(-F.col("row_count"), "name"))
+    preferred = most_common_name("name", "row_count")
     conflicts = (
         spellings.groupBy(*_ENTITY)
         .agg(F.count("*").alias("spellings"), preferred.alias("preferred_name"))

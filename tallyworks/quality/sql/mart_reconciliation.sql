@@ -5,6 +5,9 @@ WITH votes (table_name, turno, nome_cargo, uf, in_fact, in_mart) AS (
     UNION ALL SELECT 'state', turno, nome_cargo, uf, quantidade_votos, 0
     FROM staging_build WHERE codigo_cargo IN (1, 3)
     UNION ALL SELECT 'municipal', turno, nome_cargo, uf, quantidade_votos, 0 FROM staging_build
+    UNION ALL SELECT unnest(['raw', 'staging']), turno, nome_cargo, uf,
+        quantidade_votos, quantidade_votos
+    FROM staging_build
     UNION ALL SELECT 'national', turno, 'Presidente', NULL, 0, total_votos FROM national_results
     UNION ALL SELECT 'state', turno, nome_cargo, uf, 0, total_votos_estado FROM state_results
     UNION ALL SELECT 'municipal', turno, nome_cargo, uf, 0, total_votos_municipio

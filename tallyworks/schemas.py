@@ -19,6 +19,11 @@ TALLY_KEY = """
 
 VOTE_FILES = "file_path string, modified_at timestamp_ntz, content binary"
 
+FILE_FORMAT = "encoding string, separator string, header array<string>"
+
+# Why a record of a file is not loaded. The first that fits is its reason.
+REJECTION_REASONS = ("too_many_fields", "missing_place", "bad_votes", "not_positive")
+
 VOTE_ARCHIVES = "archive_id bigint, archive_name string, fetched_at timestamp_ntz, content binary"
 
 RUN_LOG = """
@@ -26,6 +31,10 @@ RUN_LOG = """
     records_processed int, start_time timestamp_ntz, end_time timestamp_ntz, error_message string
 """
 
+SECTION_ELECTORATE = """
+    entry_id bigint, sg_uf string, cd_municipio bigint, nu_zona int, nu_secao int, qt_aptos int
+"""
+
 STAGING = """
     turno int, codigo_eleicao int, uf string, codigo_municipio bigint, nome_municipio string,
     zona int, secao int, codigo_cargo int, cargo string,
@@ -72,6 +81,11 @@ def column_types(schema: str) -> dict[str, str]:
     return dict(column.split() for column in schema.split(","))
 
 
+def extended(schema: str, types: dict[str, str]) -> str:
+    """A flat schema with further columns. One that it already has keeps its place."""
+    return ", ".join(f"{name} {kind}" for name, kind in (column_types(schema) | types).items())
+
+
 def column_names(schema: str) -> list[str]:
     """The column names of a flat schema, in order."""
     return list(column_types(schema))

@@ -20,15 +20,16 @@ from typing import BinaryIO
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import join_back
+from tallyworks.functions.arithmetic import sum_or_zero
+from tallyworks.operators.joins import broadcast_if_few, join_back, small_side
 from tallyworks.operators.ranking import ascending, number_rows, top_rows
 from tallyworks.session import shuffle_width
 from tallyworks.sources.csv_files import CSV_SUFFIX, LANDING_FOLDER
-from tallyworks.sources.file_store import FileStore, list_files, location_of
+from tallyworks.sources.file_store import ORIGIN, STORED, FileStore, list_files, store_file
 from tallyworks.sources.tables import read_input
 from tallyworks.sources.task_io import BUFFER_BYTES, SharedFolder, map_files
-from tallyworks.storage.folders import exists, full_uri
-from tallyworks.workspace import materialize, new_folder
+from tallyworks.storage.folders import VersionedTable, exists, full_uri
+from tallyworks.workspace import materialize, new_folder, stored
 
 logger = logging.getLogger(__name__)
 
@@ -48,17 +49,19 @@ _DAMAGE = (
     ValueError,
 )
 
-_INSPECTION_SCHEMA = """
-    archive_id bigint, archive_name string, fetched_at timestamp_ntz, share int, sha256 string,
-    readable boolean, csv_bytes bigint, other_members bigint,
+_DOWNLOAD = ["archive_name", "fetched_at", "mark"]
+_TAKEN_SCHEMA = """
+    archive_id bigint, archive_name string, fetched_at timestamp_ntz, mark bigint, readable boolean
+"""
+_INSPECTION_SCHEMA = f"""
+    {_TAKEN_SCHEMA}, share int, sha256 string, csv_bytes bigint, other_members bigint,
     csv_members array<struct<entry: int, name: string>>
 """
-_LANDED_SCHEMA = "file_path string, archive_id bigint, size_bytes bigint, sha256 string"
 
 
 @dataclass(frozen=True)
 class Landing:
-    """The `files` that a landing wrote, and the `unreadable` archives that it passed over."""
+    """A store's `files` that came from archives, and the `unreadable` archives that it met."""
 
     files: DataFrame
     unreadable: DataFrame
@@ -78,15 +81,27 @@ def archives_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     return number_rows(files, ascending("archive_name"), "archive_id")
 
 
+def _in_rows(archives: DataFrame) -> bool:
+    return "content" in archives.columns
+
+
 def _shares(archives: DataFrame) -> DataFrame:
     """One row per archive and `share` of its members. An archive in a row is one share."""
-    if "content" in archives.columns:
+    if _in_rows(archives):
         return archives.withColumns({"shares": F.lit(1), "share": F.lit(0)})
     counted = archives.withColumn("shares", (F.col("size_bytes") / SHARE_BYTES).cast("int") + 1)
     return counted.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
 
 
+def _with_mark(archives: DataFrame) -> DataFrame:
+    """Add what tells downloads of one name and time apart. A folder's numbers shift as it grows."""
+    return archives.withColumn("mark", F.col("archive_id" if _in_rows(archives) else "size_bytes"))
+
+
 def _spread(shares: DataFrame) -> DataFrame:
+    """Rows that only name their archive are tiny, and Spark would give them all to one task."""
+    if _in_rows(shares):
+        return shares
     return shares.repartition(shuffle_width(shares.sparkSession), "archive_id", "share")
 
 
@@ -125,69 +140,74 @@ def _digest(file: BinaryIO, share: int, shares: int) -> str:
     return hashlib.sha256(file.read(end - start)).hexdigest()
 
 
-def _inspect_share(row: dict) -> Iterator[dict]:
-    identity = {name: row[name] for name in ("archive_id", "archive_name", "fetched_at", "share")}
+def _inspect_share(with_digest: bool, row: dict) -> Iterator[dict]:
     share = row["share"], row["shares"]
+    identity = {name: row[name] for name in ("archive_id", *_DOWNLOAD, "share")}
     with _open(row) as file:
-        yield {**identity, "sha256": _digest(file, *share), **_contents(file, *share)}
+        digest = _digest(file, *share) if with_digest else None
+        yield {**identity, "sha256": digest, **_contents(file, *share)}
 
 
-def _inspect(archives: DataFrame) -> DataFrame:
+def _inspect(archives: DataFrame, with_digest: bool = False) -> DataFrame:
     """Unpack and verify every CSV member, keeping only names and sizes: one row per share."""
-    shares = _shares(archives)
-    # Rows that only name their archive are tiny, and Spark would give them all to one task.
-    work = shares if "content" in shares.columns else _spread(shares)
-    return map_files(work, _inspect_share, _INSPECTION_SCHEMA)
-
-
-def _land_member(folder: SharedFolder, archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> dict:
-    landed = {"file_path": f"{LANDING_FOLDER}/{member.filename}", "size_bytes": 0}
-    digest = hashlib.sha256()
-
-    def measured() -> Iterator[bytes]:
-        for chunk in _chunks(archive, member):
-            digest.update(chunk)
-            landed["size_bytes"] += len(chunk)
-            yield chunk
-
-    folder.write(location_of(landed["file_path"]), measured())
-    return landed | {"sha256": digest.hexdigest()}
+    work = _spread(_shares(_with_mark(archives)))
+    return map_files(work, partial(_inspect_share, with_digest), _INSPECTION_SCHEMA)
 
 
 def _land_share(folder: SharedFolder, row: dict) -> Iterator[dict]:
+    origin = {"archive_id": row["archive_id"], "fetched_at": row["fetched_at"]}
     with _open(row) as file, zipfile.ZipFile(file) as archive:
         members = archive.infolist()
         for entry in sorted(row["entries"]):
-            yield {"archive_id": row["archive_id"], **_land_member(folder, archive, members[entry])}
+            member = members[entry]
+            path, chunks = f"{LANDING_FOLDER}/{member.filename}", partial(_chunks, archive, member)
+            yield {**store_file(folder, path, member.file_size, chunks), **origin, "entry": entry}
 
 
 def land_archives(archives: DataFrame, store: FileStore) -> Landing:
-    """Write the CSV members of all readable archives into the store's landing folder.
+    """Write the CSV members of readable archives into the store's landing folder.
 
-    Of the members with one name, only the one from the latest download is written, so the outcome
-    does not depend on the order of tasks. It replaces any stored file of that name. An archive with
-    a damaged CSV member lands nothing.
+    Downloads that the store has taken before are not opened again. Of the members with one name,
+    only the one from the latest download counts, so the outcome depends on the order of neither
+    tasks nor runs. It replaces a stored file of that name, unless that has the same bytes. An
+    archive with a damaged CSV member lands nothing.
     """
-    whole_archive = Window.partitionBy("archive_id")
-    inspected = materialize(
-        _inspect(archives).withColumn("readable", F.bool_and("readable").over(whole_archive))
-    )
-    members = inspected.where("readable").select(
-        "archive_id", "share", "fetched_at", F.inline("csv_members")
-    )
-    latest_first = [F.desc("fetched_at"), F.desc("archive_id"), F.desc("entry")]
-    chosen = (
-        top_rows(members, ["name"], latest_first, 1, "place")
+    spark = archives.sparkSession
+    taken = VersionedTable(spark, f"{store.root}/archives", _TAKEN_SCHEMA)
+    if earlier := taken.versions():
+        downloads = _with_mark(archives).select("archive_id", *_DOWNLOAD)
+        new = small_side(downloads.join(taken.read(earlier), _DOWNLOAD, "left_anti"))
+        archives = None if new.isEmpty() else archives.join(new, "archive_id", "left_semi")
+    if archives is not None:
+        whole_archive = F.bool_and("readable").over(Window.partitionBy("archive_id"))
+        inspected = stored(_inspect(archives).withColumn("readable", whole_archive), "inspected")
+        _land_winners(archives, inspected.where("readable"), store)
+        verdicts = inspected.where(F.col("share") == 0)
+        _report_unreadable(_unreadable(verdicts), f"{store.root}/unreadable_archives")
+        taken.write(verdicts, taken.next_version())
+    files = store.manifest().select("file_path", "archive_id", "size_bytes", "sha256")
+    return Landing(files.dropna(subset="archive_id"), _unreadable(taken.read(taken.versions())))
+
+
+def _land_winners(archives: DataFrame, inspected: DataFrame, store: FileStore) -> None:
+    """Store the members that no later download, among these or those taken before, also has."""
+    members = inspected.select("archive_id", "share", "fetched_at", F.inline("csv_members"))
+    rivals = members.withColumn("file_path", F.concat(F.lit(f"{LANDING_FOLDER}/"), "name"))
+    rivals = rivals.unionByName(store.manifest(), allowMissingColumns=True)
+    latest_first = [F.desc(name) for name in ("fetched_at", "archive_id", "entry", "share")]
+    chosen = materialize(
+        top_rows(rivals, ["file_path"], latest_first, 1, "place")
+        .dropna(subset="share")
         .groupBy("archive_id", "share")
         .agg(F.collect_list("entry").alias("entries"))
     )
-    work = _spread(_shares(archives)).join(chosen, ["archive_id", "share"])
-    files = materialize(map_files(work, partial(_land_share, store.folder), _LANDED_SCHEMA))
+    (entries,) = chosen.agg(sum_or_zero(F.size("entries"))).first()
+    work = _shares(archives).join(broadcast_if_few(chosen, entries), ["archive_id", "share"])
+    store.record(map_files(_spread(work), partial(_land_share, store.folder), f"{STORED}, {ORIGIN}"))
+
 
-    unreadable = inspected.where(~F.col("readable") & (F.col("share") == 0))
-    landing = Landing(files, unreadable.select("archive_id", "archive_name", "fetched_at"))
-    _report_unreadable(landing.unreadable, f"{store.root}/unreadable_archives")
-    return landing
+def _unreadable(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where(~F.col("readable")).select("archive_id", "archive_name", "fetched_at")
 
 
 def _report_unreadable(unreadable: DataFrame, table: str) -> None:
@@ -201,7 +221,7 @@ def describe_archives(archives: DataFrame) -> DataFrame:
     readable = F.bool_and("readable")
     digests = F.sort_array(F.collect_list(F.struct("share", "sha256")))
     described = materialize(
-        _inspect(archives)
+        _inspect(archives, with_digest=True)
         .groupBy("archive_id", "fetched_at")
         .agg(
             F.sha2(F.to_json(digests), 256).alias("sha256"),

@@ -1,8 +1,8 @@
 """From the bytes of result files to typed raw vote rows.
 
 Files are described (encoding, separator, header), cut into blocks of whole records, and parsed.
-A block is a row of `file_path`, `separator`, `header`, `text` and `first_record`, the number of
-its first record within the file. The header is record 0.
+A block is a row of `file_path`, `encoding`, `separator`, `header`, `text` and `first_record`, the
+number of its first record within the file. The header is record 0.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -38,8 +38,9 @@ SAMPLE_BYTES = 200_000
 UNCUT_BYTES = 256 * 2**10
 BLOCK_RECORDS = 2_000
 
-# Why a record is not loaded. The first that fits is its reason.
-REJECTION_REASONS = ("too_many_fields", "missing_place", "bad_votes", "not_positive")
+# The `reason` of the one record per file that is its header, or stands for a missing one.
+HEADER = "header"
+_FORMAT = schemas.column_names(schemas.FILE_FORMAT)
 
 
 def landed_csv_files(files: DataFrame) -> DataFrame:
@@ -73,25 +74,25 @@ def header_names() -> Column:
 def whole_file_blocks(files: DataFrame) -> DataFrame:
     """One block for each row of `file_path` and `content`."""
     body = csv_text.without_byte_order_mark(F.col("content"))
-    texts = with_format(files).select(
-        "file_path", "separator", csv_text.decode_text(body, F.col("encoding")).alias("text")
-    )
+    text = csv_text.decode_text(body, F.col("encoding")).alias("text")
+    texts = with_format(files).select("file_path", "encoding", "separator", text)
     return texts.withColumns({"header": header_names(), "first_record": F.lit(0).cast("long")})
 
 
 def spread_blocks(files: DataFrame) -> DataFrame:
-    """Cut files into blocks and spread those evenly, so that no task parses a large file alone."""
-    text = F.col("text")
-    pieces = F.when(F.octet_length(text) <= UNCUT_BYTES, F.array(text)).otherwise(
+    """Small files as one block where they are read; large ones cut, and spread over all tasks."""
+    is_small, text = F.octet_length("content") <= UNCUT_BYTES, F.col("text")
+    pieces = F.when(F.isnull("header"), F.array(F.lit(""))).otherwise(
         csv_text.split_blocks(text, F.col("separator"), BLOCK_RECORDS)
     )
-    return (
-        whole_file_blocks(files)
-        .select("file_path", "separator", "header", F.posexplode(pieces).alias("block", "text"))
+    cut = (
+        whole_file_blocks(files.where(~is_small))
+        .select("file_path", *_FORMAT, F.posexplode(pieces).alias("block", "text"))
         .withColumn("first_record", F.col("block").cast("long") * BLOCK_RECORDS)
         .drop("block")
         .repartition(shuffle_width(files.sparkSession), "file_path", "first_record")
     )
+    return whole_file_blocks(files.where(is_small)).unionByName(cut)
 
 
 def source_position(column: str) -> Column:
@@ -104,7 +105,8 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
     """One row per record: its number and text, the raw columns, and the `reason` to reject it.
 
     The reason is null for a good record. Short records are padded with nulls, columns that a file
-    lacks are not tested, and a file without any known header has no records.
+    lacks are not tested, and a file without any known header has no records. Every file also has a
+    row with the reason `HEADER`, which alone has its `encoding`, `separator` and `header`.
     """
     separator = F.col("separator")
     position = {column: f"position_of_{column}" for column in HEADER_ALIASES}
@@ -112,11 +114,11 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
         {"width": F.size("header"), **{position[c]: source_position(c) for c in HEADER_ALIASES}}
     )
     is_known = F.coalesce(*position.values()).isNotNull()
-    texts = F.when(is_known, csv_text.split_records(F.col("text"), separator))
-    records = (
-        laid_out.select("*", F.posexplode(texts).alias("offset", "record_text"))
-        .withColumn("record_number", F.col("first_record") + F.col("offset"))
-        .where(F.col("record_number") > 0)
+    texts = F.when(is_known, csv_text.split_records(F.col("text"), separator)).when(
+        F.col("first_record") == 0, F.array(csv_text.first_record(F.col("text"), separator))
+    )
+    records = laid_out.select("*", F.posexplode(texts).alias("offset", "record_text")).withColumn(
+        "record_number", F.col("first_record") + F.col("offset")
     )
     types = schemas.column_types(schemas.RAW_VOTES)
     typed = (
@@ -128,24 +130,29 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
     def lacks(column: str) -> Column:
         return F.col(position[column]).isNotNull() & F.col(column).isNull()
 
+    is_header = F.col("record_number") == 0
     reason = (
-        F.when(F.size("fields") > F.col("width"), "too_many_fields")
+        F.when(is_header, HEADER)
+        .when(F.size("fields") > F.col("width"), "too_many_fields")
         .when(lacks("sg_uf") | lacks("nm_municipio"), "missing_place")
         .when(lacks("qt_votos"), "bad_votes")
         .when(F.col("qt_votos") <= 0, "not_positive")
     )
     # A filter on a generator's output stays where it is. Pushed down, it would repeat the parsing.
     verdict = F.explode(F.array(reason)).alias("reason")
-    return typed.select("file_path", "record_number", "record_text", *HEADER_ALIASES, verdict)
+    values = F.col("encoding"), separator, F.coalesce("fields", F.array())
+    layout = (F.when(is_header, v).alias(name) for name, v in zip(_FORMAT, values, strict=True))
+    return typed.select(
+        "file_path", "record_number", "record_text", *HEADER_ALIASES, *layout, verdict
+    )
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """The records, as `parse_blocks` gives them, of the landed CSV files in a table or stream."""
-    return parse_blocks(spread_blocks(landed_csv_files(files)))
+    """The records, without the headers, of the landed CSV files in a table or stream."""
+    records = parse_blocks(spread_blocks(landed_csv_files(files)))
+    return records.where(~F.col("reason").eqNullSafe(HEADER)).drop(*_FORMAT)
 
 
-def kept_rows(records: DataFrame) -> DataFrame:
-    """The good records as rows of the raw table, stamped with the load time in UTC."""
-    loaded_at = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    kept = records.where(F.col("reason").isNull())
-    return kept.select("file_path", *HEADER_ALIASES, loaded_at.alias("created_at"))
+def with_load_time(records: DataFrame) -> DataFrame:
+    """Stamp records with the load time in UTC, which makes the good ones rows of the raw table."""
+    return records.withColumn("created_at", F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()))

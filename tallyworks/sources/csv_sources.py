@@ -4,13 +4,18 @@ import math
 from dataclasses import dataclass
 from typing import Protocol, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import broadcast_if_few
 from tallyworks.session import shuffle_width
-from tallyworks.sources.csv_files import landed_csv_files, spread_blocks, whole_file_blocks
-from tallyworks.sources.file_store import FileStore
+from tallyworks.sources.csv_files import (
+    UNCUT_BYTES,
+    landed_csv_files,
+    spread_blocks,
+    whole_file_blocks,
+)
+from tallyworks.sources.file_store import RANGE_BYTES, FileStore, range_fingerprint
 from tallyworks.sources.large_files import byte_ranges, large_file_blocks
 
 _TASK_BYTES = 512 * 2**20
@@ -45,10 +50,6 @@ class CsvSource(Protocol):
         """The blocks of records in some of the candidates."""
 
 
-def _range_fingerprint(start: Column, sha256: Column) -> Column:
-    return F.xxhash64(start.cast("long"), sha256)
-
-
 @dataclass(frozen=True)
 class TableSource:
     """Files held as rows of `file_path`, `modified_at` and `content`."""
@@ -60,12 +61,13 @@ class TableSource:
             "file_path",
             F.octet_length("content").cast("long").alias("size_bytes"),
             "modified_at",
-            _range_fingerprint(F.lit(0), F.sha2("content", 256)).alias("fingerprint"),
+            range_fingerprint(F.lit(0), F.sha2("content", 256)).alias("fingerprint"),
         )
 
     def blocks(self, chosen: FileList) -> DataFrame:
         paths = broadcast_if_few(chosen.files.select("file_path"), chosen.count)
-        return spread_blocks(self.table.join(paths, "file_path", "left_semi"))
+        files = self.table.join(paths, "file_path", "left_semi")
+        return spread_blocks(files) if chosen.largest_bytes > UNCUT_BYTES else whole_file_blocks(files)
 
 
 @dataclass(frozen=True)
@@ -73,14 +75,14 @@ class StoreSource:
     """Files in a file store. Only their names are shuffled: the task that parses one opens it."""
 
     store: FileStore
-    range_bytes: int = 8 * 2**20
+    range_bytes: int = RANGE_BYTES
 
     def candidates(self, loaded: DataFrame) -> DataFrame:
         # A file whose size and time are those in the ledger is not even opened.
         listing = self.store.landed_files()
         touched = listing.join(loaded, ["file_path", "size_bytes", "modified_at"], "left_anti")
         ranges = byte_ranges(touched, self.range_bytes).repartition(shuffle_width(self.store.spark))
-        fingerprint = F.bit_xor(_range_fingerprint(F.col("start"), F.col("sha256")))
+        fingerprint = F.bit_xor(range_fingerprint(F.col("start"), F.col("sha256")))
         digests = self.store.digest_ranges(ranges)
         return digests.groupBy(listing.columns).agg(fingerprint.alias("fingerprint"))
 
@@ -89,9 +91,17 @@ class StoreSource:
         tasks = max(cores, math.ceil(chosen.total_bytes / _TASK_BYTES))
         files = chosen.files.select("file_path", "location", "size_bytes")
         is_small = F.col("size_bytes") <= self.range_bytes
-        small = byte_ranges(files.where(is_small), self.range_bytes).repartition(tasks)
-        blocks = whole_file_blocks(self.store.read_ranges(small))
+        # Neighbouring names mostly hold one state, so that each task writes to few slices.
+        small = files.where(is_small).repartitionByRange(tasks, "file_path")
+        blocks = whole_file_blocks(self.store.read_ranges(byte_ranges(small, self.range_bytes)))
         if chosen.largest_bytes <= self.range_bytes:
             return blocks
         large = large_file_blocks(self.store, files.where(~is_small), self.range_bytes, tasks)
         return blocks.unionByName(large)
+
+
+class ManifestSource(StoreSource):
+    """The files in a store's manifest, which has their fingerprints. Unchanged ones cost nothing."""
+
+    def candidates(self, loaded: DataFrame) -> DataFrame:
+        return landed_csv_files(self.store.manifest())

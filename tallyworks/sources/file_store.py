@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.operators.ranking import top_rows
 from tallyworks.session import shuffle_width
 from tallyworks.sources.csv_files import CSV_SUFFIX, LANDING_FOLDER
 from tallyworks.sources.task_io import SharedFolder, map_files
-from tallyworks.storage.folders import full_uri
+from tallyworks.storage.folders import VERSION, VersionedTable, full_uri
 
 # File names come from archives, so they are not trusted. These characters would be refused by a
 # file system, lead out of the store, or make a folder of another file's name.
@@ -20,6 +21,14 @@ _UNSAFE = re.compile(r"[%:\\\x00-\x1f]|(?<![^/])(?:/|\.(?=\.?/))|(?<=\.csv)/")
 _LONGEST_NAME_BYTES = 255
 _CONTINUED = "%/"
 
+# Files are fingerprinted, and large ones read, in ranges of this size.
+RANGE_BYTES = 8 * 2**20
+
+_FILE = "file_path string, location string, size_bytes bigint, modified_at timestamp_ntz"
+STORED = f"{_FILE}, sha256 string, ranges array<string>"
+# Where a landed file came from: the download, and the entry within it.
+ORIGIN = "archive_id bigint, fetched_at timestamp_ntz, entry int"
+_MANIFEST_SCHEMA = f"{_FILE}, sha256 string, fingerprint bigint, {ORIGIN}"
 _LISTING_SCHEMA = "location string, is_file boolean, size_bytes bigint, modified_at timestamp_ntz"
 
 
@@ -63,26 +72,93 @@ def list_files(
     return found.where(F.col("is_file") & F.col("location").endswith(suffix)).drop("is_file")
 
 
+def range_fingerprint(start: Column, sha256: Column) -> Column:
+    """What a range of bytes adds, by exclusive or, to its file's fingerprint."""
+    return F.xxhash64(start.cast("long"), sha256)
+
+
+class _Digests:
+    """The size and the digests, whole and by range, of the bytes that pass through."""
+
+    def __init__(self):
+        self.size, self.whole, self.ranges = 0, hashlib.sha256(), [hashlib.sha256()]
+
+    def passing(self, chunks: Iterable[bytes]) -> Iterator[bytes]:
+        for chunk in chunks:
+            self.whole.update(chunk)
+            rest = memoryview(chunk)
+            while len(rest) > (room := RANGE_BYTES * len(self.ranges) - self.size):
+                self.ranges[-1].update(rest[:room])
+                self.ranges.append(hashlib.sha256())
+                self.size, rest = self.size + room, rest[room:]
+            self.ranges[-1].update(rest)
+            self.size += len(rest)
+            yield chunk
+
+
+def store_file(
+    folder: SharedFolder, file_path: str, size: int, chunks: Callable[[], Iterable[bytes]]
+) -> dict:
+    """Inside a task, write a file unless the same bytes lie there, and describe it as `STORED`."""
+    location, digests = location_of(file_path), _Digests()
+    is_same = folder.info(location).size == size
+    if is_same:
+        with folder.open(location) as file:
+            is_same = all(file.read(len(chunk)) == chunk for chunk in digests.passing(chunks()))
+    if not is_same:
+        digests = _Digests()
+        folder.write(location, digests.passing(chunks()))
+    return {
+        "file_path": file_path,
+        "location": location,
+        "size_bytes": digests.size,
+        "modified_at": folder.info(location).mtime,
+        "sha256": digests.whole.hexdigest(),
+        "ranges": [digest.hexdigest() for digest in digests.ranges],
+    }
+
+
 class FileStore:
-    """The files below one root folder. Tasks read and write them directly and in parallel."""
+    """The files below one root folder. Tasks read and write them directly and in parallel.
+
+    A manifest lists what jobs have stored, so that a load need neither list nor hash the files.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self.folder = SharedFolder(full_uri(spark, root))
+        self._manifest = VersionedTable(spark, f"{root}/manifest", _MANIFEST_SCHEMA)
 
     def put(self, files: DataFrame) -> int:
         """Store each row's `content` under its `file_path`, and return the number of files."""
         folder = self.folder
 
         def write(file: dict) -> Iterator[dict]:
-            folder.write(location_of(file["file_path"]), [file["content"]])
-            yield {"file_path": file["file_path"]}
-
-        return map_files(files.select("file_path", "content"), write, "file_path string").count()
+            content = file["content"]
+            yield store_file(folder, file["file_path"], len(content), lambda: [content])
+
+        return self.record(map_files(files.select("file_path", "content"), write, STORED)).count()
+
+    def record(self, stored: DataFrame) -> DataFrame:
+        """Add files, as `store_file` describes them, to the manifest, and return their entries."""
+        step = F.lit(RANGE_BYTES).cast("long")
+        parts = F.transform("ranges", lambda digest, n: range_fingerprint(n * step, digest))
+        fingerprint = F.aggregate(parts, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+        version = self._manifest.next_version()
+        self._manifest.write(stored.withColumn("fingerprint", fingerprint), version)
+        return self._manifest.read([version])
+
+    def manifest(self) -> DataFrame:
+        """The latest entry of every file that a job has stored."""
+        versions = self._manifest.versions()
+        entries = self._manifest.read(versions)
+        if len(versions) > 1:
+            entries = top_rows(entries, ["file_path"], [F.desc(VERSION)], 1, "_age")
+        return entries.drop(VERSION, "_age")
 
     def landed_files(self) -> DataFrame:
-        """The `file_path`, `location`, `size_bytes` and `modified_at` of the landed CSV files."""
+        """A listing of the CSV files in the landing folder, also those put there by hand."""
         files = list_files(self.spark, self.folder, CSV_SUFFIX, LANDING_FOLDER)
         return files.withColumn("file_path", _file_path_of("location"))
 

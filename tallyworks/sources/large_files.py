@@ -111,5 +111,5 @@ def large_file_blocks(
     headers = texts(ranges.where("has_header")).select("file_path", header_names().alias("header"))
     first_record = F.when(F.col("has_header"), 0).otherwise(1).cast("long")
     return texts(ranges.join(headers, "file_path")).select(
-        "file_path", "separator", "text", "header", first_record.alias("first_record")
+        "file_path", "encoding", "separator", "text", "header", first_record.alias("first_record")
     )

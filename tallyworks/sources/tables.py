@@ -10,6 +10,7 @@ INPUT_SCHEMAS = {
     "vote_files": schemas.VOTE_FILES,
     "vote_archives": schemas.VOTE_ARCHIVES,
     "run_log": schemas.RUN_LOG,
+    "section_electorate": schemas.SECTION_ELECTORATE,
 }
 
 

@@ -81,6 +81,11 @@ class SharedFolder:
                 "modified_at": entry.mtime,
             }
 
+    def info(self, location: str) -> pyarrow.fs.FileInfo:
+        """The size and time of the file at `location`; both are `None` if it is absent."""
+        file_system, path = self._locate(location)
+        return file_system.get_file_info(path)
+
     @contextmanager
     def open(self, location: str) -> Iterator[io.BufferedReader]:
         """Open a file for reading at any position."""

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tallyworks import schemas
 from tallyworks.functions.times import wall_clock
 from tallyworks.operators.ranking import ascending, number_rows
-from tallyworks.storage.folders import conform, empty_table, exists
+from tallyworks.storage.folders import Files, conform, empty_table, exists
 
-# The tasks of a run, in order, and the ways in which an attempt can end.
+# The tasks of a run, in order, and the states of an attempt.
 TASKS = ("download", "load", "staging", "marts", "checks")
+RUNNING = "running"
 SUCCESS = "success"
 FAILED = "failed"
 
@@ -22,13 +23,13 @@ LOG_SCHEMA = schemas.RUN_LOG.replace("records_processed int", "records_processed
 
 @dataclass(frozen=True)
 class Attempt:
-    """One finished attempt at a task. A run is identified by `dag_id` and `execution_date`."""
+    """An attempt at a task. A run is identified by `dag_id` and `execution_date`."""
 
     dag_id: str
     execution_date: datetime
     task_id: str
     start_time: datetime
-    end_time: datetime
+    end_time: datetime | None
     status: str
     records_processed: int | None = None
     error_message: str | None = None
@@ -47,6 +48,12 @@ class AuditLog:
             return empty_table(self.spark, LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.folder)
 
+    def files(self) -> Files:
+        """Where the entries lie. A log without any gets its folder now."""
+        if not exists(self.spark, self.folder):
+            self._add(self.read())
+        return Files(self.folder, [self.folder], LOG_SCHEMA)
+
     def last_id(self) -> int:
         """The highest id so far, or 0 for an empty log."""
         last = self.read().select("id").orderBy(F.desc("id")).first()

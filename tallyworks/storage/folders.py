@@ -2,13 +2,13 @@
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.schemas import column_types
 
 VERSION = "version"
-_VERSION_FOLDER = re.compile(rf"{VERSION}=(\d+)")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -23,16 +23,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
-    """Whether a write to `folder` by `replacing_writer` has run to its end."""
+    """Whether a write to `folder` has run to its end and left its marker."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def replacing_writer(frame: DataFrame) -> DataFrameWriter:
-    """A writer that replaces a table, and marks it as finished once all of it is there."""
-    marked = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    return marked.mode("overwrite")
-
-
 def full_uri(spark: SparkSession, path: str) -> str:
     """`path` as an absolute, percent-encoded URI, by default on the session's file system."""
     file_system, located = _locate(spark, path)
@@ -47,6 +41,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(located)]
 
 
+def numbered_folders(spark: SparkSession, folder: str, level: str) -> list[int]:
+    """The numbers of the subfolders called `<level>=<number>`, in ascending order."""
+    matches = (re.fullmatch(rf"{level}=(\d+)", name) for name in child_names(spark, folder))
+    return sorted(int(match[1]) for match in matches if match)
+
+
+def size_on_storage(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below `path`, without a write's marker, and their bytes."""
+    file_system, located = _locate(spark, path)
+    summary = file_system.getContentSummary(located)
+    return summary.getFileCount() - is_finished(spark, path), summary.getLength()
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer drops from joins and unions."""
     return conform(spark.range(1).drop("id"), schema).limit(0)
@@ -69,6 +76,22 @@ def write_table(frame: DataFrame, folder: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+@dataclass(frozen=True)
+class Files:
+    """Some of a table's `folders`. Below `root`, their paths hold the columns named in `levels`."""
+
+    root: str
+    folders: Sequence[str]
+    schema: str
+    levels: Sequence[str] = ()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows in these folders. No other folder is even listed."""
+        if not self.folders:
+            return empty_table(spark, self.schema)
+        return spark.read.schema(self.schema).option("basePath", self.root).parquet(*self.folders)
+
+
 class VersionedTable:
     """A table kept as numbered subfolders, each of which counts only once its write has finished.
 
@@ -90,8 +113,7 @@ class VersionedTable:
         return is_finished(self.spark, self.path(version))
 
     def _started_versions(self) -> list[int]:
-        matches = map(_VERSION_FOLDER.fullmatch, child_names(self.spark, self.folder))
-        return sorted(int(match[1]) for match in matches if match)
+        return numbered_folders(self.spark, self.folder, VERSION)
 
     def versions(self, after: int = -1) -> list[int]:
         """The finished versions above `after`, oldest first."""
@@ -101,18 +123,28 @@ class VersionedTable:
         """A number that no write has used, finished or not."""
         return max(self._started_versions(), default=-1) + 1
 
-    def write(self, frame: DataFrame, version: int) -> None:
+    def write(
+        self, frame: DataFrame, version: int, partition_by: Sequence[str] = (), file_rows: int = 0
+    ) -> None:
         """Store `frame` as `version`. Repeating a finished write changes nothing."""
-        if not self.has(version):
-            replacing_writer(conform(frame, self.schema)).parquet(self.path(version))
+        if self.has(version):
+            return
+        options = {
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+            "partitionOverwriteMode": "static",
+            "maxRecordsPerFile": file_rows,
+        }
+        writer = conform(frame, self.schema).write.options(**options).mode("overwrite")
+        writer.partitionBy(*partition_by).parquet(self.path(version))
+
+    def files(self, versions: Sequence[int]) -> Files:
+        """The folders of the given versions."""
+        folders = [self.path(version) for version in versions]
+        return Files(self.folder, folders, f"{self.schema}, {VERSION} bigint", [VERSION])
 
     def read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given versions, each with its number in the column `version`."""
-        schema = f"{self.schema}, {VERSION} bigint"
-        if not versions:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*map(self.path, versions))
+        return self.files(versions).read(self.spark)
 
     def latest(self) -> DataFrame:
         """The newest finished version, for tables in which every version is a full copy."""

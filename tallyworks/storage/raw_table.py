@@ -1,23 +1,48 @@
 """The raw vote table, which is added to and replaced one source at a time.
 
 A source is a landed file or a named batch; its name is in every row's `file_path`. Each load
-writes its rows to a new folder and then lists its sources in a ledger. The table consists of each
-source's rows from the last load that lists it. So a load counts in full or not at all, and
-replacing a file rewrites none of the other files' rows.
+writes its rows to a new folder, by round and state, and then lists its sources in a ledger. The
+table consists of each source's rows from the last load that lists it. So a load counts in full or
+not at all, and replacing a file rewrites none of the other files' rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks import schemas
-from tallyworks.operators.joins import broadcast_if_few
+from tallyworks.functions.ballots import state_code
+from tallyworks.operators.joins import broadcast_if_few, join_null_safe, small_side
 from tallyworks.operators.ranking import top_rows
-from tallyworks.storage.folders import VERSION, VersionedTable
+from tallyworks.session import shuffle_width
+from tallyworks.storage.folders import VERSION, Files, VersionedTable, conform
+from tallyworks.storage.slices import SLICE_FOLDERS, slice_columns, subfolders
 
-LEDGER_SCHEMA = """
+LEDGER_SCHEMA = f"""
     file_path string, size_bytes bigint, modified_at timestamp_ntz, fingerprint bigint,
+    archive_id bigint, {schemas.FILE_FORMAT},
+    {", ".join(f"{reason} bigint" for reason in schemas.REJECTION_REASONS)},
     replaces bigint, rows_kept bigint
 """
+FILE_ROWS = 10_000_000
+
+# Beside the table's rows, a load keeps those with a `reason`: rejected records and file headers.
+_STORED_SCHEMA = schemas.extended(
+    f"{schemas.LOADED_VOTES}, reason string, {schemas.FILE_FORMAT}, kept boolean", SLICE_FOLDERS
+)
+_LEVELS = ("kept", *SLICE_FOLDERS)
+# The folder of rows that are filed by anything but their round and state.
+_UNSORTED = "unsorted-"
+
+
+def unsorted_folder(name: Column) -> dict[str, Column]:
+    """A layout that files rows under `name` alone. Every refresh has to read such folders."""
+    return {"turno": F.lit(None), "state": F.concat_ws("", F.lit(_UNSORTED), name)}
+
+
+def _by_slice() -> dict[str, Column]:
+    return slice_columns(F.col("nr_turno"), state_code("sg_uf"))
 
 
 class RawTable:
@@ -25,7 +50,7 @@ class RawTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._rows = VersionedTable(spark, f"{folder}/rows", schemas.LOADED_VOTES)
+        self._rows = VersionedTable(spark, f"{folder}/rows", _STORED_SCHEMA)
         self._ledger = VersionedTable(spark, f"{folder}/ledger", LEDGER_SCHEMA)
 
     def sources(self) -> DataFrame:
@@ -33,45 +58,62 @@ class RawTable:
         entries = self._ledger.read(self._ledger.versions())
         return top_rows(entries, ["file_path"], [F.desc(VERSION)], 1, "_age").drop("_age")
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later loads do not change the returned rows."""
-        loads = self._ledger.versions()
-        if len(loads) <= 1:
-            return self._rows.read(loads).drop(VERSION)
-        entries = self._ledger.read(loads)
-        replaced = entries.select("file_path", F.col("replaces").alias(VERSION)).dropna()
-        listed = dict(entries.groupBy(VERSION).count().collect())
-        lost = dict(replaced.groupBy(VERSION).count().collect())
-        # Only loads that lost some of their sources need a join; those that lost all are not read.
-        thinned = {load: count for load, count in lost.items() if count < listed[load]}
-        gone = replaced.where(F.col(VERSION).isin(list(thinned)))
-        gone = broadcast_if_few(gone, sum(thinned.values()))
-        survivors = self._rows.read(list(thinned)).join(gone, ["file_path", VERSION], "left_anti")
-        intact = self._rows.read([load for load in loads if load not in lost])
-        return intact.unionByName(survivors).drop(VERSION)
+    def files(self) -> tuple[Files, Files]:
+        """The loads that still hold rows, and the ledger whose `replaces` withdraws some."""
+        intact, thinned = self._live_loads()
+        return self._row_files([*intact, *thinned]), self._ledger.files(self._ledger.versions())
 
-    def load(self, sources: DataFrame, rows: DataFrame) -> int:
-        """Make `rows` the only rows of `sources`, and return their number.
+    def read(self, slices: Collection[str] | None = None, with_files: bool = False) -> DataFrame:
+        """The table as it is now. Later loads do not change the returned rows.
 
-        `sources` has one row per `file_path`, including those that yield no rows. Columns are
-        matched by name, and absent ones become null.
+        With `slices`, folders that cannot hold rows of those are not read. `with_files` adds the
+        `data_file` that each row lies in.
         """
-        load = self._rows.next_version()
-        self._rows.write(rows, load)
-        kept = self._rows.read([load]).groupBy("file_path").agg(F.count("*").alias("rows_kept"))
-        earlier = self.sources().select("file_path", F.col(VERSION).alias("replaces"))
-        entries = sources.join(kept, "file_path", "left").join(earlier, "file_path", "left")
-        self._ledger.write(entries.fillna(0, ["rows_kept"]), load)
-        return self._rows.read([load]).count()
+        columns = schemas.column_names(schemas.LOADED_VOTES)
+        if with_files:
+            columns.append("data_file")
+
+        def rows(loads: Sequence[int]) -> DataFrame:
+            files = self._row_files(loads, slices)
+            location = F.col("_metadata.file_path") if files.folders else F.lit(None).cast("string")
+            placed = files.read(self.spark).withColumn("data_file", location)
+            return placed.select(*columns, VERSION)
+
+        intact, thinned = self._live_loads()
+        if not thinned:
+            return rows(intact).drop(VERSION)
+        gone = self._replaced().where(F.col(VERSION).isin(list(thinned)))
+        gone = broadcast_if_few(gone, sum(thinned.values()))
+        survivors = rows(list(thinned)).join(gone, ["file_path", VERSION], "left_anti")
+        return rows(intact).unionByName(survivors).drop(VERSION)
 
-    def compact(self) -> int:
-        """Copy the current rows, unchanged, into one load, and return their number.
+    def load(
+        self, sources: DataFrame, rows: DataFrame, layout: Mapping[str, Column] | None = None
+    ) -> int:
+        """Make `rows` the only rows of `sources`, and return how many are kept.
 
-        The row folders of all earlier loads are then no longer read, and may be expired.
+        `sources` has one row per `file_path`, including those that yield no rows. Columns are
+        matched by name, and absent ones become null. Rows with a `reason` stay out of the table;
+        the ledger counts them, and takes each file's format from them.
         """
-        return self.load(self.sources().drop("replaces", "rows_kept", VERSION), self.read())
+        load = self._write(rows, layout or _by_slice())
+        reason = F.col("reason")
+        figures = self._rows.read([load]).groupBy("file_path").agg(
+            F.count_if("kept").alias("rows_kept"),
+            *(F.count_if(reason == name).alias(name) for name in schemas.REJECTION_REASONS),
+        )
+        # Only a header's row has a format, so this reads one row per file.
+        formats = self._rows.read([load]).where(~F.col("kept") & F.col("encoding").isNotNull())
+        entries = sources.join(figures, "file_path", "left").join(
+            formats.select("file_path", *schemas.column_names(schemas.FILE_FORMAT)),
+            "file_path",
+            "left",
+        )
+        return self._commit(entries.fillna(0, figures.columns[1:]), load)
 
-    def append(self, batch: DataFrame, name: str) -> int:
+    def append(
+        self, batch: DataFrame, name: str, layout: Mapping[str, Column] | None = None
+    ) -> int:
         """Add all rows of `batch`, repeats too, and return their number.
 
         `name` identifies the delivery: a batch whose name is already in the table is not added
@@ -80,4 +122,60 @@ class RawTable:
         if not self.sources().where(F.col("file_path") == name).isEmpty():
             return 0
         source = self.spark.range(1, numPartitions=1).select(F.lit(name).alias("file_path"))
-        return self.load(source, batch.withColumn("file_path", F.lit(name)))
+        rows = conform(batch, schemas.RAW_VOTES).withColumn("file_path", F.lit(name))
+        return self.load(source, rows, layout)
+
+    def compact(self, file_rows: int = FILE_ROWS) -> int:
+        """Copy the current rows, unchanged, into few files per slice, and return their number.
+
+        No file has more than `file_rows` rows. A slice that needs n files is dealt out to n tasks,
+        and so gets at most 2n - 1. The folders of all earlier loads may then be expired.
+        """
+        levels = list(SLICE_FOLDERS)
+        rows = self.read(with_files=True).withColumns(_by_slice())
+        needed = rows.groupBy(levels).agg(F.ceil(F.count("*") / file_rows).alias("files"))
+        # The file that a row comes from is hashed too, so that copies of one row are spread.
+        part = F.pmod(F.xxhash64(*rows.columns), "files")
+        dealt = join_null_safe(rows, small_side(needed), levels).repartition(
+            shuffle_width(self.spark), *levels, part
+        )
+        load = self._write(dealt, {}, file_rows)
+        return self._commit(self.sources().drop("replaces", VERSION), load)
+
+    def _write(
+        self, rows: DataFrame, layout: Mapping[str, Column], file_rows: int = FILE_ROWS
+    ) -> int:
+        load = self._rows.next_version()
+        filed = conform(rows, _STORED_SCHEMA).withColumn("kept", F.isnull("reason"))
+        folders = {level: F.when(F.col("kept"), value) for level, value in layout.items()}
+        self._rows.write(filed.withColumns(folders), load, _LEVELS, file_rows)
+        return load
+
+    def _commit(self, entries: DataFrame, load: int) -> int:
+        earlier = self.sources().select("file_path", F.col(VERSION).alias("replaces"))
+        self._ledger.write(entries.join(earlier, "file_path", "left"), load)
+        return self._ledger.read([load]).agg(F.sum("rows_kept")).first()[0] or 0
+
+    def _replaced(self) -> DataFrame:
+        """Each source with a `version` of it that a later load has replaced."""
+        entries = self._ledger.read(self._ledger.versions())
+        return entries.select("file_path", F.col("replaces").alias(VERSION)).dropna()
+
+    def _live_loads(self) -> tuple[list[int], dict[int, int]]:
+        """The loads that lost no source, and those that lost only some, with how many."""
+        loads = self._ledger.versions()
+        lost = dict(self._replaced().groupBy(VERSION).count().collect()) if loads[1:] else {}
+        listed = dict(self._ledger.read(loads).groupBy(VERSION).count().collect()) if lost else {}
+        thinned = {load: count for load, count in lost.items() if count < listed[load]}
+        return [load for load in loads if load not in lost], thinned
+
+    def _row_files(self, loads: Sequence[int], slices: Collection[str] | None = None) -> Files:
+        folders = [
+            f"{kept}/{name}"
+            for kept in (f"{self._rows.path(load)}/kept=true" for load in loads)
+            for name in subfolders(self.spark, kept)
+            if slices is None or name in slices or _UNSORTED in name
+        ]
+        levels = {VERSION: "bigint", "kept": "boolean", **SLICE_FOLDERS}
+        schema = schemas.extended(schemas.LOADED_VOTES, levels)
+        return Files(self._rows.folder, folders, schema, tuple(levels))

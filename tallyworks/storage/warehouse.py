@@ -1,16 +1,17 @@
 """The warehouse: one folder with the raw table, the tables derived from it and the audit log."""
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks import schemas
 from tallyworks.operators.ranking import ascending
 from tallyworks.storage.audit_log import AuditLog
-from tallyworks.storage.folders import conform, is_finished, replacing_writer
+from tallyworks.storage.folders import Files, conform
 from tallyworks.storage.raw_table import RawTable
+from tallyworks.storage.slices import PublishedTable
 from tallyworks.workspace import new_folder
 
 # A slice is the part of a table that a refresh can replace on its own.
@@ -37,7 +38,7 @@ class Table:
         return schemas.column_names(self.schema)
 
 
-STAGING = Table("staging", schemas.STAGING, "quantidade_votos")
+STAGING = Table("staging", schemas.STAGING, "quantidade_votos", sliced=True)
 FACT = Table("fact", schemas.FACT, "quantidade_votos", "ranking_municipio", sliced=True)
 NATIONAL = Table(
     "national",
@@ -59,7 +60,9 @@ MUNICIPAL = Table(
     "total_votos_municipio",
     "ranking_no_municipio",
     ("turno", "uf", "nome_municipio", "nome_cargo", "ranking_no_municipio", "codigo_municipio"),
+    sliced=True,
 )
+CANONICAL_MUNICIPAL = replace(MUNICIPAL, name="canonical_municipal", sliced=False)
 CHECKS = Table("checks", schemas.CHECK_RESULTS, report_order=("table_name", "column_name"))
 DERIVED_TABLES = (STAGING, FACT, NATIONAL, STATE, MUNICIPAL)
 
@@ -83,14 +86,16 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def has(self, table: Table) -> bool:
-        """Whether `table` is there and its last build has finished."""
-        return is_finished(self.spark, self.path(table.name))
+        """Whether any build of `table` has finished."""
+        return self._published(table).exists()
 
-    def read(self, table: Table) -> DataFrame:
-        """The stored rows of `table`. One whose build stopped midway is never read as empty."""
-        self._require(table)
-        stored = self.spark.read.schema(table.schema).parquet(self.path(table.name))
-        return conform(stored, table.schema)
+    def files(self, table: Table) -> Files:
+        """Where the current rows of `table` lie."""
+        return self._published(table).files()
+
+    def read(self, table: Table, slices: Collection[str] | None = None) -> DataFrame:
+        """The rows of `table`, or of some of its `slices`. One never built is not read as empty."""
+        return conform(self._published(table).files(slices).read(self.spark), table.schema)
 
     def report(self, table: Table) -> DataFrame:
         """The stored rows of `table` in its report order, if it has one."""
@@ -98,30 +103,15 @@ class Warehouse:
         return rows.orderBy(ascending(*table.report_order)) if table.report_order else rows
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write `rows` as `table` in place of any earlier one, and return the stored table."""
-        writer = self._writer(table, rows).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(table.name))
+        """Publish `rows` as `table`, and return it. Until then, readers get the earlier table."""
+        self._published(table).replace(rows.select(table.columns))
         return self.read(table)
 
     def replace_slices(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the slices that occur in `rows`, and return the whole stored table."""
-        if not table.sliced:
-            raise ValueError(f"the {table.name} table is not stored in slices")
-        self._require(table)
-        writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table.name))
+        """Replace the slices that occur in `rows`, all or none, and return the whole table."""
+        self._published(table).replace_slices(rows.select(table.columns))
         return self.read(table)
 
-    def _require(self, table: Table) -> None:
-        if not self.has(table):
-            raise FileNotFoundError(f"{self.root} has no finished {table.name} table; rebuild it")
-
-    @staticmethod
-    def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.selectExpr(table.columns)
-        if not table.sliced:
-            return replacing_writer(rows)
-        # Not every text survives as a folder name (empty text comes back as null), so the state
-        # stays in the files, and a malformed one gets a folder named by its digest.
-        folder = F.when(F.col("uf").rlike(r"\A[A-Z]{2}\z"), F.col("uf")).otherwise(F.md5("uf"))
-        return replacing_writer(rows.withColumn("state", folder)).partitionBy("turno", "state")
+    def _published(self, table: Table) -> PublishedTable:
+        slice_by = SLICE if table.sliced else ()
+        return PublishedTable(self.spark, self.path(table.name), table.schema, slice_by)

@@ -1,18 +1,14 @@
 """Keyed tables that a stream changes batch by batch, writing only the rows that changed."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks import schemas
-from tallyworks.operators.joins import broadcast_if_few, join_null_safe
+from tallyworks.operators.ranking import top_rows
 from tallyworks.storage.folders import VERSION, VersionedTable
 
 SNAPSHOT_INTERVAL = 50
-# Up to this many values of the first key are handed to the Parquet reader as a filter.
-_MOST_FILTER_VALUES = 200
 
 
 def commit_batch(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
@@ -25,54 +21,24 @@ def commit_batch(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
 
 
 class ChangeLog:
-    """A table stored as one folder of changed rows per batch, which are merged per key on reading.
+    """An upsert sink: one folder of changed rows per batch, of which each key's latest counts.
 
-    By default a key's row is the one from the latest batch, which makes a write an upsert. `merge`
-    replaces that by other aggregates. Every so many batches the merged table is stored, so that
-    readers never go far back. Files are sorted by the first key, so a look-up can skip pages.
+    Every so many batches the merged table is stored, so that readers never go far back.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        keys: Sequence[str],
-        merge: Sequence[Column] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
         self._changes = VersionedTable(spark, f"{folder}/changes", schema)
         self._snapshots = VersionedTable(spark, f"{folder}/snapshots", schema)
-        self._keys = list(keys)
-        values = [name for name in schemas.column_names(schema) if name not in keys]
-        self._merge = merge or [F.max_by(name, VERSION).alias(name) for name in values]
+        self._keys = keys
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Store one batch's changed rows, at most one per key."""
-        commit_batch(self._changes, changes.sortWithinPartitions(self._keys[0]), batch_id)
+        commit_batch(self._changes, changes, batch_id)
         if (batch_id + 1) % SNAPSHOT_INTERVAL == 0:
-            self._snapshots.write(self.read().sortWithinPartitions(self._keys[0]), batch_id)
+            self._snapshots.write(self.read(), batch_id)
 
     def read(self) -> DataFrame:
-        """One merged row per key."""
-        return self.merged(self._rows())
-
-    def merged(self, rows: DataFrame) -> DataFrame:
-        """Reduce rows of this table's shape to one per key."""
-        merged = rows.groupBy(self._keys).agg(*self._merge)
-        return merged.select(schemas.column_names(self._changes.schema))
-
-    def history(self, batch_id: int, keys: Sequence[str]) -> DataFrame:
-        """All unmerged rows that share `keys` with a batch's; `is_new` marks the batch's own."""
-        new, old = self._changes.read([batch_id]), self._rows(before=batch_id)
-        values = [row[0] for row in new.select(keys[0]).distinct().take(_MOST_FILTER_VALUES + 1)]
-        if len(values) <= _MOST_FILTER_VALUES and None not in values:
-            old = old.where(F.col(keys[0]).isin(values))
-        changed = broadcast_if_few(new.select(*keys), new.count())
-        rows = join_null_safe(old, changed, keys, "left_semi").unionByName(new)
-        return rows.withColumn("is_new", F.col(VERSION) == batch_id)
-
-    def _rows(self, before: float = math.inf) -> DataFrame:
-        base = [version for version in self._snapshots.versions() if version < before][-1:]
-        after = base[0] if base else -1
-        recent = [version for version in self._changes.versions(after) if version < before]
-        return self._snapshots.read(base).unionByName(self._changes.read(recent))
+        """The latest row of each key."""
+        base = self._snapshots.versions()[-1:]
+        rows = self._snapshots.read(base).union(self._changes.read(self._changes.versions(*base)))
+        return top_rows(rows, self._keys, [F.desc(VERSION)], 1, "_age").drop(VERSION, "_age")

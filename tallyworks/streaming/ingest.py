@@ -1,35 +1,33 @@
 """Streams that move rows downstream: loading files, staging votes and dropping resent counts."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks import schemas
 from tallyworks.marts.staging import stage_votes
 from tallyworks.marts.tallies import with_clean_key
-from tallyworks.sources.csv_files import kept_rows, parse_files
-from tallyworks.streaming.job import AppendingJob, replay
+from tallyworks.plans.loading import load_files
+from tallyworks.sources.csv_sources import TableSource
+from tallyworks.storage.warehouse import Warehouse
+from tallyworks.streaming.combine import combine_nearby
+from tallyworks.streaming.job import AppendingJob, StreamJob, replay
 
 
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop repeats before the shuffle, which streaming deduplication does not do by itself.
+class FileLoadStream(StreamJob):
+    """Loads arriving CSV files into the raw table of the warehouse whose root is `folder`.
 
-    Otherwise every copy of a row that is resent without end would travel to the same task.
+    Each batch is a load like any other, so the ledger keeps a replayed one from counting twice.
     """
-    for batch in batches:
-        rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-        yield from rows.aggregate([]).to_batches()
-
 
-class FileLoadStream(AppendingJob):
-    """Appends the good records of arriving CSV files to a raw table."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._load)
 
-    schema = schemas.LOADED_VOTES
+    def result(self) -> DataFrame:
+        return Warehouse(self.spark, self.folder).raw.read()
 
-    def rows(self, stream: DataFrame) -> DataFrame:
-        return kept_rows(parse_files(stream))
+    def _load(self, files: DataFrame, batch_id: int) -> None:
+        load_files(Warehouse(files.sparkSession, self.folder).raw, TableSource(files))
 
 
 class StagingStream(AppendingJob):
@@ -50,7 +48,7 @@ class DistinctCountStream(AppendingJob):
     def rows(self, stream: DataFrame) -> DataFrame:
         counts = with_clean_key(stream.where(F.col("qt_votos") > 0))
         counts = counts.select(schemas.column_names(self.schema))
-        return counts.mapInArrow(_without_nearby_copies, self.schema).dropDuplicates()
+        return combine_nearby(counts).dropDuplicates()
 
 
 def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyworks.session import session_settings, shuffle_width
 from tallyworks.sources.tables import INPUT_SCHEMAS, input_path, read_input
+from tallyworks.storage.folders import size_on_storage
 from tallyworks.streaming.change_log import ChangeLog
 from tallyworks.workspace import new_folder
 
+BATCH_BYTES = 256 * 2**30
 _FILES_PER_REPLAYED_BATCH = 4
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ON_DISK_STATE = {
@@ -27,25 +29,30 @@ _ON_DISK_STATE = {
 def watch_folder(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that appear in `folder`, with an input table's schema."""
+    """A stream of the Parquet files that appear in `folder`, with an input table's schema.
+
+    A batch takes at most `files_per_batch` files or, without that, `BATCH_BYTES`.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     reader = spark.readStream.schema(INPUT_SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.options(**limit or {"maxBytesPerTrigger": BATCH_BYTES}).parquet(folder)
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
     """A stored input table as a stream of about `batches` batches, as for a backfill.
 
-    A stream advances by whole files, so a table with too few is first copied into more.
+    A large table takes more, of `BATCH_BYTES` each. A stream advances by whole files, so a table
+    with too few is first copied into more.
     """
-    folder, stored = input_path(data_dir, table), read_input(spark, data_dir, table)
-    if len(stored.inputFiles()) < max(batches, 2):
-        folder = new_folder(spark, "replay")
+    folder = input_path(data_dir, table)
+    files, size = size_on_storage(spark, folder)
+    if files < max(batches, 2):
+        stored, folder = read_input(spark, data_dir, table), new_folder(spark, "replay")
         rows_per_file = math.ceil(stored.count() / (batches * _FILES_PER_REPLAYED_BATCH))
         stored.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        stored = spark.read.schema(stored.schema).parquet(folder)
-    return watch_folder(spark, folder, table, math.ceil(len(stored.inputFiles()) / batches))
+        files, size = size_on_storage(spark, folder)
+    is_small = size <= batches * BATCH_BYTES
+    return watch_folder(spark, folder, table, math.ceil(files / batches) if is_small else None)
 
 
 class StreamJob(ABC):
@@ -88,7 +95,11 @@ class StreamJob(ABC):
 
     def _settings(self) -> dict[str, str]:
         """Settings that the query takes as it starts. A configured state store is respected."""
-        settings = {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
+        settings = {
+            "spark.sql.shuffle.partitions": str(shuffle_width(self.spark)),
+            # Spark refuses chained state lest a watermark drop its rows, and these jobs set none.
+            "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+        }
         if self.has_large_state and not self.spark.conf.get(f"{_STATE_STORE}.providerClass", None):
             settings |= _ON_DISK_STATE
         return settings

@@ -1,40 +1,16 @@
 """Live results: the national scoreboard, municipal leaders, and the runoff against round one."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyworks import schemas
-from tallyworks.functions.arithmetic import sum_where
-from tallyworks.functions.ballots import (
-    FIRST_ROUND,
-    MAJORITY_OFFICES,
-    ROUNDS,
-    RUNOFF,
-    leader,
-    names_candidate,
-    office_name,
-)
-from tallyworks.marts.results import CANDIDATE, with_national_standings
-from tallyworks.marts.staging import (
-    SECTION,
-    in_sections,
-    is_staged,
-    presidential,
-    stage_votes,
-    sum_votes,
-    valid_votes,
-)
-from tallyworks.marts.tallies import TALLY_KEY, with_clean_key
+from tallyworks.functions.ballots import leader, names_candidate, office_name
+from tallyworks.marts.results import CANDIDATE, MUNICIPAL_CONTEST, with_national_standings
+from tallyworks.marts.staging import in_sections, presidential, stage_votes, sum_votes, valid_votes
 from tallyworks.storage.folders import VersionedTable
-from tallyworks.streaming.change_log import ChangeLog, commit_batch
-from tallyworks.streaming.job import StreamJob, replay
-
-# A tally's current version is the highest by these columns. `counted` is what it adds to results.
-_VERSION_ORDER = ("created_at", "qt_votos", "counted")
-_CONTEST = ("codigo_municipio", "turno", "nome_cargo")
-_SECTION_CANDIDATE = (*SECTION, "uf", "numero_candidato")
-_ROUND_VOTES = ("votos_1", "votos_2")
+from tallyworks.streaming.change_log import commit_batch
+from tallyworks.streaming.differences import match_gains, vote_changes
+from tallyworks.streaming.job import StreamJob, UpsertingJob, replay
 
 
 class ScoreboardStream(StreamJob):
@@ -63,152 +39,50 @@ class ScoreboardStream(StreamJob):
         commit_batch(self._boards, with_national_standings(totals), batch_id)
 
 
-class MunicipalLeaderStream(StreamJob):
-    """Keeps each municipal contest's leader current, counting only the latest version of a tally.
+class MunicipalLeaderStream(UpsertingJob):
+    """Keeps each municipal contest current, counting only the latest version of a tally.
 
-    A correction must take back the votes of the version before it, which a streaming aggregate
-    cannot do. So each batch is turned into the difference that it makes to every candidate's
-    total, and only the contests with such a difference are decided again.
+    After each batch, the changed totals of the contests that it touched are upserted. A contest's
+    leader is the largest of its stored totals.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        contest = "turno int, codigo_municipio bigint, nome_cargo string"
-        self._tallies = ChangeLog(
-            spark,
-            f"{folder}/tallies",
-            f"{schemas.TALLY_KEY}, created_at timestamp_ntz, qt_votos int, counted int",
-            TALLY_KEY,
-            [F.max(F.struct(*_VERSION_ORDER))[name].alias(name) for name in _VERSION_ORDER],
-        )
-        self._totals = ChangeLog(
-            spark,
-            f"{folder}/totals",
-            f"{contest}, numero_candidato int, votos bigint",
-            [*_CONTEST, "numero_candidato"],
-            [F.sum("votos").alias("votos")],
-        )
-        self._leaders = ChangeLog(
-            spark,
-            f"{folder}/leaders",
-            f"""
-            {contest}, numero_candidato int, votos_lider bigint, total_votos bigint,
-            vencedor boolean
-            """,
-            _CONTEST,
-        )
+    schema = """
+        turno int, codigo_municipio bigint, nome_cargo string, numero_candidato int, votos bigint
+    """
+    keys = (*MUNICIPAL_CONTEST, "numero_candidato")
+    has_large_state = True
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        versions = (
-            with_clean_key(stream)
-            .where(F.col("cd_cargo").isin(*MAJORITY_OFFICES))
-            .dropna(subset=["nr_turno", "cd_municipio", "nr_votavel"])
-            .withColumn("counted", F.when(is_staged(), F.col("qt_votos")).otherwise(0))
-            .select(*TALLY_KEY, *_VERSION_ORDER)
-        )
-        return versions.writeStream.foreachBatch(self._apply)
+    def rows(self, stream: DataFrame) -> DataFrame:
+        changes = vote_changes(stream).withColumn("nome_cargo", office_name("codigo_cargo"))
+        return changes.groupBy(*self.keys).agg(F.sum("votos").alias("votos"))
 
     def result(self) -> DataFrame:
-        return self._leaders.read().where(F.col("total_votos") > 0)
-
-    def _apply(self, versions: DataFrame, batch_id: int) -> None:
-        self._tallies.write(self._tallies.merged(versions), batch_id)
-        self._totals.write(self._differences(self._tallies.history(batch_id, TALLY_KEY)), batch_id)
-        totals = self._totals.merged(self._totals.history(batch_id, _CONTEST))
-        leaders = totals.groupBy(*_CONTEST).agg(
+        leaders = super().result().where("votos > 0").groupBy(*MUNICIPAL_CONTEST).agg(
             leader("numero_candidato", "votos").alias("numero_candidato"),
             F.max("votos").alias("votos_lider"),
             F.sum("votos").alias("total_votos"),
         )
-        decided = leaders.withColumn("vencedor", names_candidate("numero_candidato"))
-        self._leaders.write(decided, batch_id)
-
-    @staticmethod
-    def _differences(history: DataFrame) -> DataFrame:
-        now = F.max(F.struct(*_VERSION_ORDER))["counted"]
-        before = F.max(F.when(~F.col("is_new"), F.struct(*_VERSION_ORDER)))["counted"]
-        tallies = history.groupBy(*TALLY_KEY).agg((now - F.zeroifnull(before)).alias("votos"))
-        return (
-            tallies.where(F.col("votos") != 0)
-            .groupBy(
-                F.col("nr_turno").alias("turno"),
-                F.col("cd_municipio").alias("codigo_municipio"),
-                office_name("cd_cargo").alias("nome_cargo"),
-                F.col("nr_votavel").alias("numero_candidato"),
-            )
-            .agg(F.sum("votos").alias("votos"))
-        )
+        return leaders.withColumn("vencedor", names_candidate("numero_candidato"))
 
 
-class MatchedSwingStream(StreamJob):
+class MatchedSwingStream(UpsertingJob):
     """Compares each candidate's two rounds over the sections in which both have arrived.
 
-    The rounds are summed per section instead of joined row by row, so repeats never multiply. Each
-    batch adds to the published comparison only what its own sections change.
+    The rounds are summed per section instead of joined row by row, so repeats never multiply.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._sections = ChangeLog(
-            spark,
-            f"{folder}/sections",
-            """
-            uf string, codigo_municipio bigint, zona int, secao int, numero_candidato int,
-            votos_1 bigint, votos_2 bigint
-            """,
-            _SECTION_CANDIDATE,
-            [F.sum(name).alias(name) for name in _ROUND_VOTES],
-        )
-        self._comparisons = VersionedTable(
-            spark,
-            f"{folder}/comparison",
-            """
-            uf string, numero_candidato int, matched_sections bigint,
-            votos_1 bigint, votos_2 bigint, growth double
-            """,
-        )
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        turno, votes = F.col("turno"), F.col("quantidade_votos")
-        rows = in_sections(valid_votes(presidential(stage_votes(stream))))
-        by_round = rows.where(turno.isin(*ROUNDS)).select(
-            *_SECTION_CANDIDATE,
-            F.when(turno == FIRST_ROUND, votes).otherwise(0).alias("votos_1"),
-            F.when(turno == RUNOFF, votes).otherwise(0).alias("votos_2"),
-        )
-        return by_round.writeStream.foreachBatch(self._apply)
-
-    def result(self) -> DataFrame:
-        return self._comparisons.latest()
-
-    def _apply(self, rows: DataFrame, batch_id: int) -> None:
-        self._sections.write(self._sections.merged(rows), batch_id)
-        gains = self._gains(self._sections.history(batch_id, _SECTION_CANDIDATE))
-        comparison = (
-            gains.unionByName(self.result().drop("growth"))
-            .groupBy("uf", "numero_candidato")
-            .agg(*(F.sum(name).alias(name) for name in ("matched_sections", *_ROUND_VOTES)))
-            .withColumn("growth", F.col("votos_2") / F.col("votos_1"))
-        )
-        self._comparisons.write(comparison, batch_id)
-
-    @staticmethod
-    def _gains(history: DataFrame) -> DataFrame:
-        """A newly matched section adds all its votes; one matched before adds only the new ones."""
-        is_new = F.col("is_new")
-
-        def matched_on(rows: Column) -> Column:
-            return (sum_where(rows, "votos_1") > 0) & (sum_where(rows, "votos_2") > 0)
-
-        def gain(votes: str) -> Column:
-            return F.when(matched_on(~is_new), sum_where(is_new, votes)).otherwise(F.sum(votes))
-
-        sections = history.groupBy(*_SECTION_CANDIDATE).agg(
-            matched_on(F.lit(True)).alias("is_matched"),
-            (~matched_on(~is_new)).cast("long").alias("matched_sections"),
-            *(gain(name).alias(name) for name in _ROUND_VOTES),
-        )
-        return sections.where("is_matched").drop("is_matched", *SECTION)
+    schema = """
+        uf string, numero_candidato int, matched_sections bigint,
+        votos_1 bigint, votos_2 bigint, growth double
+    """
+    keys = ("uf", "numero_candidato")
+    has_large_state = True
+
+    def rows(self, stream: DataFrame) -> DataFrame:
+        gains = match_gains(in_sections(valid_votes(presidential(stage_votes(stream)))))
+        sums = (F.sum(name).alias(name) for name in gains.drop(*self.keys).columns)
+        growth = F.sum("votos_2") / F.sum("votos_1")
+        return gains.groupBy(*self.keys).agg(*sums, growth.alias("growth"))
 
 
 def stream_national_results(spark: SparkSession, data_dir: str) -> DataFrame:

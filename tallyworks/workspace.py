@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,12 +35,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stored(frame: DataFrame, purpose: str) -> DataFrame:
+def stored(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `frame` once into a Parquet table of its own in the shared folder.
 
     Unlike a checkpoint, the table is compressed, and its readers skip the columns they don't need.
     """
     spark = frame.sparkSession
     path = new_folder(spark, purpose)
-    frame.write.parquet(path)
+    frame.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

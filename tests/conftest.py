@@ -39,6 +39,7 @@ def odd_data(tmp_path_factory) -> str:
         vote_files=made_up.odd_files(),
         vote_archives=made_up.odd_archives(),
         run_log=made_up.odd_log(),
+        section_electorate=made_up.odd_register(),
     )
 
 

@@ -126,6 +126,28 @@ def odd_batch() -> list[dict]:
     return [row for row in rows if (row["sg_uf"] or "").strip().upper() != "BB"]
 
 
+def registered(entry_id: int, section: int | None, voters: int | None, **others) -> dict:
+    """An entry of the voter register for a section in the zone of `vote`."""
+    place = {"sg_uf": "AA", "cd_municipio": 1, "nu_zona": 1, "nu_secao": section}
+    return {"entry_id": entry_id, **place, "qt_aptos": voters} | others
+
+
+def odd_register() -> list[dict]:
+    """Entries that clash and have gaps, for most sections of `odd_votes` and for some others."""
+    chance = random.Random(5)
+    return [
+        registered(
+            entry_id,
+            chance.choice([None, *range(1, 8)]),
+            chance.choice([None, -1, 0, 60, 200, 900, 900]) if entry_id else MAX_INT,
+            sg_uf=chance.choice(["AA", "AA", " bb ", "BB", "", None]),
+            cd_municipio=chance.choice([None, 99, *range(1, 6)]),
+            nu_zona=chance.choice([None, *range(1, 5)]),
+        )
+        for entry_id in chance.sample(range(400), 400)
+    ]
+
+
 def odd_log() -> list[dict]:
     chance = random.Random(4)
     tasks = ["download", "load", "load", "staging", "marts", "checks", "x"]

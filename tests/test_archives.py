@@ -9,10 +9,11 @@ from urllib.parse import unquote
 import pytest
 
 from tallyworks.sources import archives
-from tallyworks.sources.file_store import FileStore, location_of
+from tallyworks.sources.csv_sources import StoreSource
+from tallyworks.sources.file_store import RANGE_BYTES, FileStore, location_of
 from tallyworks.sources.task_io import SharedFolder
 from tests import brute_force, made_up
-from tests.compare import assert_rows
+from tests.compare import assert_rows, records
 
 
 def expected_landing(data: str) -> list[tuple]:
@@ -64,6 +65,38 @@ def test_landing_overwrites_stored_files_and_reports_unreadable_archives(spark,
     assert_rows(spark.read.parquet(f"{tmp_path}/unreadable_archives").select("archive_id"), [(2,)])
 
 
+def test_later_landings_open_only_new_downloads_and_write_only_new_bytes(spark, tmp_path):
+    store = FileStore(spark, str(tmp_path))
+
+    def land(*downloads: dict):
+        files = archives.land_archives(made_up.frame(spark, "vote_archives", downloads), store).files
+        return files.select("file_path", "archive_id")
+
+    land(made_up.download(1, made_up.zipped(("a.csv", b"same"), ("b.csv", b"old"))))
+    written = (tmp_path / "landing" / "a.csv").stat()
+    # Were the first download opened again, these bytes would show it as unreadable.
+    taken = made_up.download(1, b"?")
+    newer = made_up.download(2, made_up.zipped(("a.csv", b"same"), ("b.csv", b"new")), minutes=5)
+    overtaken = made_up.download(3, made_up.zipped(("b.csv", b"stale")), minutes=1)
+
+    for downloads in ([taken, newer], [taken, newer, overtaken], [taken, newer, overtaken]):
+        assert_rows(land(*downloads), [("landing/a.csv", 2), ("landing/b.csv", 2)])
+
+    assert (tmp_path / "landing" / "a.csv").stat().st_mtime_ns == written.st_mtime_ns
+    assert (tmp_path / "landing" / "b.csv").read_bytes() == b"new"
+    assert not (tmp_path / "unreadable_archives").exists()
+    assert len(list((tmp_path / "manifest").iterdir())) == 3
+
+
+def test_the_manifest_has_the_fingerprints_that_a_listing_would_compute(spark, warehouse):
+    store = FileStore(spark, warehouse.path("store"))
+    sizes = [0, 5, RANGE_BYTES, RANGE_BYTES + 1]
+    files = [made_up.stored_file(f"landing/{size}.csv", b"x" * size) for size in sizes]
+    store.put(made_up.frame(spark, "vote_files", files))
+    listed = StoreSource(store).candidates(warehouse.raw.sources())
+    assert_rows(store.manifest().select(listed.columns), [r.values() for r in records(listed)])
+
+
 def test_a_write_that_is_cut_short_leaves_the_earlier_file(tmp_path):
     def cut_short():
         yield b"half"

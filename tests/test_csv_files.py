@@ -11,7 +11,8 @@ from tallyworks.functions.times import utc_now
 from tallyworks.marts.tallies import TALLY_KEY
 from tallyworks.plans.loading import file_store, load_files, raw_vote_load
 from tallyworks.quality import files
-from tallyworks.sources.csv_files import HEADER_ALIASES, REJECTION_REASONS
+from tallyworks.schemas import REJECTION_REASONS
+from tallyworks.sources.csv_files import HEADER_ALIASES
 from tallyworks.sources.csv_sources import StoreSource
 from tallyworks.streaming.ingest import stream_file_load
 from tests import brute_force, made_up

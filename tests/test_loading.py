@@ -61,10 +61,10 @@ def test_a_load_that_stops_before_its_ledger_entry_leaves_no_rows(spark, warehou
 
     write = VersionedTable.write
 
-    def write_rows_only(table, frame, version):
+    def write_rows_only(table, *arguments):
         if table.folder.endswith("ledger"):
             raise OSError("storage went away")
-        write(table, frame, version)
+        write(table, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(VersionedTable, "write", write_rows_only)

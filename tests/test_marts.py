@@ -7,7 +7,7 @@ from tallyworks.marts.fact import build_fact, fact_build, stamp
 from tallyworks.marts.reports import national_top10, publish_listing, runoff_state_report
 from tallyworks.marts.results import municipal_mart, municipal_results, municipal_standings
 from tallyworks.marts.staging import read_staged, staging_build
-from tallyworks.marts.views import register_views
+from tallyworks.marts.views import register_view, register_views
 from tallyworks.monitoring.runs import run_status_view
 from tallyworks.operators import ranking
 from tallyworks.plans.rebuild import rebuild
@@ -78,6 +78,25 @@ def test_layers_are_rebuilt_apart_and_serve_analysts_sql(spark, warehouse):
     assert spark.sql("SELECT duration_seconds FROM v_pipeline_status").isEmpty()
 
 
+def test_a_report_keeps_its_own_rows_when_its_view_is_swapped(spark, tmp_path, monkeypatch):
+    folders = [
+        made_up.write_tables(tmp_path / str(votes), raw_votes=[vote(10, votes, nr_turno=2)])
+        for votes in (1, 2)
+    ]
+
+    def register_and_be_overtaken(table, rows):
+        register_view(table, rows)
+        monkeypatch.undo()
+        assert_rows(runoff_state_report(spark, folders[1]).select(STATE.votes), [(2,)])
+
+    monkeypatch.setattr("tallyworks.marts.reports.register_view", register_and_be_overtaken)
+    assert_rows(runoff_state_report(spark, folders[0]).select(STATE.votes), [(1,)])
+
+    by_name = spark.sql("SELECT total_votos_estado FROM mart_resultado_por_estado")
+    assert_rows(by_name, [(2,)])
+    assert all("/state/build=" in file for file in by_name.inputFiles())
+
+
 def test_an_unknown_layer_is_refused(spark, warehouse):
     with pytest.raises(ValueError, match="unknown layers"):
         rebuild(warehouse, warehouse.raw.read(), ["facts"])

@@ -11,9 +11,12 @@ from tallyworks.analytics import geography, parties, races
 from tallyworks.estimates import sketches
 from tallyworks.marts import reports
 from tallyworks.marts.fact import build_fact, fact_build
-from tallyworks.marts.staging import read_staged
+from tallyworks.marts.staging import read_staged, stage_votes
 from tallyworks.monitoring import runs
+from tallyworks.operators import ranking
 from tallyworks.quality import files, names, rows, sections
+from tallyworks.quality.checks import check_raw_votes
+from tallyworks.sources.tables import read_input
 
 
 def plan_of(frame: DataFrame, capsys) -> str:
@@ -38,6 +41,23 @@ def test_the_fact_takes_one_shuffle_and_one_window(spark, small_data, capsys):
     assert [count_of(step, plan) for step in ("Scan", "Exchange", "Sort", "Window")] == [1] * 4
 
 
+@pytest.mark.parametrize("small_group_rows", [20, 50_000])
+@pytest.mark.parametrize("job", ["fact", "checks"])
+def test_raw_votes_are_read_twice_at_most(spark, odd_data, monkeypatch, job, small_group_rows):
+    """Counts the rows that leave the scan in all jobs, with and without split contests."""
+    monkeypatch.setattr(ranking, "SMALL_GROUP_ROWS", small_group_rows)
+    raw, read = read_input(spark, odd_data, "raw_votes"), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    counted = raw.mapInArrow(count, raw.schema)
+    (build_fact(stage_votes(counted)) if job == "fact" else check_raw_votes(counted).results).collect()
+    assert read.value <= 2 * raw.count()
+
+
 def test_a_filter_on_the_round_skips_the_other_folders_of_the_fact(spark, small_data, capsys):
     plan = plan_of(fact_build(spark, small_data).where("turno = 2"), capsys)
     assert re.search(r"PartitionFilters: .*turno#\d+ = 2", plan)
@@ -47,9 +67,15 @@ def test_records_are_parsed_once_and_in_the_jvm(spark, small_data, capsys):
     stored = spark.read.parquet(f"{small_data}/vote_files.parquet")
     plan = plan_of(files.rejected_records(stored), capsys)
     assert "Python" not in plan and "Arrow" not in plan
-    assert count_of("Scan", plan) == 1
-    # One split is the header's, and one the record's.
-    assert plan.count("split(") == 2
+    assert plan.count("split(CASE WHEN NOT Contains(record_text") == 1
+
+
+def test_only_the_blocks_of_large_files_are_shuffled(spark, small_data, capsys):
+    stored = spark.read.parquet(f"{small_data}/vote_files.parquet")
+    tree = plan_of(files.rejected_records(stored), capsys).partition("\n\n")[0]
+    parser, branches = tree.split("Union")
+    small, large, _ = branches.split("Scan")
+    assert "Exchange" not in parser + small and large.count("Exchange") == 1
 
 
 def test_top_lists_are_trimmed_before_the_shuffle(spark, small_data, capsys):

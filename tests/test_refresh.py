@@ -9,6 +9,8 @@ from tallyworks.marts.fact import build_fact, stamp
 from tallyworks.marts.results import MUNICIPAL_CONTEST, MUNICIPAL_ROW, municipal_mart
 from tallyworks.marts.staging import read_staged, stage_votes
 from tallyworks.plans import corrections, refresh
+from tallyworks.plans.rebuild import rebuild
+from tallyworks.quality.consistency import mart_reconciliation
 from tallyworks.sources.tables import input_path, read_input
 from tallyworks.storage.warehouse import DERIVED_TABLES, FACT, MUNICIPAL
 from tests import made_up
@@ -66,7 +68,7 @@ def test_repeating_refreshes_adds_nothing_and_spares_other_slices(spark, odd_dat
     warehouse.raw.append(read_input(spark, odd_data, "raw_votes"), "history")
     warehouse.replace(FACT, build_fact(read_staged(spark, odd_data)))
     warehouse.replace(MUNICIPAL, municipal_mart(stamp(read_staged(spark, odd_data))))
-    spared = sorted(Path(warehouse.path("fact")).glob("*/state=BB/*"))
+    spared = sorted(Path(warehouse.path("fact")).glob("**/state=BB/*"))
     batch = read_input(spark, odd_data, "incoming_votes")
 
     for _ in range(2):
@@ -77,17 +79,18 @@ def test_repeating_refreshes_adds_nothing_and_spares_other_slices(spark, odd_dat
     for table, name in [(FACT, "fact_build"), (MUNICIPAL, "municipal_results")]:
         stored = warehouse.read(table)
         assert_matches_statement(stored, name, odd_data, ["updated_at"], raw_votes=both)
-    assert spared and spared == sorted(Path(warehouse.path("fact")).glob("*/state=BB/*"))
+    assert spared and spared == sorted(Path(warehouse.path("fact")).glob("**/state=BB/*"))
 
 
-def test_a_refresh_recovers_from_a_stop_while_the_mart_was_written(spark, warehouse):
+def test_a_failed_write_leaves_the_mart_readable_and_refreshable(spark, warehouse):
     warehouse.raw.append(made_up.frame(spark, "raw_votes", [vote(10, 1)]), "history")
     mart = municipal_mart(stamp(stage_votes(warehouse.raw.read())))
     warehouse.replace(MUNICIPAL, mart)
     with pytest.raises(Exception, match="executor lost"):
         warehouse.replace(MUNICIPAL, mart.withColumn("turno", failing_column()))
-    with pytest.raises(FileNotFoundError, match="no finished municipal table"):
-        warehouse.read(MUNICIPAL)
+    assert_rows(warehouse.read(MUNICIPAL).select("codigo_municipio"), [(1,)])
+    with pytest.raises(FileNotFoundError, match="no finished table"):
+        warehouse.read(FACT)
 
     batch = made_up.frame(spark, "raw_votes", [vote(10, 1, cd_municipio=2)])
     refresh.refresh_municipal_mart(warehouse, batch, "week 30")
@@ -100,6 +103,56 @@ def test_the_first_batch_builds_an_empty_warehouse(spark, warehouse):
     assert all(warehouse.read(table).first()[table.votes] == 3 for table in DERIVED_TABLES)
 
 
+def test_an_appended_batch_survives_a_rebuild_of_the_marts_alone(spark, warehouse):
+    for name, votes in [("history", 3), ("late", 4)]:
+        refresh.apply_batch(warehouse, made_up.frame(spark, "raw_votes", [vote(10, votes)]), name)
+    rebuild(warehouse, warehouse.raw.read(), ["marts"])
+    assert_rows(warehouse.read(FACT).select("quantidade_votos"), [(3,), (4,)])
+    assert mart_reconciliation(spark, "unused", warehouse).where("NOT agrees").isEmpty()
+
+    warehouse.raw.append(made_up.frame(spark, "raw_votes", [vote(10, 5)]), "never staged")
+    stale = mart_reconciliation(spark, "unused", warehouse).where("NOT agrees")
+    assert_rows(stale, [("raw", 1, "Presidente", "AA", 7, 12, False)])
+
+
+def damage(root: str | Path, pattern: str) -> None:
+    """Make some files unreadable on purpose, to prove that nothing reads them."""
+    files = list(Path(root).glob(f"{pattern}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"not Parquet")
+
+
+def test_refreshes_read_and_write_only_the_touched_slices(spark, warehouse):
+    rows = [vote(10, 3), vote(20, 5, sg_uf="cc "), vote(10, 1, sg_uf="BB", cd_municipio=2)]
+    refresh.apply_batch(warehouse, made_up.frame(spark, "raw_votes", rows), "history")
+    for table in ("raw", "staging", "fact"):
+        damage(warehouse.path(table), "**/state=BB")
+    batch = made_up.frame(spark, "raw_votes", [vote(10, 4)])
+
+    refresh.refresh_fact(warehouse, batch, "late")
+    mart = refresh.refresh_municipal_mart(warehouse, batch, "late")
+
+    standings = [("AA", 7, 1, "updated"), ("CC", 5, 2, "updated"), ("BB", 1, 1, "unchanged")]
+    assert_rows(mart.select("uf", MUNICIPAL.votes, MUNICIPAL.ranking, "action"), standings)
+    written = Path(warehouse.root).glob("*/build=0/version=1/turno=1/*")
+    assert sorted((path.parts[-5], path.name[-2:]) for path in written) == [
+        ("fact", "AA"),
+        ("municipal", "AA"),
+        ("municipal", "CC"),
+        ("staging", "AA"),
+    ]
+
+
+def test_a_merge_reads_only_the_slices_of_its_batch(spark, tmp_path):
+    table = corrections.CurrentVotes(spark, str(tmp_path))
+    table.merge(made_up.frame(spark, "raw_votes", [vote(10, 5), vote(10, 5, sg_uf="BB")]))
+    damage(tmp_path, "**/state=BB")
+    table.merge(made_up.frame(spark, "raw_votes", [vote(20, 1)]))
+    merged = table.read({"turno=1/state=AA"}).select("nr_votavel", "action")
+    assert_rows(merged, [(10, "kept"), (20, "inserted")])
+
+
 def test_a_batch_too_wide_to_broadcast_merges_the_same(spark, odd_data, monkeypatch):
     monkeypatch.setattr(corrections, "BROADCAST_ROWS", 0)
     assert_matches_statement(corrections.vote_upsert(spark, odd_data), "vote_upsert", odd_data)
@@ -115,8 +168,9 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path):
     with pytest.raises(Exception, match="executor lost"):
         table.merge(batch.withColumn("qt_votos", failing_column()))
     # What a killed write leaves behind: files without the marker of a finished one.
-    (tmp_path / "version=7").mkdir()
-    (tmp_path / "version=7" / "part-0.parquet").write_bytes(b"PAR1")
+    unfinished = tmp_path / "build=0" / "version=7" / "turno=1" / "state=AA"
+    unfinished.mkdir(parents=True)
+    (unfinished / "part-0.parquet").write_bytes(b"PAR1")
     assert_rows(table.read().select(shown), [(10, 5, "inserted"), (20, 5, "inserted")])
 
     merged = [(10, 0, "updated"), (20, 5, "kept"), (30, 1, "inserted")]

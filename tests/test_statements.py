@@ -6,7 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyworks.analytics import geography, parties, races
+from tallyworks.analytics import electorate, geography, parties, races
 from tallyworks.marts import fact, reports, results, staging
 from tallyworks.monitoring import batches, runs
 from tallyworks.plans import corrections, loading, rebuild
@@ -21,7 +21,7 @@ MODULES = (
     *(loading, rebuild, corrections),
     *(checks, consistency, rows, names, sections),
     *(runs, batches),
-    *(races, geography, parties),
+    *(races, geography, parties, electorate),
     *(ingest, monitors, live),
 )
 JOBS = {
@@ -32,8 +32,9 @@ JOBS = {
 }
 
 
-def test_every_statement_but_the_shared_base_has_a_job():
-    assert set(statement_names()) - set(JOBS) == {"staged_rows"}
+def test_every_statement_but_the_shared_bases_has_a_job():
+    bases = {"staged_rows", "counted_tallies", "voter_register"}
+    assert set(statement_names()) - set(JOBS) == bases
 
 
 def compare(spark: SparkSession, name: str, data: str) -> None:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tallyworks.storage.warehouse import Warehouse
 from tallyworks.streaming import change_log, ingest, monitors, results
 from tallyworks.streaming.job import replay, watch_folder
 from tests import brute_force, made_up
@@ -66,7 +67,8 @@ def test_a_stream_survives_a_crash(
 
 def test_no_file_is_loaded_twice_after_a_crash(spark, odd_data, tmp_path):
     feed = Feed(spark, ingest.FileLoadStream, "vote_files", tmp_path)
-    raw = feed.deliver_with_a_crash(brute_force.read_table(odd_data, "vote_files"))
+    feed.deliver_with_a_crash(brute_force.read_table(odd_data, "vote_files"))
+    raw = Warehouse(spark, str(feed.job_folder)).raw.read()
     expected = brute_force.load(brute_force.landed_files(odd_data))
     assert_rows(raw.drop("created_at"), [row.values() for row in expected])
 
@@ -82,6 +84,27 @@ def test_corrections_change_the_leader_and_can_withdraw_a_contest(spark, tmp_pat
     assert feed.deliver([vote(96, 4, created_at=later, nm_municipio=None)]).isEmpty()
 
 
+@pytest.mark.parametrize("job_type", [results.MunicipalLeaderStream, results.MatchedSwingStream])
+def test_a_batch_touches_only_the_state_of_its_own_sections(spark, tmp_path, job_type):
+    feed = Feed(spark, job_type, "raw_votes", tmp_path)
+    feed.deliver([vote(10, 1, cd_municipio=place) for place in range(500)])
+    late = made_up.arrow_table("raw_votes", [vote(10, 2, nr_turno=2)])
+    pq.write_table(late, feed.inbox / "late.parquet")
+    job = job_type(spark, str(feed.job_folder))
+    query = job.start(watch_folder(spark, str(feed.inbox), "raw_votes"))
+    query.awaitTermination()
+    for operator in query.lastProgress["stateOperators"]:
+        assert operator["numRowsUpdated"] == 1
+        assert operator["customMetrics"]["rocksdbGetCount"] <= 2
+
+
+def test_a_large_table_is_replayed_in_batches_of_bounded_bytes(spark, small_data, monkeypatch):
+    monkeypatch.setattr("tallyworks.streaming.job.BATCH_BYTES", 30_000)
+    query = ingest.StagingStream.scratch(spark).start(replay(spark, small_data, "raw_votes"))
+    query.awaitTermination()
+    assert len(query.recentProgress) > 3
+
+
 def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path):
     votes = made_up.frame(spark, "raw_votes", [vote(10, count) for count in range(1, 61)])
     votes.repartition(6).write.parquet(f"{tmp_path}/raw_votes.parquet")

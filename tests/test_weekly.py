@@ -20,7 +20,10 @@ def loaded_by_hand(data: str, tmp_path) -> str:
 
 
 def logged(warehouse) -> list[tuple[str, str]]:
-    return [(row["task_id"], row["status"]) for row in records(warehouse.log.read().orderBy("id"))]
+    """How each attempt ended. Every one must have been logged as running just before."""
+    entries = [(row["task_id"], row["status"]) for row in records(warehouse.log.read().sort("id"))]
+    assert entries[::2] == [(task, "running") for task, _ in entries[1::2]]
+    return entries[1::2]
 
 
 def test_a_run_builds_every_table_and_a_second_changes_nothing(
@@ -35,8 +38,8 @@ def test_a_run_builds_every_table_and_a_second_changes_nothing(
     assert_matches_statement(municipal, "municipal_results", expected, ["updated_at"])
     assert_matches_statement(warehouse.read(CHECKS), "quality_checks", expected)
     assert logged(warehouse) == [(task, "success") for task in TASKS] * 2
-    entries = records(warehouse.log.read().orderBy("id"))
-    assert [entry["id"] for entry in entries] == list(range(1, 11))
+    entries = records(warehouse.log.read().where("status != 'running'").orderBy("id"))
+    assert [entry["id"] for entry in entries] == list(range(2, 21, 2))
     assert all(entry["start_time"] <= entry["end_time"] for entry in entries)
     files, facts = len(brute_force.land(small_data)), warehouse.read(FACT).count()
     counts = [files, warehouse.raw.read().count(), facts, facts, 35, files, 0, facts, facts, 35]
@@ -55,6 +58,7 @@ def test_a_run_stopped_in_the_load_resumes_there(spark, odd_data, warehouse, tmp
     members = brute_force.landed_members(odd_data)
     assert 0 < warehouse.raw.sources().count() < len(members)
     assert not warehouse.has(STAGING)
+    assert_rows(warehouse.log.read().where("id > 2").select("status"), [("running",)])
 
     WeeklyRun(warehouse, archives, made_up.NIGHT).run()
 
@@ -88,10 +92,10 @@ def test_a_task_is_tried_twice_and_nothing_starts_after_one_that_failed(spark, w
         Flaky(warehouse, made_up.frame(spark, "vote_archives", [])).run()
 
     attempts = [
-        (1, "download", "failed", None, "OSError: first"),
-        (2, "download", "success", 3, None),
-        (3, "load", "failed", None, "OSError: second"),
-        (4, "load", "failed", None, "OSError: third"),
+        (2, "download", "failed", None, "OSError: first"),
+        (4, "download", "success", 3, None),
+        (6, "load", "failed", None, "OSError: second"),
+        (8, "load", "failed", None, "OSError: third"),
     ]
     shown = ["id", "task_id", "status", "records_processed", "error_message"]
-    assert_rows(warehouse.log.read().select(shown), attempts)
+    assert_rows(warehouse.log.read().where("status != 'running'").select(shown), attempts)
