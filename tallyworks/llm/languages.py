@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 from tallyworks.llm.chunks import map_chunks
 from tallyworks.llm.corpus import document_texts, in_fold, read_documents
 from tallyworks.llm.hashing import mix
+from tallyworks.operators.joins import broadcast_if_few
 from tallyworks.workspace import stored
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
 PROBES = 2
 CELLS_PER_NGRAM = 16
-# More labels than there are written languages mean that the wrong column was passed.
-MOST_LANGUAGES = 4_096
+# What all filters together may hold, which bounds their broadcast at 80 MB.
+MODEL_NGRAMS = 20_000_000
 
 _BITS_OF_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 _GAP = r"[^\p{L}\p{M}]{2,}|[^\p{L}\p{M} ]"
@@ -97,24 +98,19 @@ def train_language_filters(
     """Filters learnt from the whole text of every document with a `lang`.
 
     A language contains an n-gram that makes up `min_rate` of its n-grams, which bounds its filter
-    at 1 / `min_rate` entries. The rate must also reach `min_relative_rate` of the highest in any
-    language, so that quoted foreign passages are not learnt. Rows without a language, an id or a
-    letter teach nothing, and a repeated id counts once.
+    at 1 / `min_rate` entries; very many languages share `MODEL_NGRAMS` equally. The rate must also
+    reach `min_relative_rate` of the highest in any language, so that quoted foreign passages are
+    not learnt. Rows without a language, an id or a letter teach nothing; a repeated id counts once.
     """
-    return _train(document_texts(docs, "lang"), min_rate, min_relative_rate)
-
-
-def _train(texts: DataFrame, min_rate: float, min_relative_rate: float) -> LanguageFilters:
-    labelled = texts.where(F.col("lang").isNotNull()).select("lang", "text")
+    labelled = document_texts(docs, "lang").dropna(subset="lang").select("lang", "text")
     counted = map_chunks(labelled, _count_ngrams, "lang string, ngram long, n long", "text", 2**20)
     counts = stored(counted.groupBy("lang", "ngram").agg(F.sum("n").alias("n")), "ngrams")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    if totals.count() > MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
+    languages = totals.count()
     rate = F.col("n") / F.col("total")
     members = (
-        counts.join(F.broadcast(totals), "lang")
-        .where(rate >= min_rate)
+        counts.join(broadcast_if_few(totals, languages), "lang")
+        .where(rate >= max(min_rate, languages / MODEL_NGRAMS))
         .withColumn("highest", F.max(rate).over(Window.partitionBy("ngram")))
         .where(rate >= min_relative_rate * F.col("highest"))
         .groupBy("lang")
