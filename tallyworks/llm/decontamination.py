@@ -7,7 +7,10 @@ Texts become templates, with a typed placeholder in every slot:
 Windows of the templates are hashed and joined. Matches at one distance form an alignment, which
 counts if its slots are filled consistently: where the item repeats a value, the document does too.
 Names are told by their capitals, so a second, case-blind reading, in which they stay words, catches
-copies in upper or lower case. Everything here is a built-in expression.
+copies in upper or lower case.
+
+The windows that a document shares with the benchmark are its excerpt. Each distinct excerpt meets
+the items once, however many documents have it. Everything here is a built-in expression.
 """
 
 from dataclasses import dataclass
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.corpus import document_texts, read_benchmark, read_documents
 from tallyworks.llm.expressions import computed_once, indexes
-from tallyworks.operators.joins import BROADCAST_ROWS
+from tallyworks.operators.joins import BROADCAST_ROWS, broadcast_if_few, join_back
 from tallyworks.workspace import stored
 
 # A number, a word, or a sign that stands for a unit.
@@ -40,7 +43,7 @@ UNITS = """
     dollar dollars cent cents euro euros yen $ € £ ¥
 """.split()
 
-# A benchmark too large to broadcast is still screened by this many bits of its hashes.
+# A benchmark too large to broadcast is screened by this many bits of its hashes, 64 MB at most.
 _SCREEN_BITS = 23
 
 
@@ -67,7 +70,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     another value. Null and empty texts match nothing. Items with the same text are reported under
     the lowest of their ids. A repeated doc_id counts once, and a row without one is left out.
     """
-    return _leaks(document_texts(docs), benchmark, rules)
+    holders, leaks = _leaks(document_texts(docs), benchmark, rules)
+    return join_back(holders, leaks, ["excerpt"]).drop("excerpt")
 
 
 def flag_contaminated(
@@ -80,33 +84,45 @@ def flag_contaminated(
     """
     texts = document_texts(docs)
     longest = F.min(F.struct((-F.col("matched_tokens")).alias("order"), "item_id"))
-    leaks = (
-        _leaks(texts, benchmark, rules)
-        .groupBy("doc_id")
-        .agg(
-            F.count("*").alias("n_items"),
-            longest["item_id"].alias("item_id"),
-            F.max("matched_tokens").alias("matched_tokens"),
-            F.bool_or("reparameterised").alias("reparameterised"),
-        )
+    holders, leaks = _leaks(texts, benchmark, rules)
+    verdicts = leaks.groupBy("excerpt").agg(
+        F.count("*").alias("n_items"),
+        longest["item_id"].alias("item_id"),
+        F.max("matched_tokens").alias("matched_tokens"),
+        F.bool_or("reparameterised").alias("reparameterised"),
     )
-    flagged = texts.select("doc_id").join(leaks, "doc_id", "left")
+    flagged = texts.join(join_back(holders, verdicts, ["excerpt"]), "doc_id", "left")
     return flagged.select(
-        "doc_id", F.col("n_items").isNotNull().alias("contaminated"), *leaks.columns[1:]
+        "doc_id", F.col("n_items").isNotNull().alias("contaminated"), *verdicts.columns[1:]
     ).fillna({"n_items": 0, "matched_tokens": 0, "reparameterised": False})
 
 
-def _leaks(texts: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+def _leaks(texts: DataFrame, benchmark: DataFrame, rules: LeakRules) -> tuple[DataFrame, DataFrame]:
+    """The `excerpt` of each document that has one, and the items leaked by each excerpt."""
     wanted = stored(_item_windows(benchmark, rules), "benchmark-windows")
     count, widths = wanted.agg(F.count("*"), F.collect_set("width")).first()
     readings = _readings(texts).withColumn("width", F.explode(F.lit(widths or [rules.window])))
-    found = _windows(readings, rules.window).select("doc_id", "key", "start", "values")
-    if count <= BROADCAST_ROWS:
-        return _consistent_leaks(found.join(F.broadcast(wanted), "key"), rules)
-    screen = F.shiftrightunsigned("key", 64 - _SCREEN_BITS).alias("screen")
-    screens = F.broadcast(wanted.select(screen).distinct())
-    screened = found.select("*", screen).join(screens, "screen", "left_semi")
-    return _consistent_leaks(screened.join(wanted.hint("merge"), "key"), rules)
+    found = _windows(readings, rules.window).select("doc_id", "start", "key", "values")
+    if count > BROADCAST_ROWS:
+        screen = F.shiftrightunsigned("key", 64 - _SCREEN_BITS).alias("screen")
+        screens = F.broadcast(wanted.select(screen).distinct())
+        found = found.select("*", screen).join(screens, "screen", "left_semi")
+    shared = found.join(broadcast_if_few(wanted.select("key"), count), "key", "left_semi")
+    holders = stored(_excerpts(shared), "excerpts")
+    windows = holders.dropDuplicates(["excerpt"]).select("excerpt", F.inline("windows"))
+    matches = windows.join(broadcast_if_few(wanted, count), "key")
+    return holders.select("doc_id", "excerpt"), _consistent_leaks(matches, rules)
+
+
+def _excerpts(shared: DataFrame) -> DataFrame:
+    """Each document's `windows`, placed relative to its first, and their digest as `excerpt`."""
+    gathered = shared.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("start", "key", "values"))).alias("windows"),
+        F.min("start").alias("first"),
+    )
+    shifted = F.transform("windows", lambda w: w.withField("start", w["start"] - F.col("first")))
+    placed = gathered.select("doc_id", shifted.alias("windows"))
+    return placed.withColumn("excerpt", F.sha2(F.to_json("windows"), 256))
 
 
 def _readings(texts: DataFrame) -> DataFrame:
@@ -174,19 +190,27 @@ def _consistent_leaks(matches: DataFrame, rules: LeakRules) -> DataFrame:
     def gathered(values: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_list(values)))
 
-    def distinct(side: str) -> Column:
-        return F.size(F.array_distinct(F.col("slots")[side]))
+    def filling(token: Column) -> Column:
+        pair = F.concat_ws(" ", token["item_values"], token["values"])
+        return F.when(_is_slot(token["parts"]), pair)
+
+    def was(slot: Column) -> Column:
+        return F.substring_index(slot, " ", 1)
+
+    def became(slot: Column) -> Column:
+        return F.substring_index(slot, " ", -1)
 
-    item = ["doc_id", "item_id", "item_tokens"]
+    item = ["excerpt", "item_id", "item_tokens"]
     first = F.col("item_start")
-    aligned = F.arrays_zip("parts", "item_values", "values")
+    slots = F.array_compact(F.transform(F.arrays_zip("parts", "item_values", "values"), filling))
     alignments = matches.groupBy(*item, "reading", F.col("start") - first).agg(
         gathered(F.sequence(first, first + F.col("width") - 1)).alias("positions"),
-        gathered(F.filter(aligned, lambda token: _is_slot(token["parts"]))).alias("slots"),
+        gathered(slots).alias("slots"),
     )
     # A one-to-one filling has as many distinct pairs of values as either side has values.
-    matched_values = F.least(distinct("item_values"), distinct("values"))
-    changed = F.exists("slots", lambda slot: slot["item_values"] != slot["values"])
+    sides = (F.size(F.array_distinct(F.transform("slots", side))) for side in (was, became))
+    matched_values = F.least(*sides)
+    changed = F.exists("slots", lambda slot: was(slot) != became(slot))
     matched = F.col("matched_tokens")
     return (
         alignments.where(matched_values >= rules.min_consistency * F.size("slots"))

@@ -2,6 +2,7 @@ import pytest
 
 from tallyworks.llm import decontamination
 from tallyworks.llm.decontamination import contamination_report, find_leaks, flag_contaminated
+from tallyworks.operators import joins
 from tests.compare import records
 from tests.llm.made_up import by_id, frame, prose, read_rows
 
@@ -24,7 +25,8 @@ def items(spark, *texts):
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
 def test_what_counts_as_a_leak(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
+    for module in (decontamination, joins):
+        monkeypatch.setattr(module, "BROADCAST_ROWS", broadcast_rows)
     long_item = prose("item", 60).split()
     cases = {
         ITEM: (0, False),
@@ -54,6 +56,13 @@ def test_the_longest_match_is_named(spark):
     ]
 
 
+def test_many_copies_meet_many_variants_of_one_question(spark):
+    variants = [ITEM.replace("12", str(100 + number)) for number in range(400)]
+    docs = frame(spark, [f"{prose(key, key % 9)} {RENAMED}" for key in range(5000)])
+    flagged = flag_contaminated(docs, items(spark, *variants)).drop("doc_id")
+    assert flagged.groupBy(flagged.columns).count().collect() == [(True, 400, 0, 32, True, 5000)]
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     assert find_leaks(frame(spark, [ITEM]), items(spark)).isEmpty()
 
