@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.corpus import one_row_each, read_benchmark, read_documents
-from tallyworks.llm.decontamination import find_leaks
+from tallyworks.llm.decontamination import flag_contaminated
 from tallyworks.llm.line_quality import apply_quality_rules
 from tallyworks.llm.near_duplicates import group_near_duplicates
 from tallyworks.llm.packing import pack_documents, piece_digests
@@ -34,7 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that hold an item of the folder's benchmark. Null and empty texts stay."""
-    return _without(docs, find_leaks(docs, read_benchmark(spark, sf_dir)))
+    flagged = flag_contaminated(docs, read_benchmark(spark, sf_dir))
+    return _without(docs, flagged.where("contaminated"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
