@@ -31,6 +31,7 @@ PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\r?\n)|(?<=[^\n]{101}\n)|(?=[^\p{L}\p{N}\n]*+\
 
 # A paragraph may be just a part of a long template, if it has this many word pairs.
 _FRAGMENT_PAIRS = 12
+_SAMPLED_BYTES = 4_096
 _WORD_BYTES = bytes(
     byte if bytes([byte]).isalnum() or byte > 127 else ord(" ") for byte in range(256)
 ).lower()
@@ -80,7 +81,7 @@ class Templates:
         self._pairs = [(family, self.features.pairs(words)) for family, words in self.notices]
 
     def similarity(self, words: Words, family: str | None = None) -> float:
-        """The largest share of a template's word pairs in a paragraph, for one family or for any."""
+        """The largest share of a template's word pairs in a paragraph, for one family or any."""
         found, most = self.features.pairs(words), max(len(words) - 1, _FRAGMENT_PAIRS)
         return max(
             len(found & pairs) / max(min(len(pairs), most), 1)
@@ -141,8 +142,10 @@ def _paragraphs(texts: DataFrame) -> DataFrame:
 
 
 def _sample_paragraphs(docs: DataFrame, count: int, seed: int) -> list[Words]:
-    """Paragraphs of ordinary length, drawn by hash. Each task keeps only its first `count`."""
-    ordinary = _paragraphs(docs).where(F.octet_length("text") <= 4_096)
+    """Paragraphs of ordinary length, drawn by hash from about `count` documents."""
+    lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(2**53)) / 2**53
+    chosen = docs.where(lot * docs.count() < count)
+    ordinary = _paragraphs(chosen).where(F.octet_length("text") <= _SAMPLED_BYTES)
     drawn = ordinary.orderBy(F.xxhash64(F.lit(seed), "doc_id", "paragraph"), "text").limit(count)
     texts = drawn.select(F.col("text").cast("binary")).toArrow()["text"]
     return [_words(text) for text in texts.to_pylist()]
@@ -153,9 +156,11 @@ def _examples(
 ) -> Iterator[tuple[int, Words]]:
     """Labelled paragraphs; label 0 is "unknown"."""
 
+    def context() -> Words:
+        return chance.choice(prose) if prose and chance.random() < 0.4 else []
+
     def in_the_wild(notice: Words) -> Words:
-        before, after = (chance.choice(prose) if prose and chance.random() < 0.4 else [] for _ in "12")
-        return [*before, *(word for word in notice if chance.random() > 0.05), *after]
+        return [*context(), *(word for word in notice if chance.random() > 0.05), *context()]
 
     for label, family in enumerate(templates.families[1:], 1):
         own = [words for name, words in templates.notices if name == family]
@@ -230,8 +235,8 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """Each document's most probable confirmed `license`, and all confirmed `families` by name.
 
     A tie goes to the earlier paragraph. `n_unconfirmed` counts predictions that no template backs,
-    for review. Without a confirmed notice, as for a null or empty text, the licence is "unknown" and
-    its figures null. A repeated id gives one row; a row without an id, or an empty table, none.
+    for review. Without a confirmed notice, as for a null or empty text, the licence is "unknown"
+    and its figures null. A repeated id gives one row; a row without an id, or an empty table, none.
     """
     texts, confirmed = document_texts(docs), F.col("confirmed")
     ranked = F.struct("probability", (-F.col("paragraph")).alias("order"), "family", "similarity")
