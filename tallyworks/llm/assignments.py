@@ -109,7 +109,8 @@ def _literal(
     (at, end), parts = span, []
     for reference in _INTERPOLATION.finditer(text, at, end):
         if constant := known.get(reference[1] or reference[2]):
-            parts += [Constant(text[at : reference.start()], quoted, (at, reference.start())), constant]
+            before = Constant(text[at : reference.start()], quoted, (at, reference.start()))
+            parts += [before, constant]
             at = reference.end()
     parts.append(Constant(text[at:end], quoted, (at, end)))
     return Constant.folded([part for part in parts if part.value])

@@ -80,7 +80,8 @@ def secret_spans(text: str, min_score: float = MIN_SCORE) -> list[tuple[str, int
     Spans may overlap, but a literal that lies within a pattern's span is not listed again.
     """
     may_assign = "=" in text or ":" in text or "</" in text
-    assigned = [match for match in _ASSIGN.finditer(text) if len(match[2]) >= 6] if may_assign else []
+    candidates = _ASSIGN.finditer(text) if may_assign else ()
+    assigned = [match for match in candidates if len(match[2]) >= 6]
     matches = assigned, _ACCESS.finditer(text), _HEX.finditer(text)
     spans = [
         (kind, *match.span())
@@ -131,7 +132,10 @@ def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, *columns: str, min_score: float = MIN_SCORE) -> DataFrame:
-    """`doc_id`, the redacted `text` and `columns`. A null text stays null, a clean one unchanged."""
+    """`doc_id`, the redacted `text` and `columns`.
+
+    A null text stays null, and a clean one unchanged. Other odd rows are as in `find_secrets`.
+    """
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:

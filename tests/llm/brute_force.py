@@ -70,7 +70,7 @@ def near_duplicates(texts: dict[int, str], width: int) -> dict[int, dict]:
     groups = {key: {key} for key in texts}
     for a, b in combinations([key for key in texts if sets[key]], 2):
         shared = len(sets[a] & sets[b])
-        if groups[a] is not groups[b] and 100 * shared >= 80 * (len(sets[a]) + len(sets[b]) - shared):
+        if 100 * shared >= 80 * (len(sets[a]) + len(sets[b]) - shared):
             joined = groups[a] | groups[b]
             groups.update(dict.fromkeys(joined, joined))
     return {

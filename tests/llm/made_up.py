@@ -67,8 +67,9 @@ def odd_rows() -> list[dict]:
         13: "x" * 70_000,
         2**62: edited(passage, 1, 1),
     }
+    languages, sources = ["aa", "bb", None], ["s", None]
     rows = [
-        {"doc_id": key, "text": text, "lang": ["aa", "bb", None][key % 3], "source": ["s", None][key % 2]}
+        {"doc_id": key, "text": text, "lang": languages[key % 3], "source": sources[key % 2]}
         for key, text in texts.items()
     ]
     repeats = [rows[7], rows[1], {"doc_id": 3, "text": "Two"}, {"doc_id": 4, "text": None}]
@@ -97,7 +98,7 @@ def read_rows(folder: str, table: str = "documents") -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
-def frame(spark: SparkSession, texts: Mapping[int, str | None] | Iterable[str], **columns) -> DataFrame:
+def frame(spark: SparkSession, texts: Mapping[int, str] | Iterable, **columns) -> DataFrame:
     """Documents with these texts. Each of `columns` is a function of the id."""
     texts = texts if isinstance(texts, Mapping) else dict(enumerate(texts))
     rows = [

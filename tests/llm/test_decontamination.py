@@ -11,7 +11,7 @@ QUESTION = (
     "{a} buys {n} {unit} of rice and gives half of it to {b}. Later {c} returns {m} {unit} to {d}, "
     "and {e} cooks the rest. How much rice does {f} have left?"
 )
-ITEM = QUESTION.format(a="Mara", b="Tom", c="Tom", d="Mara", e="Tom", f="Mara", n=12, m=3, unit="kg")
+ITEM = QUESTION.format(a="Mia", b="Tom", c="Tom", d="Mia", e="Tom", f="Mia", n=12, m=3, unit="kg")
 RENAMED = QUESTION.format(
     a="Émile", b="Li", c="Li", d="Émile", e="Li", f="Émile", n="1,250.5", m="two", unit="pounds"
 )
@@ -39,8 +39,9 @@ def test_what_counts_as_a_leak(spark, monkeypatch, broadcast_rows):
         " ".join(long_item[20:32]): None,
         "Ann Bob 1 2 3 4 5 6 7 8 9 Cy Di": None,
     }
-    docs = frame(spark, [f"{prose(key, 40)} {case} {prose(-key, 9)}" for key, case in enumerate(cases)])
-    benchmark = items(spark, ITEM, SHORT, " ".join(long_item), "Al Bo 9 8 7 6 5 4 3 2 1 Ed Fe", ITEM)
+    docs = frame(spark, [f"{prose(case, 40)} {case} {prose(0, 9)}" for case in cases])
+    only_slots = "Al Bo 9 8 7 6 5 4 3 2 1 Ed Fe"
+    benchmark = items(spark, ITEM, SHORT, " ".join(long_item), only_slots, ITEM)
     leaks = records(find_leaks(docs, benchmark).orderBy("doc_id"))
     assert [(leak["doc_id"], leak["item_id"], leak["reparameterised"]) for leak in leaks] == [
         (key, *found) for key, found in enumerate(cases.values()) if found

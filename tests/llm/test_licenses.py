@@ -47,7 +47,8 @@ def test_unseen_wordings(spark, model):
 
 
 def test_every_family_of_a_document_is_listed(spark, model):
-    docs = frame(spark, [f"All rights reserved.\n{prose(0, 20_000)} Released under the MIT License."])
+    text = f"All rights reserved.\n{prose(0, 20_000)} Released under the MIT License."
+    docs = frame(spark, [text])
     assert by_id(scan_licenses(docs, model))[0]["families"] == "MIT,proprietary"
     assert sorted(row["paragraph"] for row in find_notices(docs, model).collect()) == [0, 1]
 

@@ -40,7 +40,8 @@ def test_depleted_documents_are_rejected(spark):
 
 def test_copies_and_repeats_within_a_text_count_once(spark):
     texts = [prose("copy", 30)] * 9 + ["again\n" * 9 + prose(0, 200)]
-    assert apply_quality_rules(frame(spark, texts)).where("kept AND n_removed_lines = 0").count() == 10
+    verdicts = apply_quality_rules(frame(spark, texts))
+    assert verdicts.where("kept AND n_removed_lines = 0").count() == 10
 
 
 def test_the_limit_grows_with_the_host(spark):

@@ -16,7 +16,7 @@ def test_sketches_merge_like_sets():
     assert (merge(first, empty) == first).all()
 
 
-@pytest.mark.parametrize(("own", "shared", "other"), [(50, 400, 50), (0, 400, 100), (300, 100, 100)])
+@pytest.mark.parametrize(("own", "shared", "other"), [(50, 400, 50), (0, 400, 100), (350, 100, 50)])
 def test_estimates_and_band_collisions_follow_the_similarity(own, shared, other):
     similarity = Similarity()
     blocks = HASHES.reshape(-1, 500)
@@ -38,7 +38,8 @@ def test_groups_equal_brute_force(spark, corpus, texts):
 
 def test_the_threshold_is_exact_and_links_chain(spark):
     first, second, chain = words(1, 104), words(2, 104), words(3, 400)
-    texts = [first, first[:84], second, second[:83], *(chain[at : at + 100] for at in range(0, 300, 10))]
+    texts = [first, first[:84], second, second[:83]]
+    texts += [chain[at : at + 100] for at in range(0, 300, 10)]
     groups = by_id(group_near_duplicates(frame(spark, map(" ".join, texts))))
     assert [groups[key]["component_id"] for key in range(len(texts))] == [0, 0, 2, 3, *[4] * 30]
 

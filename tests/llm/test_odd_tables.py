@@ -1,5 +1,7 @@
 """What all operators promise about odd rows, extra columns and empty tables."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,4 +66,4 @@ def test_one_row_per_document_and_none_for_none(docs, name):
 @pytest.mark.parametrize("name", ["decontamination", "quality"])
 def test_native_operators_stay_in_the_jvm(docs, name):
     plan = OPERATORS[name](docs)._jdf.queryExecution().executedPlan().toString()
-    assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)

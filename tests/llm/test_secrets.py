@@ -55,7 +55,8 @@ def test_pattern_spans_always_stay(text):
 
 
 @pytest.mark.parametrize(
-    "piece", ["a=", 'a="', "a = a + a\n", 'a = "x" + ', "pwd = a + b\na = pwd\n", "<a>", "-", "a=${"]
+    "piece",
+    ["a=", 'a="', "a = a + a\n", 'a = "x" + ', "pwd = a + b\na = pwd\n", "<a>", "-", "a=${"],
 )
 def test_hostile_texts_take_linear_time(piece):
     started = time.process_time()

@@ -31,7 +31,8 @@ def test_report_equals_brute_force(spark, corpus, texts):
 
 @pytest.mark.parametrize("length", [19, 20])
 def test_one_window_is_found_at_every_shift(spark, length):
-    texts = [f"{prose(key, key)} {prose('same', length)} {prose(-key - 99, key % 3)}" for key in range(28)]
+    passage = prose("same", length)
+    texts = [f"{prose(key, key)} {passage} {prose(-key - 99, key % 3)}" for key in range(28)]
     cleaned = by_id(remove_repeated_passages(frame(spark, texts)))
     for key, row in cleaned.items():
         assert row["removed"] == [{"start": key, "end": key + 20}] * (key > 0 and length == 20)
