@@ -107,7 +107,8 @@ def cluster_profiles(
     model = _fit_clusters(profiles.table, features, count, seed, starts)
     members = model.transform(profiles.table.withColumn("features", features))
     means = np.zeros((count, profiles.width))
-    for cluster, mean in members.groupBy("cluster").agg(Summarizer.mean(F.col("features"))).collect():
+    summarized = members.groupBy("cluster").agg(Summarizer.mean(F.col("features")))
+    for cluster, mean in summarized.collect():
         means[cluster] = mean.toArray()
     # Where a profile has no entry, it differs from the mean by the mean's own.
     met = vectors.at_indices(vectors.array_literal(means)[F.col("cluster")], "profile")

@@ -112,8 +112,9 @@ def estimate_transfers(staged: DataFrame) -> DataFrame:
         .select("first", "runoff")
     )
     schema = "kind bigint, origin int, other int, value double, yy double"
-    summed = sections.mapInArrow(_product_sums, schema).groupBy("kind", "origin", "other")
-    kind, origin, other, value, yy = (each.to_numpy() for each in summed.sum("value", "yy").toArrow())
+    partial = sections.mapInArrow(_product_sums, schema)
+    summed = partial.groupBy("kind", "origin", "other").sum("value", "yy").toArrow()
+    kind, origin, other, value, yy = (column.to_numpy() for column in summed.columns)
     if len(kind) == 0:
         return empty_table(staged.sparkSession, _SCHEMA)
 

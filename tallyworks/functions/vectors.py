@@ -86,7 +86,8 @@ class SparseRows:
         """The rows in an Arrow column of sparse vectors."""
         indices, values = (pc.struct_field(vectors, name) for name in ("indices", "values"))
         row = np.repeat(np.arange(len(vectors)), pc.list_value_length(indices).to_numpy())
-        return cls(row, *(pc.list_flatten(part).to_numpy() for part in (indices, values)), len(vectors))
+        column, value = (pc.list_flatten(part).to_numpy() for part in (indices, values))
+        return cls(row, column, value, len(vectors))
 
     def dense(self) -> tuple[np.ndarray, np.ndarray]:
         """The columns that have any entry, and the matrix of those alone."""
@@ -96,11 +97,11 @@ class SparseRows:
         return columns, matrix
 
     def shared_and_alone(self) -> tuple[np.ndarray, np.ndarray]:
-        """The matrix of the columns that several rows fill, and each row's squares in the others."""
+        """The columns that several rows fill, and each row's sum of squares in the others."""
         _, place, users = np.unique(self.column, return_inverse=True, return_counts=True)
-        several = users[place] > 1
-        shared = SparseRows(self.row[several], self.column[several], self.value[several], self.count)
-        return shared.dense()[1], np.bincount(self.row, self.value**2 * ~several, self.count)
+        met = users[place] > 1
+        shared = SparseRows(self.row[met], self.column[met], self.value[met], self.count)
+        return shared.dense()[1], np.bincount(self.row, self.value**2 * ~met, self.count)
 
     def by_row(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """Each row's columns and values."""

@@ -40,7 +40,7 @@ def sum_batches(
 def sum_statistic(
     frame: DataFrame, vector: Column, width: int, statistic: Callable[[np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    """Like `sum_batches`, for a statistic of the matrix of each row's `vector` of `width` entries."""
+    """Like `sum_batches`, for a statistic of the rows' `vector`s as a matrix `width` wide."""
     vectors = frame.select(vector.cast("array<double>").alias("vector"))
     shape = statistic(np.zeros((0, width))).shape
     return sum_batches(vectors, lambda batch: statistic(as_matrix(batch[0], width)), shape)

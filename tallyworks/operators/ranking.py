@@ -106,7 +106,7 @@ def _measure(
     at_most = 2 * shuffle_width(spark)
     rows, level = F.col("_rows"), F.col("_level")
     cluster = F.xxhash64(*cluster_by) if cluster_by else F.lit(0)
-    # Every group counts towards the total, which comes first, its cluster and, unless small, itself.
+    # A group counts towards the total, which comes first, its cluster and, unless small, itself.
     levels = F.sequence(F.lit(0), F.when(rows > SMALL_GROUP_ROWS, 2).otherwise(1))
     largest = (
         frame.groupBy(*keys)

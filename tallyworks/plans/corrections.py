@@ -40,7 +40,7 @@ class CurrentVotes:
         self._table = PublishedTable(spark, folder, _CURRENT_VOTES, _RAW_SLICE)
 
     def read(self, slices: Collection[str] | None = None) -> DataFrame:
-        """The table, or some of its slices, after the last finished merge; empty before the first."""
+        """The table, or some `slices`, after the last finished merge; empty before the first."""
         if not self._table.exists():
             return empty_table(self.spark, _CURRENT_VOTES)
         just_merged = F.col(VERSION) == self._table.latest_version()

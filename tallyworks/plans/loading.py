@@ -141,7 +141,9 @@ def raw_vote_load(
     return warehouse.raw.read()
 
 
-def load_ledger(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def load_ledger(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Land and load the downloaded archives, and explain every file from the stored ledger."""
     warehouse = warehouse or Warehouse.scratch(spark)
     store = file_store(warehouse)

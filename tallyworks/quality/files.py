@@ -36,8 +36,8 @@ def file_formats(files: DataFrame) -> DataFrame:
 def header_layouts(files: DataFrame) -> DataFrame:
     """Every header layout, name by name: used for a raw column, shadowed by another, or unknown.
 
-    A name that holds "|" can make different headers join to one layout. That layout counts the files
-    of them all, and lists the header with the most names, the highest of equals.
+    A name that holds "|" can make different headers join to one layout. That layout counts the
+    files of them all, and lists the header with the most names, the highest of equals.
     """
     headers = whole_file_blocks(landed_csv_files(files))
     fullest = F.max(F.struct(F.size("header"), "header"))["header"]

@@ -203,7 +203,8 @@ def _land_winners(archives: DataFrame, inspected: DataFrame, store: FileStore) -
     )
     (entries,) = chosen.agg(sum_or_zero(F.size("entries"))).first()
     work = _shares(archives).join(broadcast_if_few(chosen, entries), ["archive_id", "share"])
-    store.record(map_files(_spread(work), partial(_land_share, store.folder), f"{STORED}, {ORIGIN}"))
+    land = partial(_land_share, store.folder)
+    store.record(map_files(_spread(work), land, f"{STORED}, {ORIGIN}"))
 
 
 def _unreadable(verdicts: DataFrame) -> DataFrame:

@@ -155,4 +155,5 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 def with_load_time(records: DataFrame) -> DataFrame:
     """Stamp records with the load time in UTC, which makes the good ones rows of the raw table."""
-    return records.withColumn("created_at", F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()))
+    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    return records.withColumn("created_at", now)

@@ -67,7 +67,8 @@ class TableSource:
     def blocks(self, chosen: FileList) -> DataFrame:
         paths = broadcast_if_few(chosen.files.select("file_path"), chosen.count)
         files = self.table.join(paths, "file_path", "left_semi")
-        return spread_blocks(files) if chosen.largest_bytes > UNCUT_BYTES else whole_file_blocks(files)
+        has_large_file = chosen.largest_bytes > UNCUT_BYTES
+        return spread_blocks(files) if has_large_file else whole_file_blocks(files)
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,7 @@ class StoreSource:
 
 
 class ManifestSource(StoreSource):
-    """The files in a store's manifest, which has their fingerprints. Unchanged ones cost nothing."""
+    """The files in a store's manifest, which has their fingerprints, so none is hashed again."""
 
     def candidates(self, loaded: DataFrame) -> DataFrame:
         return landed_csv_files(self.store.manifest())

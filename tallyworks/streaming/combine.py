@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def combine_nearby(rows: DataFrame, sums: Sequence[str] = (), best: Sequence[str] = ()) -> DataFrame:
+def combine_nearby(
+    rows: DataFrame, sums: Sequence[str] = (), best: Sequence[str] = ()
+) -> DataFrame:
     """Within each Arrow batch, merge the rows that agree in all columns but `sums` and `best`.
 
     `sums` are added up, and `best` come from the row that is highest by them, in their order.

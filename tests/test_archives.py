@@ -69,8 +69,8 @@ def test_later_landings_open_only_new_downloads_and_write_only_new_bytes(spark,
     store = FileStore(spark, str(tmp_path))
 
     def land(*downloads: dict):
-        files = archives.land_archives(made_up.frame(spark, "vote_archives", downloads), store).files
-        return files.select("file_path", "archive_id")
+        landing = archives.land_archives(made_up.frame(spark, "vote_archives", downloads), store)
+        return landing.files.select("file_path", "archive_id")
 
     land(made_up.download(1, made_up.zipped(("a.csv", b"same"), ("b.csv", b"old"))))
     written = (tmp_path / "landing" / "a.csv").stat()

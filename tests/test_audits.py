@@ -3,6 +3,8 @@
 import unicodedata
 from collections import defaultdict
 
+import pytest
+
 from tallyworks.analytics.parties import allocate_seats, share_correlations
 from tallyworks.monitoring.batches import log_batch, with_int_counts
 from tallyworks.quality.names import municipality_code_repair, repaired_codes

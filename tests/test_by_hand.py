@@ -84,7 +84,10 @@ case(
 case(
     races.round_swing,
     ballot({10: 2, 20: 2}) + ballot({20: 3, 30: 1}, turno=2) + ballot({20: 9}, turno=2, place=2),
-    [("AA", 1, P, 20, 2, 3, 50.0, 75.0, 25.0, True), ("AA", 1, P, 30, 0, 1, 0.0, 25.0, 25.0, False)],
+    [
+        ("AA", 1, P, 20, 2, 3, 50.0, 75.0, 25.0, True),
+        ("AA", 1, P, 30, 0, 1, 0.0, 25.0, 25.0, False),
+    ],
 )
 case(
     races.leader_history,
@@ -213,7 +216,7 @@ case(
 )
 case(
     rows.double_count_impact,
-    ballot({10: 9}, at=None) + ballot({10: 4}) + ballot({10: 2}, section=None) * 2 + ballot({20: 1}),
+    ballot({10: 9}, at=None) + ballot({10: 4, 20: 1}) + ballot({10: 2}, section=None) * 2,
     [(1, "AA", P, 10, 2, 2, 1, 17, 6, 11), (1, "AA", P, 20, 1, 0, 0, 1, 1, 0)],
 )
 case(
@@ -365,7 +368,9 @@ case(
 case(
     electorate.electorate_audit,
     {
-        "raw_votes": ballot({10: 5}) * 2 + ballot({10: 5, None: 1}, office=7) + ballot({10: 1}, section=2),
+        "raw_votes": ballot({10: 5}) * 2
+        + ballot({10: 5, None: 1}, office=7)
+        + ballot({10: 1}, section=2),
         "section_electorate": [registered(1, 1, 5), registered(2, 2, None)],
     },
     [(1, 1, 1, 1, 7, 6, 5, 1, "excess_votes"), (1, 1, 1, 2, 1, 1, None, None, "unregistered")],

@@ -28,7 +28,8 @@ def stray_data(tmp_path_factory, small_data) -> str:
     chance = random.Random(0)
     for turno, strays in [(1, 1500), (2, 60)]:
         real = [row for row in rows if (row["cd_cargo"], row["nr_turno"]) == (1, turno)]
-        rows += [chance.choice(real) | {"nr_votavel": 100 + n, "qt_votos": 1} for n in range(strays)]
+        numbers = range(100, 100 + strays)
+        rows += [chance.choice(real) | {"nr_votavel": number, "qt_votos": 1} for number in numbers]
     return write_tables(tmp_path_factory.mktemp("strays"), raw_votes=rows)
 
 

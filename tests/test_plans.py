@@ -54,7 +54,8 @@ def test_raw_votes_are_read_twice_at_most(spark, odd_data, monkeypatch, job, sma
             yield batch
 
     counted = raw.mapInArrow(count, raw.schema)
-    (build_fact(stage_votes(counted)) if job == "fact" else check_raw_votes(counted).results).collect()
+    result = build_fact(stage_votes(counted)) if job == "fact" else check_raw_votes(counted).results
+    result.collect()
     assert read.value <= 2 * raw.count()
 
 

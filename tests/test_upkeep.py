@@ -2,7 +2,6 @@
 
 from datetime import timedelta
 
-import pyarrow.parquet as pq
 import pytest
 
 from tallyworks.marts.canonical import canonical_municipal_results
@@ -57,16 +56,18 @@ def test_the_ledger_agrees_with_the_audits_of_the_same_files(spark, odd_data, tm
     files = brute_force.landed_files(odd_data)
     members = [(path.removeprefix("landing/"), content) for path, content in files.items()]
     data = made_up.write_tables(tmp_path, vote_archives=[download(1, zipped(*members))])
-    audited = file_format_profile(spark, odd_data).join(file_load_counts(spark, odd_data), "file_path")
+    counts = file_load_counts(spark, odd_data)
+    audited = file_format_profile(spark, odd_data).join(counts, "file_path")
     ledger = load_ledger(spark, data).drop("archive_id", "header", "missing_columns")
     assert_rows(ledger, [row.values() for row in records(audited.select(ledger.columns))])
 
 
 def test_a_file_loaded_again_replaces_its_entry_and_its_rows(spark, warehouse, tmp_path):
-    first = download(1, zipped(("a.csv", result_file(1, 2)), ("b.csv", b"\n"), ("c.csv", b"x;y\n1")))
+    first = download(1, zipped(("a.csv", result_file(1)), ("b.csv", b"\n"), ("c.csv", b"x;y\n1")))
     corrected = '\n"SG_UF",,Nº ,QT_VOTOS,SG_UF\nAA,,,5\nAA,,,0\n,,,1\nAA\n,,,,,\n'.encode("latin1")
     for downloads in ([first], [first, download(2, zipped(("a.csv", corrected)), minutes=1)]):
-        ledger = load_ledger(spark, made_up.write_tables(tmp_path, vote_archives=downloads), warehouse)
+        data = made_up.write_tables(tmp_path, vote_archives=downloads)
+        ledger = load_ledger(spark, data, warehouse)
 
     columns = list(vote(1, 1))[:-1]
     unfed = [name for name in columns if name not in ("sg_uf", "qt_votos")]
@@ -110,8 +111,9 @@ def test_compaction_changes_no_row_and_is_all_or_nothing(spark, odd_data, wareho
         assert needed <= report["files_after"] <= 2 * needed - 1
 
     assert_rows(warehouse.raw.read().drop("file_path"), rows)
-    folders = warehouse.raw.files()[0].folders
-    assert max(file.count_rows() for at in folders for file in pq.ParquetDataset(at).fragments) <= 300
+    sizes = warehouse.raw.read(with_files=True).groupBy("data_file").count()
+    assert sizes.where("count > 300").isEmpty()
+    assert all("/version=2/" in folder for folder in warehouse.raw.files()[0].folders)
     assert warehouse.raw.append(made_up.frame(spark, "raw_votes", [{}]), "history") == 0
     assert warehouse.raw.append(made_up.frame(spark, "raw_votes", [{}]), "later") == 1
     assert warehouse.raw.read().count() == len(rows) + 1
