@@ -58,6 +58,9 @@ def _chunks(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterat
         firsts = np.flatnonzero(np.diff(offsets(lengths)[:-1] // size, prepend=-1))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
+        # Workers outlive their tasks, and would otherwise keep the peak of every job before.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def offsets(lengths: Sequence[int]) -> np.ndarray:

@@ -1,10 +1,8 @@
 """Turning texts into token ids inside tasks, with a vocabulary file of the `tokenizers` library."""
 
 import os
-import re
 import string
-from collections.abc import Iterable
-from itertools import islice, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,16 +16,16 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of this many words, which takes about 150 MB.
-CACHED_WORDS = 1_000_000
+# A worker remembers this many bytes of words and their ids: about a million words.
+CACHE_BYTES = 2**25
 _WORDS_PER_CALL = 512
-# Latin, Greek and Cyrillic letters that stay one letter in lower case, which "İ" does not.
-_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-ώЀ-џ]+")
+# Letters up to Cyrillic that stay one letter in lower case, which "İ" does not.
+_LETTERS = "".join(c for c in map(chr, range(0x460)) if c.lower().isalpha() and c.lower().islower())
 # A tokenizer that encodes this differently word by word than whole gets whole texts.
 _PROBE = " ".join(
     ["  Two\twords\x0b\x0c\r\nIt's 12.5%... (Déjà vu)!! ΟΔΟΣ, 東京?"]
     + [f"word{mark}" for mark in string.punctuation]
-).encode()
+)
 
 
 class Encoder:
@@ -41,7 +39,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -52,56 +50,66 @@ class Encoder:
     def encode(self, texts: list[bytes], end_id: int = END_ID) -> list[bytes]:
         """The ids of each UTF-8 text, followed by `end_id`."""
         end = np.array([end_id], ID_TYPE).tobytes()
-        encoded = self._encode_words(texts) if self._by_word else map(self._encode, texts)
+        decoded = [text.decode(errors="replace") for text in texts]
+        encoded = self._encode_words(decoded) if self._by_word else map(self._encode, decoded)
         return [ids + end for ids in encoded]
 
-    def _encode(self, text: bytes) -> bytes:
-        decoded = [text.decode(errors="replace")]
-        (encoding,) = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+    def _encode(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE).tobytes()
 
-    def _encode_words(self, texts: list[bytes]) -> list[bytes]:
-        if len(self._known) > CACHED_WORDS:
-            # Common words are met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), CACHED_WORDS // 2))
-        # Arrow finds the distinct words and lays out their ids, so Python sees each word once.
-        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
-        coded = split.values.view(pa.binary()).dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._known.get, words), object, len(words))
-        new = np.equal(ids, None)
-        self._learn(words[new])
-        ids[new] = np.fromiter(map(self._known.get, words[new]), object)
-        per_word = pa.array(ids, pa.binary()).take(coded.indices)
+    def _encode_words(self, texts: list[str]) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        words = split.values.dictionary_encode()
+        count = len(words.dictionary)
+        parts = pa.concat_arrays(_stems_and_marks(words.dictionary)).dictionary_encode()
+        ids = self._look_up(parts.dictionary).take(parts.indices)
+        per_word = pc.binary_join_element_wise(ids[:count], ids[count:], b"").take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, per_word), b"").to_pylist()
 
-    def _learn(self, words: Iterable[bytes]) -> None:
-        """Encode new words: runs of letters in bulk, and apart from the punctuation after them."""
-        known, marks = self._known, string.punctuation.encode()
-        stems, marked = set(), []
-        for word in words:
-            stem = word.rstrip(marks)
-            if not stem.isalpha() and not _PLAIN_WORD.fullmatch(stem.decode(errors="replace")):
-                known[word] = self._encode(word)
-                continue
-            stems.add(stem)
-            if stem != word:
-                marked.append((word, stem))
-        new_stems = iter(stems.difference(known))
-        while batch := list(islice(new_stems, _WORDS_PER_CALL)):
-            known.update(zip(batch, self._encode_together(batch), strict=True))
-        for word, stem in marked:
-            tail = word[len(stem) :]
-            if tail not in known:
-                known[tail] = self._encode(tail)
-            known[word] = known[stem] + known[tail]
-
-    def _encode_together(self, words: list[bytes]) -> list[bytes]:
-        ids = self._encode(b" ".join(words))
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. New ones are remembered while there is room."""
+        # Searching the remembered words among these few needs only a small hash table.
+        met = pc.index_in(self._words, words)
+        old, is_new = met.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[old] = False
+        is_plain = _only(words, _LETTERS) & (pc.binary_length(words).to_numpy() > 0)
+        plain, other = np.flatnonzero(is_new & is_plain), np.flatnonzero(is_new & ~is_plain)
+        calls = pairwise(range(0, len(plain) + _WORDS_PER_CALL, _WORDS_PER_CALL))
+        learnt = [self._encode_together(words.take(plain[a:b]).to_pylist()) for a, b in calls]
+        learnt.append(self._encode_apart(words.take(other).to_pylist()))
+        ids = pa.concat_arrays([self._ids.filter(met.is_valid()), *learnt])
+        # Common words are met early, so a full memory loses little.
+        if self._words.nbytes + self._ids.nbytes < CACHE_BYTES:
+            self._words = pa.concat_arrays([self._words, words.take(plain), words.take(other)])
+            self._ids = pa.concat_arrays([self._ids, *learnt])
+        return ids.take(np.argsort(np.concatenate([old, plain, other])))
+
+    def _encode_apart(self, words: list[str]) -> pa.Array:
+        return pa.array([self._encode(word) for word in words], pa.binary())
+
+    def _encode_together(self, words: list[str]) -> pa.Array:
+        """Encode runs of letters as one text, and cut its ids at the word ends."""
+        ids = self._encode(" ".join(words))
         ends = np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1
         if len(ends) != len(words):
-            return [self._encode(word) for word in words]
-        return [ids[a:b] for a, b in pairwise([0, *(ends * ID_TYPE.itemsize).tolist()])]
+            return self._encode_apart(words)
+        bounds = np.append(0, ends * ID_TYPE.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+
+def _only(words: pa.Array, characters: str) -> np.ndarray:
+    """Whether each word has no other characters than these."""
+    return pc.binary_length(pc.utf8_ltrim(words, characters)).to_numpy() == 0
+
+
+def _stems_and_marks(words: pa.Array) -> list[pa.Array]:
+    """Letters apart from the punctuation after them. Any other word is a stem without marks."""
+    marks = pc.utf8_ltrim(words, _LETTERS)
+    comes_apart = _only(marks, string.punctuation)
+    stems = pc.if_else(comes_apart, pc.ascii_rtrim(words, string.punctuation), words)
+    return [stems, pc.if_else(comes_apart, marks, "")]
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str | None = None) -> Broadcast:

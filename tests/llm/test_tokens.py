@@ -2,6 +2,7 @@
 
 import os
 import random
+import string
 import zlib
 from collections import defaultdict
 from functools import cache
@@ -37,8 +38,13 @@ def test_encoder_equals_the_tokenizer(name, texts):
     assert encoded == [id_bytes(token_ids(text, name)) for text in texts]
 
 
-def test_encoder_forgets_words_without_harm(monkeypatch):
-    monkeypatch.setattr(tokens, "CACHED_WORDS", 10)
+def test_every_letter_before_every_mark():
+    text = " ".join(f"a{chr(code)}{mark}" for code in range(0x460) for mark in string.punctuation)
+    assert encoder("word_bpe_49k.json").encode([text.encode()]) == [id_bytes(token_ids(text))]
+
+
+def test_a_full_memory_of_words_does_no_harm(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 10)
     for text in [f"{prose(seed % 3, 40)}." for seed in range(7)]:
         assert encoder("word_bpe_49k.json").encode([text.encode()]) == [id_bytes(token_ids(text))]
 
