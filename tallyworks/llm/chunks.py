@@ -1,12 +1,14 @@
 """Handing texts to NumPy in chunks of a bounded number of bytes."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +21,21 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+class _ByValue:
+    """Unpickles as the value that it wraps, together with the library's code for it."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size to tasks, whose machines need no copy of the library."""
+    return spark.sparkContext.broadcast(_ByValue(model))
+
+
 def map_partition_chunks(
     frame: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]],

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.chunks import map_chunks
+from tallyworks.llm.chunks import map_chunks, share
 from tallyworks.llm.corpus import document_texts, in_fold, read_documents
 from tallyworks.llm.hashing import mix
 from tallyworks.operators.joins import broadcast_if_few
@@ -139,7 +139,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     "und" with score 0, as is every text if no language was learnt. A repeated id gives one row; a
     row without an id, or an empty table, none.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(filters)
+    shared = share(docs.sparkSession, filters)
 
     def predict(chunk: pa.RecordBatch) -> list:
         return [chunk["doc_id"], *zip(*map(shared.value.predict, _letters(chunk)), strict=True)]

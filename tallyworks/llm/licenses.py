@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm import license_texts
-from tallyworks.llm.chunks import map_chunks
+from tallyworks.llm.chunks import map_chunks, share
 from tallyworks.llm.corpus import document_texts, read_documents
 
 UNKNOWN = "unknown"
@@ -213,7 +213,7 @@ def find_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
 
 
 def _notices(texts: DataFrame, model: LicenseModel) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    shared = share(texts.sparkSession, model)
 
     def classify(chunk: pa.RecordBatch) -> list:
         templates = shared.value.templates

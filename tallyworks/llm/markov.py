@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.chunks import map_partition_chunks, offsets, runs
+from tallyworks.llm.chunks import map_partition_chunks, offsets, runs, share
 
 SYMBOL = np.dtype("<u2")
 
@@ -146,7 +146,7 @@ def _count_pass(sequences: DataFrame, model: HiddenMarkovModel, piece_length: in
     """The expected counts of all sequences under `model`."""
     states, symbols = model.emission.shape
     shape = states, 1 + states + symbols
-    shared = sequences.sparkSession.sparkContext.broadcast(model.in_single_precision())
+    shared = share(sequences.sparkSession, model.in_single_precision())
 
     def count_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
         counts = np.zeros(shape)

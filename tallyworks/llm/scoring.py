@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.chunks import map_chunks, offsets
+from tallyworks.llm.chunks import map_chunks, offsets, share
 from tallyworks.llm.corpus import document_texts, in_fold, read_documents
 from tallyworks.llm.markov import (
     SYMBOL,
@@ -129,7 +129,7 @@ def _alphabet(counts: DataFrame) -> Alphabet:
 
 def _sequences(texts: DataFrame, alphabet: Alphabet) -> DataFrame:
     """Each document's `symbols`, and its `rare` words, for which they only give the class."""
-    shared = texts.sparkSession.sparkContext.broadcast(alphabet.common)
+    shared = share(texts.sparkSession, alphabet.common)
 
     def encode(text: bytes) -> tuple[bytes, list[bytes]]:
         tokens = _tokens(text)
@@ -153,7 +153,7 @@ def _score_symbols(sequences: DataFrame, alphabet: Alphabet, model: HiddenMarkov
     log_mass = np.log10(alphabet.masses)
     known = is_common & (alphabet.counts > 0)
     per_symbol = known.astype(np.int64), log_mass * is_common, log_mass * ~is_common
-    shared = sequences.sparkSession.sparkContext.broadcast((model, per_symbol))
+    shared = share(sequences.sparkSession, (model, per_symbol))
 
     def score(chunk: pa.RecordBatch) -> list:
         fitted, tables = shared.value

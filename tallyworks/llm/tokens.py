@@ -12,6 +12,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from tallyworks.llm.chunks import share
+
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 ID_TYPE = np.dtype("<u4")
@@ -118,7 +120,7 @@ def shared_encoder(spark: SparkSession, tokenizer_file: str | None = None) -> Br
     The file is read here, so executors need none. It defaults to one in `$TOKENIZER_DIR`.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    return spark.sparkContext.broadcast(Encoder(path.read_text(encoding="utf-8")))
+    return share(spark, Encoder(path.read_text(encoding="utf-8")))
 
 
 def task_encoder(shared: Broadcast) -> Encoder:

@@ -20,6 +20,7 @@ from tallyworks.llm.substrings import remove_repeated_passages
 from tallyworks.llm.token_files import read_token_files, write_token_files
 from tallyworks.workspace import new_folder
 from tests.llm.made_up import CLASHING, by_id, odd_rows, texts_of
+from tests.test_retries import flaky
 
 
 def through_token_files(docs: DataFrame) -> DataFrame:
@@ -67,3 +68,13 @@ def test_one_row_per_document_and_none_for_none(docs, name):
 def test_native_operators_stay_in_the_jvm(docs, name):
     plan = OPERATORS[name](docs)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
+
+
+@pytest.mark.parametrize("name", ["token files", "packing", "near duplicates", "substrings"])
+def test_tasks_that_die_halfway_change_nothing(spark, small_data, name):
+    whole = read_documents(spark, small_data)
+    spark.sparkContext.setLogLevel("OFF")
+    try:
+        assert by_id(OPERATORS[name](flaky(whole))) == by_id(OPERATORS[name](whole))
+    finally:
+        spark.sparkContext.setLogLevel("ERROR")
