@@ -6,7 +6,7 @@ current files. Publishing copies nothing, and switches each name in one step.
 
 import hashlib
 import threading
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyworks import schemas
 from tallyworks.marts import descriptions
 from tallyworks.marts.views import SQL_NAMES
-from tallyworks.storage.folders import VERSION, Files
+from tallyworks.storage.folders import VERSION, Files, exists
 from tallyworks.storage.slices import NULL_FOLDER
 from tallyworks.storage.warehouse import DERIVED_TABLES, Warehouse
 
@@ -26,8 +26,9 @@ SCHEMAS = {
 FULL_NAMES = {
     table: f"{schema}.{SQL_NAMES[table]}" for schema, tables in SCHEMAS.items() for table in tables
 }
-# The schema of the external tables. Its description is the root of the published warehouse.
-_FILES = "warehouse_files"
+# A warehouse that was ever published has this folder, and each view names its own in a property.
+_FOLDER = "catalog"
+_OWNER = "warehouse"
 _STATUS_COLUMNS = """
     id bigint, dag_id string, task_id string, execution_date timestamp_ntz, status string,
     records_processed int, duration_seconds double, error_message string
@@ -43,33 +44,36 @@ PUBLISHING = threading.RLock()
 
 def publish(warehouse: Warehouse) -> None:
     """Point the catalog's names at the tables that `warehouse` holds now."""
-    spark = warehouse.spark
+    spark, hidden = warehouse.spark, f"files_{_digest(warehouse.root)}"
+    external = partial(_external_table, spark, hidden)
+    define = partial(_define, warehouse)
     with PUBLISHING:
-        for schema in (*SCHEMAS, _FILES):
-            location = _quoted(warehouse.path(f"catalog/{schema}"))
+        for schema in (*SCHEMAS, hidden):
+            location = _quoted(warehouse.path(f"{_FOLDER}/{schema}"))
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
-        spark.sql(f"COMMENT ON SCHEMA {_FILES} IS {_quoted(warehouse.root)}")
 
-        rows, ledger = (_external_table(spark, files) for files in warehouse.raw.files())
+        rows, ledger = map(external, warehouse.raw.files())
         replaced = f"r.file_path = l.file_path AND r.{VERSION} = l.replaces"
-        _define(spark, "raw", schemas.RAW_VOTES, f"{rows} r ANTI JOIN {ledger} l ON {replaced}")
+        define("raw", schemas.RAW_VOTES, f"{rows} r ANTI JOIN {ledger} l ON {replaced}")
         for table in DERIVED_TABLES:
             if warehouse.has(table):
-                source = _external_table(spark, warehouse.files(table))
-                _define(spark, table.name, table.schema, source)
+                define(table.name, table.schema, external(warehouse.files(table)))
             else:
                 spark.sql(f"DROP VIEW IF EXISTS {FULL_NAMES[table.name]}")
-        _define(spark, "audit_log", schemas.RUN_LOG, _external_table(spark, warehouse.log.files()))
-        _define(spark, "run_status", _STATUS_COLUMNS, _LATEST_ENTRIES)
+        define("audit_log", schemas.RUN_LOG, external(warehouse.log.files()))
+        define("run_status", _STATUS_COLUMNS, _LATEST_ENTRIES)
 
 
 def keep_published(warehouse: Warehouse) -> None:
     """Publish again after a change, if the catalog's names point at this warehouse."""
-    catalog = warehouse.spark.catalog
+    spark, name = warehouse.spark, FULL_NAMES["raw"]
+    if not exists(spark, warehouse.path(_FOLDER)):
+        return
     with PUBLISHING:
-        published = catalog.databaseExists(_FILES) and catalog.getDatabase(_FILES).description
-        if published == warehouse.root:
-            publish(warehouse)
+        if spark.catalog.tableExists(name):
+            owner = spark.sql(f"SHOW TBLPROPERTIES {name} ('{_OWNER}')").first()["value"]
+            if owner == warehouse.root:
+                publish(warehouse)
 
 
 def data_dictionary(spark: SparkSession) -> DataFrame:
@@ -81,10 +85,13 @@ def _quoted(text: str) -> str:
     return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
 
 
-def _external_table(spark: SparkSession, files: Files) -> str:
-    """Register `files`, and return a name that no other set of folders has."""
-    identity = "\n".join([files.root, *sorted(files.folders)])
-    name = f"{_FILES}.files_{hashlib.sha256(identity.encode()).hexdigest()[:20]}"
+def _digest(*texts: str) -> str:
+    return hashlib.sha256("\n".join(texts).encode()).hexdigest()[:20]
+
+
+def _external_table(spark: SparkSession, schema: str, files: Files) -> str:
+    """Register `files` in `schema`, and return a name that no other set of folders has."""
+    name = f"{schema}.table_{_digest(files.root, *sorted(files.folders))}"
     partitioning = f"PARTITIONED BY ({', '.join(files.levels)})" if files.levels else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({files.schema}) USING parquet {partitioning} "
@@ -103,13 +110,15 @@ def _partition(root: str, folder: str) -> str:
     return f"PARTITION ({', '.join(values)}) LOCATION {_quoted(folder)}"
 
 
-def _define(spark: SparkSession, table: str, schema: str, source: str) -> None:
+def _define(warehouse: Warehouse, table: str, schema: str, source: str) -> None:
     types = schemas.column_types(schema)
     documented = (f"{name} COMMENT {_quoted(descriptions.COLUMNS[name])}" for name in types)
     values = (f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items())
-    spark.sql(
+    warehouse.spark.sql(
         f"CREATE OR REPLACE VIEW {FULL_NAMES[table]} ({', '.join(documented)}) "
-        f"COMMENT {_quoted(descriptions.TABLES[table])} AS SELECT {', '.join(values)} FROM {source}"
+        f"COMMENT {_quoted(descriptions.TABLES[table])} "
+        f"TBLPROPERTIES ('{_OWNER}' = {_quoted(warehouse.root)}) "
+        f"AS SELECT {', '.join(values)} FROM {source}"
     )
 
 

@@ -249,6 +249,19 @@ def test_flip_chances_separate_and_are_calibrated(spark, medium_data):
     assert abs(result.probability.mean() - result.flipped.mean()) < 0.01
 
 
+def test_flip_chances_hold_up_when_rows_are_lost(spark, medium_data):
+    """Nothing in round 1 tells of a lost runoff row, so only the other sections can be ranked."""
+    rows = read_staged(spark, medium_data)
+    rows = rows.where(F.pmod(F.xxhash64(*SECTION, "turno", "numero_candidato"), 8) > 0)
+    result = table(runoff.predict_flips(PairedSections.of(rows)), SECTION)
+    finalists = rows.where("codigo_cargo = 1 AND turno = 2 AND numero_candidato < 95").dropna()
+    reported = finalists.groupBy(SECTION).agg(F.count_distinct("numero_candidato").alias("numbers"))
+    whole = result[result.index.isin(table(reported.where("numbers = 2"), SECTION).index)]
+    flipped, stable = (whole.probability[whole.flipped == f].to_numpy() for f in (True, False))
+    assert (flipped[:, None] > stable).mean() > 0.85
+    assert abs(result.probability.mean() - result.flipped.mean()) < 0.01
+
+
 @pytest.mark.parametrize(
     ("model", "output"),
     [(runoff.predict_shares, "predicted"), (runoff.predict_flips, "probability")],
