@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.chunks import map_chunks, runs
 from tallyworks.llm.corpus import document_texts, read_documents
 from tallyworks.llm.tokens import END_ID, ID_TYPE, shared_encoder, task_encoder
+from tallyworks.session import shuffle_width
 
 SEQUENCE_TOKENS = 2048
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -86,10 +87,12 @@ def pack_documents(
         pieces = pieces.append_column("sequence_id", pa.array(bins * groups + key[0].as_py()))
         return pieces.append_column("offset", pa.array(places))
 
+    # Groups are dealt to tasks in turn; hashed, some tasks would get several times their share.
     group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start"), F.lit(groups))
     return (
         map_chunks(texts, cut, _PIECES)
-        .withColumn("group", group)
+        .withColumn("group", group.cast("int"))
+        .repartitionById(min(groups, shuffle_width(docs.sparkSession)), "group")
         .groupBy("group")
         .applyInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
     )
