@@ -104,12 +104,12 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Publish `rows` as `table`, and return it. Until then, readers get the earlier table."""
-        self._published(table).replace(rows.select(table.columns))
+        self._published(table).replace(rows.selectExpr(table.columns))
         return self.read(table)
 
     def replace_slices(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the slices that occur in `rows`, all or none, and return the whole table."""
-        self._published(table).replace_slices(rows.select(table.columns))
+        self._published(table).replace_slices(rows.selectExpr(table.columns))
         return self.read(table)
 
     def _published(self, table: Table) -> PublishedTable:
