@@ -80,7 +80,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     letters A to Z count as lower case. A null or wordless text is linked with nothing, and so is
     kept. A repeated id gives one row; a row without an id, or an empty table, none.
     """
-    texts = document_texts(docs)
+    texts = document_texts(docs).withColumn("text", F.col("text").cast("binary"))
     sketches = stored(_sketches(texts, similarity), "sketches")
     filled = sketches.where(F.col("n_shingles") > 0)
     copies = stored(_equal_sets(filled), "copies")

@@ -44,6 +44,13 @@ def test_the_threshold_is_exact_and_links_chain(spark):
     assert [groups[key]["component_id"] for key in range(len(texts))] == [0, 0, 2, 3, *[4] * 30]
 
 
+@pytest.mark.parametrize(("first", "second"), [("É", "é"), ("a\u00a0b", "a b")])
+def test_only_ascii_case_and_white_space_are_ignored(spark, first, second):
+    """Each pair would just reach the threshold if its endings counted as equal."""
+    texts = [f"{prose(0, 83)} {first}", f"{prose(0, 83).upper()} {second} {prose(1, 20)}"]
+    assert group_near_duplicates(frame(spark, texts)).where("kept").count() == 2
+
+
 def test_no_link_is_lost_in_crowded_buckets(spark, monkeypatch):
     """Hundreds of texts lie just around the threshold, so that pivots miss most links."""
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2**16)
