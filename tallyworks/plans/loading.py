@@ -38,8 +38,7 @@ def file_store(warehouse: Warehouse) -> FileStore:
 
 
 def _changed_files(raw: RawTable, source: CsvSource) -> FileList:
-    loaded = raw.sources()
-    changed = source.candidates(loaded).join(loaded, ["file_path", "fingerprint"], "left_anti")
+    changed = source.candidates().join(raw.sources(), ["file_path", "fingerprint"], "left_anti")
     return FileList.measure(materialize(changed))
 
 

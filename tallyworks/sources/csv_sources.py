@@ -40,11 +40,8 @@ class FileList:
 class CsvSource(Protocol):
     """Landed CSV files that can be listed and read."""
 
-    def candidates(self, loaded: DataFrame) -> DataFrame:
-        """The files that may differ from the ledger entries in `loaded`.
-
-        Each has its `file_path`, `size_bytes`, `modified_at` and a `fingerprint` of its bytes.
-        """
+    def candidates(self) -> DataFrame:
+        """Each file's `file_path`, `size_bytes`, `modified_at` and `fingerprint` of its bytes."""
 
     def blocks(self, chosen: FileList) -> DataFrame:
         """The blocks of records in some of the candidates."""
@@ -56,7 +53,7 @@ class TableSource:
 
     table: DataFrame
 
-    def candidates(self, loaded: DataFrame) -> DataFrame:
+    def candidates(self) -> DataFrame:
         return landed_csv_files(self.table).select(
             "file_path",
             F.octet_length("content").cast("long").alias("size_bytes"),
@@ -78,14 +75,24 @@ class StoreSource:
     store: FileStore
     range_bytes: int = RANGE_BYTES
 
-    def candidates(self, loaded: DataFrame) -> DataFrame:
-        # A file whose size and time are those in the ledger is not even opened.
-        listing = self.store.landed_files()
-        touched = listing.join(loaded, ["file_path", "size_bytes", "modified_at"], "left_anti")
-        ranges = byte_ranges(touched, self.range_bytes).repartition(shuffle_width(self.store.spark))
+    def candidates(self) -> DataFrame:
+        self._take_stock()
+        return landed_csv_files(self.store.manifest())
+
+    def _take_stock(self) -> None:
+        """Enter files that were added or changed by hand in the manifest.
+
+        A file whose size and time are those in the manifest is not even opened, and one that was
+        only touched keeps its origin.
+        """
+        listing, known = self.store.landed_files(), self.store.manifest()
+        touched = listing.join(known, ["file_path", "size_bytes", "modified_at"], "left_anti")
+        ranges = byte_ranges(touched, RANGE_BYTES).repartition(shuffle_width(self.store.spark))
         fingerprint = F.bit_xor(range_fingerprint(F.col("start"), F.col("sha256")))
-        digests = self.store.digest_ranges(ranges)
-        return digests.groupBy(listing.columns).agg(fingerprint.alias("fingerprint"))
+        digests = self.store.digest_ranges(ranges).groupBy(listing.columns)
+        origins = known.drop("location", "size_bytes", "modified_at")
+        hashed = digests.agg(fingerprint.alias("fingerprint"))
+        self.store.enter(hashed.join(origins, ["file_path", "fingerprint"], "left"))
 
     def blocks(self, chosen: FileList) -> DataFrame:
         cores = self.store.spark.sparkContext.defaultParallelism
@@ -102,7 +109,7 @@ class StoreSource:
 
 
 class ManifestSource(StoreSource):
-    """The files in a store's manifest, which has their fingerprints, so none is hashed again."""
+    """Only the files that a store's manifest already has, so nothing is listed or hashed."""
 
-    def candidates(self, loaded: DataFrame) -> DataFrame:
+    def candidates(self) -> DataFrame:
         return landed_csv_files(self.store.manifest())

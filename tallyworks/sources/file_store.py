@@ -145,12 +145,16 @@ class FileStore:
         step = F.lit(RANGE_BYTES).cast("long")
         parts = F.transform("ranges", lambda digest, n: range_fingerprint(n * step, digest))
         fingerprint = F.aggregate(parts, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+        return self.enter(stored.withColumn("fingerprint", fingerprint))
+
+    def enter(self, entries: DataFrame) -> DataFrame:
+        """Add entries to the manifest, in place of earlier ones of their paths, and return them."""
         version = self._manifest.next_version()
-        self._manifest.write(stored.withColumn("fingerprint", fingerprint), version)
+        self._manifest.write(entries, version)
         return self._manifest.read([version])
 
     def manifest(self) -> DataFrame:
-        """The latest entry of every file that a job has stored."""
+        """The latest entry of every file that a job has stored or found."""
         versions = self._manifest.versions()
         entries = self._manifest.read(versions)
         if len(versions) > 1:

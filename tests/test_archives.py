@@ -4,6 +4,7 @@ import hashlib
 import os
 import posixpath
 from datetime import UTC
+from pathlib import Path
 from urllib.parse import unquote
 
 import pytest
@@ -93,8 +94,11 @@ def test_the_manifest_has_the_fingerprints_that_a_listing_would_compute(spark, w
     sizes = [0, 5, RANGE_BYTES, RANGE_BYTES + 1]
     files = [made_up.stored_file(f"landing/{size}.csv", b"x" * size) for size in sizes]
     store.put(made_up.frame(spark, "vote_files", files))
-    listed = StoreSource(store).candidates(warehouse.raw.sources())
-    assert_rows(store.manifest().select(listed.columns), [r.values() for r in records(listed)])
+    recorded = records(store.manifest().drop("modified_at"))
+    for path in Path(store.root, "landing").iterdir():
+        os.utime(path, (0, 0))
+    listed = StoreSource(store).candidates().where("year(modified_at) = 1970")
+    assert_rows(listed.drop("modified_at"), [row.values() for row in recorded])
 
 
 def test_a_write_that_is_cut_short_leaves_the_earlier_file(tmp_path):

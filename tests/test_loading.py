@@ -1,11 +1,13 @@
 """The raw table: repeated, changed and interrupted loads never double or lose a vote."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks import schemas
-from tallyworks.plans.loading import load_files, load_in_batches, reload_changed_files
-from tallyworks.sources.csv_sources import TableSource
+from tallyworks.plans.loading import file_store, load_files, load_in_batches, reload_changed_files
+from tallyworks.sources.csv_sources import ManifestSource, StoreSource, TableSource
 from tallyworks.storage.folders import VersionedTable
 from tests import brute_force, made_up
 from tests.compare import assert_rows, records
@@ -75,6 +77,18 @@ def test_a_load_that_stops_before_its_ledger_entry_leaves_no_rows(spark, warehou
     assert_rows(warehouse.raw.read().select("qt_votos"), [(1,), (1,), (2,)])
 
 
+def test_a_file_edited_by_hand_stays_loaded_as_edited(spark, warehouse):
+    store = file_store(warehouse)
+    store.put(source(spark, a=result_file(1)).table)
+    assert load_files(warehouse.raw, ManifestSource(store)) == 1
+    Path(store.root, "landing", "a.csv").write_bytes(result_file(22, 33))
+
+    assert load_files(warehouse.raw, StoreSource(store)) == 2
+
+    assert load_files(warehouse.raw, ManifestSource(store)) == 0
+    assert_rows(warehouse.raw.read().select("qt_votos"), [(22,), (33,)])
+
+
 def test_a_batch_is_appended_by_column_name_and_only_once(spark, warehouse):
     batch = spark.range(2).select(F.lit(7).alias("qt_votos"), F.lit("AA").alias("sg_uf"), "id")
     assert warehouse.raw.append(batch, "monday") == 2

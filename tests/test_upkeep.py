@@ -1,5 +1,6 @@
 """The catalog, the load ledger, compaction and the canonical mart."""
 
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
@@ -10,10 +11,11 @@ from tallyworks.plans.loading import load_ledger
 from tallyworks.plans.refresh import apply_batch
 from tallyworks.plans.upkeep import compact_raw_table, raw_table_compaction, warehouse_catalog
 from tallyworks.quality.files import file_format_profile, file_load_counts
+from tallyworks.quality.names import municipality_code_repair
 from tallyworks.sources.tables import read_input
 from tallyworks.storage.raw_table import RawTable
 from tests import brute_force, made_up
-from tests.compare import assert_matches_statement, assert_rows, records
+from tests.compare import assert_matches_statement, assert_rows, records, statement_records
 from tests.made_up import NIGHT, download, result_file, vote, zipped
 
 
@@ -139,3 +141,29 @@ def test_the_canonical_mart_merges_spellings_and_recovers_codes(spark, tmp_path)
             ("BB", 1, "SÃO TOMÉ", "C", 1, 100.0, 1),
         ],
     )
+
+
+def test_the_canonical_mart_is_the_mart_of_repaired_and_renamed_rows(spark, data, tmp_path):
+    def entities(row: dict) -> dict[str, tuple]:
+        held_in = row["uf"] if row["codigo_cargo"] != 1 else None
+        return {
+            "nome_municipio": (row["codigo_municipio"],),
+            "nome_candidato": (row["numero_candidato"], row["codigo_cargo"], held_in),
+        }
+
+    staged, spellings = statement_records("staging_build", data), defaultdict(Counter)
+    for row in staged:
+        for name, entity in entities(row).items():
+            if entity[0] is not None and row[name] is not None:
+                spellings[entity][row[name]] += 1
+    repairs = records(municipality_code_repair(spark, data))
+    codes = {(row["uf"], row["nome_municipio"]): row["codigo_municipio"] for row in repairs}
+    for row in staged:
+        if row["codigo_municipio"] is None:
+            row["codigo_municipio"] = codes[row["uf"], row["nome_municipio"]]
+        for name, entity in entities(row).items():
+            row[name] = max(sorted(spellings[entity]), key=spellings[entity].get, default=row[name])
+    raw = [dict(zip(vote(1, 1), row.values(), strict=False)) for row in staged]
+    renamed = made_up.write_tables(tmp_path, raw_votes=raw)
+    mart = canonical_municipal_results(spark, data)
+    assert_matches_statement(mart, "municipal_results", renamed, ["updated_at"])
