@@ -7,7 +7,8 @@ Texts become templates, with a typed placeholder in every slot:
 Windows of the templates are hashed and joined. Matches at one distance form an alignment, which
 counts if its slots are filled consistently: where the item repeats a value, the document does too.
 Names are told by their capitals, so a second, case-blind reading, in which they stay words, catches
-copies in upper or lower case.
+copies in upper or lower case. Where an item is nearly all figures, its template would fit any
+table, so a third, verbatim reading looks for those very figures.
 
 The windows that a document shares with the benchmark are its excerpt. Each distinct excerpt meets
 the items once, however many documents have it. Everything here is a built-in expression.
@@ -46,14 +47,19 @@ UNITS = """
 # A benchmark too large to broadcast is screened by this many bits of its hashes, 64 MB at most.
 _SCREEN_BITS = 23
 
+# The columns that hold a text's templates: with all slots, without names, and verbatim.
+_READINGS = ("named", "blind", "tokens")
+_VERBATIM = _READINGS.index("tokens")
+
 
 @dataclass(frozen=True)
 class LeakRules:
     """How much of an item a document must hold.
 
-    Windows have `window` tokens; a shorter item is one window. A window needs `min_literals` tokens
-    that are not slots, or it would match any list of names or figures. An item has leaked if
-    alignments of at least `min_consistency` cover `min_tokens`, or `min_share`, of its tokens.
+    Windows have `window` tokens; a shorter item is one window. With fewer than `min_literals`
+    tokens that are not slots, a window matches only verbatim, and with fewer tokens in all, never.
+    An item has leaked if alignments of at least `min_consistency` cover `min_tokens`, or
+    `min_share`, of its tokens.
     """
 
     window: int = 8
@@ -68,7 +74,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     `matched_tokens` of the item's `item_tokens` were found; `reparameterised` says that a slot had
     another value. Null and empty texts match nothing. Items with the same text are reported under
-    the lowest of their ids. A repeated doc_id counts once, and a row without one is left out.
+    the lowest of their ids; items with other texts are judged apart, also if their ids are equal or
+    null. A repeated doc_id counts once, and a row without one is left out.
     """
     holders, leaks = _leaks(document_texts(docs), benchmark, rules)
     return join_back(holders, leaks, ["excerpt"]).drop("excerpt")
@@ -100,8 +107,9 @@ def flag_contaminated(
 def _leaks(texts: DataFrame, benchmark: DataFrame, rules: LeakRules) -> tuple[DataFrame, DataFrame]:
     """The `excerpt` of each document that has one, and the items leaked by each excerpt."""
     wanted = stored(_item_windows(benchmark, rules), "benchmark-windows")
-    count, widths = wanted.agg(F.count("*"), F.collect_set("width")).first()
-    readings = _readings(texts).withColumn("width", F.explode(F.lit(widths or [rules.window])))
+    count, widths, last = wanted.agg(F.count("*"), F.collect_set("width"), F.max("reading")).first()
+    width = F.explode(F.lit(widths or [rules.window]))
+    readings = _readings(texts, last or 0).withColumn("width", width)
     found = _windows(readings, rules.window).select("doc_id", "start", "key", "values")
     if count > BROADCAST_ROWS:
         screen = F.shiftrightunsigned("key", 64 - _SCREEN_BITS).alias("screen")
@@ -125,29 +133,30 @@ def _excerpts(shared: DataFrame) -> DataFrame:
     return placed.withColumn("excerpt", F.sha2(F.to_json("windows"), 256))
 
 
-def _readings(texts: DataFrame) -> DataFrame:
-    """Two rows per text: its lower-case `tokens`, and their `template` with and without names."""
+def _readings(texts: DataFrame, last: int = _VERBATIM) -> DataFrame:
+    """A row per text and `reading` up to `last`: its lower-case `tokens`, and their `template`."""
     written, tokens, blind = F.col("written"), F.col("tokens"), F.col("blind")
 
-    def quantity_or_word(token: Column) -> Column:
-        is_number = F.ascii(token).between(ord("0"), ord("9")) | token.isin(NUMBER_WORDS)
-        return F.when(is_number, "<number>").when(token.isin(UNITS), "<unit>").otherwise(token)
-
     def name_or_same(part: Column, at: Column) -> Column:
         is_name = (part != F.get(written, at)) & ~_is_slot(part)
         return F.when(is_name, "<name>").otherwise(part)
 
     split = computed_once(texts, written=F.regexp_extract_all("text", F.lit(TOKEN), 0))
     lowered = computed_once(split, tokens=F.transform(written, lambda token: F.lower(token)))
-    typed = computed_once(lowered, blind=F.transform(tokens, quantity_or_word))
+    typed = computed_once(lowered, blind=F.transform(tokens, _quantity_or_word))
     named = computed_once(typed, named=F.transform(blind, name_or_same))
     return named.select(
         *texts.drop("text").columns,
         "tokens",
-        F.posexplode(F.array("named", "blind")).alias("reading", "template"),
+        F.posexplode(F.array(*_READINGS[: last + 1])).alias("reading", "template"),
     )
 
 
+def _quantity_or_word(token: Column) -> Column:
+    is_number = F.ascii(token).between(ord("0"), ord("9")) | token.isin(NUMBER_WORDS)
+    return F.when(is_number, "<number>").when(token.isin(UNITS), "<unit>").otherwise(token)
+
+
 def _is_slot(part: Column) -> Column:
     return part.startswith("<")
 
@@ -171,14 +180,19 @@ def _windows(readings: DataFrame, usual_width: int) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    readings = _readings(items.where(F.col("text").isNotNull())).withColumns(
+    """The windows to look for. One is read verbatim only if no template can stand for it."""
+
+    def is_specific(parts: Column) -> Column:
+        return F.size(F.filter(parts, lambda part: ~_is_slot(part))) >= max(rules.min_literals, 1)
+
+    items = benchmark.dropna(subset="text").groupBy("text").agg(F.min("item_id").alias("item_id"))
+    readings = _readings(items.withColumn("item_key", F.xxhash64("text"))).withColumns(
         {"item_tokens": F.size("tokens"), "width": F.least(F.size("tokens"), F.lit(rules.window))}
     )
-    literals = F.size(F.filter("parts", lambda part: ~_is_slot(part)))
+    has_template = is_specific(F.transform("values", _quantity_or_word))
     return (
         _windows(readings, rules.window)
-        .where(literals >= max(rules.min_literals, 1))
+        .where(is_specific(F.col("parts")) & ((F.col("reading") != _VERBATIM) | ~has_template))
         .withColumnsRenamed({"start": "item_start", "values": "item_values"})
         .drop("tokens", "template")
     )
@@ -200,7 +214,7 @@ def _consistent_leaks(matches: DataFrame, rules: LeakRules) -> DataFrame:
     def became(slot: Column) -> Column:
         return F.substring_index(slot, " ", -1)
 
-    item = ["excerpt", "item_id", "item_tokens"]
+    item = ["excerpt", "item_key", "item_id", "item_tokens"]
     first = F.col("item_start")
     slots = F.array_compact(F.transform(F.arrays_zip("parts", "item_values", "values"), filling))
     alignments = matches.groupBy(*item, "reading", F.col("start") - first).agg(
@@ -221,6 +235,7 @@ def _consistent_leaks(matches: DataFrame, rules: LeakRules) -> DataFrame:
             F.bool_or("changed").alias("reparameterised"),
         )
         .where((matched >= rules.min_tokens) | (matched >= rules.min_share * F.col("item_tokens")))
+        .drop("item_key")
     )
 
 

@@ -1,10 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.llm import decontamination
 from tallyworks.llm.decontamination import contamination_report, find_leaks, flag_contaminated
 from tallyworks.operators import joins
 from tests.compare import records
-from tests.llm.made_up import by_id, frame, prose, read_rows
+from tests.llm.made_up import by_id, frame, prose, read_rows, words
 
 # These questions are made up for the test.
 QUESTION = (
@@ -48,6 +49,26 @@ def test_what_counts_as_a_leak(spark, monkeypatch, broadcast_rows):
     ]
 
 
+def test_items_of_figures_match_only_with_their_own_figures(spark):
+    task, series = "What is 12 + 7 * 3 - 5?", "Continue: 3 8 15 24 35 48 63 80 99 120 143"
+    cases = [task, task.replace("7", "9"), series.upper(), series.replace("4", "7")]
+    docs = frame(spark, [f"{prose(case, 30)} {case} {prose(0, 5)}" for case in cases])
+    leaks = by_id(find_leaks(docs, items(spark, task, series)))
+    assert {key: tuple(leak.values()) for key, leak in leaks.items()} == {
+        0: (0, 6, 6, False),
+        2: (1, 12, 12, False),
+    }
+
+
+@pytest.mark.parametrize("item_id", [7, None])
+def test_items_that_share_an_id_are_judged_apart(spark, item_id):
+    first, second = words("first", 30), words("second", 30)
+    benchmark = items(spark, " ".join(first), " ".join(second))
+    docs = frame(spark, [" ".join(first[:8] + second[-8:]), " ".join(first + second)])
+    leaks = find_leaks(docs, benchmark.withColumn("item_id", F.lit(item_id).cast("long")))
+    assert leaks.collect() == [(1, item_id, 30, 30, False)] * 2
+
+
 def test_the_longest_match_is_named(spark):
     docs = frame(spark, [f"{SHORT} {ITEM} {ITEM}", prose(0, 50)])
     flagged = by_id(flag_contaminated(docs, items(spark, SHORT, ITEM)))
