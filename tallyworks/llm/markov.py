@@ -5,6 +5,7 @@ over its rows and emits expected counts, which Spark sums. Only those sums, whic
 the model, leave the executors.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.chunks import map_partition_chunks, offsets, runs, share
 
+logger = logging.getLogger(__name__)
+
 SYMBOL = np.dtype("<u2")
 
 
@@ -22,15 +25,17 @@ SYMBOL = np.dtype("<u2")
 class Training:
     """The size of a model and the length of its training.
 
-    Every pass reads all symbols, and raises their likelihood; `passes` is a budget, not a promise
-    of convergence. Training cuts sequences into pieces of `piece_length`, so that long ones are
-    stepped through side by side. Scoring never cuts.
+    Every pass reads all symbols, and raises their likelihood. Training ends when a pass gains less
+    than `tolerance` in log10 probability per symbol, or with a warning after `passes`. It cuts
+    sequences into pieces of `piece_length`, so that long ones are stepped through side by side.
+    Scoring never cuts.
     """
 
     states: int = 8
     passes: int = 6
     piece_length: int = 256
     seed: int = 0
+    tolerance: float = 1e-5
 
 
 class Steps:
@@ -119,17 +124,34 @@ def baum_welch(
 
     Without any sequence, every state emits the background.
     """
-    model = _first_guess(background, training)
+    model, gain = _first_guess(background, training), np.inf
+    prior = background * len(background) / training.states
     for _ in range(training.passes):
         counts = _count_pass(sequences, model, training.piece_length)
         start, moves, emissions = np.split(counts, [1, 1 + training.states], axis=1)
-        prior = background * len(background) / training.states
-        model = HiddenMarkovModel(
-            _shares(start[:, 0] + 0.1), _shares(moves + 0.1), _shares(emissions + prior)
-        )
+        model, total_gain = _refit(model, start[:, 0] + 0.1, moves + 0.1, emissions + prior)
+        gain = total_gain / max(emissions.sum(), 1)
+        if gain < training.tolerance:
+            return model
+    logger.warning(
+        "Baum-Welch has not converged in %d passes; the last gained %.2g in log10 per symbol",
+        training.passes,
+        gain,
+    )
     return model
 
 
+def _refit(model: HiddenMarkovModel, *counts: np.ndarray) -> tuple[HiddenMarkovModel, float]:
+    """The model of these counts of starts, moves and emissions, and how much better it fits them.
+
+    That is a lower bound on the gain in log10 posterior probability, and needs no further pass.
+    """
+    old, new = (model.start, model.transition, model.emission), list(map(_shares, counts))
+    parts = zip(counts, old, new, strict=True)
+    gain = sum((seen * np.log10(after / before)).sum() for seen, before, after in parts)
+    return HiddenMarkovModel(*new), gain
+
+
 def _first_guess(background: np.ndarray, training: Training) -> HiddenMarkovModel:
     """States that differ at random and tend to stay, so that they soon tell passages apart."""
     states = training.states

@@ -72,6 +72,15 @@ def test_training_raises_likelihood_however_rows_are_partitioned(spark):
     assert trained == pytest.approx(80 * (60 * math.log10(1 / 3) + math.log10(1 / 2)), rel=0.01)
 
 
+@pytest.mark.parametrize(("passes", "warns"), [(1, True), (10**6, False)])
+def test_training_ends_on_convergence_or_says_that_it_did_not(spark, caplog, passes, warns):
+    symbols = np.array([0] * 89 + [1] * 9, SYMBOL).tobytes()
+    rows = spark.range(1, numPartitions=1).select(F.lit(symbols).alias("symbols"))
+    fitted = baum_welch(rows, np.full(2, 0.5), Training(1, passes))
+    assert fitted.emission[0] == pytest.approx([0.9, 0.1], rel=1e-4)
+    assert ("has not converged" in caplog.text) == warns
+
+
 def test_baseline_equals_brute_force(spark, corpus, texts):
     scored, expected = by_id(language_model_scores(spark, corpus)), unigram_scores(texts)
     assert scored.keys() == expected.keys()
