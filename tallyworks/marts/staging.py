@@ -14,6 +14,7 @@ from tallyworks.functions.ballots import (
     vote_type,
 )
 from tallyworks.sources.tables import read_input
+from tallyworks.storage.raw_table import gather_for_writing
 from tallyworks.storage.warehouse import STAGING, Warehouse
 
 # The staged columns that identify a polling section.
@@ -100,4 +101,5 @@ def staging_build(
 ) -> DataFrame:
     """Write the staging table for `offices`, replacing any earlier one, and return it."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    return warehouse.replace(STAGING, read_staged(spark, data_dir, offices))
+    raw = gather_for_writing(read_input(spark, data_dir, "raw_votes"))
+    return warehouse.replace(STAGING, stage_votes(raw, offices))

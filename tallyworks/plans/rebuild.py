@@ -13,6 +13,7 @@ from tallyworks.marts.results import municipal_mart, national_mart, state_mart
 from tallyworks.marts.staging import stage_votes
 from tallyworks.session import side_by_side
 from tallyworks.sources.tables import read_input
+from tallyworks.storage.raw_table import gather_for_writing
 from tallyworks.storage.warehouse import (
     DERIVED_TABLES,
     FACT,
@@ -82,5 +83,5 @@ def warehouse_rebuild(
 ) -> DataFrame:
     """Rebuild staging, the fact table and the marts in one run, and summarize what was written."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    rebuild(warehouse, read_input(spark, data_dir, "raw_votes"))
+    rebuild(warehouse, gather_for_writing(read_input(spark, data_dir, "raw_votes")))
     return summarize(warehouse)

@@ -45,6 +45,16 @@ def _by_slice() -> dict[str, Column]:
     return slice_columns(F.col("nr_turno"), state_code("sg_uf"))
 
 
+def gather_for_writing(raw: DataFrame, layout: Mapping[str, Column] | None = None) -> DataFrame:
+    """Bring the raw rows of each folder, by default a slice, into as few tasks as can hold them.
+
+    A delivered table mixes all states in every part. Written as it is read, it would leave a small
+    file per task and slice. A large slice is still split over many tasks.
+    """
+    folders = {f"_{level}": value for level, value in (layout or _by_slice()).items()}
+    return raw.withColumns(folders).hint("rebalance", *folders).drop(*folders)
+
+
 class RawTable:
     """Raw vote rows with their source. Until the first load it is empty, with its fixed schema."""
 
@@ -97,13 +107,13 @@ class RawTable:
         the ledger counts them, and takes each file's format from them.
         """
         load = self._write(rows, layout or _by_slice())
-        reason = F.col("reason")
-        figures = self._rows.read([load]).groupBy("file_path").agg(
+        written, reason = self._rows.read([load]), F.col("reason")
+        figures = written.groupBy("file_path").agg(
             F.count_if("kept").alias("rows_kept"),
             *(F.count_if(reason == name).alias(name) for name in schemas.REJECTION_REASONS),
         )
         # Only a header's row has a format, so this reads one row per file.
-        formats = self._rows.read([load]).where(~F.col("kept") & F.col("encoding").isNotNull())
+        formats = written.where(~F.col("kept") & F.col("encoding").isNotNull())
         entries = sources.join(figures, "file_path", "left").join(
             formats.select("file_path", *schemas.column_names(schemas.FILE_FORMAT)),
             "file_path",
@@ -122,8 +132,8 @@ class RawTable:
         if not self.sources().where(F.col("file_path") == name).isEmpty():
             return 0
         source = self.spark.range(1, numPartitions=1).select(F.lit(name).alias("file_path"))
-        rows = conform(batch, schemas.RAW_VOTES).withColumn("file_path", F.lit(name))
-        return self.load(source, rows, layout)
+        rows = gather_for_writing(conform(batch, schemas.RAW_VOTES), layout)
+        return self.load(source, rows.withColumn("file_path", F.lit(name)), layout)
 
     def compact(self, file_rows: int = FILE_ROWS) -> int:
         """Copy the current rows, unchanged, into few files per slice, and return their number.

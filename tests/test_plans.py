@@ -5,6 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyworks import workspace
 from tallyworks.analytics import geography, parties, races
@@ -17,6 +18,7 @@ from tallyworks.operators import ranking
 from tallyworks.quality import files, names, rows, sections
 from tallyworks.quality.checks import check_raw_votes
 from tallyworks.sources.tables import read_input
+from tallyworks.storage.raw_table import gather_for_writing
 
 
 def plan_of(frame: DataFrame, capsys) -> str:
@@ -59,6 +61,26 @@ def test_raw_votes_are_read_twice_at_most(spark, odd_data, monkeypatch, job, sma
     assert read.value <= 2 * raw.count()
 
 
+def test_a_delivery_is_stored_in_one_file_per_small_slice(spark, small_data, warehouse):
+    mixed = read_input(spark, small_data, "raw_votes").repartition(4)
+    warehouse.raw.append(workspace.materialize(mixed), "mixed")
+    folders = [path.rpartition("/")[0] for path in warehouse.raw.read().inputFiles()]
+    assert len(folders) == len(set(folders)) > 1
+
+
+def test_a_large_slice_is_written_by_several_tasks(spark, small_data, configure):
+    one_slice = {"nr_turno": F.lit(1), "sg_uf": F.lit("BA")}
+    raw = read_input(spark, small_data, "raw_votes").withColumns(one_slice)
+    spread = workspace.materialize(raw.repartition(4))
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
+    assert len(workspace.stored(gather_for_writing(spread), "slice").inputFiles()) >= 4
+
+
+def test_only_staged_rows_are_gathered(spark, small_data, capsys):
+    raw = gather_for_writing(read_input(spark, small_data, "raw_votes"))
+    assert re.search(r"PushedFilters: .*In\(cd_cargo", plan_of(stage_votes(raw), capsys))
+
+
 def test_a_filter_on_the_round_skips_the_other_folders_of_the_fact(spark, small_data, capsys):
     plan = plan_of(fact_build(spark, small_data).where("turno = 2"), capsys)
     assert re.search(r"PartitionFilters: .*turno#\d+ = 2", plan)
