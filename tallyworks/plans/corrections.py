@@ -45,8 +45,7 @@ class CurrentVotes:
             return empty_table(self.spark, _CURRENT_VOTES)
         just_merged = F.col(VERSION) == self._table.latest_version()
         action = F.when(just_merged, F.col("action")).otherwise("kept")
-        rows = self._table.files(slices).read(self.spark)
-        return conform(rows.withColumn("action", action), _CURRENT_VOTES)
+        return conform(self._table.read(slices).withColumn("action", action), _CURRENT_VOTES)
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Insert the batch's new tallies, apply its later versions, and return the table."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyworks import schemas
 from tallyworks.functions.times import wall_clock
 from tallyworks.operators.ranking import ascending, number_rows
-from tallyworks.storage.folders import Files, conform, empty_table, exists
+from tallyworks.storage.folders import Files, conform, empty_table, exists, size_on_storage
 
 # The tasks of a run, in order, and the states of an attempt.
 TASKS = ("download", "load", "staging", "marts", "checks")
@@ -41,6 +41,8 @@ class AuditLog:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        # The id that this object recorded last, and the size of the log just after that.
+        self._own_id, self._own_size = 0, None
 
     def read(self) -> DataFrame:
         """All entries."""
@@ -55,7 +57,9 @@ class AuditLog:
         return Files(self.folder, [self.folder], LOG_SCHEMA)
 
     def last_id(self) -> int:
-        """The highest id so far, or 0 for an empty log."""
+        """The highest id so far, or 0 for an empty log. It is read only if the log has grown."""
+        if self._own_size and self._own_size == size_on_storage(self.spark, self.folder):
+            return self._own_id
         last = self.read().select("id").orderBy(F.desc("id")).first()
         return last["id"] if last else 0
 
@@ -78,6 +82,7 @@ class AuditLog:
             for name, value in vars(attempt).items()
         }
         self._add(self.spark.range(entry_id, entry_id + 1, numPartitions=1).withColumns(values))
+        self._own_id, self._own_size = entry_id, size_on_storage(self.spark, self.folder)
         return entry_id
 
     def _add(self, entries: DataFrame) -> None:

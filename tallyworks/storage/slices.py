@@ -75,6 +75,14 @@ class PublishedTable:
         """The `version` of the rows that were written last."""
         return self._required_build().versions()[-1]
 
+    def read(self, slices: Collection[str] | None = None) -> DataFrame:
+        """The current rows of `slices`, by default of the whole table, with their `version`."""
+        build = self._required_build()
+        if slices is None and not build.versions(after=0):
+            # No slice was replaced, so there is no need to pick the folders one by one.
+            return build.read([0])
+        return self.files(slices).read(self.spark)
+
     def files(self, slices: Collection[str] | None = None) -> Files:
         """The current files of `slices`, by default of the whole table."""
         build = self._required_build()

@@ -95,7 +95,7 @@ class Warehouse:
 
     def read(self, table: Table, slices: Collection[str] | None = None) -> DataFrame:
         """The rows of `table`, or of some of its `slices`. One never built is not read as empty."""
-        return conform(self._published(table).files(slices).read(self.spark), table.schema)
+        return conform(self._published(table).read(slices), table.schema)
 
     def report(self, table: Table) -> DataFrame:
         """The stored rows of `table` in its report order, if it has one."""

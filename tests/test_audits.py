@@ -10,7 +10,7 @@ from tallyworks.monitoring.batches import log_batch, with_int_counts
 from tallyworks.quality.names import municipality_code_repair, repaired_codes
 from tallyworks.quality.rows import profile_columns, quarantine_rows
 from tallyworks.quality.sections import copied_results, identical_sections, outlying_sections
-from tallyworks.storage.audit_log import Attempt
+from tallyworks.storage.audit_log import Attempt, AuditLog
 from tests import brute_force, made_up
 from tests.compare import assert_rows, records, statement_records
 from tests.made_up import staged, vote
@@ -105,6 +105,12 @@ def test_copied_runoffs_are_found_and_deputies_tell_sections_apart(spark, tmp_pa
     assert_rows(twins.select("turno", "secao"), [(2, 1), (2, 2)])
 
 
+def test_writers_that_take_turns_never_repeat_an_id(spark, warehouse):
+    attempt = Attempt("weekly", made_up.NIGHT, "load", made_up.NIGHT, None, "running")
+    one, other = warehouse.log, AuditLog(spark, warehouse.log.folder)
+    assert [log.record(attempt) for log in (one, one, other, one)] == [1, 2, 3, 4]
+
+
 def test_a_count_beyond_an_int_is_stored_and_never_silently_lost(warehouse):
     moment = made_up.NIGHT
     warehouse.log.record(Attempt("big", moment, "load", moment, moment, "success", 2**31))
