@@ -10,6 +10,9 @@ Names are told by their capitals, so a second, case-blind reading, in which they
 copies in upper or lower case. Where an item is nearly all figures, its template would fit any
 table, so a third, verbatim reading looks for those very figures.
 
+An item's window with too few literal words is widened until it has enough. Documents are hashed at
+the usual width only, and the head of a window tells which wider ones to try at that place.
+
 The windows that a document shares with the benchmark are its excerpt. Each distinct excerpt meets
 the items once, however many documents have it. Everything here is a built-in expression.
 """
@@ -44,7 +47,7 @@ UNITS = """
     dollar dollars cent cents euro euros yen $ € £ ¥
 """.split()
 
-# A benchmark too large to broadcast is screened by this many bits of its hashes, 64 MB at most.
+# Heads are screened by this many bits of their hashes, which bounds the broadcast for each width.
 _SCREEN_BITS = 23
 
 # The columns that hold a text's templates: with all slots, without names, and verbatim.
@@ -56,8 +59,10 @@ _VERBATIM = _READINGS.index("tokens")
 class LeakRules:
     """How much of an item a document must hold.
 
-    Windows have `window` tokens; a shorter item is one window. With fewer than `min_literals`
-    tokens that are not slots, a window matches only verbatim, and with fewer tokens in all, never.
+    Windows have `window` tokens; a shorter item is one window. One with fewer than `min_literals`
+    tokens that are not slots is widened until it has them, or is the whole item. An item that is
+    mostly slots and has fewer than `min_item_literals` other tokens matches only verbatim, and one
+    with fewer than `min_literals` tokens in all, never.
     An item has leaked if alignments of at least `min_consistency` cover `min_tokens`, or
     `min_share`, of its tokens.
     """
@@ -67,6 +72,7 @@ class LeakRules:
     min_consistency: float = 0.75
     min_tokens: int = 13
     min_share: float = 0.7
+    min_item_literals: int = 3
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -107,14 +113,17 @@ def flag_contaminated(
 def _leaks(texts: DataFrame, benchmark: DataFrame, rules: LeakRules) -> tuple[DataFrame, DataFrame]:
     """The `excerpt` of each document that has one, and the items leaked by each excerpt."""
     wanted = stored(_item_windows(benchmark, rules), "benchmark-windows")
-    count, widths, last = wanted.agg(F.count("*"), F.collect_set("width"), F.max("reading")).first()
-    width = F.explode(F.lit(widths or [rules.window]))
-    readings = _readings(texts, last or 0).withColumn("width", width)
-    found = _windows(readings, rules.window).select("doc_id", "start", "key", "values")
-    if count > BROADCAST_ROWS:
-        screen = F.shiftrightunsigned("key", 64 - _SCREEN_BITS).alias("screen")
-        screens = F.broadcast(wanted.select(screen).distinct())
-        found = found.select("*", screen).join(screens, "screen", "left_semi")
+    head = F.least("width", F.lit(rules.window))
+    count, heads, last = wanted.agg(F.count("*"), F.collect_set(head), F.max("reading")).first()
+    width = F.explode(F.lit(heads or [rules.window]))
+    screened = (
+        _starts(_readings(texts, last or 0).withColumn("width", width))
+        .withColumn("screen", _screen(rules.window))
+        .withColumnRenamed("width", "head")
+        .join(F.broadcast(wanted.select("screen", "width").distinct()), "screen")
+        .where((F.col("head") == head) & (F.col("start") + F.col("width") <= F.size("template")))
+    )
+    found = _windows(screened).select("doc_id", "start", "key", "values")
     shared = found.join(broadcast_if_few(wanted.select("key"), count), "key", "left_semi")
     holders = stored(_excerpts(shared), "excerpts")
     windows = holders.dropDuplicates(["excerpt"]).select("excerpt", F.inline("windows"))
@@ -161,40 +170,91 @@ def _is_slot(part: Column) -> Column:
     return part.startswith("<")
 
 
-def _windows(readings: DataFrame, usual_width: int) -> DataFrame:
-    """A row per window of `width` tokens: its `start`, hashed `key`, `parts` and their `values`."""
+def _starts(readings: DataFrame) -> DataFrame:
+    """A row for every `start` of a window of `width` tokens."""
+    return readings.withColumn("start", F.explode(indexes(F.size("template") - F.col("width") + 1)))
+
+
+def _screen(usual_width: int) -> Column:
+    """The leading bits of the hash of a window's head: its first `usual_width` tokens at most."""
     start, width = F.col("start"), F.col("width")
-    parts = F.slice("template", start + 1, width)
     # Hashing the tokens where they lie gives the same value without copying each window.
     in_place = (F.get("template", start + step) for step in range(usual_width))
-    key = F.when(width == usual_width, F.xxhash64("reading", *in_place))
-    return readings.select(
-        "*", F.explode(indexes(F.size("template") - width + 1)).alias("start")
-    ).withColumns(
+    head = F.when(width >= usual_width, F.xxhash64("reading", *in_place))
+    head = head.otherwise(F.xxhash64("reading", F.slice("template", start + 1, width)))
+    return F.shiftrightunsigned(head, 64 - _SCREEN_BITS)
+
+
+def _windows(places: DataFrame) -> DataFrame:
+    """Adds the hashed `key`, the `parts` and the `values` of the `width` tokens from `start`."""
+    start, width = F.col("start"), F.col("width")
+    parts = F.slice("template", start + 1, width)
+    return places.withColumns(
         {
-            "key": key.otherwise(F.xxhash64("reading", parts)),
+            "key": F.xxhash64("reading", parts),
             "parts": parts,
             "values": F.slice("tokens", start + 1, width),
         }
     )
 
 
-def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """The windows to look for. One is read verbatim only if no template can stand for it."""
+def _literal_places(parts: Column) -> Column:
+    return F.array_compact(F.transform(parts, lambda part, at: F.when(~_is_slot(part), at)))
+
+
+def _widened(places: DataFrame, least: int) -> DataFrame:
+    """Replaces each window by all the narrowest ones around it that have `least` `literals`.
+
+    They reach to the left, to the right or both ways, so it does not matter where a copy breaks
+    off. If the whole template has fewer literals, it is the only window.
+    """
+    start, literals = F.col("start"), F.col("literals")
+    end = start + F.col("width")
+
+    def span(first: Column, beyond: Column) -> Column:
+        return F.struct(first.alias("start"), (beyond - first).alias("width"))
+
+    def literals_before(place: Column) -> Column:
+        return F.size(F.filter(literals, lambda at: at < place))
+
+    def from_literal(number: Column) -> Column:
+        first, last = F.get(literals, number), F.get(literals, number + least - 1)
+        return span(F.least(start, first), F.greatest(end, last + 1))
+
+    before, through = literals_before(start), literals_before(end)
+    numbers = F.sequence(
+        F.greatest(through - least, F.lit(0)), F.least(before, F.size(literals) - least)
+    )
+    spans = (
+        F.when(through - before >= least, F.array(span(start, end)))
+        .when(F.size(literals) >= least, F.transform(numbers, from_literal))
+        .otherwise(F.array(span(F.lit(0), F.size("template"))))
+    )
+    return places.select(*places.drop("start", "width", "literals").columns, F.inline(spans))
 
-    def is_specific(parts: Column) -> Column:
-        return F.size(F.filter(parts, lambda part: ~_is_slot(part))) >= max(rules.min_literals, 1)
 
+def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """The windows to look for. One is read verbatim only if it is mostly quantities."""
+    least = max(rules.min_literals, 1)
     items = benchmark.dropna(subset="text").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    readings = _readings(items.withColumn("item_key", F.xxhash64("text"))).withColumns(
-        {"item_tokens": F.size("tokens"), "width": F.least(F.size("tokens"), F.lit(rules.window))}
+    readings = computed_once(
+        _readings(items.withColumn("item_key", F.xxhash64("text"))),
+        item_tokens=F.size("tokens"),
+        width=F.least(F.size("tokens"), F.lit(rules.window)),
+        literals=_literal_places(F.col("template")),
+    )
+    n_literals, n_tokens = F.size("literals"), F.col("item_tokens")
+    is_worded = (n_literals >= min(rules.min_item_literals, least)) | (2 * n_literals >= n_tokens)
+    blind = F.transform(F.slice("tokens", F.col("start") + 1, F.col("width")), _quantity_or_word)
+    places = _starts(readings.where(is_worded & (n_tokens >= least))).where(
+        (F.col("reading") != _VERBATIM) | (F.size(_literal_places(blind)) < least)
     )
-    has_template = is_specific(F.transform("values", _quantity_or_word))
     return (
-        _windows(readings, rules.window)
-        .where(is_specific(F.col("parts")) & ((F.col("reading") != _VERBATIM) | ~has_template))
-        .withColumnsRenamed({"start": "item_start", "values": "item_values"})
+        _windows(_widened(places, least))
+        .withColumn("screen", _screen(rules.window))
         .drop("tokens", "template")
+        .distinct()
+        .withColumnsRenamed({"start": "item_start", "values": "item_values"})
     )
 
 

@@ -60,6 +60,34 @@ def test_items_of_figures_match_only_with_their_own_figures(spark):
     }
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_questions_rich_in_slots_match_with_other_values(spark, monkeypatch, broadcast_rows):
+    for module in (decontamination, joins):
+        monkeypatch.setattr(module, "BROADCAST_ROWS", broadcast_rows)
+    # These questions are made up for the test.
+    race = "Anna drove 120 km in 2 hours and Ben drove 90 km in 3 hours. Who was faster?"
+    rerun = "Lisa drove 150 miles in 4 hours and Omar drove 80 miles in 5 hours. Who was faster?"
+    muddled = "Lisa drove 4 miles in 4 days and Lisa drove 4 feet in 4 weeks. Who was faster?"
+    mean = f"{prose('lead', 20)} find the mean of 1 2 3 4 5 6 7 8 9 and then round it off"
+    figures = "11 12 13 14 15 16 17 18 19"
+    cases = {
+        rerun: (0, 18, 18, True),
+        race: (0, 18, 18, False),
+        muddled: None,
+        "Tom buys 5 pounds of rice": (1, 6, 6, True),
+        "Tom buys 5 pounds of sand": None,
+        f"find the mean of {figures}": (2, 38, 13, True),
+        f"mean of {figures} and then": (2, 38, 13, True),
+        f"{figures} and then round it": (2, 38, 13, True),
+        f"of {figures} {figures} and": None,
+    }
+    docs = frame(spark, [f"{prose(case, 30)} {case} {prose(0, 5)}" for case in cases])
+    leaks = by_id(find_leaks(docs, items(spark, race, "Mara buys 3 kg of rice", mean)))
+    assert {key: tuple(leak.values()) for key, leak in leaks.items()} == {
+        key: found for key, found in enumerate(cases.values()) if found
+    }
+
+
 @pytest.mark.parametrize("item_id", [7, None])
 def test_items_that_share_an_id_are_judged_apart(spark, item_id):
     first, second = words("first", 30), words("second", 30)
