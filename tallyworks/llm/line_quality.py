@@ -1,7 +1,7 @@
 """Quality rules: repetition within a document, and lines that a host puts on many documents.
 
 Everything here is a built-in expression. Only hashes of lines are shuffled to count them; a text
-is shuffled only if the caller asks for its cleaned form.
+is shuffled only to compare it with a likely near copy, or if the caller asks for its cleaned form.
 """
 
 from dataclasses import dataclass
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.corpus import WORD, document_texts, read_documents
 from tallyworks.llm.expressions import computed_once, indexes
+from tallyworks.llm.near_copies import near_copy_groups
 from tallyworks.operators.joins import small_side
 from tallyworks.workspace import stored
 
@@ -25,7 +26,10 @@ class LineLimits:
     """When a line is boilerplate, and when a document has too little else.
 
     A line goes if more than `max_documents`, and more than `max_share`, of its host's documents
-    have it. A document that lost lines is depleted if fewer than `min_characters`, or less than
+    have it. However large the host, it also goes if more than `ceiling` documents have it, near
+    copies counting once. That is the limit of a host of `ceiling_host` documents: 4 by default.
+
+    A document that lost lines is depleted if fewer than `min_characters`, or less than
     `min_share`, of its normalised characters are left.
     """
 
@@ -33,6 +37,12 @@ class LineLimits:
     max_share: float = 0.01
     min_characters: int = 40
     min_share: float = 0.2
+    ceiling_host: int = 400
+
+    @property
+    def ceiling(self) -> float:
+        """The most different documents that may share a line on any host."""
+        return max(self.max_documents, self.max_share * self.ceiling_host)
 
 
 def apply_quality_rules(
@@ -147,16 +157,7 @@ def _boilerplate(texts: DataFrame, limits: LineLimits) -> DataFrame:
         .drop("lines"),
         "lines",
     )
-    # Distinct counts are shuffled by content first, which spreads a hot host or line evenly.
-    hosts = lines.groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
-    frequent = (
-        lines.groupBy("host", "line")
-        .agg(F.count_distinct("content").alias("documents"))
-        .where(F.col("documents") > limits.max_documents)
-        .join(small_side(hosts), "host")
-        .where(F.col("documents") > limits.max_share * F.col("host_documents"))
-        .select("host", "line")
-    )
+    frequent = _frequent_lines(lines, texts, limits)
     left = F.col("total") - F.sum("size")
     depleted = (left < limits.min_characters) | (left < limits.min_share * F.col("total"))
     return (
@@ -166,6 +167,34 @@ def _boilerplate(texts: DataFrame, limits: LineLimits) -> DataFrame:
     )
 
 
+def _frequent_lines(lines: DataFrame, texts: DataFrame, limits: LineLimits) -> DataFrame:
+    """The `host` and `line` of all boilerplate."""
+    key, documents = ["host", "line"], F.col("documents")
+    # Distinct counts are shuffled by content first, which spreads a hot host or line evenly.
+    hosts = lines.groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
+    shared = stored(
+        lines.groupBy(*key)
+        .agg(F.count_distinct("content").alias("documents"))
+        .where(documents > limits.max_documents)
+        .join(small_side(hosts), "host"),
+        "shared-lines",
+    )
+    is_common = documents > limits.max_share * F.col("host_documents")
+    common = shared.where(is_common).select(*key)
+    doubtful = shared.where(~is_common & (documents > limits.ceiling)).select(*key)
+    if doubtful.isEmpty():
+        return common
+    holders = lines.join(small_side(doubtful), key, "left_semi")
+    groups = near_copy_groups(texts, holders.select("doc_id").distinct())
+    widespread = (
+        holders.join(groups, "doc_id", "left")
+        .groupBy(*key)
+        .agg(F.count_distinct(F.coalesce("group", "doc_id")).alias("documents"))
+        .where(documents > limits.ceiling)
+    )
+    return common.union(widespread.select(*key))
+
+
 def _without_lines(text: Column, numbers: Column) -> Column:
     def rest(lines: Column) -> Column:
         staying = F.array_except(indexes(F.size(lines)), numbers)

@@ -95,7 +95,7 @@ lines AS (
 )"""
 
 QUALITY_VERDICTS = f"""
-WITH {_TEXTS}, {_WORDS}, {_LINES},
+WITH RECURSIVE {_TEXTS}, {_WORDS}, {_LINES},
 windows AS (
     SELECT *, list(word) OVER (
         PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
@@ -120,11 +120,42 @@ by_word AS (
     FROM texts LEFT JOIN marked USING (doc_id)
     GROUP BY doc_id
 ),
+counted AS MATERIALIZED (
+    SELECT
+        *,
+        if(plain = '', 0, count(DISTINCT content) OVER (PARTITION BY source, plain)) AS holders,
+        0.01 * count(DISTINCT content) FILTER (plain <> '') OVER (PARTITION BY source) AS allowed
+    FROM lines
+),
+doubtful AS (SELECT DISTINCT doc_id, source FROM counted WHERE holders > 4 AND holders <= allowed),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, source, lower(array_to_string(passage, ' ')) AS shingle
+    FROM windows JOIN doubtful USING (doc_id)
+    WHERE place = 1 OR len(passage) = 5
+),
+sizes AS (SELECT doc_id, count(*) AS n_shingles FROM shingles GROUP BY doc_id),
+pairs AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+    FROM shingles a JOIN shingles b USING (shingle)
+    WHERE a.source IS NOT DISTINCT FROM b.source
+    GROUP BY ALL
+),
+links AS MATERIALIZED (
+    SELECT one, other
+    FROM pairs JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 80 * (a.n_shingles + b.n_shingles - shared)
+),
+reachable AS (
+    SELECT doc_id, doc_id AS reached FROM doubtful
+    UNION
+    SELECT doc_id, other FROM reachable JOIN links ON one = reached
+),
+originals AS (SELECT doc_id, min(reached) AS original FROM reachable GROUP BY doc_id),
 judged AS (
-    SELECT *, plain <> '' AND count(DISTINCT content) OVER (PARTITION BY source, plain) > greatest(
-        4, 0.01 * count(DISTINCT content) FILTER (plain <> '') OVER (PARTITION BY source)
+    SELECT *, holders > 4 AND (
+        holders > allowed OR count(DISTINCT original) OVER (PARTITION BY source, plain) > 4
     ) AS is_boilerplate
-    FROM lines
+    FROM counted LEFT JOIN originals USING (doc_id)
 ),
 by_line AS (
     SELECT

@@ -1,8 +1,10 @@
+import duckdb
 from pyspark.sql import functions as F
 
+from tallyworks.llm import statements
 from tallyworks.llm.line_quality import LineLimits, apply_quality_rules, quality_verdicts
 from tests.llm.brute_force import text_statistics
-from tests.llm.made_up import by_id, frame, prose
+from tests.llm.made_up import by_id, edited, frame, prose, write_folder
 
 
 def test_statistics_equal_brute_force(spark, corpus, texts):
@@ -49,3 +51,25 @@ def test_the_limit_grows_with_the_host(spark):
     docs = frame(spark, [f"{line}\n{prose(key, 20)}" for key, line in enumerate(shared)])
     cleaned = by_id(apply_quality_rules(docs, F.lit("one"), LineLimits(max_share=0.1)))
     assert [key for key in range(100) if cleaned[key]["n_removed_lines"]] == list(range(10, 21))
+
+
+def test_a_hot_host_loses_its_boilerplate_and_keeps_its_near_copies(spark, tmp_path):
+    template, article = prose("template", 100), f"{prose('title', 8)}\n{prose('lead', 100)}"
+    near_copies = [f"{article}\n{edited(prose('body', 200), key, 2)}" for key in range(25)]
+    cases = [
+        ([f"{prose(f'a{key}', 40)}\nAll rights reserved" for key in range(5)], (1, True)),
+        ([f"{prose(f'b{key}', 18)}\n{template}" for key in range(5)], (1, False)),
+        ([f"{prose(f'c{key}', 40)}\nOn four pages only" for key in range(4)], (0, True)),
+        (near_copies * 2, (0, True)),
+        ([prose(key, 12) for key in range(3000)], (0, True)),
+    ]
+    pages = [(text, expected) for texts, expected in cases for text in texts]
+    rows = [{"doc_id": key, "text": text, "source": "hot"} for key, (text, _) in enumerate(pages)]
+    data = write_folder(tmp_path, rows)
+    verdicts = by_id(quality_verdicts(spark, data))
+    for key, (_, expected) in enumerate(pages):
+        assert (verdicts[key]["n_removed_lines"], verdicts[key]["kept"]) == expected
+    with duckdb.connect() as database:
+        database.read_parquet(f"{data}/documents.parquet").create_view("documents")
+        defined = database.sql(statements.QUALITY_VERDICTS).fetchall()
+    assert {(key, *row.values()) for key, row in verdicts.items()} == set(defined)
