@@ -6,6 +6,7 @@ current files. Publishing copies nothing, and switches each name in one step.
 
 import hashlib
 import threading
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyworks import schemas
 from tallyworks.marts import descriptions
 from tallyworks.marts.views import SQL_NAMES
+from tallyworks.operators.joins import join_strategy
 from tallyworks.storage.folders import VERSION, Files, exists
 from tallyworks.storage.slices import NULL_FOLDER
 from tallyworks.storage.warehouse import DERIVED_TABLES, Warehouse
@@ -53,8 +55,7 @@ def publish(warehouse: Warehouse) -> None:
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
 
         rows, ledger = map(external, warehouse.raw.files())
-        replaced = f"r.file_path = l.file_path AND r.{VERSION} = l.replaces"
-        define("raw", schemas.RAW_VOTES, f"{rows} r ANTI JOIN {ledger} l ON {replaced}")
+        define("raw", schemas.RAW_VOTES, _current_rows(rows, ledger, warehouse.raw.thinned_loads()))
         for table in DERIVED_TABLES:
             if warehouse.has(table):
                 define(table.name, table.schema, external(warehouse.files(table)))
@@ -104,6 +105,24 @@ def _external_table(spark: SparkSession, schema: str, files: Files) -> str:
     return name
 
 
+def _current_rows(rows: str, ledger: str, thinned: Mapping[int, int]) -> str:
+    """The stored raw `rows` without those that the `ledger` withdraws from `thinned` loads.
+
+    A delivered batch is one source, so a join that shuffled by source would put it in one task.
+    """
+    if not thinned:
+        return rows
+    loads = ", ".join(map(str, thinned))
+    return f"""(
+        SELECT * FROM {rows} WHERE {VERSION} NOT IN ({loads})
+        UNION ALL
+        SELECT /*+ {join_strategy(sum(thinned.values()))}(l) */ r.*
+        FROM (SELECT * FROM {rows} WHERE {VERSION} IN ({loads})) r
+        ANTI JOIN (SELECT file_path, replaces FROM {ledger} WHERE replaces IN ({loads})) l
+        ON r.file_path = l.file_path AND r.{VERSION} = l.replaces
+    )"""
+
+
 def _partition(root: str, folder: str) -> str:
     levels = (level.split("=") for level in folder.removeprefix(f"{root}/").split("/"))
     values = (f"{k} = {'NULL' if v == NULL_FOLDER else _quoted(v)}" for k, v in levels)

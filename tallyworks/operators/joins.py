@@ -38,9 +38,14 @@ def join_back(
     return join_null_safe(rows, per_group, keys, how)
 
 
+def join_strategy(count: int) -> str:
+    """The hint with which to join a narrow table of `count` rows."""
+    return "broadcast" if count <= BROADCAST_ROWS else "merge"
+
+
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     """Have a narrow table of `count` rows broadcast if they are few, and shuffled otherwise."""
-    return keys.hint("broadcast" if count <= BROADCAST_ROWS else "merge")
+    return keys.hint(join_strategy(count))
 
 
 def small_side(keys: DataFrame) -> DataFrame:

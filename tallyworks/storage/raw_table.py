@@ -73,6 +73,10 @@ class RawTable:
         intact, thinned = self._live_loads()
         return self._row_files([*intact, *thinned]), self._ledger.files(self._ledger.versions())
 
+    def thinned_loads(self) -> dict[int, int]:
+        """The loads of which later ones replaced some sources but not all, with how many."""
+        return self._live_loads()[1]
+
     def read(self, slices: Collection[str] | None = None, with_files: bool = False) -> DataFrame:
         """The table as it is now. Later loads do not change the returned rows.
 
