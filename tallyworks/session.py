@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit the jobs. Any other session works too."""
 
 import threading
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
@@ -39,7 +40,15 @@ LOCAL_DEFAULTS = {
     ),
 }
 
+# While tables are built, a task reads at most so many bytes, and keeps so many files open. Votes
+# compress so well that these bytes are millions of rows.
+SCAN_BYTES = 16 * 2**20
+OPEN_FILES = 16
+
 _CHANGING_SETTINGS = threading.RLock()
+_COUNTING_BUILDS = threading.Lock()
+_builds: Counter[SparkSession] = Counter()
+_after_builds: dict[SparkSession, ExitStack] = {}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -58,7 +67,44 @@ def local_session(
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some of the session's settings, one thread at a time, and put them back afterwards."""
-    with _CHANGING_SETTINGS, ExitStack() as undo:
+    with _CHANGING_SETTINGS, _change_settings(spark, settings):
+        yield
+
+
+@contextmanager
+def building_tables(spark: SparkSession) -> Iterator[None]:
+    """Have tasks read little at a time, and write to their folders without sorting their rows.
+
+    A task that meets more than `OPEN_FILES` folders sorts the rest. Builds may overlap in any
+    threads, and the last to end puts the settings back.
+    """
+    with _COUNTING_BUILDS:
+        if not _builds[spark]:
+            _after_builds[spark] = _change_settings(spark, _build_settings(spark))
+        _builds[spark] += 1
+    try:
+        yield
+    finally:
+        with _COUNTING_BUILDS:
+            _builds[spark] -= 1
+            if not _builds[spark]:
+                del _builds[spark]
+                _after_builds.pop(spark).close()
+
+
+def _build_settings(spark: SparkSession) -> dict[str, str]:
+    scan = "spark.sql.files.maxPartitionBytes"
+    in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    return {
+        # A planned write reads the next setting twice, and fails if it changes in between.
+        "spark.sql.optimizer.plannedWrite.enabled": "false",
+        "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES),
+        scan: str(min(SCAN_BYTES, in_bytes(spark.conf.get(scan)))),
+    }
+
+
+def _change_settings(spark: SparkSession, settings: Mapping[str, str]) -> ExitStack:
+    with ExitStack() as undo:
         for name, value in settings.items():
             earlier = spark.conf.get(name, None)
             spark.conf.set(name, value)
@@ -66,7 +112,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 undo.callback(spark.conf.unset, name)
             else:
                 undo.callback(spark.conf.set, name, earlier)
-        yield
+        return undo.pop_all()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -2,11 +2,13 @@
 
 import re
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tallyworks.schemas import column_types
+from tallyworks.session import building_tables
 
 VERSION = "version"
 
@@ -70,6 +72,14 @@ def conform(frame: DataFrame, schema: str) -> DataFrame:
     )
 
 
+def write_folders(
+    writer: DataFrameWriter, spark: SparkSession, folder: str, partition_by: Sequence[str]
+) -> None:
+    """Write Parquet files to `folder`, below a level of subfolders for each of `partition_by`."""
+    with building_tables(spark) if partition_by else nullcontext():
+        writer.partitionBy(*partition_by).parquet(folder)
+
+
 def write_table(frame: DataFrame, folder: str) -> DataFrame:
     """Write `frame` to a folder that must not exist yet, and return the stored rows."""
     frame.write.parquet(folder)
@@ -135,7 +145,7 @@ class VersionedTable:
             "maxRecordsPerFile": file_rows,
         }
         writer = conform(frame, self.schema).write.options(**options).mode("overwrite")
-        writer.partitionBy(*partition_by).parquet(self.path(version))
+        write_folders(writer, frame.sparkSession, self.path(version), partition_by)
 
     def files(self, versions: Sequence[int]) -> Files:
         """The folders of the given versions."""

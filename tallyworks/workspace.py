@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.session import is_local
+from tallyworks.storage.folders import write_folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -42,5 +43,5 @@ def stored(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) ->
     """
     spark = frame.sparkSession
     path = new_folder(spark, purpose)
-    frame.write.partitionBy(*partition_by).parquet(path)
+    write_folders(frame.write, spark, path, partition_by)
     return spark.read.schema(frame.schema).parquet(path)

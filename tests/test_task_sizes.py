@@ -1,9 +1,17 @@
 """What one task sorts, reads or remembers stays bounded, and the results stay the same."""
 
-from pyspark.sql import DataFrame
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from tallyworks import session
 from tallyworks.marts.catalog import publish
+from tallyworks.storage.warehouse import STAGING
+from tests import made_up
 from tests.compare import assert_rows
+from tests.made_up import vote
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -19,3 +27,49 @@ def test_the_published_raw_table_is_not_shuffled_by_source(spark, warehouse, con
         published = spark.sql("SELECT qt_votos FROM staging.staging_eleicoes")
         assert "hashpartitioning" not in plan_of(published)
         assert_rows(published, zip(expected))
+
+
+@pytest.fixture
+def writes(spark, monkeypatch) -> dict[str, dict]:
+    """By folder: the plan of each Parquet write, and the settings under which it ran."""
+    seen, write = {}, DataFrameWriter.parquet
+
+    def noted(writer, path, *others):
+        seen[path] = {
+            "plan": plan_of(writer._df),
+            "open_files": int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")),
+            "scan_bytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+        }
+        write(writer, path, *others)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return seen
+
+
+def written_to(writes: dict[str, dict], folder: str) -> list[dict]:
+    found = [write for path, write in writes.items() if folder in path]
+    assert found
+    return found
+
+
+@pytest.mark.parametrize("open_files", [2, 16])
+def test_slices_are_written_side_by_side(spark, warehouse, writes, monkeypatch, open_files):
+    monkeypatch.setattr(session, "OPEN_FILES", open_files)
+    settings = dict(spark.conf.getAll)
+    rows = [(["AA", "BB", "", "CC"][count % 4], count) for count in range(1, 41)]
+    staged = made_up.staged(spark, [vote(10, count, sg_uf=uf) for uf, count in rows]).coalesce(1)
+    stored = warehouse.replace(STAGING, staged)
+    assert [write["open_files"] for write in written_to(writes, "/staging/")] == [open_files]
+    assert_rows(stored.select("uf", "quantidade_votos"), rows)
+    assert len(stored.inputFiles()) == 4
+    assert dict(spark.conf.getAll) == settings
+
+
+def test_the_last_of_overlapping_builds_puts_the_settings_back(spark, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    settings = dict(spark.conf.getAll)
+    with ExitStack() as later, ThreadPoolExecutor(1) as pool:
+        with session.building_tables(spark):
+            pool.submit(later.enter_context, session.building_tables(spark)).result()
+        assert dict(spark.conf.getAll).items() > settings.items()
+    assert dict(spark.conf.getAll) == settings
