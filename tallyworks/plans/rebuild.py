@@ -11,7 +11,7 @@ from tallyworks.marts.catalog import keep_published
 from tallyworks.marts.fact import build_fact
 from tallyworks.marts.results import municipal_mart, national_mart, state_mart
 from tallyworks.marts.staging import stage_votes
-from tallyworks.session import side_by_side
+from tallyworks.session import building_tables, side_by_side
 from tallyworks.sources.tables import read_input
 from tallyworks.storage.raw_table import gather_for_writing
 from tallyworks.storage.warehouse import (
@@ -38,7 +38,9 @@ def rebuild_staging(
 
 def write_marts(warehouse: Warehouse, fact: DataFrame, marts: Collection[Table]) -> None:
     """Build some marts side by side from the stored fact table, whose build time they take."""
-    side_by_side(warehouse.spark, lambda mart: warehouse.replace(mart, MARTS[mart](fact)), marts)
+    spark = warehouse.spark
+    with building_tables(spark):
+        side_by_side(spark, lambda mart: warehouse.replace(mart, MARTS[mart](fact)), marts)
 
 
 def rebuild_marts(warehouse: Warehouse) -> DataFrame:

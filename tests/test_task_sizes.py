@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from tallyworks import session
 from tallyworks.marts.catalog import publish
+from tallyworks.plans import weekly
 from tallyworks.storage.warehouse import STAGING
 from tests import made_up
 from tests.compare import assert_rows
-from tests.made_up import vote
+from tests.made_up import download, result_file, vote, zipped
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -73,3 +74,11 @@ def test_the_last_of_overlapping_builds_puts_the_settings_back(spark, configure)
             pool.submit(later.enter_context, session.building_tables(spark)).result()
         assert dict(spark.conf.getAll).items() > settings.items()
     assert dict(spark.conf.getAll) == settings
+
+
+def test_a_weekly_run_reads_its_tables_in_small_pieces(spark, tmp_path, writes):
+    archives = [download(1, zipped(("a.csv", result_file(1))))]
+    weekly.weekly_run(spark, made_up.write_tables(tmp_path, vote_archives=archives))
+    for table in ("staging", "fact", "national", "state", "municipal"):
+        (write,) = written_to(writes, f"/{table}/")
+        assert write["scan_bytes"] == str(session.SCAN_BYTES)
