@@ -1,7 +1,7 @@
 """Tallies: the votes for one ballot number in one section, which loads may report many times.
 
-Versions are compared by an aggregate, not a window, so a tally that was sent millions of times
-shrinks to one row per task before the shuffle.
+Tallies are dealt out by section to tasks of a bounded size, each of which gets few rounds and
+states. A tally that was sent millions of times shrinks to one row per task before the shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyworks import schemas
 from tallyworks.functions.ballots import state_code
 from tallyworks.functions.times import latest_first
+from tallyworks.operators.placement import aggregate_small_groups
 
 # The raw columns that identify a tally. Sorts compare the first one fastest, so it is a varied one.
 TALLY_KEY = (
@@ -22,6 +23,8 @@ TALLY_KEY = (
     "cd_eleicao",
     "sg_uf",
 )
+RAW_SLICE = ("nr_turno", "sg_uf")
+_SECTION = ("cd_municipio", "nu_zona", "nu_secao")
 _NAMES = ("nm_municipio", "ds_cargo_pergunta", "nm_votavel")
 
 
@@ -43,6 +46,10 @@ def _version() -> Column:
     return F.struct(fields)
 
 
+def _per_tally(rows: DataFrame, *figures: Column) -> DataFrame:
+    return aggregate_small_groups(with_clean_key(rows), TALLY_KEY, figures, _SECTION, RAW_SLICE)
+
+
 def raw_columns(version: Column) -> list[Column]:
     """The columns of a raw row, from a tally's key columns and one of its versions."""
     return [
@@ -67,15 +74,12 @@ def compare_versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
     A tally is updated only by a strictly later version, so stale and repeated rows change nothing.
     A missing time is earlier than any other.
     """
-
-    def versions(raw: DataFrame, name: str) -> DataFrame:
-        return with_clean_key(raw).select(*TALLY_KEY, _version().alias(name))
-
-    tallies = (
-        versions(stored, "before")
-        .unionByName(versions(batch, "offered"), allowMissingColumns=True)
-        .groupBy(*TALLY_KEY)
-        .agg(F.min("before").alias("before"), F.min("offered").alias("offered"))
+    columns, is_offered = schemas.column_names(schemas.RAW_VOTES), F.col("is_offered")
+    rows = stored.select(*columns, F.lit(False).alias("is_offered"))
+    tallies = _per_tally(
+        rows.union(batch.select(*columns, F.lit(True))),
+        F.min(F.when(~is_offered, _version())).alias("before"),
+        F.min(F.when(is_offered, _version())).alias("offered"),
     )
     old, new = F.col("before"), F.col("offered")
     is_later = F.coalesce(new["created_at"] > old["created_at"], new["created_at"].isNotNull())

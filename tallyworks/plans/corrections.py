@@ -10,6 +10,7 @@ from tallyworks.functions.ballots import MAJORITY_OFFICES, PRESIDENT
 from tallyworks.marts.results import MUNICIPAL_CONTEST, municipal_winners, with_standings
 from tallyworks.marts.staging import stage_votes, sum_votes
 from tallyworks.marts.tallies import (
+    RAW_SLICE,
     TALLY_KEY,
     compare_versions,
     latest_versions,
@@ -24,7 +25,6 @@ from tallyworks.workspace import materialize, new_folder
 
 _RAW_CONTEST = ["nr_turno", "cd_municipio", "cd_cargo"]
 _RAW_ZONE = ["cd_municipio", "nu_zona"]
-_RAW_SLICE = ("nr_turno", "sg_uf")
 _CURRENT_VOTES = f"{schemas.RAW_VOTES}, action string"
 
 
@@ -37,7 +37,7 @@ class CurrentVotes:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._table = PublishedTable(spark, folder, _CURRENT_VOTES, _RAW_SLICE)
+        self._table = PublishedTable(spark, folder, _CURRENT_VOTES, RAW_SLICE)
 
     def read(self, slices: Collection[str] | None = None) -> DataFrame:
         """The table, or some `slices`, after the last finished merge; empty before the first."""
@@ -50,11 +50,11 @@ class CurrentVotes:
     def merge(self, batch: DataFrame) -> DataFrame:
         """Insert the batch's new tallies, apply its later versions, and return the table."""
         if self._table.exists():
-            current = self.read(slices_of(with_clean_key(batch), *_RAW_SLICE))
+            current = self.read(slices_of(with_clean_key(batch), *RAW_SLICE))
             publish = self._table.replace_slices
         else:
             current, publish = self.read(), self._table.replace
-        publish(merge_tallies(current, batch).hint("rebalance", *_RAW_SLICE))
+        publish(merge_tallies(current, batch))
         return self.read()
 
 
@@ -62,6 +62,7 @@ def merge_tallies(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch of raw rows into one row per tally, with the `action` taken on each.
 
     If the batch names few enough zones to broadcast them, the other zones are not shuffled at all.
+    Merged rows come gathered by round and state, ready to be stored.
     """
 
     def merged(tallies: DataFrame) -> DataFrame:

@@ -1,17 +1,21 @@
 """What one task sorts, reads or remembers stays bounded, and the results stay the same."""
 
+import re
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from tallyworks import session
 from tallyworks.marts.catalog import publish
-from tallyworks.plans import weekly
+from tallyworks.operators import placement
+from tallyworks.plans import corrections, weekly
 from tallyworks.storage.warehouse import STAGING
 from tests import made_up
-from tests.compare import assert_rows
+from tests.compare import assert_matches_statement, assert_rows
 from tests.made_up import download, result_file, vote, zipped
 
 
@@ -82,3 +86,27 @@ def test_a_weekly_run_reads_its_tables_in_small_pieces(spark, tmp_path, writes):
     for table in ("staging", "fact", "national", "state", "municipal"):
         (write,) = written_to(writes, f"/{table}/")
         assert write["scan_bytes"] == str(session.SCAN_BYTES)
+
+
+@pytest.fixture
+def small_tasks(monkeypatch) -> None:
+    monkeypatch.setattr(placement, "TASK_ROWS", 250)
+
+
+def sorts_after_dealing(plan: str) -> bool:
+    return bool(re.search(r"Sort \[.*\n.*Exchange shufflepartitionidpassthrough", plan))
+
+
+def test_a_merge_shuffles_its_tallies_once(spark, odd_data, writes, small_tasks):
+    assert_matches_statement(corrections.vote_upsert(spark, odd_data), "vote_upsert", odd_data)
+    for write in written_to(writes, "current-votes"):
+        assert sorts_after_dealing(write["plan"]) and "REBALANCE" not in write["plan"]
+
+
+@pytest.mark.parametrize("rows", [2_000, 8_000])
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, small_tasks, rows):
+    state = F.when(F.col("id") % 2 == 0, F.col("id") % 100)
+    frame = spark.range(rows).withColumn("state", state)
+    dealt = placement.place_groups(frame, ["state", "id"], ["state"], 10).deal(frame)
+    sizes = Counter(task for (task,) in dealt.select(F.spark_partition_id()).collect())
+    assert sizes.total() == rows and max(sizes.values()) <= 500
