@@ -60,11 +60,7 @@ def raw_columns(version: Column) -> list[Column]:
 
 def latest_versions(raw: DataFrame) -> DataFrame:
     """One row per tally: its latest version, and in `versions` the number of rows it had."""
-    tallies = (
-        with_clean_key(raw)
-        .groupBy(*TALLY_KEY)
-        .agg(F.min(_version()).alias("latest"), F.count("*").alias("versions"))
-    )
+    tallies = _per_tally(raw, F.min(_version()).alias("latest"), F.count("*").alias("versions"))
     return tallies.select(*raw_columns(F.col("latest")), "versions")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyworks import session
+from tallyworks.analytics import electorate
 from tallyworks.marts.catalog import publish
 from tallyworks.operators import placement
 from tallyworks.plans import corrections, weekly
@@ -110,3 +111,8 @@ def test_more_rows_make_more_tasks_and_not_larger_ones(spark, small_tasks, rows)
     dealt = placement.place_groups(frame, ["state", "id"], ["state"], 10).deal(frame)
     sizes = Counter(task for (task,) in dealt.select(F.spark_partition_id()).collect())
     assert sizes.total() == rows and max(sizes.values()) <= 500
+
+
+def test_races_are_called_without_sorting_whole_scans(spark, odd_data, writes, small_tasks):
+    assert_matches_statement(electorate.race_calls(spark, odd_data), "race_calls", odd_data)
+    assert sorts_after_dealing(written_to(writes, "current-votes")[0]["plan"])
