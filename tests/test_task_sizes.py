@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyworks import session
 from tallyworks.analytics import electorate
 from tallyworks.marts.catalog import publish
+from tallyworks.marts.tallies import latest_versions
 from tallyworks.operators import placement
 from tallyworks.plans import corrections, weekly
 from tallyworks.storage.warehouse import STAGING
@@ -116,3 +117,15 @@ def test_more_rows_make_more_tasks_and_not_larger_ones(spark, small_tasks, rows)
 def test_races_are_called_without_sorting_whole_scans(spark, odd_data, writes, small_tasks):
     assert_matches_statement(electorate.race_calls(spark, odd_data), "race_calls", odd_data)
     assert sorts_after_dealing(written_to(writes, "current-votes")[0]["plan"])
+
+
+def test_a_tally_sent_without_end_is_combined_before_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(placement, "TASK_ROWS", 2_000)
+    copies = spark.range(20_000).crossJoin(made_up.frame(spark, "raw_votes", [vote(10, 1)]))
+    number = F.col("id").cast("int")
+    raw = copies.withColumns({"nu_secao": F.when(number < 500, number), "qt_votos": number})
+    latest = latest_versions(raw.drop("id"))
+    plan = plan_of(latest)
+    assert sorts_after_dealing(plan) and re.search(r"hashpartitioning.*\n.*partial_min", plan)
+    expected = [(None, 19_999, 19_500), *((section, section, 1) for section in range(500))]
+    assert_rows(latest.select("nu_secao", "qt_votos", "versions"), expected)
