@@ -105,7 +105,8 @@ def changed_winners(raw: DataFrame, batch: DataFrame) -> DataFrame:
 
 def restated_results(raw: DataFrame, batch: DataFrame) -> DataFrame:
     """Each presidential number's standing once `batch` is merged, with every tally counted once."""
-    tallies = compare_versions(raw, batch).where(F.col("cd_cargo") == PRESIDENT)
+    is_presidential = F.col("cd_cargo") == PRESIDENT
+    tallies = compare_versions(raw.where(is_presidential), batch.where(is_presidential))
     current = tallies.select(raw_columns(F.col("after")))
     option = ("turno", "numero_candidato", "tipo_voto")
     totals = sum_votes(stage_votes(current), *option, name="total_votos")

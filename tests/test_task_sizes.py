@@ -129,3 +129,9 @@ def test_a_tally_sent_without_end_is_combined_before_the_shuffle(spark, monkeypa
     assert sorts_after_dealing(plan) and re.search(r"hashpartitioning.*\n.*partial_min", plan)
     expected = [(None, 19_999, 19_500), *((section, section, 1) for section in range(500))]
     assert_rows(latest.select("nu_secao", "qt_votos", "versions"), expected)
+
+
+def test_results_are_restated_without_sorting_whole_scans(spark, odd_data, small_tasks):
+    restated = corrections.corrected_results(spark, odd_data)
+    assert sorts_after_dealing(plan_of(restated))
+    assert_matches_statement(restated, "corrected_results", odd_data)
