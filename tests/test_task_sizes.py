@@ -135,3 +135,9 @@ def test_results_are_restated_without_sorting_whole_scans(spark, odd_data, small
     restated = corrections.corrected_results(spark, odd_data)
     assert sorts_after_dealing(plan_of(restated))
     assert_matches_statement(restated, "corrected_results", odd_data)
+
+
+def test_sections_are_audited_without_sorting_whole_scans(spark, odd_data, small_tasks):
+    audit = electorate.electorate_audit(spark, odd_data)
+    assert sorts_after_dealing(plan_of(audit))
+    assert_matches_statement(audit, "electorate_audit", odd_data)
