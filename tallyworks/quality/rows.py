@@ -9,8 +9,10 @@ from pyspark.sql.types import IntegralType, StringType
 from tallyworks.functions.arithmetic import sum_or_zero, sum_where
 from tallyworks.functions.ballots import MAJORITY_OFFICES, ROUNDS, state_code
 from tallyworks.marts.staging import SECTION, read_staged
+from tallyworks.operators.placement import aggregate_small_groups
 from tallyworks.sources.tables import read_input
 from tallyworks.storage.folders import write_table
+from tallyworks.storage.warehouse import SLICE
 from tallyworks.workspace import new_folder
 
 
@@ -87,12 +89,14 @@ def repeated_votes(staged: DataFrame) -> DataFrame:
     """Per state contest and number: the votes as loaded, against one current row per tally."""
     candidate = ("turno", "uf", "nome_cargo", "numero_candidato")
     votes = F.col("quantidade_votos")
-    tallies = staged.groupBy(*SECTION, *candidate, "codigo_eleicao", "codigo_cargo").agg(
+    tally = (*SECTION, *candidate, "codigo_eleicao", "codigo_cargo")
+    figures = [
         F.count("*").alias("rows"),
         (F.min(votes) != F.max(votes)).alias("conflicting"),
         F.sum(votes).alias("loaded"),
         F.max_by(votes, F.struct("created_at", votes)).alias("current"),
-    )
+    ]
+    tallies = aggregate_small_groups(staged, tally, figures, SECTION, SLICE)
     return tallies.groupBy(*candidate).agg(
         F.count("*").alias("tallies"),
         F.count_if(F.col("rows") > 1).alias("repeated_tallies"),

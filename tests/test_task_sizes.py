@@ -15,6 +15,7 @@ from tallyworks.marts.catalog import publish
 from tallyworks.marts.tallies import latest_versions
 from tallyworks.operators import placement
 from tallyworks.plans import corrections, weekly
+from tallyworks.quality.rows import double_count_impact
 from tallyworks.storage.warehouse import STAGING
 from tests import made_up
 from tests.compare import assert_matches_statement, assert_rows
@@ -141,3 +142,9 @@ def test_sections_are_audited_without_sorting_whole_scans(spark, odd_data, small
     audit = electorate.electorate_audit(spark, odd_data)
     assert sorts_after_dealing(plan_of(audit))
     assert_matches_statement(audit, "electorate_audit", odd_data)
+
+
+def test_repeats_are_counted_without_sorting_whole_scans(spark, odd_data, small_tasks):
+    impact = double_count_impact(spark, odd_data)
+    assert sorts_after_dealing(plan_of(impact))
+    assert_matches_statement(impact, "double_count_impact", odd_data)
