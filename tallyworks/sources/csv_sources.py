@@ -18,7 +18,8 @@ from tallyworks.sources.csv_files import (
 from tallyworks.sources.file_store import RANGE_BYTES, FileStore, range_fingerprint
 from tallyworks.sources.large_files import byte_ranges, large_file_blocks
 
-_TASK_BYTES = 512 * 2**20
+# A task whose files mix many states sorts their rows, which takes several times these bytes.
+_TASK_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,11 @@ class FileList:
     total_bytes: int
     largest_bytes: int
 
+    @property
+    def mean_bytes(self) -> int:
+        """The size of an average file, and at least 1."""
+        return self.total_bytes // max(self.count, 1) + 1
+
     @classmethod
     def measure(cls, files: DataFrame) -> Self:
         """Count `files` and their `size_bytes`."""
@@ -37,6 +43,17 @@ class FileList:
         return cls(files, *(figure or 0 for figure in figures))
 
 
+def _in_even_runs(files: DataFrame, tasks: int, unit_bytes: int) -> DataFrame:
+    """Give each task files of neighbouring names, and about as many bytes as the others.
+
+    Neighbouring names mostly hold one state, so that each task writes to few slices. Ranges even
+    out rows, so a file stands as one row for every `unit_bytes` while they are drawn.
+    """
+    units = F.sequence(F.lit(0), F.floor(F.col("size_bytes") / unit_bytes))
+    weighted = files.withColumn("_unit", F.explode(units)).drop("_unit")
+    return weighted.repartitionByRange(tasks, "file_path").distinct()
+
+
 class CsvSource(Protocol):
     """Landed CSV files that can be listed and read."""
 
@@ -99,8 +116,7 @@ class StoreSource:
         tasks = max(cores, math.ceil(chosen.total_bytes / _TASK_BYTES))
         files = chosen.files.select("file_path", "location", "size_bytes")
         is_small = F.col("size_bytes") <= self.range_bytes
-        # Neighbouring names mostly hold one state, so that each task writes to few slices.
-        small = files.where(is_small).repartitionByRange(tasks, "file_path")
+        small = _in_even_runs(files.where(is_small), tasks, chosen.mean_bytes)
         blocks = whole_file_blocks(self.store.read_ranges(byte_ranges(small, self.range_bytes)))
         if chosen.largest_bytes <= self.range_bytes:
             return blocks

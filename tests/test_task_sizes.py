@@ -16,9 +16,11 @@ from tallyworks.marts.tallies import latest_versions
 from tallyworks.operators import placement
 from tallyworks.plans import corrections, weekly
 from tallyworks.quality.rows import double_count_impact
+from tallyworks.sources.csv_sources import FileList, ManifestSource
+from tallyworks.sources.file_store import FileStore
 from tallyworks.storage.warehouse import STAGING
 from tests import made_up
-from tests.compare import assert_matches_statement, assert_rows
+from tests.compare import assert_matches_statement, assert_rows, records
 from tests.made_up import download, result_file, vote, zipped
 
 
@@ -148,3 +150,15 @@ def test_repeats_are_counted_without_sorting_whole_scans(spark, odd_data, small_
     impact = double_count_impact(spark, odd_data)
     assert sorts_after_dealing(plan_of(impact))
     assert_matches_statement(impact, "double_count_impact", odd_data)
+
+
+def test_large_files_of_neighbouring_names_are_parsed_by_several_tasks(spark, tmp_path):
+    # Made-up contents: only their sizes matter.
+    files = [(f"landing/{n:03}.csv", b"x\n" * (5_000 if n < 12 else 1)) for n in range(60)]
+    store = FileStore(spark, str(tmp_path))
+    store.put(spark.createDataFrame(files, "file_path string, content binary"))
+    source = ManifestSource(store)
+    blocks = source.blocks(FileList.measure(source.candidates()))
+    read = records(blocks.select("file_path", "text", F.spark_partition_id().alias("task")))
+    assert sorted(row["file_path"] for row in read) == [path for path, _ in files]
+    assert max(Counter(row["task"] for row in read if len(row["text"]) > 2).values()) <= 6
