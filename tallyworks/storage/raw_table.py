@@ -147,12 +147,14 @@ class RawTable:
         """
         levels = list(SLICE_FOLDERS)
         rows = self.read(with_files=True).withColumns(_by_slice())
-        needed = rows.groupBy(levels).agg(F.ceil(F.count("*") / file_rows).alias("files"))
+        files = F.ceil(F.count("*") / file_rows).alias("files")
+        needed = small_side(rows.groupBy(levels).agg(files))
+        # With a task for every file, each writes to so few folders that it need not sort its rows.
+        tasks = max(shuffle_width(self.spark), needed.agg(F.sum("files")).first()[0] or 0)
         # The file that a row comes from is hashed too, so that copies of one row are spread.
         part = F.pmod(F.xxhash64(*rows.columns), "files")
-        dealt = join_null_safe(rows, small_side(needed), levels).repartition(
-            shuffle_width(self.spark), *levels, part
-        )
+        parts = join_null_safe(rows, needed, levels).withColumn("part", part)
+        dealt = parts.drop("data_file", "files").repartition(tasks, *levels, "part")
         load = self._write(dealt, {}, file_rows)
         return self._commit(self.sources().drop("replaces", VERSION), load)
 

@@ -14,7 +14,7 @@ from tallyworks.analytics import electorate
 from tallyworks.marts.catalog import publish
 from tallyworks.marts.tallies import latest_versions
 from tallyworks.operators import placement
-from tallyworks.plans import corrections, weekly
+from tallyworks.plans import corrections, upkeep, weekly
 from tallyworks.quality.rows import double_count_impact
 from tallyworks.sources.csv_sources import FileList, ManifestSource
 from tallyworks.sources.file_store import FileStore
@@ -162,3 +162,11 @@ def test_large_files_of_neighbouring_names_are_parsed_by_several_tasks(spark, tm
     read = records(blocks.select("file_path", "text", F.spark_partition_id().alias("task")))
     assert sorted(row["file_path"] for row in read) == [path for path, _ in files]
     assert max(Counter(row["task"] for row in read if len(row["text"]) > 2).values()) <= 6
+
+
+def test_compaction_has_a_task_for_every_file(spark, tmp_path, writes):
+    rows = [vote(10, 1, nr_turno=turno) for turno in range(20)]
+    report = upkeep.raw_table_compaction(spark, made_up.write_tables(tmp_path, raw_votes=rows))
+    (write,) = written_to(writes, "/rows/version=1")
+    assert write["open_files"] and re.search(r", 20\), REPARTITION_BY_NUM", write["plan"])
+    assert_rows(report, [(turno, "AA", 1, 1, 1, 1, 1) for turno in range(20)])
