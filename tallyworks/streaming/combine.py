@@ -9,21 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def combine_nearby(
-    rows: DataFrame, sums: Sequence[str] = (), best: Sequence[str] = ()
-) -> DataFrame:
-    """Within each Arrow batch, merge the rows that agree in all columns but `sums` and `best`.
-
-    `sums` are added up, and `best` come from the row that is highest by them, in their order.
-    """
+def combine_nearby(rows: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
+    """Within each Arrow batch, add up the `sums` of the rows that agree in all other columns."""
     columns = rows.columns
-    merged = [(name, "sum") for name in sums] + [(name, "first") for name in best]
-    keys = [name for name in columns if name not in (*sums, *best)]
+    merged = [(name, "sum") for name in sums]
+    keys = [name for name in columns if name not in sums]
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ordered = batch.sort_by([(name, "descending") for name in best]) if best else batch
-            groups = pa.table(ordered).group_by(keys, use_threads=False).aggregate(merged)
+            groups = pa.table(batch).group_by(keys, use_threads=False).aggregate(merged)
             names = {f"{name}_{function}": name for name, function in merged}
             yield from groups.rename_columns(names).select(columns).cast(batch.schema).to_batches()
 

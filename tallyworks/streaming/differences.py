@@ -10,7 +10,9 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from itertools import chain
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -25,9 +27,17 @@ from tallyworks.streaming.combine import combine_nearby
 _SECTIONS_PER_STATE_BITS = 4
 _LOWEST = -(2**63)
 
+# The numbers in a tally's version. Sorted by them, its latest version comes last.
+_CANDIDATE = ("nr_turno", "cd_municipio", "cd_cargo", "nr_votavel")
+_FIGURES = ("at", "reported", "counted")
+_VERSION = (*_CANDIDATE, "cd_eleicao", "nu_secao", *_FIGURES)
+_PLACE = ("cd_municipio", "nu_zona", "near")
+_PACKED = "sg_uf string, cd_municipio bigint, nu_zona bigint, near bigint, versions binary"
+
 _VOTE_CHANGES = (
     "turno int, codigo_municipio bigint, codigo_cargo int, numero_candidato int, votos bigint"
 )
+_CHANGE_COLUMNS = pd.Index(schemas.column_names(_VOTE_CHANGES))
 _MATCH_GAINS = (
     "uf string, numero_candidato int, matched_sections bigint, votos_1 bigint, votos_2 bigint"
 )
@@ -37,33 +47,76 @@ Step = Callable[[Iterator[tuple], dict[str, list[int]]], list[tuple]]
 
 
 def vote_changes(raw: DataFrame) -> DataFrame:
-    """What each new version of a tally adds to, or takes from, its candidate's municipal total."""
-    numbers = F.array("nr_turno", "cd_eleicao", "nu_secao", "cd_cargo", "nr_votavel")
+    """What each new version of a tally adds to, or takes from, its candidate's municipal total.
+
+    A place's versions travel, and are remembered, as the bytes of one matrix of whole numbers, so
+    that neither Spark nor Python handles them one by one.
+    """
+    near = F.shiftright("nu_secao", _SECTIONS_PER_STATE_BITS)
+    figures = {
+        "at": epoch_microseconds("created_at"),
+        "reported": F.col("qt_votos"),
+        "counted": F.when(is_staged(), F.col("qt_votos")).otherwise(0),
+    }
+    numbers = dict.fromkeys([*_PLACE, *_VERSION])
     versions = (
         with_clean_key(raw)
         .where(F.col("cd_cargo").isin(*MAJORITY_OFFICES))
         .dropna(subset=["nr_turno", "sg_uf", "cd_municipio", "nr_votavel"])
-        .select(
-            _place("cd_municipio", "nu_zona", "nu_secao"),
-            F.concat(F.to_json(numbers), "sg_uf").alias("item"),
-            *("nr_turno", "cd_municipio", "cd_cargo", "nr_votavel"),
-            F.coalesce(epoch_microseconds("created_at"), F.lit(_LOWEST)).alias("at"),
-            F.coalesce("qt_votos", F.lit(_LOWEST)).alias("reported"),
-            F.when(is_staged(), F.col("qt_votos")).otherwise(0).alias("counted"),
-        )
+        .withColumns({"near": near, **figures})
+        .select("sg_uf", *(F.coalesce(name, F.lit(_LOWEST)).alias(name) for name in numbers))
     )
-    latest = combine_nearby(versions, best=["at", "reported", "counted"])
-    return _with_section_state(latest, _replace_versions, _VOTE_CHANGES)
-
-
-def _replace_versions(rows: Iterator[tuple], current: dict[str, list[int]]) -> list[tuple]:
-    changes = Counter()
-    for item, *candidate, at, reported, counted in rows:
-        old, new = current.get(item), [at, reported, counted]
-        if old is None or new > old:
-            current[item] = new
-            changes[*candidate] += counted - (old[-1] if old else 0)
-    return [(*candidate, votes) for candidate, votes in changes.items() if votes]
+    packed = versions.mapInArrow(_pack_versions, _PACKED).select(
+        F.concat_ws(",", *_PLACE, "sg_uf").alias("place"), "versions"
+    )
+    return packed.groupBy("place").applyInPandasWithState(
+        _replace_versions, _VOTE_CHANGES, "versions binary", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _starts_run(ordered: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it."""
+    return np.append(True, (ordered[1:] != ordered[:-1]).any(axis=1))
+
+
+def _is_latest(ordered: np.ndarray) -> np.ndarray:
+    """Whether each of some sorted versions is the last of its tally."""
+    return np.append(_starts_run(ordered[:, : -len(_FIGURES)])[1:], True)
+
+
+def _pack_versions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per Arrow batch and place, with the latest version of each of its tallies."""
+    for batch in filter(len, batches):
+        states = batch["sg_uf"].dictionary_encode()
+        columns = np.array([states.indices, *(batch[name] for name in (*_PLACE, *_VERSION))])
+        ordered = columns.T[np.lexsort(columns[::-1])]
+        places, versions = np.hsplit(ordered[_is_latest(ordered)], [1 + len(_PLACE)])
+        starts = np.flatnonzero(_starts_run(places))
+        state, *place = places[starts].T
+        packed = [part.tobytes() for part in np.split(versions, starts[1:])]
+        yield pa.record_batch(
+            [states.dictionary.take(state), *place, packed], schemas.column_names(_PACKED)
+        )
+
+
+def _replace_versions(
+    _, frames: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    current = bytes(state.get[0]) if state.exists else b""
+    for frame in frames:
+        packed = b"".join([current, *frame["versions"]])
+        versions = np.frombuffer(packed, np.int64).reshape(-1, len(_VERSION))
+        order = np.lexsort(versions.T[::-1])
+        ordered, was_latest = versions[order], order < len(current) // versions[0].nbytes
+        is_latest = _is_latest(ordered)
+        current = ordered[is_latest].tobytes()
+        candidates, counted = ordered[:, : len(_CANDIDATE)], ordered[:, -1]
+        starts = np.flatnonzero(_starts_run(candidates))
+        votes = np.add.reduceat(counted * is_latest - counted * was_latest, starts)
+        if votes.any():
+            changes = np.column_stack([candidates[starts], votes])[votes != 0]
+            yield pd.DataFrame(changes, columns=_CHANGE_COLUMNS)
+    state.update((current,))
 
 
 def match_gains(votes: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ from tallyworks.quality.rows import double_count_impact
 from tallyworks.sources.csv_sources import FileList, ManifestSource
 from tallyworks.sources.file_store import FileStore
 from tallyworks.storage.warehouse import STAGING
+from tallyworks.streaming.job import replay
+from tallyworks.streaming.results import MunicipalLeaderStream
 from tests import made_up
 from tests.compare import assert_matches_statement, assert_rows, records
 from tests.made_up import download, result_file, vote, zipped
@@ -170,3 +172,16 @@ def test_compaction_has_a_task_for_every_file(spark, tmp_path, writes):
     (write,) = written_to(writes, "/rows/version=1")
     assert write["open_files"] and re.search(r", 20\), REPARTITION_BY_NUM", write["plan"])
     assert_rows(report, [(turno, "AA", 1, 1, 1, 1, 1) for turno in range(20)])
+
+
+def test_streamed_tallies_are_remembered_packed_and_kept_apart(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    keys = [{name: value} for name in ("cd_eleicao", "nu_zona", "nu_secao") for value in (0, None)]
+    rows = [vote(10, count, **key) for count in (1, made_up.MAX_INT, None) for key in keys]
+    data = made_up.write_tables(tmp_path, raw_votes=[*rows, vote(20, 3), vote(20, 4, sg_uf="BB")])
+    job = MunicipalLeaderStream.scratch(spark)
+    leaders = job.catch_up(replay(spark, data, "raw_votes", batches=2))
+    most = 6 * made_up.MAX_INT
+    assert_rows(leaders, [(1, 1, "Presidente", 10, most, most + 7, True)])
+    state = spark.read.format("statestore").option("operatorId", 1).load(f"{job.folder}/progress")
+    assert "versions:binary" in state.schema.simpleString()
