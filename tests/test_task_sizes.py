@@ -15,6 +15,7 @@ from tallyworks.marts.catalog import publish
 from tallyworks.marts.tallies import latest_versions
 from tallyworks.operators import placement
 from tallyworks.plans import corrections, upkeep, weekly
+from tallyworks.quality.consistency import mart_reconciliation
 from tallyworks.quality.rows import double_count_impact
 from tallyworks.sources.csv_sources import FileList, ManifestSource
 from tallyworks.sources.file_store import FileStore
@@ -185,3 +186,11 @@ def test_streamed_tallies_are_remembered_packed_and_kept_apart(spark, tmp_path,
     assert_rows(leaders, [(1, 1, "Presidente", 10, most, most + 7, True)])
     state = spark.read.format("statestore").option("operatorId", 1).load(f"{job.folder}/progress")
     assert "versions:binary" in state.schema.simpleString()
+
+
+def test_a_rebuild_writes_all_large_tables_side_by_side(spark, tmp_path, writes):
+    data = made_up.write_tables(tmp_path, raw_votes=[vote(10, 2), vote(10, 3, sg_uf="BB")])
+    assert {row["agrees"] for row in records(mart_reconciliation(spark, data))} == {True}
+    for table in ("raw/rows", "staging", "fact", "municipal"):
+        (write,) = written_to(writes, f"/{table}/")
+        assert write["open_files"] > 0
