@@ -52,14 +52,16 @@ def place_groups(
     cluster_by: Sequence[str],
     small_rows: int,
     sampled: float = 1.0,
+    width: int | None = None,
 ) -> Placement:
     """Measure the groups, or estimate them from a `sampled` share, and fill tasks evenly.
 
     Groups that agree in the keys `cluster_by` go to neighbouring tasks. A group is large if it has
-    more than `small_rows`, and either overfills a task or takes half of the cluster's even share.
+    more than `small_rows`, and either overfills a task or takes half of an even share among
+    `width` tasks, by default the session's.
     """
     spark = frame.sparkSession
-    halves = 2 * shuffle_width(spark)
+    halves = 2 * (width or shuffle_width(spark))
     rows, level = F.col("_rows"), F.col("_level")
     cluster = F.xxhash64(*cluster_by) if cluster_by else F.lit(0).cast("long")
     # A group counts towards the total, which comes first, its cluster and, unless small, itself.

@@ -6,14 +6,13 @@ their sort order instead: every task numbers its own piece, and adds the number
 pieces before it.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import join_null_safe
+from tallyworks.operators.placement import TASK, place_groups
 from tallyworks.session import shuffle_width
 from tallyworks.workspace import materialize, stored
 
@@ -61,19 +60,18 @@ def rank_within(
     first to measure the groups, so it should be a table or a checkpoint.
     """
     totals = totals or {}
-    large, tasks = _measure(frame, keys, cluster_by)
+    width = shuffle_width(frame.sparkSession)
+    placement = place_groups(frame, keys, cluster_by, SMALL_GROUP_ROWS, width=width)
 
     def by_window(rows: DataFrame) -> DataFrame:
-        if not cluster_by:
+        if placement.is_small and not cluster_by:
             return _rank_by_window(rows, keys, order, rank, totals)
-        spread = rows.withColumn("_task", F.pmod(F.xxhash64(*keys), tasks))
-        placed = spread.repartition(*cluster_by, "_task")
-        return _rank_by_window(placed, [*keys, "_task"], order, rank, totals).drop("_task")
+        return _rank_by_window(placement.deal(rows), [*keys, TASK], order, rank, totals).drop(TASK)
 
-    if large is None:
+    if placement.large is None:
         return by_window(frame)
     # The rows are separated once, so that each way of ranking reads only its own.
-    marked = join_null_safe(frame, F.broadcast(large), keys, "left")
+    marked = join_null_safe(frame, F.broadcast(placement.large), keys, "left")
     apart = stored(marked.withColumn("is_split", F.isnotnull("_group")), "groups", ["is_split"])
     placed = apart.where("is_split").withColumn("_origin", F.monotonically_increasing_id())
     split = _rank_by_range(placed.drop("is_split"), order, rank, totals)
@@ -94,41 +92,6 @@ def group_medians(
     return middle.groupBy(*keys).agg(F.avg(value).alias(median))
 
 
-def _measure(
-    frame: DataFrame, keys: Sequence[str], cluster_by: Sequence[str]
-) -> tuple[DataFrame | None, Column]:
-    """The keys of large groups, with ids in `_group`, and the tasks that a row's cluster needs.
-
-    Large means above half a task's even share of the rows. By that definition there are fewer than
-    two such groups, and two such clusters, per task, whatever the size of the data.
-    """
-    spark = frame.sparkSession
-    at_most = 2 * shuffle_width(spark)
-    rows, level = F.col("_rows"), F.col("_level")
-    cluster = F.xxhash64(*cluster_by) if cluster_by else F.lit(0)
-    # A group counts towards the total, which comes first, its cluster and, unless small, itself.
-    levels = F.sequence(F.lit(0), F.when(rows > SMALL_GROUP_ROWS, 2).otherwise(1))
-    largest = (
-        frame.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_level", F.explode(levels))
-        .groupBy(F.when(level == 1, cluster), F.when(level == 2, F.struct(*keys)))
-        .agg(F.sum(rows).alias("_rows"))
-        .orderBy(rows.desc())
-        .take(2 * at_most + 1)
-    )
-    halves = [(*names, size * at_most / largest[0]["_rows"]) for *names, size in largest]
-    wide = [(name, math.ceil(size)) for name, _, size in halves if name is not None and size > 1]
-    lookup = F.create_map(*(F.lit(value).cast("long") for pair in wide for value in pair))
-    tasks = F.coalesce(F.try_element_at(lookup, cluster), F.lit(1)) if wide else F.lit(1)
-    large = [key for _, key, size in halves if key and size > 1]
-    if not large:
-        return None, tasks
-    numbered = [{**key.asDict(), "_group": group} for group, key in enumerate(large)]
-    schema = frame.select(*keys).schema.add("_group", "long")
-    return spark.createDataFrame(pa.Table.from_pylist(numbered), schema), tasks
-
-
 def _rank_by_window(
     frame: DataFrame,
     keys: Sequence[str],

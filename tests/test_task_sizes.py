@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from tallyworks import session
 from tallyworks.analytics import electorate
 from tallyworks.marts.catalog import publish
+from tallyworks.marts.fact import build_fact
+from tallyworks.marts.staging import read_staged
 from tallyworks.marts.tallies import latest_versions
-from tallyworks.operators import placement
-from tallyworks.plans import corrections, upkeep, weekly
+from tallyworks.operators import placement, ranking
+from tallyworks.plans import corrections, refresh, upkeep, weekly
 from tallyworks.quality.consistency import mart_reconciliation
 from tallyworks.quality.rows import double_count_impact
 from tallyworks.sources.csv_sources import FileList, ManifestSource
@@ -194,3 +196,20 @@ def test_a_rebuild_writes_all_large_tables_side_by_side(spark, tmp_path, writes)
     for table in ("raw/rows", "staging", "fact", "municipal"):
         (write,) = written_to(writes, f"/{table}/")
         assert write["open_files"] > 0
+
+
+def test_a_refresh_ranks_a_large_slice_in_even_tasks(spark, tmp_path, small_tasks):
+    rows = [vote(10, 1, cd_municipio=number // 2) for number in range(5_000)]
+    data = made_up.write_tables(tmp_path, raw_votes=rows, incoming_votes=[vote(20, 5)])
+    fact = refresh.fact_slice_refresh(spark, data)
+    assert len(fact.inputFiles()) == 21
+    assert_rows(fact.groupBy("ranking_municipio").count(), [(1, 2_500), (2, 2_500), (3, 1)])
+
+
+def test_a_contest_that_would_overfill_a_task_is_split(spark, tmp_path, small_tasks, monkeypatch):
+    monkeypatch.setattr(ranking, "SMALL_GROUP_ROWS", 50)
+    rows = [vote(10, number, cd_municipio=max(number, 400)) for number in range(1, 4_001)]
+    data = made_up.write_tables(tmp_path, raw_votes=rows)
+    fact = build_fact(read_staged(spark, data))
+    assert "Union" in plan_of(fact)
+    assert_matches_statement(fact, "fact_build", data, ["updated_at"])
