@@ -18,6 +18,7 @@ from tallyworks.marts.tallies import (
     with_clean_key,
 )
 from tallyworks.operators.joins import BROADCAST_ROWS, join_null_safe, small_side
+from tallyworks.session import building_tables
 from tallyworks.sources.tables import read_input
 from tallyworks.storage.folders import VERSION, conform, empty_table, write_table
 from tallyworks.storage.slices import PublishedTable, slices_of
@@ -117,8 +118,10 @@ def restated_results(raw: DataFrame, batch: DataFrame) -> DataFrame:
 
 def latest_votes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Undo repeated loads: write and return the latest version of each tally."""
-    latest = latest_versions(read_input(spark, data_dir, "raw_votes"))
-    return write_table(latest, folder or new_folder(spark, "latest-votes"))
+    # A reading task sorts its rows of crowded sections, and buffers all rows of a wide shuffle.
+    with building_tables(spark):
+        latest = latest_versions(read_input(spark, data_dir, "raw_votes"))
+        return write_table(latest, folder or new_folder(spark, "latest-votes"))
 
 
 def vote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -213,3 +213,11 @@ def test_a_contest_that_would_overfill_a_task_is_split(spark, tmp_path, small_ta
     fact = build_fact(read_staged(spark, data))
     assert "Union" in plan_of(fact)
     assert_matches_statement(fact, "fact_build", data, ["updated_at"])
+
+
+def test_latest_votes_are_read_in_small_pieces(spark, odd_data, writes, small_tasks):
+    settings = dict(spark.conf.getAll)
+    assert_matches_statement(corrections.latest_votes(spark, odd_data), "latest_votes", odd_data)
+    (write,) = written_to(writes, "latest-votes")
+    assert write["scan_bytes"] == str(session.SCAN_BYTES) and sorts_after_dealing(write["plan"])
+    assert dict(spark.conf.getAll) == settings
