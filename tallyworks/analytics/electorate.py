@@ -22,7 +22,7 @@ from tallyworks.functions.ballots import (
     constituency,
     state_code,
 )
-from tallyworks.marts.staging import SECTION, in_sections, stage_votes, sum_votes
+from tallyworks.marts.staging import SECTION, in_sections, stage_votes
 from tallyworks.marts.tallies import latest_versions
 from tallyworks.operators.joins import join_back, join_null_safe
 from tallyworks.sources.tables import read_input
@@ -125,15 +125,32 @@ def _reported(votes: DataFrame, electorates: DataFrame) -> DataFrame:
     return by_name.unionByName(join_back(electorates, zones.drop("named"), [*_ZONE, "uf"]))
 
 
-def audit_sections(votes: DataFrame, sections: DataFrame) -> DataFrame:
-    """Per round and office: sections that are not registered, or have more votes than voters."""
-    totals = sum_votes(in_sections(votes), "turno", *SECTION, "codigo_cargo", name="total_votos")
+def audit_sections(
+    votes: DataFrame, sections: DataFrame, offices: Sequence[int] = ALL_OFFICES
+) -> DataFrame:
+    """Per round and office: sections that are not registered, or have more votes than voters.
+
+    `votes` are the `current_votes` of `offices`. A section's totals stay in one row until they have
+    met the register, so that one shuffle serves both the sums and the join.
+    """
+    races = {f"votos_{turno}_{office}": (turno, office) for turno in ROUNDS for office in offices}
+    sums, totals = [], []
+    for name, (turno, office) in races.items():
+        in_race = (F.col("turno") == turno) & (F.col("codigo_cargo") == office)
+        sums.append(F.sum(F.when(in_race, F.col("quantidade_votos"))).alias(name))
+        totals.append(F.struct(F.lit(turno), F.lit(office), F.col(name).alias("votos")))
+    per_race = F.inline(F.array(totals)).alias("turno", "codigo_cargo", "total_votos")
     excess = F.col("total_votos") - F.col("aptos")
     finding = F.when(F.isnull("aptos"), "unregistered").when(excess > 0, "excess_votes")
     return (
-        totals.join(sections, list(SECTION), "left")
-        .select(*totals.columns, "aptos", excess.alias("excess"), finding.alias("finding"))
-        .dropna(subset="finding")
+        in_sections(votes)
+        .groupBy(*SECTION)
+        .agg(*sums)
+        .join(sections, list(SECTION), "left")
+        .select(*SECTION, "aptos", per_race)
+        .select("turno", *SECTION, "codigo_cargo", "total_votos", "aptos")
+        .withColumns({"excess": excess, "finding": finding})
+        .dropna(subset=["total_votos", "finding"])
     )
 
 

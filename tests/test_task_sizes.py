@@ -221,3 +221,12 @@ def test_latest_votes_are_read_in_small_pieces(spark, odd_data, writes, small_ta
     (write,) = written_to(writes, "latest-votes")
     assert write["scan_bytes"] == str(session.SCAN_BYTES) and sorts_after_dealing(write["plan"])
     assert dict(spark.conf.getAll) == settings
+
+
+def test_an_audit_sums_and_joins_one_row_per_section(spark, odd_data, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    audit = electorate.electorate_audit(spark, odd_data)
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan_of(audit))
+    section = ["codigo_municipio", "zona", "secao"]
+    assert [re.findall(r"(\w+)#", keys) for keys in shuffles] == [section, section]
+    assert_matches_statement(audit, "electorate_audit", odd_data)
