@@ -6,6 +6,7 @@ table consists of each source's rows from the last load that lists it. So a load
 not at all, and replacing a file rewrites none of the other files' rows.
 """
 
+import math
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from tallyworks import schemas
 from tallyworks.functions.ballots import state_code
 from tallyworks.operators.joins import broadcast_if_few, join_null_safe, small_side
 from tallyworks.operators.ranking import top_rows
-from tallyworks.session import shuffle_width
+from tallyworks.session import OPEN_FILES, building_tables, shuffle_width
 from tallyworks.storage.folders import VERSION, Files, VersionedTable, conform
 from tallyworks.storage.slices import SLICE_FOLDERS, slice_columns, subfolders
 
@@ -26,6 +27,10 @@ LEDGER_SCHEMA = f"""
     replaces bigint, rows_kept bigint
 """
 FILE_ROWS = 10_000_000
+# Delivered rows that are not shuffled: the most for a task, and the fewest that are worth a file.
+DELIVERY_TASK_ROWS = 3_000_000
+SMALL_FILE_ROWS = 30_000
+_SAMPLED_SHARE = 0.01
 
 # Beside the table's rows, a load keeps those with a `reason`: rejected records and file headers.
 _STORED_SCHEMA = schemas.extended(
@@ -49,10 +54,48 @@ def gather_for_writing(raw: DataFrame, layout: Mapping[str, Column] | None = Non
     """Bring the raw rows of each folder, by default a slice, into as few tasks as can hold them.
 
     A delivered table mixes all states in every part. Written as it is read, it would leave a small
-    file per task and slice. A large slice is still split over many tasks.
+    file per task and slice. A large slice is still split over many tasks, and the largest, of which
+    every task reads enough for a file, are not shuffled at all. `raw` is read more than once, so it
+    should be a table or a checkpoint.
     """
     folders = {f"_{level}": value for level, value in (layout or _by_slice()).items()}
-    return raw.withColumns(folders).hint("rebalance", *folders).drop(*folders)
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(folders).hint("rebalance", *folders).drop(*folders)
+
+    # States are taken as they are spelt, which is cheaper; rare spellings are simply gathered.
+    folder = F.xxhash64(*(layout.values() if layout else ("nr_turno", "sg_uf")))
+    large, tasks = _large_folders(raw, folder)
+    if not large:
+        return gathered(raw)
+    is_large = folder.isin(large)
+    return raw.where(is_large).coalesce(tasks).unionByName(gathered(raw.where(~is_large)))
+
+
+def _large_folders(raw: DataFrame, folder: Column) -> tuple[list[int], int]:
+    """The values of `folder` that need no gathering, and the number of tasks to write them.
+
+    They are few enough for a task to keep their files open. A folder that lies in a few huge pieces
+    is left to the shuffle, which splits it. The sample decides no row's folder, only its way there.
+    """
+    spark = raw.sparkSession
+    with building_tables(spark):
+        largest = (
+            raw.sample(_SAMPLED_SHARE, seed=0)
+            .select(folder.alias("folder"), F.spark_partition_id().alias("piece"))
+            .groupBy("folder")
+            .agg((F.count("*") / _SAMPLED_SHARE).alias("rows"), F.count_distinct("piece"))
+            .orderBy(F.desc("rows"), "folder")
+            .take(OPEN_FILES)
+        )
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(sum(rows for _, rows, _ in largest) / DELIVERY_TASK_ROWS / cores)
+    large = [
+        name
+        for name, rows, pieces in largest
+        if tasks * SMALL_FILE_ROWS <= rows <= pieces * DELIVERY_TASK_ROWS
+    ]
+    return large, tasks
 
 
 class RawTable:

@@ -21,6 +21,8 @@ from tallyworks.quality.consistency import mart_reconciliation
 from tallyworks.quality.rows import double_count_impact
 from tallyworks.sources.csv_sources import FileList, ManifestSource
 from tallyworks.sources.file_store import FileStore
+from tallyworks.sources.tables import read_input
+from tallyworks.storage import raw_table
 from tallyworks.storage.warehouse import STAGING
 from tallyworks.streaming.job import replay
 from tallyworks.streaming.results import MunicipalLeaderStream
@@ -230,3 +232,18 @@ def test_an_audit_sums_and_joins_one_row_per_section(spark, odd_data, configure)
     section = ["codigo_municipio", "zona", "secao"]
     assert [re.findall(r"(\w+)#", keys) for keys in shuffles] == [section, section]
     assert_matches_statement(audit, "electorate_audit", odd_data)
+
+
+def test_large_slices_are_stored_without_a_shuffle(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(raw_table, "SMALL_FILE_ROWS", 200)
+    rows = [vote(10, number) for number in range(1, 4_001)]
+    rows += [vote(10, 1, sg_uf=uf, nr_turno=turno) for uf in ("aa ", None) for turno in (1, None)]
+    data = made_up.write_tables(tmp_path / "data", raw_votes=rows * 2)
+    raw = read_input(spark, data, "raw_votes")
+    gathered = raw_table.gather_for_writing(raw)
+    assert Counter(gathered.collect()) == Counter(raw.collect())
+    shuffled = gathered._jdf.queryExecution().executedPlan().context().stageCache().values()
+    assert shuffled.size() == 1 and shuffled.head().getRuntimeStatistics().rowCount().get() == 8
+
+    assert {row["agrees"] for row in records(mart_reconciliation(spark, data, warehouse))} == {True}
+    assert Counter(warehouse.raw.read().drop("file_path").collect()) == Counter(raw.collect())
