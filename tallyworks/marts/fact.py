@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import rounded_percent
+from tallyworks.functions.ballots import OFFICE_NAMES, office_name, vote_type
 from tallyworks.marts.staging import read_staged
 from tallyworks.operators.ranking import ascending, rank_within
 from tallyworks.storage.warehouse import FACT, SLICE, Warehouse
 
-FACT_CONTEST = ("codigo_municipio", "turno", "uf", "nome_cargo")
+_CONTEST = ("codigo_municipio", "turno", "office", "uf")
 _TIE_BREAKERS = (
     "numero_candidato",
     "nome_candidato",
@@ -27,22 +28,28 @@ def stamp(staged: DataFrame) -> DataFrame:
     return staged.withColumn("updated_at", F.lit(datetime.now(UTC)))
 
 
-def build_fact(staged: DataFrame, by_slice: bool = True) -> DataFrame:
+def build_fact(staged: DataFrame, by_slice: bool = True, from_slices: bool = False) -> DataFrame:
     """Give each staged row its share of its contest's votes and its rank among the contest's rows.
 
     Rows are not summed, so a candidate has one rank per polling section. Blank and void votes are
     ranked and counted like any other. `by_slice` lays the rows out for storage: each task then
-    writes to a few slices, instead of a small file to every one.
+    writes to a few slices, instead of a small file to every one. `from_slices` says that `staged`
+    is read from a table stored that way, where a large contest is found without copying the rest.
     """
     votes = F.col("quantidade_votos")
+    # Labels follow from codes, so they stay out of the shuffle and the sort. Offices without a name
+    # of their own share a label, and with it a contest.
+    labels = {"nome_cargo": office_name("codigo_cargo"), "tipo_voto": vote_type("numero_candidato")}
+    office = F.when(F.col("codigo_cargo").isin(*OFFICE_NAMES), F.col("codigo_cargo"))
     ranked = rank_within(
-        staged.drop("cargo"),
-        FACT_CONTEST,
+        staged.drop("cargo", *labels).withColumn("office", office),
+        _CONTEST,
         [votes.desc(), *ascending(*_TIE_BREAKERS)],
         "ranking_municipio",
         {"contest_votes": votes},
         cluster_by=SLICE if by_slice else (),
-    )
+        filed_by=("codigo_municipio", "turno") if from_slices else (),
+    ).withColumns(labels)
     share = rounded_percent(votes, "contest_votes")
     return stamp(ranked).withColumn("percentual_votos_municipio", share).select(FACT.columns)
 

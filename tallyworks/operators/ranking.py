@@ -52,12 +52,16 @@ def rank_within(
     rank: str,
     totals: Mapping[str, Column] | None = None,
     cluster_by: Sequence[str] = (),
+    filed_by: Sequence[str] = (),
 ) -> DataFrame:
     """Number each group's rows 1..n by `order` in the column `rank`. A null key is a value.
 
     `totals` maps the names of further columns to values to sum over the row's group. `cluster_by`
     names keys whose groups should share as few tasks as their size allows. `frame` is read twice,
     first to measure the groups, so it should be a table or a checkpoint.
+
+    To set large groups apart, all rows are copied once. A stored table is spared that if `filed_by`
+    names keys by which its reader can skip files: only the large groups' files are then read again.
     """
     totals = totals or {}
     width = shuffle_width(frame.sparkSession)
@@ -70,12 +74,9 @@ def rank_within(
 
     if placement.large is None:
         return by_window(frame)
-    # The rows are separated once, so that each way of ranking reads only its own.
-    marked = join_null_safe(frame, F.broadcast(placement.large), keys, "left")
-    apart = stored(marked.withColumn("is_split", F.isnotnull("_group")), "groups", ["is_split"])
-    placed = apart.where("is_split").withColumn("_origin", F.monotonically_increasing_id())
-    split = _rank_by_range(placed.drop("is_split"), order, rank, totals)
-    return by_window(apart.where("NOT is_split").drop("is_split", "_group")).unionByName(split)
+    small, large = _set_apart(frame, keys, placement.large, filed_by)
+    placed = large.withColumn("_origin", F.monotonically_increasing_id())
+    return by_window(small).unionByName(_rank_by_range(placed, order, rank, totals))
 
 
 def group_medians(
@@ -92,6 +93,27 @@ def group_medians(
     return middle.groupBy(*keys).agg(F.avg(value).alias(median))
 
 
+def _set_apart(
+    frame: DataFrame, keys: Sequence[str], groups: DataFrame, filed_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows outside the few `groups`, and the rows in them with their `_group`."""
+
+    def joined(rows: DataFrame, how: str) -> DataFrame:
+        return join_null_safe(rows, F.broadcast(groups), keys, how)
+
+    if filed_by:
+        nearby, named = frame, groups.select(*filed_by).collect()
+        for key in filed_by:
+            values = {group[key] for group in named}
+            is_listed = F.col(key).isin(sorted(values - {None}))
+            nearby = nearby.where(is_listed | F.isnull(key) if None in values else is_listed)
+        return joined(frame, "left_anti"), joined(nearby, "inner")
+    marked = joined(frame, "left").withColumn("is_split", F.isnotnull("_group"))
+    apart = stored(marked, "groups", ["is_split"])
+    small, large = apart.where("NOT is_split").drop("_group"), apart.where("is_split")
+    return small.drop("is_split"), large.drop("is_split")
+
+
 def _rank_by_window(
     frame: DataFrame,
     keys: Sequence[str],

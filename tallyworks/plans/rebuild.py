@@ -45,7 +45,7 @@ def write_marts(warehouse: Warehouse, fact: DataFrame, marts: Collection[Table])
 
 def rebuild_marts(warehouse: Warehouse) -> DataFrame:
     """Write the fact table from the stored staging table, then the marts; return the former."""
-    fact = warehouse.replace(FACT, build_fact(warehouse.read(STAGING)))
+    fact = warehouse.replace(FACT, build_fact(warehouse.read(STAGING), from_slices=True))
     write_marts(warehouse, fact, MARTS)
     return fact
 

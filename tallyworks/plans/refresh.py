@@ -43,7 +43,7 @@ def refresh_fact(
     if warehouse.has(STAGING):
         warehouse.replace_slices(STAGING, staged)
         staged = warehouse.read(STAGING, folders)
-    fact = warehouse.replace_slices(FACT, build_fact(staged))
+    fact = warehouse.replace_slices(FACT, build_fact(staged, from_slices=True))
     marked = join_null_safe(fact, slices.withColumn("refreshed", F.lit(True)), SLICE, "left")
     return marked.fillna(False, ["refreshed"])
 
@@ -106,7 +106,7 @@ def apply_batch(
 def fact_slice_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table, then refresh it with the incoming batch."""
     warehouse = open_with_raw_votes(spark, data_dir)
-    warehouse.replace(FACT, build_fact(stage_votes(warehouse.raw.read())))
+    warehouse.replace(FACT, build_fact(stage_votes(warehouse.raw.read()), from_slices=True))
     return refresh_fact(warehouse, read_input(spark, data_dir, "incoming_votes"), "incoming_votes")
 
 

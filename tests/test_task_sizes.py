@@ -247,3 +247,29 @@ def test_large_slices_are_stored_without_a_shuffle(spark, tmp_path, warehouse, m
 
     assert {row["agrees"] for row in records(mart_reconciliation(spark, data, warehouse))} == {True}
     assert Counter(warehouse.raw.read().drop("file_path").collect()) == Counter(raw.collect())
+
+
+@pytest.mark.parametrize("large", [7, None])
+def test_a_refresh_splits_a_contest_without_copying_the_table(
+    spark, tmp_path, writes, small_tasks, monkeypatch, large
+):
+    monkeypatch.setattr(ranking, "SMALL_GROUP_ROWS", 50)
+    rows = [vote(94 + number % 3, number % 9 + 1, cd_municipio=large) for number in range(600)]
+    rows += [vote(10, 2, cd_municipio=large, cd_cargo=3), vote(10, 3, cd_municipio=2)]
+    rows += [vote(10, 4, cd_municipio=large, sg_uf="BB")]
+    batch = [vote(20, 5, cd_municipio=large)]
+    data = made_up.write_tables(tmp_path / "apart", raw_votes=rows, incoming_votes=batch)
+    fact = refresh.fact_slice_refresh(spark, data)
+    assert ["Union" in write["plan"] for write in written_to(writes, "/fact/")] == [True, True]
+    assert all("/raw/" in path or "/fact/" in path for path in writes)
+    both = made_up.write_tables(tmp_path / "together", raw_votes=rows + batch)
+    assert_matches_statement(fact, "fact_build", both, ["updated_at", "refreshed"])
+
+
+def test_offices_under_one_label_are_ranked_together(spark):
+    rows = [vote(95, 1, cd_cargo=6), vote(10, 3, cd_cargo=7), vote(96, 2)]
+    fact = build_fact(made_up.staged(spark, rows))
+    assert_rows(
+        fact.select("nome_cargo", "tipo_voto", "ranking_municipio"),
+        [("Outro", "Nominal", 1), ("Outro", "Branco", 2), ("Presidente", "Nulo", 1)],
+    )
