@@ -48,6 +48,11 @@ def office_name(office: str) -> Column:
     return _label(office, OFFICE_NAMES, OTHER_OFFICE)
 
 
+def office_code(name: str) -> Column:
+    """The code behind an office's label; null for the label that all other offices share."""
+    return F.coalesce(*(F.when(F.col(name) == label, code) for code, label in OFFICE_NAMES.items()))
+
+
 def vote_type(ballot_number: str) -> Column:
     """Blank, void or nominal. A missing ballot number counts as nominal."""
     return _label(ballot_number, VOTE_TYPES, NOMINAL)

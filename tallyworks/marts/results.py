@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import rounded_percent, rounded_ratio, sum_where
-from tallyworks.functions.ballots import ALL_OFFICES, GOVERNOR, NOMINAL, PRESIDENT
+from tallyworks.functions.ballots import ALL_OFFICES, GOVERNOR, NOMINAL, PRESIDENT, office_code
 from tallyworks.marts.fact import stamp
 from tallyworks.marts.staging import presidential, read_staged, sum_votes
 from tallyworks.operators.ranking import ascending, rank_within, top_rows
@@ -108,10 +108,10 @@ def state_mart(fact: DataFrame, fact_rows: str | None = None) -> DataFrame:
     return ranked.select(STATE.columns)
 
 
-def municipal_mart(fact: DataFrame) -> DataFrame:
-    """Results and winners per round, municipality and office, with statistics of the sections.
+def municipal_totals(fact: DataFrame) -> DataFrame:
+    """The fact rows summed once per municipal candidate, with statistics of the sections.
 
-    `total_secoes` counts section numbers, so a number that recurs in another zone counts once.
+    All three marts follow from these rows, each of which stands for so many `fact_rows`.
     """
     # Zone and section numbers are small and dense, so 64 of them fit one word of bits. The words
     # combine before the shuffle, where `count_distinct` would send on nearly every fact row.
@@ -130,22 +130,37 @@ def municipal_mart(fact: DataFrame) -> DataFrame:
     )
     of_zones = F.col("kind") == 0
     totals = words.groupBy(*MUNICIPAL_ROW).agg(
-        sum_where(of_zones, "votes").alias("total_votos_municipio"),
+        F.sum(F.when(of_zones, F.col("votes"))).alias("quantidade_votos"),
+        sum_where(of_zones, "rows").alias("fact_rows"),
         sum_where(of_zones, "numbers").alias("total_zonas"),
         sum_where(~of_zones, "numbers").alias("total_secoes"),
-        rounded_ratio(F.sum("votes"), F.sum("rows"), places=1).alias("media_votos_por_secao"),
         F.min("fewest").alias("min_votos_secao"),
         F.max("most").alias("max_votos_secao"),
         F.max("updated_at").alias("updated_at"),
     )
+    return materialize(totals).withColumn("codigo_cargo", office_code("nome_cargo"))
+
+
+def municipal_mart(fact: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Results and winners per round, municipality and office, with statistics of the sections.
+
+    `total_secoes` counts section numbers, so a number that recurs in another zone counts once.
+    Given its `municipal_totals` as `totals`, `fact` is not read again.
+    """
+    totals = municipal_totals(fact) if totals is None else totals
+    figures = {
+        "total_votos_municipio": F.coalesce("quantidade_votos", F.lit(0)),
+        "media_votos_por_secao": rounded_ratio("quantidade_votos", "fact_rows", places=1),
+    }
+    rows = totals.withColumns(figures).drop("codigo_cargo", "quantidade_votos", "fact_rows")
     # A contest may span states, so the ranked rows are gathered by slice for storage.
-    return _with_municipal_standings(totals).select(MUNICIPAL.columns).hint("rebalance", *SLICE)
+    return _with_municipal_standings(rows).select(MUNICIPAL.columns).hint("rebalance", *SLICE)
 
 
 def municipal_standings(staged: DataFrame) -> DataFrame:
     """The municipal mart without its section statistics, which take most of its work."""
     return _with_municipal_standings(
-        sum_votes(staged, *MUNICIPAL_ROW, name="total_votos_municipio")
+        materialize(sum_votes(staged, *MUNICIPAL_ROW, name="total_votos_municipio"))
     )
 
 
@@ -160,7 +175,7 @@ def municipal_winners(staged: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 def _with_municipal_standings(totals: DataFrame) -> DataFrame:
     # All rows without a municipality code fall into one contest, which grows with the data.
     ranked = rank_within(
-        materialize(totals),
+        totals,
         MUNICIPAL_CONTEST,
         _municipal_order(),
         "ranking_no_municipio",

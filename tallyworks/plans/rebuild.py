@@ -1,7 +1,7 @@
 """Rebuilding the derived tables from the raw one."""
 
 from collections.abc import Collection, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.ballots import MAJORITY_OFFICES
 from tallyworks.marts.catalog import keep_published
 from tallyworks.marts.fact import build_fact
-from tallyworks.marts.results import municipal_mart, national_mart, state_mart
+from tallyworks.marts.results import municipal_mart, municipal_totals, national_mart, state_mart
 from tallyworks.marts.staging import stage_votes
 from tallyworks.session import building_tables, side_by_side
 from tallyworks.sources.tables import read_input
@@ -26,7 +26,7 @@ from tallyworks.storage.warehouse import (
 )
 
 LAYERS = ("staging", "marts")
-MARTS = {NATIONAL: national_mart, STATE: state_mart, MUNICIPAL: municipal_mart}
+MARTS = (NATIONAL, STATE, MUNICIPAL)
 
 
 def rebuild_staging(
@@ -37,10 +37,22 @@ def rebuild_staging(
 
 
 def write_marts(warehouse: Warehouse, fact: DataFrame, marts: Collection[Table]) -> None:
-    """Build some marts side by side from the stored fact table, whose build time they take."""
+    """Build some marts side by side from the stored fact table, whose build time they take.
+
+    If the municipal mart is among them, the others start from its totals, and `fact` is read once.
+    """
     spark = warehouse.spark
     with building_tables(spark):
-        side_by_side(spark, lambda mart: warehouse.replace(mart, MARTS[mart](fact)), marts)
+        if MUNICIPAL in marts:
+            rows, fact_rows = municipal_totals(fact), "fact_rows"
+        else:
+            rows, fact_rows = fact, None
+        build = {
+            NATIONAL: partial(national_mart, rows),
+            STATE: partial(state_mart, rows, fact_rows),
+            MUNICIPAL: partial(municipal_mart, fact, rows),
+        }
+        side_by_side(spark, lambda mart: warehouse.replace(mart, build[mart]()), marts)
 
 
 def rebuild_marts(warehouse: Warehouse) -> DataFrame:

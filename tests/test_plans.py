@@ -11,14 +11,16 @@ from tallyworks import workspace
 from tallyworks.analytics import geography, parties, races
 from tallyworks.estimates import sketches
 from tallyworks.marts import reports
-from tallyworks.marts.fact import build_fact, fact_build
+from tallyworks.marts.fact import build_fact, fact_build, stamp
 from tallyworks.marts.staging import read_staged, stage_votes
 from tallyworks.monitoring import runs
 from tallyworks.operators import ranking
+from tallyworks.plans.rebuild import MARTS, write_marts
 from tallyworks.quality import files, names, rows, sections
 from tallyworks.quality.checks import check_raw_votes
 from tallyworks.sources.tables import read_input
 from tallyworks.storage.raw_table import gather_for_writing
+from tests.compare import assert_matches_statement
 
 
 def plan_of(frame: DataFrame, capsys) -> str:
@@ -61,6 +63,21 @@ def test_raw_votes_are_read_twice_at_most(spark, odd_data, monkeypatch, job, sma
     assert read.value <= 2 * raw.count()
 
 
+def test_the_three_marts_read_the_fact_once(spark, odd_data, warehouse):
+    fact, read = stamp(read_staged(spark, odd_data)), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    write_marts(warehouse, fact.mapInArrow(count, fact.schema), MARTS)
+    assert read.value == fact.count()
+    for mart in MARTS:
+        stored = warehouse.read(mart)
+        assert_matches_statement(stored, f"{mart.name}_results", odd_data, ["updated_at"])
+
+
 def test_a_delivery_is_stored_in_one_file_per_small_slice(spark, small_data, warehouse):
     mixed = read_input(spark, small_data, "raw_votes").repartition(4)
     warehouse.raw.append(workspace.materialize(mixed), "mixed")
