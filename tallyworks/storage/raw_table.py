@@ -9,7 +9,7 @@ not at all, and replacing a file rewrites none of the other files' rows.
 import math
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks import schemas
@@ -50,6 +50,15 @@ def _by_slice() -> dict[str, Column]:
     return slice_columns(F.col("nr_turno"), state_code("sg_uf"))
 
 
+def _ledger_counts() -> list[Column]:
+    """Aggregates over a load's stored rows: those kept, and those rejected for each reason."""
+    reason = F.col("reason")
+    return [
+        F.count_if("kept").alias("rows_kept"),
+        *(F.count_if(reason == name).alias(name) for name in schemas.REJECTION_REASONS),
+    ]
+
+
 def gather_for_writing(raw: DataFrame, layout: Mapping[str, Column] | None = None) -> DataFrame:
     """Bring the raw rows of each folder, by default a slice, into as few tasks as can hold them.
 
@@ -145,20 +154,27 @@ class RawTable:
         return rows(intact).unionByName(survivors).drop(VERSION)
 
     def load(
-        self, sources: DataFrame, rows: DataFrame, layout: Mapping[str, Column] | None = None
+        self,
+        sources: DataFrame,
+        rows: DataFrame,
+        layout: Mapping[str, Column] | None = None,
+        one_source: bool = False,
     ) -> int:
         """Make `rows` the only rows of `sources`, and return how many are kept.
 
         `sources` has one row per `file_path`, including those that yield no rows. Columns are
         matched by name, and absent ones become null. Rows with a `reason` stay out of the table;
-        the ledger counts them, and takes each file's format from them.
+        the ledger counts them, and takes each file's format from them. Rows that all come from
+        `one_source` are counted as they are written, instead of being read back.
         """
-        load = self._write(rows, layout or _by_slice())
-        written, reason = self._rows.read([load]), F.col("reason")
-        figures = written.groupBy("file_path").agg(
-            F.count_if("kept").alias("rows_kept"),
-            *(F.count_if(reason == name).alias(name) for name in schemas.REJECTION_REASONS),
-        )
+        counts = Observation() if one_source else None
+        load = self._write(rows, layout or _by_slice(), counts=counts)
+        written = self._rows.read([load])
+        if one_source:
+            totals = (F.lit(count).alias(name) for name, count in counts.get.items())
+            figures = sources.select("file_path", *totals)
+        else:
+            figures = written.groupBy("file_path").agg(*_ledger_counts())
         # Only a header's row has a format, so this reads one row per file.
         formats = written.where(~F.col("kept") & F.col("encoding").isNotNull())
         entries = sources.join(figures, "file_path", "left").join(
@@ -180,7 +196,7 @@ class RawTable:
             return 0
         source = self.spark.range(1, numPartitions=1).select(F.lit(name).alias("file_path"))
         rows = gather_for_writing(conform(batch, schemas.RAW_VOTES), layout)
-        return self.load(source, rows.withColumn("file_path", F.lit(name)), layout)
+        return self.load(source, rows.withColumn("file_path", F.lit(name)), layout, one_source=True)
 
     def compact(self, file_rows: int = FILE_ROWS) -> int:
         """Copy the current rows, unchanged, into few files per slice, and return their number.
@@ -202,12 +218,20 @@ class RawTable:
         return self._commit(self.sources().drop("replaces", VERSION), load)
 
     def _write(
-        self, rows: DataFrame, layout: Mapping[str, Column], file_rows: int = FILE_ROWS
+        self,
+        rows: DataFrame,
+        layout: Mapping[str, Column],
+        file_rows: int = FILE_ROWS,
+        counts: Observation | None = None,
     ) -> int:
         load = self._rows.next_version()
         filed = conform(rows, _STORED_SCHEMA).withColumn("kept", F.isnull("reason"))
         folders = {level: F.when(F.col("kept"), value) for level, value in layout.items()}
-        self._rows.write(filed.withColumns(folders), load, _LEVELS, file_rows)
+        filed = filed.withColumns(folders)
+        if counts is not None:
+            # In a job's last stage, Spark counts each task once, however often it is tried.
+            filed = filed.observe(counts, *_ledger_counts())
+        self._rows.write(filed, load, _LEVELS, file_rows)
         return load
 
     def _commit(self, entries: DataFrame, load: int) -> int:

@@ -50,6 +50,13 @@ def test_landing_and_loading(spark, odd_data, warehouse, monkeypatch):
     assert_rows(warehouse.raw.read().drop("created_at"), rows)
 
 
+def test_the_count_of_a_single_source(spark, warehouse):
+    rows = spark.range(30).selectExpr("'monday' AS file_path", "id AS qt_votos")
+    source = rows.select("file_path").distinct()
+    assert warehouse.raw.load(source, flaky(rows), one_source=True) == 30
+    assert warehouse.raw.read().count() == 30
+
+
 def test_ranks_of_split_contests(spark, odd_data, warehouse, monkeypatch):
     monkeypatch.setattr(ranking, "SMALL_GROUP_ROWS", 20)
     monkeypatch.setattr(ranking, "shuffle_width", lambda _: 100)

@@ -100,6 +100,15 @@ def test_a_weekly_run_reads_its_tables_in_small_pieces(spark, tmp_path, writes):
         assert write["scan_bytes"] == str(session.SCAN_BYTES)
 
 
+@pytest.mark.parametrize("rows", [[], [{}, vote(10, None), vote(10, 1), vote(10, 1)]])
+def test_a_delivery_is_counted_without_reading_it_back(spark, warehouse, writes, rows):
+    assert warehouse.raw.append(made_up.frame(spark, "raw_votes", rows), "monday") == len(rows)
+    (write,) = written_to(writes, "/ledger/")
+    assert "Aggregate" not in write["plan"]
+    entries = warehouse.raw.sources().select("file_path", "rows_kept", "bad_votes", "header")
+    assert_rows(entries, [("monday", len(rows), 0, None)])
+
+
 @pytest.fixture
 def small_tasks(monkeypatch) -> None:
     monkeypatch.setattr(placement, "TASK_ROWS", 250)
