stream_matched_swing: hand Python two columns per place instead of six

Symptom: Matching the two rounds spent most of its CPU in Python, although it only adds up a few dozen rows per place.
Evidence: On 8.1 million votes the profiler gave 1,934 Python, 368 JVM and 20 GC seconds a GB, nearly all in the stateful step, where Spark converts each column of each group to pandas separately.
Fix: The state code moves into the place's key and a row's four numbers travel in one column, so the state holds plain numbers instead of text items. A stream begun with the earlier state layout must start again in a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1357 -> 1019 s, shuffle 0.29 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3901 -> 2559 s, shuffle 1.81 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.16 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1182 -> 1076 s, shuffle 0.30 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -8,7 +8,6 @@ state of the sections that it names.
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -41,9 +40,14 @@ _CHANGE_COLUMNS = pd.Index(schemas.column_names(_VOTE_CHANGES))
 _MATCH_GAINS = (
     "uf string, numero_candidato int, matched_sections bigint, votos_1 bigint, votos_2 bigint"
 )
+_MATCH_STATE = """
+    sections array<int>, numbers array<int>, votos_1 array<bigint>, votos_2 array<bigint>
+"""
 
-# Takes arriving rows and the remembered figures by `item`, updates those, and returns differences.
-Step = Callable[[Iterator[tuple], dict[str, list[int]]], list[tuple]]
+# The votes of both rounds, by section and ballot number.
+Tallies = dict[tuple[int, int], tuple[int, int]]
+# Takes a place's arriving rows and its remembered tallies, updates those, and returns differences.
+Step = Callable[[Iterator[list[int]], Tallies], list[tuple]]
 
 
 def vote_changes(raw: DataFrame) -> DataFrame:
@@ -120,15 +124,14 @@ def _replace_versions(
 
 
 def match_gains(votes: DataFrame) -> DataFrame:
-    """What staged rows of sections add to the comparison of both rounds.
+    """What staged rows with a section and a ballot number add to the comparison of both rounds.
 
     A newly matched section adds all its votes so far, and one matched before only the new ones.
     """
     turno, count = F.col("turno"), F.col("quantidade_votos").cast("long")
     by_round = votes.where(turno.isin(*ROUNDS)).select(
         _place("codigo_municipio", "zona", "secao"),
-        F.concat_ws(",", "secao", "numero_candidato", "uf").alias("item"),
-        *("uf", "numero_candidato"),
+        *("secao", "numero_candidato"),
         F.when(turno == FIRST_ROUND, count).otherwise(0).alias("votos_1"),
         F.when(turno == RUNOFF, count).otherwise(0).alias("votos_2"),
     )
@@ -136,36 +139,43 @@ def match_gains(votes: DataFrame) -> DataFrame:
     return _with_section_state(summed, _match_rounds, _MATCH_GAINS)
 
 
-def _match_rounds(rows: Iterator[tuple], so_far: dict[str, list[int]]) -> list[tuple]:
+def _match_rounds(rows: Iterator[list[int]], so_far: Tallies) -> list[tuple]:
     gains = defaultdict(lambda: (0, 0, 0))
-    for item, uf, number, first, runoff in rows:
-        old = so_far.get(item, [0, 0])
-        new = so_far[item] = [old[0] + first, old[1] + runoff]
+    for section, number, first, runoff in rows:
+        old = so_far.get((section, number), (0, 0))
+        new = so_far[section, number] = (old[0] + first, old[1] + runoff)
         if all(new):
-            gain = (0, first, runoff) if all(old) else (1, *new)
-            gains[uf, number] = tuple(map(sum, zip(gains[uf, number], gain, strict=True)))
-    return [(*candidate, *gain) for candidate, gain in gains.items()]
+            gain, total = (0, first, runoff) if all(old) else (1, *new), gains[number]
+            gains[number] = (total[0] + gain[0], total[1] + gain[1], total[2] + gain[2])
+    return [(number, *gain) for number, gain in gains.items()]
 
 
 def _place(municipality: str, zone: str, section: str) -> Column:
-    """The key of a state row, as text in which a null is a value."""
+    """The key of a state row: three numbers and then the `uf`, which may be any text."""
     near = F.shiftright(section, _SECTIONS_PER_STATE_BITS)
-    return F.to_json(F.array(municipality, zone, near)).alias("place")
+    return F.concat_ws(",", municipality, zone, near, "uf").alias("place")
 
 
 def _with_section_state(rows: DataFrame, step: Step, schema: str) -> DataFrame:
-    """Run `step` on each `place`'s rows, which it gets as tuples of the other columns."""
-    inputs, outputs = rows.drop("place").columns, schemas.column_names(schema)
-
-    def update(_, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        remembered = dict(zip(*state.get, strict=True)) if state.exists else {}
-        arrived = (zip(*(frame[name].tolist() for name in inputs), strict=True) for frame in frames)
-        differences = step(chain.from_iterable(arrived), remembered)
-        state.update((list(remembered), list(remembered.values())))
+    """Run `step` on each `place`'s rows, and put the place's `uf` before each of its differences.
+
+    Spark converts every column of every group to pandas on its own, which costs far more than the
+    few rows of a place do. So a row's numbers go to Python in a single column.
+    """
+    numbers = F.array(*rows.drop("place").columns).alias("numbers")
+    outputs = pd.Index(schemas.column_names(schema))
+
+    def update(
+        key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        stored = zip(*state.get, strict=True) if state.exists else ()
+        tallies = {(section, number): (first, runoff) for section, number, first, runoff in stored}
+        differences = step((row.tolist() for frame in frames for row in frame["numbers"]), tallies)
+        state.update((*zip(*tallies, strict=True), *zip(*tallies.values(), strict=True)))
         if differences:
-            yield pd.DataFrame(differences, columns=outputs)
+            uf = key[0].split(",", 3)[-1]
+            yield pd.DataFrame([(uf, *row) for row in differences], columns=outputs, dtype=object)
 
-    state_schema = "items array<string>, figures array<array<bigint>>"
-    return rows.groupBy("place").applyInPandasWithState(
-        update, schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    return rows.select("place", numbers).groupBy("place").applyInPandasWithState(
+        update, schema, _MATCH_STATE, "append", GroupStateTimeout.NoTimeout
     )

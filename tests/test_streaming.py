@@ -98,6 +98,29 @@ def test_a_batch_touches_only_the_state_of_its_own_sections(spark, tmp_path, job
         assert operator["customMetrics"]["rocksdbGetCount"] <= 2
 
 
+def test_matching_hands_python_two_columns_per_place(spark, tmp_path):
+    job = results.MatchedSwingStream.scratch(spark)
+    rows = job.rows(watch_folder(spark, str(tmp_path), "raw_votes"))
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() != "FlatMapGroupsInPandasWithState":
+        step = step.child()
+    assert step.child().output().size() == 2
+
+
+def test_rounds_are_matched_despite_repeats_nulls_and_odd_states(spark, tmp_path):
+    # Made-up state codes, of which some look like parts of a place's key.
+    states, most = ["AA", "", ",", "1,É"], made_up.MAX_INT
+    gaps = ("sg_uf", "cd_municipio", "nu_zona", "nu_secao", "nr_votavel", "qt_votos")
+    places = [{"sg_uf": uf, "nu_secao": section} for uf in states for section in (-1, 0, 1, most)]
+    places += [{name: None} for name in gaps]
+    runoff = [vote(10, most, nr_turno=2) | place for place in places]
+
+    feed = Feed(spark, results.MatchedSwingStream, "raw_votes", tmp_path)
+    assert feed.deliver([*runoff, *runoff, vote(20, 1)]).isEmpty()
+    compared = feed.deliver([*(vote(10, 1) | place for place in places), *runoff])
+    assert_rows(compared, [(uf, 10, 4, 4, 12 * most, 3.0 * most) for uf in states])
+
+
 def test_a_large_table_is_replayed_in_batches_of_bounded_bytes(spark, small_data, monkeypatch):
     monkeypatch.setattr("tallyworks.streaming.job.BATCH_BYTES", 30_000)
     query = ingest.StagingStream.scratch(spark).start(replay(spark, small_data, "raw_votes"))
